@@ -1,0 +1,52 @@
+"""Views of the contract ledger."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.keys import first_and_last
+from ledgerloom.plans.silver import contract_sales
+from ledgerloom.settings import DEFAULTS, Settings
+
+# Contracts carry no number. Two rows that agree in all of these are taken for one contract typed twice.
+IDENTITY = ("branch_id", "nome", "data_primeira_parcela", "tipo_produto", "vendedor", "num_parcelas", "valor_parcela")
+
+
+def double_entries(contract_lines: DataFrame) -> DataFrame:
+    """One row per named, dated contract that was typed more than once, at the place of its first copy."""
+    return (
+        contract_lines.dropna(subset=["nome", "data_primeira_parcela"])
+        .groupBy(*IDENTITY, "valor_total")
+        .agg(F.min(F.struct("sheet_id", "row_pos")).alias("first"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .select(
+            "first.*",
+            "branch_id",
+            "nome",
+            F.col("data_primeira_parcela").alias("id_data"),
+            "copies",
+            F.try_multiply("valor_total", F.col("copies") - 1).alias("overstated"),
+        )
+    )
+
+
+def ledger_ends(contract_lines: DataFrame, rows: int = 10) -> DataFrame:
+    """The oldest and newest dated contracts, where mistyped years show, with their `ledger_pos`."""
+    dated = contract_lines.withColumnRenamed("data_primeira_parcela", "id_data").where(F.isnotnull("id_data"))
+    order = ["id_data", "nome", "sheet_id", "row_pos"]
+    return first_and_last(dated.select(*order, "valor_total"), "ledger_pos", order, rows)
+
+
+def product_rollup(contract_lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sales by year, quarter and product with all subtotals. `nivel` counts the columns that a row uses."""
+    levels = ["ano", "trimestre", "tipo_produto"]
+    return (
+        contract_sales(contract_lines, settings)
+        .withColumns({"ano": F.year("data_pagamento"), "trimestre": F.quarter("data_pagamento")})
+        .rollup(*levels)
+        .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("nivel"),
+            F.count("*").alias("total_vendas"),
+            F.count_distinct("nome").alias("customers"),
+            F.sum("valor_total").alias("valor_total"),
+        )
+    )

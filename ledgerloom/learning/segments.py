@@ -43,7 +43,8 @@ def segment_customers(
     # The seed picks starting points by their place in a partition, so the layout is fixed by the data alone.
     tasks = max(_FEWEST_TASKS, math.ceil(count / _POINTS_PER_TASK))
     laid_out = points.repartition(tasks, "nome_cliente").sortWithinPartitions("nome_cliente")
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.005).fit(laid_out)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.005, solver="row").fit(laid_out)
 
     values = [float(centre[-1]) for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=lambda cluster: -values[cluster])

@@ -36,14 +36,14 @@ def stream_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_edited_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly contract revenue per branch, kept right while edits arrive out of order."""
     stream = _new(EditedRevenueStream, spark)
-    stream.open_books(read_input(spark, data_dir, "contract_rows"))
+    stream.prepare(read_input(spark, data_dir, "contract_rows"))
     return backfill_rows(stream, read_input(spark, data_dir, "contract_edits"))
 
 
 def stream_target_reached(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each branch reached its yearly contract targets, kept up as contracts arrive."""
     stream = _new(TargetReachedStream, spark)
-    stream.set_targets(read_input(spark, data_dir, "target_grid"))
+    stream.prepare(read_input(spark, data_dir, "target_grid"))
     return backfill_rows(stream, read_input(spark, data_dir, "contract_rows"))
 
 

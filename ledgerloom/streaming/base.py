@@ -15,7 +15,13 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 class Stream(ABC):
-    """Follows an `inbox` of arriving files and keeps a result up to date in `folder`."""
+    """Follows an `inbox` of arriving files and keeps a result up to date in `folder`.
+
+    Attributes:
+        starts_from: The input table that `prepare` must be given before the first start, if any.
+    """
+
+    starts_from: str | None = None
 
     def __init__(self, inbox: SharedPath, folder: SharedPath, settings: Settings = DEFAULTS) -> None:
         self.spark = inbox.spark
@@ -23,6 +29,10 @@ class Stream(ABC):
         self.folder = folder
         self.settings = settings
 
+    def prepare(self, rows: DataFrame) -> None:
+        """Store what the stream starts from. Once that is done, further calls change nothing."""
+        raise TypeError(f"{type(self).__name__} starts from no table")
+
     @abstractmethod
     def source(self) -> DataFrame:
         """The streaming rows, after any step that needs Spark's state store."""

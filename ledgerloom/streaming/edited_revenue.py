@@ -25,14 +25,18 @@ class EditedRevenueStream(Stream):
     posts the same version, and changes nothing.
     """
 
+    starts_from = "contract_rows"
+
     @property
     def _revenue(self) -> MonthlyRevenue:
         return MonthlyRevenue(self.folder, self.settings.calendar)
 
-    def open_books(self, contract_rows: DataFrame) -> None:
-        """Post the contracts that the edits apply to. Call this before the stream is first started."""
-        opening = self._record(conform_types(starting_versions(contract_rows), _JOURNAL), _OPENING_BATCH)
-        self._revenue.post(_OPENING_BATCH, _postings(opening, sign=1))
+    def prepare(self, rows: DataFrame) -> None:
+        opened = self.folder / "opened"
+        if not opened.exists():
+            opening = self._record(conform_types(starting_versions(rows), _JOURNAL), _OPENING_BATCH)
+            self._revenue.post(_OPENING_BATCH, _postings(opening, sign=1))
+            opened.touch()
 
     def source(self) -> DataFrame:
         return conform_types(edited_versions(self.arriving("contract_edits")), _JOURNAL)

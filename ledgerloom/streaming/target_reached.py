@@ -17,6 +17,8 @@ class TargetReachedStream(Stream):
     touches are graded again from those counts.
     """
 
+    starts_from = "target_grid"
+
     @property
     def _progress(self) -> IncrementalTable:
         schema = "branch_id bigint, ano int, tier int, target bigint, vendas bigint, reached_at timestamp_ntz"
@@ -27,10 +29,8 @@ class TargetReachedStream(Stream):
         schema = "branch_id bigint, ano int, received_at timestamp_ntz, vendas bigint"
         return IncrementalTable(self.folder / "arrivals", schema, [*_BRANCH_YEAR, "received_at"], partition="ano")
 
-    def set_targets(self, target_grid: DataFrame) -> None:
-        """Store the targets to watch, with nothing sold. Call this before the stream is first started."""
-        yearly = targets.yearly_contract_targets(bronze.targets(target_grid))
-        self._progress.load(targets.not_started(yearly))
+    def prepare(self, rows: DataFrame) -> None:
+        self._progress.load(targets.not_started(targets.yearly_contract_targets(bronze.targets(rows))))
 
     def source(self) -> DataFrame:
         return self.arriving_contracts().select("branch_id", "data_primeira_parcela", "received_at")

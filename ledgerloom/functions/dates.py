@@ -37,7 +37,8 @@ def _quotient(number: ColumnOrName, divisor: int) -> Column:
 def clean_dates(text: ColumnOrName) -> Column:
     """Read `5/1/2025`, `05/01/2025` or `2025-01-05` as a date. Impossible dates are null."""
     typed = F.trim(text)
-    turned = F.concat_ws("-", F.reverse(F.split(typed, "/")))
+    month = F.substring_index(F.substring_index(typed, "/", 2), "/", -1)
+    turned = F.concat_ws("-", F.substring_index(typed, "/", -1), month, F.substring_index(typed, "/", 1))
     return F.when(typed.rlike(_DAY_FIRST), turned).when(typed.rlike(_ISO), typed).try_cast("date")
 
 
@@ -72,11 +73,6 @@ def month_of_label(label: ColumnOrName) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit(names), F.sequence(F.lit(1), F.lit(12))), name)
 
 
-def month_name_to_date(label: ColumnOrName, year: ColumnOrName) -> Column:
-    """The first day of the month that a label names, in `year`. A year inside the label is ignored."""
-    return F.add_months(date_from_parts(year, F.lit(1)), month_of_label(label) - 1)
-
-
 def shift_months(day: ColumnOrName, months: Column) -> Column:
     """Add any number of months, cutting the day back to the month's last."""
     bounded = F.when(months.between(-LAST_MONTH_NUMBER, LAST_MONTH_NUMBER), months.cast("int"))

@@ -13,12 +13,14 @@ _REAL_PHONE = r"^(?!(\d)\1*+\z)\d{10,}"
 
 def clean_whole(text: ColumnOrName) -> Column:
     """Read one to nine digits, between any spaces, as a number."""
-    return F.regexp_substr(F.trim(text), F.lit(r"^\d{1,9}\z")).cast("bigint")
+    typed = F.trim(text)
+    return F.when(typed.rlike(r"^\d{1,9}\z"), typed.cast("bigint"))
 
 
 def clean_phone(text: ColumnOrName) -> Column:
     """A phone's digits without their formatting. Null for fragments and placeholders."""
-    return F.regexp_substr(F.regexp_replace(text, r"\D+", ""), F.lit(_REAL_PHONE))
+    number = F.regexp_replace(text, r"\D+", "")
+    return F.when(number.rlike(_REAL_PHONE), number)
 
 
 def fold_name(name: ColumnOrName) -> Column:

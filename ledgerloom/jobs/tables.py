@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY, clean_money, to_money
-from ledgerloom.operators.aggregates import sum_series
+from ledgerloom.operators.aggregates import union_labelled
 from ledgerloom.operators.columns import conform_types
-from ledgerloom.sources.tables import literal_table
 from ledgerloom.storage.warehouse import Warehouse
 
 
@@ -161,17 +160,13 @@ def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 def load_report(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """Each stored table's `row_count` and `control_total`, the sum of its money column, read back from storage."""
-    names = list(names)
 
     def figures(name: str) -> DataFrame:
         stored, control = warehouse.scan_table_name(name), TABLES[name].control
-        columns = [F.lit(name).alias("table_name"), F.lit(1).alias("row_count")]
-        if control:
-            is_text = dict(stored.dtypes)[control] == "string"
-            columns.append((clean_money(control) if is_text else F.col(control)).alias("control_total"))
-        return stored.select(*columns)
-
-    schema = f"table_name string, row_count bigint, control_total {MONEY}"
-    listed = literal_table(warehouse.spark, [(name, 0, None) for name in names], schema)
-    totals = sum_series(["table_name"], listed, *map(figures, names))
-    return totals.withColumn("control_total", to_money("control_total"))
+        if control is None:
+            total = F.lit(None)
+        else:
+            total = F.sum(clean_money(control) if (control, "string") in stored.dtypes else control)
+        return stored.agg(F.count("*").alias("row_count"), to_money(total).alias("control_total"))
+
+    return union_labelled("table_name", {name: figures(name) for name in names})

@@ -1,5 +1,7 @@
 """Monthly instalments of contracts, given by `data_primeira_parcela` (a date key) and `num_parcelas`."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,22 @@ from ledgerloom.functions import dates
 
 TERMS = ("data_primeira_parcela", "num_parcelas")
 
+_INSTALMENTS_PER_TASK = 50_000_000
+
 
 def _schedulable(contracts: DataFrame) -> DataFrame:
     return contracts.where(F.isnotnull("data_primeira_parcela") & (F.col("num_parcelas") >= 1))
 
 
+def expansion_tasks(contracts: DataFrame) -> int:
+    """Over how many tasks to spread contracts before expanding them.
+
+    Spark sizes tasks by the rows that go in, and would overlook that dozens come out of each.
+    """
+    instalments = contracts.agg(F.sum(F.greatest("num_parcelas", F.lit(0)))).first()[0] or 0
+    return max(contracts.sparkSession.sparkContext.defaultParallelism, math.ceil(instalments / _INSTALMENTS_PER_TASK))
+
+
 def expand_instalments(contracts: DataFrame) -> DataFrame:
     """One row per instalment, with its due date's key as `id_data`.
 

@@ -61,10 +61,12 @@ def expense_sheet_rows(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def expenses(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per line of either block and per header position, month or not."""
+    """One row per line of either block and per header position. `month_no` is what its label `mes` names, if any."""
     lines = expense_sheet_rows(grid, settings).where(F.isnotnull("origem"))
-    return unpivot_cells(lines, "header", "mes", "valor", start=1).select(
-        *SHEET_ROW, "col_pos", "origem", "ano", F.get("cells", 0).alias("nome_despesa"), "mes", "valor"
+    return (
+        unpivot_cells(lines, "header", "mes", "valor", start=1)
+        .withColumns({"nome_despesa": F.get("cells", 0), "month_no": F.get("months", "col_pos")})
+        .select(*SHEET_ROW, "col_pos", "origem", "ano", "nome_despesa", "mes", "month_no", "valor")
     )
 
 

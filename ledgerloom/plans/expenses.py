@@ -41,25 +41,22 @@ def outliers(grid: DataFrame, settings: Settings = DEFAULTS, factor: int = 5, fe
     months lie side by side in one row, so its median is found there, without a shuffle.
     """
 
-    def read(label: Column, position: Column) -> Column:
-        month = date_from_parts("ano", F.lit(1))
-        return F.struct(
-            clean_money(F.get("cells", position)).alias("valor"),
-            position.alias("col_pos"),
-            F.add_months(month, month_of_label(label) - 1).alias("month"),
-        )
+    def read(month: Column, position: Column) -> Column:
+        amount = F.when(month.isNotNull(), clean_money(F.get("cells", position)))
+        return F.struct(amount.alias("valor"), position.alias("col_pos"), month.alias("month_no"))
 
-    counted = F.filter(F.transform("header", read), lambda cell: cell["month"].isNotNull() & (cell["valor"] > 0))
-    lines = expense_sheet_rows(grid, settings).where(F.isnotnull("origem"))
+    counted = F.filter(F.transform("months", read), lambda cell: cell["valor"] > 0)
+    has_year = date_from_parts("ano", F.lit(1)).isNotNull()
+    lines = expense_sheet_rows(grid, settings).where(F.isnotnull("origem") & has_year)
     size = F.size("amounts")
     middle_two = F.get("amounts", F.shiftright(size - 1, 1))["valor"] + F.get("amounts", F.shiftright(size, 1))["valor"]
     return (
         compute_once(lines, "amounts", F.sort_array(counted))
         .where(size >= fewest_months)
         .withColumns({"nome_despesa": F.get("cells", 0), "median_valor": middle_two / 2})
-        .select("sheet_id", "row_pos", "origem", "nome_despesa", "median_valor", F.inline("amounts"))
+        .select("sheet_id", "row_pos", "origem", "ano", "nome_despesa", "median_valor", F.inline("amounts"))
         .where(F.col("valor") >= F.col("median_valor") * factor)
-        .withColumn("id_data", date_to_key("month"))
+        .withColumn("id_data", date_to_key(date_from_parts("ano", "month_no")))
     )
 
 

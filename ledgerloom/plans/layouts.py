@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import month_of_label
 from ledgerloom.functions.headers import named_positions
 from ledgerloom.functions.money import or_zero
 from ledgerloom.functions.text import clean_whole
@@ -57,14 +58,15 @@ def expense_problem(header: Column, has_marker: Column) -> Column:
 
 
 def expense_layouts(grid: DataFrame) -> DataFrame:
-    """One row per expense sheet: its `header`, `marker_pos`, `footer_pos` and `problem`."""
+    """One row per expense sheet: its `header`, the `months` that it names, `marker_pos`, `footer_pos`, `problem`."""
     header_pos = HEADER_ROW["expenses"]
     sheets = grid.groupBy("sheet_id").agg(
         cells_of_row(header_pos).alias("header"),
         first_row_containing(TOTAL_MARKER, below=header_pos).alias("marker_pos"),
         F.max("row_pos").alias("footer_pos"),
     )
-    return sheets.withColumn("problem", expense_problem(F.col("header"), F.isnotnull("marker_pos")))
+    problem = expense_problem(F.col("header"), F.isnotnull("marker_pos"))
+    return sheets.withColumns({"months": F.transform("header", month_of_label), "problem": problem})
 
 
 def target_layouts(grid: DataFrame) -> DataFrame:

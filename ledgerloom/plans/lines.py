@@ -8,7 +8,7 @@ shows no ids does not pay for numbering any.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import date_to_key, in_calendar, month_name_to_date, shift_months
+from ledgerloom.functions.dates import date_from_parts, date_to_key, in_calendar, month_of_label, shift_months
 from ledgerloom.functions.money import clean_money, contract_total
 from ledgerloom.operators.columns import compute_once
 from ledgerloom.settings import CASH, DEFAULTS, INSTALMENT, Settings
@@ -41,7 +41,10 @@ def gateway_forecast(series: DataFrame) -> DataFrame:
 
 def expenses(cells: DataFrame) -> DataFrame:
     """Expenses with `valor` as a number and their month's key as `id_data`, null under a label that is no month."""
-    months = cells.withColumn("mes", month_name_to_date("mes", "ano"))
+    # Cells cut straight from a grid bring their month, read once per sheet. Stored ones have only the label.
+    if "month_no" not in cells.columns:
+        cells = cells.withColumn("month_no", month_of_label("mes"))
+    months = cells.withColumn("mes", date_from_parts("ano", "month_no")).drop("month_no")
     return compute_once(months, "id_data", date_to_key("mes")).withColumn("valor", clean_money("valor")).drop("mes")
 
 

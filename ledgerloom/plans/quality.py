@@ -55,7 +55,7 @@ def check_revenue(revenue: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def expense_sheet_status(grid: DataFrame) -> DataFrame:
     """Each expense sheet's `row_count`, and as `status` the first flaw of its layout or 'ok'."""
-    named_months = F.sort_array(F.array_compact(F.transform("header", lambda label: dates.month_of_label(label))))
+    named_months = F.sort_array(F.array_compact("months"))
     sheets = layouts.expense_layouts(grid).withColumn("all_months", named_months == F.lit(list(_MONTHS)))
     in_place = F.col("row_pos") - F.col("marker_pos") == layouts.MARKER_TO_SECOND_HEADER
     second_header = F.count_if(in_place & (F.get("cells", 0) == layouts.EXPENSE_HEADING))

@@ -13,15 +13,31 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A refresh generates far more classes than the default 100, and an evicted one starts out slow again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine, opening and listing files is cheap, and starting a job for it is not.
+LOCAL_OPTIONS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def start_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("ledgerloom").config(map={**SESSION_OPTIONS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("ledgerloom").config(map=SESSION_OPTIONS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_OPTIONS if is_local(master) else {})
+    return builder.config(map=dict(options or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL runs everything in one process."""
+    return master.split("[")[0] == "local"
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

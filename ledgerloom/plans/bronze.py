@@ -26,14 +26,8 @@ def is_estimate(settings: Settings = DEFAULTS) -> Column:
 
 def cash_forecast(revenue: DataFrame, settings: Settings = DEFAULTS, only_forecast: bool = False) -> DataFrame:
     """The cash unit's revenue series: all entries, or with `only_forecast` just the estimates."""
-    entries = revenue.where(is_entry()).select(
-        *SHEET_ROW,
-        "nome",
-        clean_dates("data_venda").alias("data_venda"),
-        clean_whole("mes").alias("mes"),
-        clean_whole("ano").alias("ano"),
-        "valor_receita",
-    )
+    typed = {"data_venda": clean_dates("data_venda"), "mes": clean_whole("mes"), "ano": clean_whole("ano")}
+    entries = revenue.where(is_entry()).drop("nota", "faturamento", "valor").withColumns(typed)
     return entries.where(is_estimate(settings)) if only_forecast else entries
 
 

@@ -1,8 +1,10 @@
-"""Views of the contract ledger."""
+"""Views of the sales ledgers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.money import or_zero
+from ledgerloom.functions.ratios import safe_ratio
 from ledgerloom.operators.keys import first_and_last
 from ledgerloom.plans.silver import contract_sales
 from ledgerloom.settings import DEFAULTS, Settings
@@ -50,3 +52,18 @@ def product_rollup(contract_lines: DataFrame, settings: Settings = DEFAULTS) ->
             F.sum("valor_total").alias("valor_total"),
         )
     )
+
+
+def sales_by_weekday(purchases: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each unit's sales per year and named weekday, with the average revenue of a day that had any."""
+    days = purchases.groupBy("origem", "id_data").agg(F.count("*").alias("sales"), F.sum("valor").alias("valor"))
+    return (
+        days.join(calendar, "id_data")
+        .groupBy("origem", "ano", "dia_da_semana")
+        .agg(
+            F.count("*").alias("selling_days"),
+            F.sum("sales").alias("total_vendas"),
+            or_zero(F.sum("valor")).alias("receita_total"),
+        )
+        .withColumn("daily_revenue", safe_ratio("receita_total", "selling_days"))
+    )

@@ -71,3 +71,19 @@ def budget_against_actual(budget: DataFrame, expense_lines: DataFrame) -> DataFr
         booked.select(*line, F.col("valor").alias("actual")),
     )
     return totals.withColumn("difference", F.col("actual") - F.col("budgeted"))
+
+
+def roll_up_accounts(budget: DataFrame) -> DataFrame:
+    """Sum budget lines into their own account and each one above it: `03.10` also counts towards `03`.
+
+    `nivel` is the number of parts in an account's code. Lines without a code or an amount, such as
+    headings, are left out.
+    """
+    levels = F.sequence(F.lit(1), F.regexp_count("cod_grupo", F.lit(r"\.")) + 1)
+    account = F.call_function("substring_index", "cod_grupo", F.lit("."), "nivel").alias("cod_grupo")
+    return (
+        budget.dropna(subset=["cod_grupo", "valor"])
+        .withColumn("nivel", F.explode(levels))
+        .groupBy("branch_id", "ano", account, "nivel")
+        .agg(F.count("*").alias("lines"), F.sum("valor").alias("valor"))
+    )

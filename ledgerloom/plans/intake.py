@@ -2,7 +2,7 @@
 
 `check_exports` and `check_workbooks` give each file a `problem`, null if it is fit. The other
 functions take such checked files and turn the fit ones into the shapes of the row tables, with the
-file's id as `sheet_id`. A file is one row until its layout is settled, so nothing here shuffles.
+file's id as `sheet_id`. A file is one row until its layout is settled, so loading takes no shuffle.
 """
 
 from collections.abc import Mapping
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import headers
 from ledgerloom.functions.dates import clean_dates, serial_to_date
 from ledgerloom.functions.text import clean_whole
+from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.plans import layouts
 from ledgerloom.sources.csv_files import split_records
 from ledgerloom.sources.landing import FILE_COLUMNS
 from ledgerloom.sources.xlsx_files import open_workbooks
+from ledgerloom.storage.scratch import materialize
 
 
 def check_exports(files: DataFrame) -> DataFrame:
@@ -60,6 +62,27 @@ def unfit_files(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("problem")).select(*FILE_COLUMNS, F.col("problem").alias("reason"))
 
 
+def with_digest(files: DataFrame) -> DataFrame:
+    """Add a `digest` of each file's content, by which a file that is sent again is recognised."""
+    return files.withColumn("digest", F.sha2("content", 256))
+
+
+def file_statuses(checked: DataFrame) -> DataFrame:
+    """Each checked file's `status`: its problem, 'resent' or 'ok'. The files must have been given digests.
+
+    `copy_of` is the lowest id among the branch's earlier files of that kind and content.
+    """
+    files = materialize(checked.select(*FILE_COLUMNS, "digest", "problem"), "file-digests")
+    same = ["branch_id", "file_kind", "digest"]
+    originals = files.groupBy(*same).agg(F.min("file_id").alias("original"))
+    resent = F.col("original") < F.col("file_id")
+    return join_null_safe(files, originals, same).select(
+        *FILE_COLUMNS,
+        F.coalesce("problem", F.when(resent, "resent").otherwise("ok")).alias("status"),
+        F.when(resent, F.col("original")).alias("copy_of"),
+    )
+
+
 def finance_tab(workbooks: DataFrame, kind: str) -> DataFrame:
     """The 'revenue' or 'expenses' tab of each fit finance workbook, as if it were a checked export."""
     tab = {"file_kind": F.lit(kind), "rows": _tab_rows(layouts.FINANCE_TABS[kind])}

@@ -60,8 +60,12 @@ def contracts(typed: DataFrame) -> DataFrame:
 
 
 def purchases(sale_lines: DataFrame, contract_lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Both units' sales in the calendar as one list. A contract counts in full on its paid day."""
-    columns = ("branch_id", "origem", "nome", "id_data", "valor")
-    cash = sale_lines.select("branch_id", F.lit(CASH), "nome", "id_data", "valor_venda").toDF(*columns)
-    financed = contract_lines.select("branch_id", F.lit(INSTALMENT), "nome", "data_primeira_parcela", "valor_total")
-    return cash.unionByName(financed.toDF(*columns)).where(in_calendar("id_data", settings.calendar))
+    """Both units' sales in the calendar as one list, with `origem`, `id_data`, `valor` and what else both have.
+
+    A contract counts in full on its paid day.
+    """
+    shared = [name for name in sale_lines.columns if name in contract_lines.columns]
+    cash = sale_lines.select(*shared, F.lit(CASH), "id_data", "valor_venda")
+    financed = contract_lines.select(*shared, F.lit(INSTALMENT), "data_primeira_parcela", "valor_total")
+    both = cash.union(financed).toDF(*shared, "origem", "id_data", "valor")
+    return both.where(in_calendar("id_data", settings.calendar))

@@ -103,6 +103,21 @@ def income_statement(purchases: DataFrame, classified_expenses: DataFrame, setti
     return totals.withColumns({"ano": dates.key_year("id_data"), "mes": dates.key_month("id_data")})
 
 
+def revenue_at_close(purchases: DataFrame) -> DataFrame:
+    """Monthly revenue `at_close`, as the refresh on the first of the next month saw it, beside the final figure.
+
+    A sale without an arrival time is taken to have been on time.
+    """
+    is_late = F.datediff(F.to_date("received_at"), F.last_day(dates.key_to_date("id_data"))) > 1
+    late_revenue, revenue = or_zero(F.sum(F.when(is_late, F.col("valor")))), or_zero(F.sum("valor"))
+    return purchases.groupBy(dates.month_key("id_data").alias("id_data"), "origem").agg(
+        (revenue - late_revenue).alias("at_close"),
+        revenue.alias("receita_total"),
+        F.count_if(is_late).alias("late_sales"),
+        safe_ratio(late_revenue, revenue).alias("late_share"),
+    )
+
+
 def _series(rows: DataFrame, amount: str, name: str, calendar: Calendar, *kept: str, key: str = "id_data") -> DataFrame:
     return periods.by_month(rows, calendar, key).select(*kept, "id_data", F.col(amount).alias(name))
 

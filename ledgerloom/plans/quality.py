@@ -1,6 +1,6 @@
 """Checks that show what the loads would drop, blank out or misplace without notice."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import dates
 from ledgerloom.functions.money import clean_money, money_cell, or_zero
 from ledgerloom.functions.text import clean_whole
-from ledgerloom.operators.aggregates import union_labelled
+from ledgerloom.operators.aggregates import dedupe_by_key, union_labelled
 from ledgerloom.operators.audits import audit_primary_key, weight, with_broken_rules
 from ledgerloom.operators.instalments import TERMS, expand_instalments
 from ledgerloom.operators.joins import join_null_safe
@@ -122,3 +122,36 @@ def report_outcomes(datasets: Mapping[str, DataFrame], settings: Settings = DEFA
     narrow = {name: rows.select("id_data", "valor", weight(rows)) for name, rows in datasets.items()}
     totals = union_labelled("dataset", narrow).groupBy("dataset", outcome.alias("outcome"))
     return totals.agg(F.sum("rows").alias("row_count"), F.sum("valor").alias("valor"))
+
+
+def unreadable_cells(rows: DataFrame, readers: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Count the filled cells that their column's reader turns into null, by column and `shape`.
+
+    A shape shows each run of digits as 9 and each run of letters as A, so one typing habit, such as
+    `(9,9)` for refunds, makes one row. `example` is its lowest text.
+    """
+    failures = [
+        F.struct(F.lit(name).alias("column_name"), F.when(read(name).isNull(), F.col(name)).alias("text"))
+        for name, read in readers.items()
+    ]
+    shape = F.regexp_replace(F.regexp_replace("text", r"[\p{L}\p{M}]+", "A"), r"\d+", "9")
+    return (
+        rows.select(F.inline(F.array(*failures)))
+        .where(F.isnotnull("text"))
+        .groupBy("column_name", shape.alias("shape"))
+        .agg(F.count("*").alias("cells"), F.min("text").alias("example"))
+    )
+
+
+def sheet_coverage(years_by_kind: Mapping[str, DataFrame]) -> DataFrame:
+    """Count each branch's sheets of every kind per year, and list the kinds that are `missing`.
+
+    Each table gives the `sheet_id`, `branch_id` and `ano` of its rows. Years get mistyped, so a sheet
+    belongs to the branch and year of most of its rows.
+    """
+    kinds = list(years_by_kind)
+    rows = union_labelled("kind", {k: df.select("sheet_id", "branch_id", "ano") for k, df in years_by_kind.items()})
+    votes = rows.where(F.isnotnull("ano")).groupBy(*rows.columns).count()
+    sheets = dedupe_by_key(votes, ["kind", "sheet_id"], ["count", "ano", "branch_id"])
+    counts = sheets.groupBy("branch_id", "ano").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
+    return counts.withColumn("missing", F.concat_ws(",", *[F.when(F.col(kind) == 0, kind) for kind in kinds]))

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import month_number
+from ledgerloom.functions.dates import month_number, month_number_of
+from ledgerloom.functions.money import or_zero
+from ledgerloom.functions.ratios import safe_ratio
 from ledgerloom.operators import periods
 from ledgerloom.operators.aggregates import sum_series
 from ledgerloom.operators.instalments import due_spans
@@ -43,6 +45,32 @@ def outstanding_by_month(contracts: DataFrame, settings: Settings = DEFAULTS) ->
     )
 
 
+def by_maturity(contracts: DataFrame, settings: Settings = DEFAULTS, limits: Sequence[int] = (3, 6, 12, 24)) -> DataFrame:
+    """Split each branch's book at the end of the last closed month into bands of months ahead.
+
+    The bands end at `limits`, and a last one is open. `share` is a band's part of its branch's book.
+    """
+    closed = month_number_of(settings.actuals_through)
+    book = (
+        due_spans(contracts)
+        .where((F.col("first_month") <= closed) & (F.col("last_month") > closed))
+        .groupBy("branch_id", (F.col("last_month") - closed).alias("months_left"))
+        .agg(F.count("*").alias("contracts"), or_zero(F.sum("valor_parcela")).alias("monthly"))
+    )
+    bands = F.arrays_zip(F.lit([limit + 1 for limit in (0, *limits)]), F.lit([*limits, None]))
+    in_band = F.least("months_left", "to_month") - F.col("from_month") + 1
+    return (
+        book.select("*", F.inline(bands).alias("from_month", "to_month"))
+        .where(in_band > 0)
+        .groupBy("branch_id", "from_month", "to_month")
+        .agg(
+            F.sum(F.col("contracts") * in_band).alias("instalments"),
+            F.sum(F.col("monthly") * in_band).alias("outstanding"),
+        )
+        .withColumn("share", safe_ratio("outstanding", F.sum("outstanding").over(Window.partitionBy("branch_id"))))
+    )
+
+
 def billed_against_due(contracts: DataFrame, billing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What the gateway billed against what was due, per branch and month, with the year's running gap."""
     due = due_by_month(contracts, ["branch_id"], settings).withColumnRenamed("parcelamentos_receber", "amount_due")

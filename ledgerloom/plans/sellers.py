@@ -4,25 +4,35 @@ The rankings take daily sales: `fact_seller_daily`, or `contract_sales` before a
 names the column that tells sellers apart. Sales without a seller are ranked as one more seller.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates
+from ledgerloom.functions.money import to_money
 from ledgerloom.operators import periods
 from ledgerloom.operators.aggregates import sum_series
-from ledgerloom.operators.joins import join_dimension_lookup
+from ledgerloom.operators.joins import join_dimension_lookup, join_null_safe
 from ledgerloom.operators.ranking import rank_in_period
+from ledgerloom.operators.running import running_total
 from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.storage.scratch import materialize
+
+_SELLERS_PER_BLOCK = 100_000
 
 # The names in braces stand for catalog tables.
 SALES_BY_SELLER_AND_MONTH = """
-SELECT seller.nome_vendedor, calendar.ano, calendar.mes, calendar.trimestre, calendar.nome_mes,
-       sum(sales.total_vendas) AS total_vendas,
-       sum(sales.valor_total) AS valor_total,
-       count(DISTINCT sales.id_data) AS selling_days
-FROM {fact_seller_daily} AS sales
-JOIN {dim_seller} AS seller USING (id_vendedor)
-JOIN {dim_calendar} AS calendar USING (id_data)
+WITH seller_days AS (
+    SELECT id_vendedor, id_data, sum(total_vendas) AS total_vendas, sum(valor_total) AS valor_total
+    FROM {fact_seller_daily}
+    GROUP BY ALL
+)
+SELECT nome_vendedor, ano, mes, trimestre, nome_mes,
+       sum(total_vendas) AS total_vendas, sum(valor_total) AS valor_total, count(*) AS selling_days
+FROM seller_days
+JOIN {dim_seller} USING (id_vendedor)
+JOIN {dim_calendar} USING (id_data)
 GROUP BY ALL
 """
 
@@ -67,6 +77,31 @@ def year_to_date(sales: DataFrame) -> DataFrame:
     return rank_in_period(progress, "id_data", "valor_ytd", "ranking_ytd")
 
 
+def profit_share(monthly_sales: DataFrame, monthly_pnl: DataFrame, rate: Decimal = Decimal("0.10")) -> DataFrame:
+    """Share `rate` of each month's profit among its sellers, in proportion to their `valor_total`.
+
+    Sales without a seller, and months or sellers without a positive figure, take no part. Each seller
+    gets the whole cents by which the pool's running share grows with their sales, so every `payout` is
+    within a cent of exact and a month's payouts add up to its `pool`.
+    """
+    earners = monthly_sales.where(F.isnotnull("id_vendedor") & (F.col("valor_total") > 0))
+    earners = materialize(earners.select("id_vendedor", "id_data", "valor_total"), "earners")
+    pools = sum_series(
+        ["id_data"],
+        earners.select("id_data", F.col("valor_total").alias("all_sales")),
+        monthly_pnl.select("id_data", to_money(F.col("lucro") * F.lit(rate)).alias("pool")),
+    )
+    block = F.floor(F.col("id_vendedor") / _SELLERS_PER_BLOCK)
+    running = running_total(earners, "so_far", "valor_total", ["id_data"], block, ["id_vendedor"])
+
+    def cents_for(sales: Column) -> Column:
+        return F.call_function("div", to_money(sales) * to_money("pool"), to_money("all_sales") / 100)
+
+    cents = cents_for(F.col("so_far")) - cents_for(F.col("so_far") - F.col("valor_total"))
+    paid = join_null_safe(running, pools.where(F.col("pool") > 0), ["id_data"])
+    return paid.withColumn("payout", cents * F.lit(Decimal("0.01"))).drop("so_far", "all_sales")
+
+
 def _closing_days(sales: DataFrame, settings: Settings) -> DataFrame:
     return sales.where(dates.in_month_end(dates.key_to_date("id_data"), settings.closing_days))
 

@@ -44,6 +44,14 @@ class Books:
         """The lines of the gateway's billing."""
         return lines.billing(bronze.gateway_billing(self.table("revenue_rows")))
 
+    def cash_forecast(self) -> DataFrame:
+        """The lines of the one-off sales and of the estimates."""
+        return lines.cash_forecast(bronze.cash_forecast(self.table("revenue_rows")))
+
+    def gateway_forecast(self) -> DataFrame:
+        """The lines of the gateway's billing series, with their dates filled in."""
+        return lines.gateway_forecast(bronze.gateway_forecast(self.table("revenue_rows")))
+
     def expenses(self) -> DataFrame:
         """Both units' expense lines."""
         return lines.expenses(bronze.expenses(self.table("expense_grid")))

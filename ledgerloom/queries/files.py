@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY, clean_money
-from ledgerloom.operators.aggregates import sum_series
+from ledgerloom.jobs import tables
+from ledgerloom.operators.aggregates import sum_series, union_sources
 from ledgerloom.operators.columns import conform_types
 from ledgerloom.plans import bronze, intake
 from ledgerloom.queries.books import Books
-from ledgerloom.sources.landing import CSV, read_archive
+from ledgerloom.sources.csv_files import scan_csv, write_csv
+from ledgerloom.sources.landing import CSV, XLSX, read_archive
+from ledgerloom.storage.scratch import scratch_folder
 
 FINANCE_DATASETS = ["cash_sales", "estimates", "billing", "expenses_cash", "expenses_instalment"]
 
@@ -46,6 +49,22 @@ def sanitize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.header_census(exports)
 
 
+def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived file with its status: why it is unfit, or whose copy it is, since a refresh counts both copies."""
+    exports = intake.check_exports(intake.with_digest(read_archive(spark, data_dir, CSV)))
+    workbooks = intake.check_workbooks(intake.with_digest(read_archive(spark, data_dir, XLSX)))
+    return intake.file_statuses(union_sources(exports, workbooks))
+
+
+def export_contracts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the cleaned contracts back as CSV files for the branches' spreadsheets, and return them as read back."""
+    schema = tables.BRONZE["bronze_contracts"].schema
+    typed = bronze.contracts(Books(spark, data_dir).table("contract_rows")).withColumnRenamed("sheet_id", "file_id")
+    folder = scratch_folder(spark, "export").path
+    write_csv(conform_types(typed, schema), folder)
+    return scan_csv(spark, folder, schema).withColumnRenamed("file_id", "sheet_id")
+
+
 def ingest_finance_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fit finance workbook split into sales, estimates, billing and both units' expenses, counted and summed."""
     books = Books(spark, data_dir)

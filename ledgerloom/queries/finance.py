@@ -12,6 +12,7 @@ from ledgerloom.plans.categories import classify_expense
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
 from ledgerloom.settings import DEFAULTS
+from ledgerloom.sources.landing import XLSX, read_archive
 from ledgerloom.storage.scratch import materialize, scratch_folder
 
 
@@ -90,25 +91,41 @@ def budget_vs_actual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def budget_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's yearly budget summed at every level of the chart of accounts."""
+    workbooks = intake.check_workbooks(read_archive(spark, data_dir, XLSX, ["statement"]))
+    return conform_types(
+        expenses.roll_up_accounts(bronze.income_statement(intake.statement_rows(workbooks))),
+        f"branch_id bigint, ano int, cod_grupo string, nivel int, lines bigint, valor {MONEY}",
+    )
+
+
+def revenue_at_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's monthly revenue as first reported and as it stands now, which shows what late rows restate."""
+    books = Books(spark, data_dir)
+    return conform_types(
+        pnl.revenue_at_close(books.purchases()),
+        f"id_data int, origem string, at_close {MONEY}, receita_total {MONEY}, late_sales bigint, late_share double",
+    )
+
+
 def forecast_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash unit's revenue series of sales and estimates, with date keys and amounts."""
     books = Books(spark, data_dir)
-    series = lines.cash_forecast(bronze.cash_forecast(books.table("revenue_rows")))
-    return books.publish("forecast_cash", books.publish("fact_cash_forecast", series))
+    return books.publish("forecast_cash", books.publish("fact_cash_forecast", books.cash_forecast()))
 
 
 def forecast_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway's billing series, each row labelled as actual or forecast."""
     books = Books(spark, data_dir)
-    series = lines.gateway_forecast(bronze.gateway_forecast(books.table("revenue_rows")))
-    return books.publish("forecast_gateway", forecasts.labelled(books.publish("fact_gateway_forecast", series)))
+    series = books.publish("fact_gateway_forecast", books.gateway_forecast())
+    return books.publish("forecast_gateway", forecasts.labelled(series))
 
 
 def cash_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's monthly cash revenue against the estimates typed for it."""
-    series = lines.cash_forecast(bronze.cash_forecast(Books(spark, data_dir).table("revenue_rows")))
     return conform_types(
-        forecasts.cash_against_estimates(series),
+        forecasts.cash_against_estimates(Books(spark, data_dir).cash_forecast()),
         f"branch_id bigint, id_data int, actual {MONEY}, estimated {MONEY}, difference {MONEY}, "
         "attainment double, sinal string",
     )
@@ -122,6 +139,14 @@ def receivables_outstanding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def receivables_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's instalments still to come after the last closed month, by how far off they are."""
+    return conform_types(
+        receivables.by_maturity(Books(spark, data_dir).contracts()),
+        f"branch_id bigint, from_month int, to_month int, instalments bigint, outstanding {MONEY}, share double",
+    )
+
+
 def gateway_vs_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the gateway billed against the instalments due, per branch and month, with a running gap."""
     books = Books(spark, data_dir)

@@ -37,8 +37,7 @@ def extend_customer_keys(spark: SparkSession, data_dir: str, cutoff: datetime =
     The first load is what was received before `cutoff`; the second is everything else.
     """
     books, table = Books(spark, data_dir), customer_keys.customer_table(scratch_folder(spark, "customers"))
-    contracts = books.table("contract_rows")
-    cash_sales = books.table("revenue_rows").where(bronze.is_entry() & ~bronze.is_estimate())
+    contracts, cash_sales = books.table("contract_rows"), bronze.cash_sales(books.table("revenue_rows"))
     early = _received_before(cutoff)
     for load, belongs in enumerate([early, ~early | F.isnull("received_at")], start=1):
         customer_keys.extend_customers(table, load, contracts.where(belongs), cash_sales.where(belongs))

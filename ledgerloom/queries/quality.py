@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import date_to_key, month_key
-from ledgerloom.functions.money import MONEY
+from ledgerloom.functions.dates import clean_dates, date_to_key, key_year, month_key, month_of_label
+from ledgerloom.functions.money import MONEY, clean_money
+from ledgerloom.functions.text import clean_whole
 from ledgerloom.jobs import tables
 from ledgerloom.operators import audits
 from ledgerloom.operators.aggregates import union_labelled, union_sources
@@ -15,6 +16,7 @@ from ledgerloom.operators.instalments import TERMS
 from ledgerloom.plans import bronze, contracts, expenses, lines, quality, silver
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
+from ledgerloom.settings import CASH, INSTALMENT
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +88,38 @@ def audit_sheet_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("sheet_kind", statuses)
 
 
+def audit_sheet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many usable sheets of each kind a branch has sent per year. A missing one skews its result unnoticed."""
+    books = Books(spark, data_dir)
+    sold = books.purchases().withColumn("ano", key_year("id_data"))
+    years = {
+        "revenue": sold.where(F.col("origem") == CASH),
+        "contracts": sold.where(F.col("origem") == INSTALMENT),
+        "expenses": bronze.expense_sheet_rows(books.table("expense_grid")),
+        "targets": bronze.targets(books.table("target_grid")).withColumn("ano", F.year("data_meta")),
+    }
+    return quality.sheet_coverage(years)
+
+
+def audit_unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typing habits that make amounts, dates, numbers and month labels unreadable, with their frequency."""
+    books = Books(spark, data_dir)
+    revenue_readers = {
+        "data_venda": clean_dates,
+        "mes": clean_whole,
+        "ano": clean_whole,
+        "valor_receita": clean_money,
+        "valor": clean_money,
+    }
+    expense_readers = {"mes": month_of_label, "valor": clean_money}
+    findings = {
+        "revenue_rows": quality.unreadable_cells(books.table("revenue_rows"), revenue_readers),
+        "contract_rows": quality.unreadable_cells(books.table("contract_rows"), {"valor_texto": clean_money}),
+        "expense_grid": quality.unreadable_cells(bronze.expenses(books.table("expense_grid")), expense_readers),
+    }
+    return union_labelled("table_name", findings)
+
+
 def validate_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the revenue rows into quarantined and accepted ones, and list every rule that a row breaks."""
     books = Books(spark, data_dir)

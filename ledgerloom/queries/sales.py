@@ -7,10 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.dates import month_key
 from ledgerloom.functions.money import MONEY
 from ledgerloom.jobs import tables
 from ledgerloom.operators.columns import conform_types
-from ledgerloom.plans import contracts, sellers, silver, sketches, targets
+from ledgerloom.plans import contracts, pnl, sellers, silver, sketches, targets
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
 from ledgerloom.settings import CASH, INSTALMENT
@@ -70,6 +71,20 @@ def seller_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seller_profit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the instalment unit's monthly profit, shared among its sellers by their sales, to the cent."""
+    books = Books(spark, data_dir)
+    contract_lines = books.contracts()
+    result, dimension = side_by_side(
+        spark, lambda: pnl.monthly_instalment(contract_lines, books.expenses()), books.seller_dimension
+    )
+    sold = sellers.totals_by_period(silver.contract_sales(contract_lines), month_key("id_data"), "vendedor")
+    return conform_types(
+        sellers.profit_share(silver.with_seller_id(sold, dimension), result),
+        f"id_vendedor bigint, id_data int, valor_total {MONEY}, pool {MONEY}, payout {MONEY}",
+    )
+
+
 def target_attainment_instalment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instalment unit's contract counts against its targets, by the established report's rules."""
     books = Books(spark, data_dir)
@@ -101,6 +116,15 @@ def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's sales per year and weekday, named by the calendar dimension, for planning staff."""
+    return conform_types(
+        contracts.sales_by_weekday(Books(spark, data_dir).purchases(), silver.dim_calendar(spark)),
+        "origem string, ano int, dia_da_semana string, selling_days bigint, total_vendas bigint, "
+        f"receita_total {MONEY}, daily_revenue double",
+    )
+
+
 def approx_contract_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of contract value per product and year."""
     return sketches.contract_quantiles(Books(spark, data_dir).contracts())

@@ -73,3 +73,15 @@ def fact_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         fact_targets_cash=books.targets(CASH), fact_targets_instalment=books.targets(INSTALMENT)
     )
     return cash.unionByName(instalment)
+
+
+def fact_cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cash unit's sales and estimates with date key and amount."""
+    books = Books(spark, data_dir)
+    return books.publish("fact_cash_forecast", books.cash_forecast())
+
+
+def fact_gateway_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gateway's billing series with the key of each row's own or filled day, and its amount."""
+    books = Books(spark, data_dir)
+    return books.publish("fact_gateway_forecast", books.gateway_forecast())

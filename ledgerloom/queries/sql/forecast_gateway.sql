@@ -1,3 +1 @@
-SELECT day_key(settled) AS id_data, money_text(valor) AS valor_receita_estimativa,
-       CASE WHEN settled <= DATE '2025-05-31' THEN 'realizada' ELSE 'estimada' END AS sinal
-FROM gateway_series
+SELECT *, if(id_data <= 20250531, 'realizada', 'estimada') AS sinal FROM fact_gateway_forecast

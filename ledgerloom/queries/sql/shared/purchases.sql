@@ -1,3 +1,3 @@
-SELECT branch_id, 'cash' AS origem, nome, sold, amount FROM cash_sales WHERE in_calendar(sold)
+SELECT sheet_id, branch_id, 'cash' AS origem, nome, sold, amount, received_at FROM cash_sales WHERE in_calendar(sold)
 UNION ALL
-SELECT branch_id, 'instalment', nome, paid, total FROM contracts WHERE in_calendar(paid)
+SELECT sheet_id, branch_id, 'instalment', nome, paid, total, received_at FROM contracts WHERE in_calendar(paid)

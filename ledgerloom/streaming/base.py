@@ -1,8 +1,11 @@
 """What all streams share: their folder, their checkpoint and how they are started."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans import bronze, lines
@@ -12,6 +15,20 @@ from ledgerloom.storage.folders import SharedPath
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
+
+
+@contextmanager
+def _off_heap_state(spark: SparkSession) -> Iterator[None]:
+    """Make RocksDB the state store of streams started inside, unless the session has chosen one."""
+    with _STARTING:
+        chosen = spark.conf.get(_STATE_STORE, None)
+        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(_STATE_STORE)
 
 
 class Stream(ABC):
@@ -48,7 +65,7 @@ class Stream(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take in what has arrived and end, or with `every`, such as '5 minutes', keep going.
 
-        State is never expired, so unless the session chooses a store it is kept in RocksDB, off the heap.
+        State is never expired, so it is kept off the heap.
         """
         self.inbox.make_folder()
         writer = (
@@ -57,13 +74,8 @@ class Stream(ABC):
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        if self.spark.conf.get(_STATE_STORE, None):
+        with _off_heap_state(self.spark):
             return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
     def catch_up(self) -> None:
         """Resume from the checkpoint, take in what has arrived since, and stop."""

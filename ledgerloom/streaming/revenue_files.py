@@ -21,7 +21,7 @@ class RevenueFilesStream(Stream):
 
     def source(self) -> DataFrame:
         files = watch_landing(self.spark, self.inbox.path, CSV, ["revenue"])
-        return files.withColumn("digest", F.sha2("content", 256)).dropDuplicates(["branch_id", "digest"])
+        return intake.with_digest(files).dropDuplicates(["branch_id", "digest"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         exports = intake.check_exports(batch).persist()

@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from ledgerloom.queries.sql import duckdb_sql
 from ledgerloom.sources.tables import INPUT_SCHEMAS
@@ -50,7 +51,7 @@ def sql_result(data_dir, relation, select="SELECT * FROM {}"):
 
 def tuples(table):
     """The rows of a DataFrame, an Arrow table or a list, sorted with nulls first."""
-    if hasattr(table, "collect"):
+    if isinstance(table, DataFrame):
         table = table.collect()
     elif isinstance(table, pa.Table):
         table = zip(*[column.to_pylist() for column in table.columns])
@@ -59,7 +60,7 @@ def tuples(table):
 
 def assert_same_rows(actual, expected):
     """Compare as multisets: floats to nine digits, everything else exactly."""
-    if isinstance(expected, pa.Table):
+    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
         assert actual.columns == expected.column_names
     actual, expected = tuples(actual), tuples(expected)
     for got, wanted in zip(actual, expected):

@@ -9,7 +9,7 @@ from ledgerloom.queries import bronze, files, finance, layers, streams
 from ledgerloom.queries.sql import has_sql
 from ledgerloom.storage.warehouse import LOCATION_OPTION, Warehouse
 from tests.support.files import Number
-from tests.support.landed import REVENUE, Landed, at, grid_rows, money, numbered, revenue_rows, total
+from tests.support.landed import REVENUE, Landed, at, grid_rows, is_fit, money, numbered, revenue_rows, total
 from tests.support.tables import assert_same_rows, sql_result, write_tables
 
 HEADER_ROWS = {"revenue": 0, "expenses": 1, "targets": 2}
@@ -141,3 +141,27 @@ def test_daily_refresh_stores_every_table_as_specified(spark, data_dir, sheets_d
     warehouse = Warehouse.of_session(spark)
     for name in filter(has_sql, [*tables.BRONZE, *tables.SILVER, *tables.GOLD]):
         assert_same_rows(warehouse.scan_table_name(name), sql_result(sheets_dir, name))
+
+
+def test_audit_landed_files(spark, data_dir, landed):
+    statuses = {row.file_name: row for row in files.audit_landed_files(spark, data_dir).collect()}
+    assert len(statuses) == len(landed.exports) + len(landed.workbooks)
+    by_id = {row.file_id: row for name, row in statuses.items() if name.endswith(".csv")}
+    originals = {}
+    for file, rows in sorted(landed.exports, key=lambda export: export[0]["file_id"]):
+        original = originals.setdefault((file["branch_id"], file["file_kind"], file["file_text"]), file["file_id"])
+        found = by_id[file["file_id"]]
+        assert found.copy_of == (None if original == file["file_id"] else original)
+        assert (found.status == ("ok" if found.copy_of is None else "resent")) == is_fit(file["file_kind"], rows)
+    usable = {row.file_id for row in statuses.values() if row.file_kind == "finance" and row.status in ("ok", "resent")}
+    assert usable == {file["file_id"] for file, _ in landed.fit_finance_workbooks()}
+
+
+def test_budget_by_account(spark, data_dir, landed):
+    amounts = defaultdict(list)
+    for file, _, code, _, amount in landed.budget():
+        parts = code.split(".") if code and amount is not None else []
+        for level in range(1, len(parts) + 1):
+            amounts[file["branch_id"], file["ano"] or 2025, ".".join(parts[:level]), level].append(amount)
+    expected = [(*key, len(values), sum(values)) for key, values in amounts.items()]
+    assert_same_rows(finance.budget_by_account(spark, data_dir), expected)

@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ from ledgerloom.queries import all_queries
 from ledgerloom.session import start_session
 from ledgerloom.settings import DEFAULTS, Calendar, Settings
 from ledgerloom.sources.csv_files import scan_csv, write_csv
+from ledgerloom.sources.landing import read_archive, read_landing
 from ledgerloom.sources.tables import INPUT_SCHEMAS, read_input
 from ledgerloom.storage.folders import SharedPath
 from ledgerloom.storage.warehouse import LOCATION_OPTION, Warehouse
@@ -46,7 +48,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     run = refresh.Refresh(warehouse, rules, _settings(options), options.run_id)
     print(f"run {run.run_id}, attempt {run.log.attempt}")
     if options.landing:
-        refresh.daily_refresh(run, options.landing)
+        refresh.daily_refresh(run, partial(read_landing, spark, options.landing))
+    elif options.archive:
+        refresh.daily_refresh(run, partial(read_archive, spark, options.archive))
     else:
         refresh.extract_row_tables(run, options.data)
         refresh.transform_silver(run)
@@ -98,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_refresh)
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="folder of CSV and XLSX files")
+    source.add_argument("--archive", help="folder with the files packed into csv_exports and workbooks")
     source.add_argument("--data", help="folder of row tables")
     command.add_argument("--warehouse", required=True, help="folder to store the tables in")
     command.add_argument("--database", default="ledgerloom", help="catalog database to register them in")

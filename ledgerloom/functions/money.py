@@ -1,7 +1,5 @@
 """Money as exact decimals with cents."""
 
-from string import digits
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,11 +7,11 @@ from ledgerloom.functions import ColumnOrName, as_column
 
 MONEY = "decimal(18,2)"
 
-# Thousands dots and white space, which may stand anywhere in an amount.
-_FILLERS = ". \t\r\n\N{NO-BREAK SPACE}"
-_GAP = f"[{_FILLERS}]*+"
-_NUMBER = f"{_GAP}[{digits}][{digits}{_FILLERS}]*+"
-_AMOUNT = rf"^{_GAP}[+-]?+{_NUMBER}(?:,{_NUMBER})?+\z"
+# The currency sign, thousands dots and white space, including the no-break space.
+_DECORATION = r"R\$|[. \t\r\n\xA0]"
+_AMOUNT = r"^[+-]?\d+(?:,\d+)?\z"
+# What a spreadsheet's currency format produces.
+_FORMATTED = r"^R\$ \d[\d.]*+,\d\d\z"
 
 
 def to_money(number: ColumnOrName) -> Column:
@@ -24,13 +22,13 @@ def to_money(number: ColumnOrName) -> Column:
 def clean_money(text: ColumnOrName) -> Column:
     """Read text such as `-R$ 1.234,56`. Dots only ever group thousands, so `1234.5` is 12345.00.
 
-    This is the hottest expression of most jobs, so it only tests with a regular expression and edits
-    with plain replacements, which work on the bytes and cost a fraction as much.
+    This is the hottest expression of most jobs. Nine cells in ten are in the currency format, and take a
+    short cut through plain replacements.
     """
-    bare = number = F.replace(text, F.lit("R$"))
-    for filler in _FILLERS:
-        number = F.replace(number, F.lit(filler))
-    return F.when(bare.rlike(_AMOUNT), to_money(F.replace(number, F.lit(","), F.lit("."))))
+    bare = F.regexp_replace(text, _DECORATION, "")
+    quickly_bare = F.replace(F.replace(text, F.lit("R$ ")), F.lit("."))
+    amount = F.when(as_column(text).rlike(_FORMATTED), quickly_bare).when(bare.rlike(_AMOUNT), bare)
+    return to_money(F.replace(amount, F.lit(","), F.lit(".")))
 
 
 def money_cell(number: ColumnOrName, text: ColumnOrName) -> Column:

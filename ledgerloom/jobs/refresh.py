@@ -18,7 +18,7 @@ from ledgerloom.plans import bronze, forecasts, intake, layouts, lines, pnl, sel
 from ledgerloom.plans.categories import standard_rules
 from ledgerloom.session import side_by_side
 from ledgerloom.settings import CASH, DEFAULTS, INSTALMENT, UNITS, Settings
-from ledgerloom.sources.landing import CSV, XLSX, read_landing
+from ledgerloom.sources.landing import CSV, XLSX, FileSource
 from ledgerloom.sources.tables import read_input
 from ledgerloom.storage.run_log import RunLog
 from ledgerloom.storage.scratch import materialize
@@ -115,7 +115,9 @@ SILVER_STAGES: list[Stage] = [
     },
     {
         "fact_contracts": lambda run: silver.fact_contracts(
-            lines.contracts(run.read("bronze_contracts")), run.read("dim_customer"), run.read("dim_seller")
+            lines.contracts(silver.number_contracts(run.read("bronze_contracts"))),
+            run.read("dim_customer"),
+            run.read("dim_seller"),
         ),
         "fact_cash_sales": lambda run: silver.fact_cash_sales(
             lines.sales(run.read("bronze_cash_sales")), run.read("dim_customer")
@@ -160,14 +162,14 @@ GOLD_STAGES: list[Stage] = [
 ]
 
 
-def extract_files(run: Refresh, landing: str) -> None:
-    """Load bronze from a landing folder. Each file is opened once; unfit ones are listed in `unfit_files`."""
+def extract_files(run: Refresh, files: FileSource) -> None:
+    """Load bronze from CSV and XLSX files. Each is opened once; unfit ones are listed in `unfit_files`."""
     if run.is_finished([*tables.BRONZE, "unfit_files"]):
         return
     exports, workbooks = side_by_side(
         run.spark,
-        lambda: materialize(intake.check_exports(read_landing(run.spark, landing, CSV, EXPORT_KINDS)), CSV),
-        lambda: materialize(intake.check_workbooks(read_landing(run.spark, landing, XLSX, WORKBOOK_KINDS)), XLSX),
+        lambda: materialize(intake.check_exports(files(CSV, EXPORT_KINDS)), CSV),
+        lambda: materialize(intake.check_workbooks(files(XLSX, WORKBOOK_KINDS)), XLSX),
     )
     stage = bronze_stage(
         intake.revenue_rows(exports),
@@ -203,8 +205,8 @@ def load_gold(run: Refresh) -> None:
     run.build(*GOLD_STAGES)
 
 
-def daily_refresh(run: Refresh, landing: str) -> None:
-    """Rebuild all three layers from a landing folder. A rerun on the same files leaves the same rows."""
-    extract_files(run, landing)
+def daily_refresh(run: Refresh, files: FileSource) -> None:
+    """Rebuild all three layers from the branches' files. A rerun on the same files leaves the same rows."""
+    extract_files(run, files)
     transform_silver(run)
     load_gold(run)

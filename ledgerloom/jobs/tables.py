@@ -31,10 +31,14 @@ class Table:
 
 _PLACE = "sheet_id bigint, row_pos bigint"
 _ENTRIES = Table(
-    f"{_PLACE}, nome string, data_venda date, mes bigint, ano bigint, valor_receita string", "valor_receita", snapshot=True
+    f"{_PLACE}, nome string, data_venda date, mes bigint, ano bigint, valor_receita string",
+    "valor_receita",
+    snapshot=True,
 )
 _EXPENSE_CELLS = Table(
-    f"{_PLACE}, col_pos int, origem string, ano int, nome_despesa string, mes string, valor string", "valor", snapshot=True
+    f"{_PLACE}, col_pos int, origem string, ano int, nome_despesa string, mes string, valor string",
+    "valor",
+    snapshot=True,
 )
 
 BRONZE = {

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import date_from_parts, date_to_key, month_of_label
+from ledgerloom.functions.dates import date_from_parts, date_to_key
 from ledgerloom.functions.money import clean_money, or_zero
 from ledgerloom.operators.aggregates import sum_series
 from ledgerloom.operators.columns import compute_once

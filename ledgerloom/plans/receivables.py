@@ -45,7 +45,9 @@ def outstanding_by_month(contracts: DataFrame, settings: Settings = DEFAULTS) ->
     )
 
 
-def by_maturity(contracts: DataFrame, settings: Settings = DEFAULTS, limits: Sequence[int] = (3, 6, 12, 24)) -> DataFrame:
+def by_maturity(
+    contracts: DataFrame, settings: Settings = DEFAULTS, limits: Sequence[int] = (3, 6, 12, 24)
+) -> DataFrame:
     """Split each branch's book at the end of the last closed month into bands of months ahead.
 
     The bands end at `limits`, and a last one is open. `share` is a band's part of its branch's book.

@@ -107,4 +107,5 @@ def _closing_days(sales: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _ranked(sales: DataFrame, period: Column, seller: str) -> DataFrame:
-    return rank_in_period(totals_by_period(sales, period, seller), "id_data", "valor_total")
+    totals = totals_by_period(sales, period, seller).withColumn("valor_total", to_money("valor_total"))
+    return rank_in_period(totals, "id_data", "valor_total")

@@ -92,16 +92,18 @@ def fact_cash_sales(sale_lines: DataFrame, customer_dimension: DataFrame) -> Dat
     return with_customer_id(numbered, customer_dimension)
 
 
-def number_contracts(contract_lines: DataFrame, *columns: str) -> DataFrame:
-    """Give each contract its `id_venda`, from 1 by customer name. Only `columns` go through the sort."""
-    order = ["nome", "sheet_id", "row_pos"]
-    return sequential_key(contract_lines.select(*order, *columns), "id_venda", order, start=1)
+def number_contracts(contracts: DataFrame) -> DataFrame:
+    """Give each contract its `id_venda`, from 1 by customer name, and drop the long texts that no fact keeps.
 
+    Numbering reads its input twice, so it is best done before any amounts are parsed or derived.
+    """
+    narrow = contracts.drop("whatsapp", "comentarios", "received_at")
+    return sequential_key(narrow, "id_venda", ["nome", "sheet_id", "row_pos"], start=1)
 
-def fact_contracts(contract_lines: DataFrame, customer_dimension: DataFrame, seller_dimension: DataFrame) -> DataFrame:
+
+def fact_contracts(numbered_lines: DataFrame, customer_dimension: DataFrame, seller_dimension: DataFrame) -> DataFrame:
     """The numbered contracts with their customer's and seller's ids."""
-    numbered = number_contracts(contract_lines, "branch_id", "tipo_produto", "vendedor", *_PLAN, *_DERIVED_FROM_PLAN)
-    return with_seller_id(with_customer_id(numbered, customer_dimension), seller_dimension)
+    return with_seller_id(with_customer_id(numbered_lines, customer_dimension), seller_dimension)
 
 
 def contract_sales(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.jobs import tables
 from ledgerloom.plans import bronze, intake, lines, silver
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.landing import CSV, XLSX, land_files, read_archive, read_landing
+from ledgerloom.sources.landing import CSV, XLSX, FileSource, land_files, read_archive, read_landing
 from ledgerloom.sources.tables import read_input
-from ledgerloom.storage.folders import SharedPath
 from ledgerloom.storage.scratch import materialize, scratch_folder
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -36,6 +35,10 @@ class Books:
         """The contract lines."""
         return lines.contracts(bronze.contracts(self.table("contract_rows")))
 
+    def numbered_contracts(self, *unneeded: str) -> DataFrame:
+        """The contract lines with their `id_venda`. The `unneeded` columns are kept out of the sort."""
+        return lines.contracts(bronze.contracts(silver.number_contracts(self.table("contract_rows").drop(*unneeded))))
+
     def sales(self) -> DataFrame:
         """The lines of the one-off sales."""
         return lines.sales(bronze.cash_sales(self.table("revenue_rows")))
@@ -72,25 +75,28 @@ class Books:
         """The numbered sellers."""
         return silver.dim_seller(self.table("contract_rows"))
 
-    def land(self, **kinds_by_extension: Sequence[str]) -> SharedPath:
+    def land(self, **kinds_by_extension: Sequence[str]) -> FileSource:
         """Unpack the archived files of the given kinds, or of all if none is named, into a new landing folder."""
         landing = scratch_folder(self.spark, "landing")
         archives = [read_archive(self.spark, self.data_dir, *selection) for selection in kinds_by_extension.items()]
         side_by_side(self.spark, *[partial(land_files, archive, landing) for archive in archives])
-        return landing
+        return partial(read_landing, self.spark, landing.path)
 
     def exports(self, *kinds: str) -> DataFrame:
         """The CSV files, landed and checked."""
-        return intake.check_exports(read_landing(self.spark, self.land(csv=kinds).path, CSV))
+        landed = self.land(csv=kinds)
+        return intake.check_exports(landed(CSV, kinds))
 
     def workbooks(self, *kinds: str) -> DataFrame:
         """The XLSX files, landed and checked."""
-        return intake.check_workbooks(read_landing(self.spark, self.land(xlsx=kinds).path, XLSX))
+        landed = self.land(xlsx=kinds)
+        return intake.check_workbooks(landed(XLSX, kinds))
 
-    def set_aside_unfit(self, checked: DataFrame) -> DataFrame:
-        """List the unfit files in `unfit_files`, and return all checked files without opening any again."""
+    def set_aside_unfit(self, checked: DataFrame, only_for: str | None = None) -> DataFrame:
+        """List the files that are unfit, for any or just one reason, and return all without opening them again."""
         opened = materialize(checked, "files")
-        self.publish("unfit_files", intake.unfit_files(opened))
+        unfit = intake.unfit_files(opened)
+        self.publish("unfit_files", unfit.where(unfit["reason"] == only_for) if only_for else unfit)
         return opened
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

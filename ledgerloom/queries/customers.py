@@ -1,7 +1,6 @@
 """Reports on customers and on the names they go by."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY
 from ledgerloom.operators.aggregates import union_labelled, union_sources

@@ -37,7 +37,7 @@ def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every readable workbook, with numbers kept apart from text."""
     books = Books(spark, data_dir)
     return conform_types(
-        intake.workbook_cells(books.set_aside_unfit(books.workbooks())),
+        intake.workbook_cells(books.set_aside_unfit(books.workbooks(), only_for="not_xlsx")),
         "file_id bigint, tab_pos int, tab_name string, row_pos bigint, col_pos int, "
         "cell_text string, cell_number double",
     )

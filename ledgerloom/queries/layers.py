@@ -17,15 +17,15 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all 35 tables from the landed files, and return the consolidated monthly profit and loss."""
     books = Books(spark, data_dir)
     run = Refresh(books.warehouse, books.table("expense_rules"))
-    refresh.daily_refresh(run, books.land(csv=refresh.EXPORT_KINDS, xlsx=refresh.WORKBOOK_KINDS).path)
+    refresh.daily_refresh(run, books.land(csv=refresh.EXPORT_KINDS, xlsx=refresh.WORKBOOK_KINDS))
     return run.read("pnl_monthly_consolidated")
 
 
 def extract_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nine bronze tables from the landed files, and report their row counts and control totals."""
     books = Books(spark, data_dir)
-    landing = books.land(csv=refresh.EXPORT_KINDS, xlsx=refresh.WORKBOOK_KINDS)
-    refresh.extract_files(Refresh(books.warehouse), landing.path)
+    landed = books.land(csv=refresh.EXPORT_KINDS, xlsx=refresh.WORKBOOK_KINDS)
+    refresh.extract_files(Refresh(books.warehouse), landed)
     return tables.load_report(books.warehouse, tables.BRONZE)
 
 
@@ -49,31 +49,30 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     error but holds only first instalments; the second knows of the first only what is in storage.
     """
     books, warehouse = Books(spark, data_dir), Warehouse.scratch(spark)
-    recipes = {name: recipe for stage in refresh.SILVER_STAGES + refresh.GOLD_STAGES for name, recipe in stage.items()}
-
-    def contracts(run: Refresh) -> DataFrame:
-        return silver.fact_contracts(books.contracts(), run.read("dim_customer"), run.read("dim_seller"))
-
-    def broken_off(run: Refresh) -> DataFrame:
+    stages = refresh.SILVER_STAGES + refresh.GOLD_STAGES
+    usual = {name: recipe for stage in stages for name, recipe in stage.items()}
+    recipes = {
+        "dim_customer": lambda run: books.customer_dimension(),
+        "dim_seller": lambda run: books.seller_dimension(),
+        "fact_contracts": lambda run: silver.fact_contracts(
+            books.numbered_contracts(), run.read("dim_customer"), run.read("dim_seller")
+        ),
+        **{name: usual[name] for name in ("fact_seller_daily", "payment_schedule", "seller_ranking_monthly")},
+    }
+
+    def attempt(**replaced: refresh.Recipe) -> Refresh:
+        run = Refresh(warehouse, run_id="drill")
+        run.build(*[{name: recipe} for name, recipe in {**recipes, **replaced}.items()])
+        return run
+
+    def break_off(run: Refresh) -> DataFrame:
         begun = run.read("fact_contracts").withColumn("num_parcelas", F.signum("num_parcelas").cast("bigint"))
         tables.publish(warehouse, "payment_schedule", silver.payment_schedule(begun))
         raise InterruptedError("stopped by the recovery drill")
 
-    def stages(schedule: refresh.Recipe) -> list[refresh.Stage]:
-        return [
-            {"dim_customer": lambda run: books.customer_dimension(), "dim_seller": lambda run: books.seller_dimension()},
-            {"fact_contracts": contracts},
-            {"fact_seller_daily": recipes["fact_seller_daily"]},
-            {"payment_schedule": schedule},
-            {"seller_ranking_monthly": recipes["seller_ranking_monthly"]},
-        ]
-
     with suppress(InterruptedError):
-        Refresh(warehouse, run_id="drill").build(*stages(broken_off))
-    restarted = Refresh(warehouse, run_id="drill")
-    restarted.build(*stages(recipes["payment_schedule"]))
-
-    finished = restarted.log.finished()
+        attempt(payment_schedule=break_off)
+    finished = attempt().log.finished()
     attempts = literal_table(spark, list(finished.items()), "table_name string, attempt int")
     return attempts.join(tables.load_report(warehouse, finished), "table_name")
 

@@ -12,7 +12,6 @@ from ledgerloom.jobs import tables
 from ledgerloom.operators import audits
 from ledgerloom.operators.aggregates import union_labelled, union_sources
 from ledgerloom.operators.columns import conform_types
-from ledgerloom.operators.instalments import TERMS
 from ledgerloom.plans import bronze, contracts, expenses, lines, quality, silver
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
@@ -22,11 +21,8 @@ from ledgerloom.settings import CASH, INSTALMENT
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated values of four declared keys that no load enforces, each an owner and a date."""
     books = Books(spark, data_dir)
-    contract_lines = books.contracts()
-    numbered, sellers = side_by_side(
-        spark, lambda: silver.number_contracts(contract_lines, *TERMS), books.seller_dimension
-    )
-    seller_daily = silver.with_seller_id(silver.fact_seller_daily(contract_lines, seller="vendedor"), sellers)
+    numbered, sellers = side_by_side(spark, books.numbered_contracts, books.seller_dimension)
+    seller_daily = silver.with_seller_id(silver.fact_seller_daily(numbered, seller="vendedor"), sellers)
     targets = bronze.targets(books.table("target_grid")).where(F.isnotnull("data_meta"))
     estimates = lines.cash_forecast(bronze.cash_forecast(books.table("revenue_rows"), only_forecast=True))
     branch_key = ["branch_id", "id_data"]
@@ -68,14 +64,15 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type and null count in the two sales facts, which shows failed lookups and conversions."""
     books = Books(spark, data_dir)
-    customers, sellers = side_by_side(spark, books.customer_dimension, books.seller_dimension)
-    recipes = {
-        "fact_cash_sales": lambda: silver.fact_cash_sales(books.sales(), customers),
-        "fact_contracts": lambda: silver.fact_contracts(books.contracts(), customers, sellers),
+    numbered, customers, sellers = side_by_side(
+        spark, books.numbered_contracts, books.customer_dimension, books.seller_dimension
+    )
+    facts = {
+        "fact_cash_sales": silver.fact_cash_sales(books.sales(), customers),
+        "fact_contracts": silver.fact_contracts(numbered, customers, sellers),
     }
-    facts = zip(recipes, side_by_side(spark, *recipes.values()))
-    profiles = {name: audits.profile_table(conform_types(rows, tables.SILVER[name].schema)) for name, rows in facts}
-    return union_labelled("table_name", profiles)
+    declared = {name: conform_types(rows, tables.SILVER[name].schema) for name, rows in facts.items()}
+    return union_labelled("table_name", {name: audits.profile_table(rows) for name, rows in declared.items()})
 
 
 def audit_sheet_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.instalments import TERMS
 from ledgerloom.plans import silver
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
@@ -48,7 +47,7 @@ def fact_cash_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contracts with customer and seller ids, their total, and their first and last due dates."""
     books = Books(spark, data_dir)
-    inputs = side_by_side(spark, books.contracts, books.customer_dimension, books.seller_dimension)
+    inputs = side_by_side(spark, books.numbered_contracts, books.customer_dimension, books.seller_dimension)
     return books.publish("fact_contracts", silver.fact_contracts(*inputs))
 
 
@@ -62,7 +61,7 @@ def fact_seller_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for every monthly instalment of every contract."""
     books = Books(spark, data_dir)
-    numbered = silver.number_contracts(books.contracts(), "valor_parcela", *TERMS)
+    numbered = books.numbered_contracts("branch_id", "tipo_produto", "vendedor")
     return books.publish("payment_schedule", silver.payment_schedule(numbered))
 
 

@@ -9,7 +9,8 @@ WITH active AS (
 SELECT *, (dense_rank() OVER (PARTITION BY id_data ORDER BY valor_ytd DESC))::INTEGER AS ranking_ytd
 FROM (
     SELECT vendedor, id_data, coalesce(sold, 0)::DECIMAL(18, 2) AS valor_total,
-           (sum(valor_total) OVER (PARTITION BY vendedor, id_data // 10000 ORDER BY id_data))::DECIMAL(18, 2) AS valor_ytd,
+           (sum(valor_total) OVER (PARTITION BY vendedor, id_data // 10000 ORDER BY id_data))::DECIMAL(18, 2)
+               AS valor_ytd,
            valor_total::DOUBLE / nullif(lag(valor_total) OVER (PARTITION BY vendedor ORDER BY id_data), 0) - 1 AS growth
     FROM spine LEFT JOIN active USING (vendedor, id_data)
 )

@@ -11,6 +11,7 @@ from ledgerloom.operators.columns import compute_once, drop_unnamed_columns, san
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
+_TEXT_OF_FIELD = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -50,9 +51,5 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def _cells(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquoted)
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+    texts = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_TEXT_OF_FIELD), 1)
+    return F.transform(texts, lambda text: F.when(text != "", F.replace(text, F.lit('""'), F.lit('"'))))

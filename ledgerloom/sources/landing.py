@@ -8,7 +8,7 @@ into the same columns, `FILE_COLUMNS` and `content`, so every job can start from
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -22,14 +22,17 @@ CSV = "csv"
 XLSX = "xlsx"
 FILE_COLUMNS = ("file_name", "file_id", "branch_id", "ano", "file_kind")
 
+# Gives the files of one extension and of some kinds: `read_landing` or `read_archive`, bound to a folder.
+FileSource = Callable[[str, Sequence[str]], DataFrame]
+
 _ARCHIVES = {CSV: ("csv_exports", "file_text"), XLSX: ("workbooks", "file_bytes")}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _NAME = r"^(-?\d+)_(-?\d+)_(-?\d*)_([^_]*)\.\w+\z"
 _FILES_PER_FOLDER = 10_000
 
 
-def read_landing(spark: SparkSession, landing: str, extension: str, kinds: Sequence[str] = ("*",)) -> DataFrame:
-    """One row per landed file of the given kinds. Files of other kinds are never opened."""
+def read_landing(spark: SparkSession, landing: str, extension: str, kinds: Sequence[str] = ()) -> DataFrame:
+    """One row per landed file of the given kinds, or of every kind. Other files are never opened."""
     return _described(spark.read.load(landing, **_scan_options(extension, kinds)))
 
 
@@ -76,7 +79,7 @@ def _scan_options(extension: str, kinds: Sequence[str]) -> dict[str, str]:
         "format": "binaryFile",
         "schema": _BINARY_FILE,
         "recursiveFileLookup": "true",
-        "pathGlobFilter": f"*_{{{','.join(kinds)}}}.{extension}",
+        "pathGlobFilter": f"*_{{{','.join(kinds) or '*'}}}.{extension}",
     }
 
 

@@ -8,7 +8,6 @@ import posixpath
 import sys
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 from io import BytesIO
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
@@ -91,35 +90,58 @@ def _related_parts(archive: ZipFile, part: str) -> dict[str, str]:
 
 def _joined_runs(item: ElementTree.Element) -> str:
     """The text of a string whose parts may be styled differently, without any phonetic guide."""
-    pieces = (child.text if _local(child.tag) == "t" else _joined_runs(child) for child in item)
-    return "" if _local(item.tag) == "rPh" else "".join(filter(None, pieces))
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += child.text or ""
+        elif child.tag.endswith(("}r", "}is")):
+            text += _joined_runs(child)
+    return text
 
 
 def _sheet(archive: ZipFile, part: str, shared: list[str]) -> tuple[list, list]:
     texts, numbers = {}, {}
     row_pos = -1
     for row in _elements(archive, part, "row"):
-        row_pos = int(row.get("r", row_pos + 2)) - 1
+        row_pos = _within(_MAX_ROWS, int(row.get("r", row_pos + 2)) - 1)
         col_pos = -1
+        row_texts, row_numbers = [], []
         for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789").encode()
-            col_pos = reduce(lambda total, code: total * 26 + code - 64, letters, 0) - 1 if letters else col_pos + 1
-            if not (0 <= row_pos < _MAX_ROWS and 0 <= col_pos < _MAX_COLUMNS):
-                raise ValueError("cell address outside the sheet")
-            if text := _cell_text(cell, shared):
-                texts.setdefault(row_pos, {})[col_pos] = text
-                if cell.get("t", "n") == "n":
-                    numbers.setdefault(row_pos, {})[col_pos] = float(text)
-    return _dense(texts), _dense(numbers)
-
-
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    if cell.get("t") == "inlineStr":
+            col_pos = _column_position(address) if (address := cell.get("r")) else col_pos + 1
+            kind = cell.get("t", "n")
+            if text := _cell_text(cell, kind, shared):
+                _put(row_texts, col_pos, text)
+                if kind == "n":
+                    _put(row_numbers, col_pos, float(text))
+        if row_texts:
+            texts[row_pos], numbers[row_pos] = row_texts, row_numbers
+    used = range(max(texts, default=-1) + 1)
+    return [texts.get(row_pos, []) for row_pos in used], [numbers.get(row_pos, []) for row_pos in used]
+
+
+def _cell_text(cell: ElementTree.Element, kind: str, shared: list[str]) -> str | None:
+    if kind == "inlineStr":
         return _joined_runs(cell)
-    stored = cell.findtext(cell.tag.removesuffix("c") + "v")
-    return shared[int(stored)] if stored and cell.get("t") == "s" else stored
+    for child in cell:
+        if child.tag.endswith("}v") and child.text:
+            return shared[int(child.text)] if kind == "s" else child.text
+    return None
 
 
-def _dense(sparse: dict[int, dict]) -> list[list]:
-    rows = (sparse.get(row_pos, {}) for row_pos in range(max(sparse, default=-1) + 1))
-    return [[row.get(col_pos) for col_pos in range(max(row, default=-1) + 1)] for row in rows]
+def _column_position(address: str) -> int:
+    """From 0: `C5` is in column 2, and `AA1` in column 26."""
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return _within(_MAX_COLUMNS, number - 1)
+
+
+def _within(size: int, position: int) -> int:
+    if not 0 <= position < size:
+        raise ValueError("cell address outside the sheet")
+    return position
+
+
+def _put(cells: list, position: int, value: str | float) -> None:
+    cells += [None] * (position + 1 - len(cells))
+    cells[position] = value

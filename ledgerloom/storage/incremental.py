@@ -50,11 +50,6 @@ class IncrementalTable:
         rows.make_folder()
         return self.conform(self._scan(rows))
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of just those partitions that occur in `rows`."""
-        touched = rows.agg(F.collect_set(self.partition)).first()[0]
-        return self.read().where(F.col(self.partition).isin(touched))
-
     def load(self, rows: DataFrame) -> None:
         """Store the starting rows, unless that has been done."""
         loaded = self.folder / "loaded"
@@ -84,9 +79,10 @@ class IncrementalTable:
         changes = changes.persist()
         try:
             # Runs for a repeated change too: a stream saves its state only if its batch is read.
-            stored = self.read_partitions_of(changes)
-            if (self.folder / "applied" / change_id).exists():
+            touched = changes.agg(F.collect_set(self.partition)).first()[0]
+            if not touched or (self.folder / "applied" / change_id).exists():
                 return
+            stored = self.read().where(F.col(self.partition).isin(touched))
             self.conform(merge(stored, changes)).write.parquet((self.folder / "staged").path, mode="overwrite")
         finally:
             changes.unpersist()

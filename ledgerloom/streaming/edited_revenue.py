@@ -7,11 +7,12 @@ from ledgerloom.functions.money import MONEY
 from ledgerloom.jobs.contract_edits import KEY, VERSION, edited_versions, starting_versions
 from ledgerloom.operators.aggregates import dedupe_by_key
 from ledgerloom.operators.columns import conform_types
+from ledgerloom.storage.journal import Journal
 from ledgerloom.streaming.base import Stream
 from ledgerloom.streaming.monthly_revenue import MonthlyRevenue
 
 _OPENING_BATCH = -1
-_JOURNAL = (
+_VERSIONS = (
     "sheet_id bigint, row_pos bigint, edited_at timestamp_ntz, edit_id bigint, deleted boolean, "
     f"branch_id bigint, id_data int, valor_total {MONEY}"
 )
@@ -31,20 +32,23 @@ class EditedRevenueStream(Stream):
     def _revenue(self) -> MonthlyRevenue:
         return MonthlyRevenue(self.folder, self.settings.calendar)
 
+    @property
+    def _versions(self) -> Journal:
+        return Journal(self.folder / "versions", _VERSIONS)
+
     def prepare(self, rows: DataFrame) -> None:
         opened = self.folder / "opened"
         if not opened.exists():
-            opening = self._record(conform_types(starting_versions(rows), _JOURNAL), _OPENING_BATCH)
+            opening = self._versions.record(_OPENING_BATCH, starting_versions(rows))
             self._revenue.post(_OPENING_BATCH, _postings(opening, sign=1))
             opened.touch()
 
     def source(self) -> DataFrame:
-        return conform_types(edited_versions(self.arriving("contract_edits")), _JOURNAL)
+        return conform_types(edited_versions(self.arriving("contract_edits")), _VERSIONS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        edited = self._record(dedupe_by_key(batch, KEY, VERSION), batch_id)
-        journal = self.spark.read.schema(f"{_JOURNAL}, batch bigint").parquet((self.folder / "journal").path)
-        history = journal.where(F.col("batch") < batch_id).drop("batch").join(edited, KEY, "semi")
+        edited = self._versions.record(batch_id, dedupe_by_key(batch, KEY, VERSION))
+        history = self._versions.read(through=batch_id - 1).join(edited, KEY, "semi")
         before = dedupe_by_key(history, KEY, VERSION)
         after = dedupe_by_key(before.unionByName(edited), KEY, VERSION)
         self._revenue.post(batch_id, _postings(before, sign=-1).unionByName(_postings(after, sign=1)))
@@ -52,11 +56,6 @@ class EditedRevenueStream(Stream):
     def result(self) -> DataFrame:
         return self._revenue.read()
 
-    def _record(self, versions: DataFrame, batch_id: int) -> DataFrame:
-        path = (self.folder / "journal" / f"batch={batch_id}").path
-        versions.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(_JOURNAL).parquet(path)
-
 
 def _postings(versions: DataFrame, sign: int) -> DataFrame:
     figures = {"total_vendas": F.lit(sign), "receita_total": F.col("valor_total") * sign}

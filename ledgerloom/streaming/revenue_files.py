@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.jobs import tables
 from ledgerloom.plans import bronze, intake, lines
 from ledgerloom.sources.landing import CSV, watch_landing
+from ledgerloom.storage.journal import Journal
 from ledgerloom.streaming.base import Stream
 from ledgerloom.streaming.monthly_revenue import MonthlyRevenue
 
@@ -26,8 +28,8 @@ class RevenueFilesStream(Stream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         exports = intake.check_exports(batch).persist()
         try:
-            set_aside = self.folder / "unfit_files" / f"batch={batch_id}"
-            intake.unfit_files(exports).write.parquet(set_aside.path, mode="overwrite")
+            set_aside = Journal(self.folder / "unfit_files", tables.SET_ASIDE["unfit_files"].schema)
+            set_aside.record(batch_id, intake.unfit_files(exports))
             sales = lines.sales(bronze.cash_sales(intake.revenue_rows(exports), self.settings))
             figures = {"total_vendas": F.lit(1), "receita_total": F.col("valor_venda")}
             self._revenue.post(batch_id, sales.withColumns(figures))

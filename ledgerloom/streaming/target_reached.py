@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.plans import bronze, targets
 from ledgerloom.storage.incremental import IncrementalTable
+from ledgerloom.storage.journal import Journal
 from ledgerloom.streaming.base import Stream
 
 _BRANCH_YEAR = ["branch_id", "ano"]
@@ -25,9 +27,8 @@ class TargetReachedStream(Stream):
         return IncrementalTable(self.folder / "progress", schema, [*_BRANCH_YEAR, "tier"], partition="ano")
 
     @property
-    def _arrivals(self) -> IncrementalTable:
-        schema = "branch_id bigint, ano int, received_at timestamp_ntz, vendas bigint"
-        return IncrementalTable(self.folder / "arrivals", schema, [*_BRANCH_YEAR, "received_at"], partition="ano")
+    def _arrivals(self) -> Journal:
+        return Journal(self.folder / "arrivals", "branch_id bigint, ano int, received_at timestamp_ntz, vendas bigint")
 
     def prepare(self, rows: DataFrame) -> None:
         self._progress.load(targets.not_started(targets.yearly_contract_targets(bronze.targets(rows))))
@@ -36,17 +37,11 @@ class TargetReachedStream(Stream):
         return self.arriving_contracts().select("branch_id", "data_primeira_parcela", "received_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        touched = self._arrivals.record(batch_id, targets.arrivals(batch)).select(*_BRANCH_YEAR).distinct()
+        received = join_null_safe(self._arrivals.read(through=batch_id), touched, _BRANCH_YEAR, "semi")
         self._progress.finish_staged_change()
-        watched = self._progress.read().select(*_BRANCH_YEAR, "tier", "target")
-        arrived = targets.arrivals(batch).persist()
-        try:
-            self._arrivals.accumulate(f"batch-{batch_id}", arrived.join(watched, _BRANCH_YEAR, "semi"))
-            touched = arrived.select(*_BRANCH_YEAR).distinct()
-            received = self._arrivals.read_partitions_of(touched).join(touched, _BRANCH_YEAR, "semi")
-            graded = targets.progress(watched.join(touched, _BRANCH_YEAR, "semi"), received)
-            self._progress.upsert(f"batch-{batch_id}", graded)
-        finally:
-            arrived.unpersist()
+        watched = self._progress.read().select(*_BRANCH_YEAR, "tier", "target").join(touched, _BRANCH_YEAR, "semi")
+        self._progress.upsert(f"batch-{batch_id}", targets.progress(watched, received))
 
     def result(self) -> DataFrame:
         return self._progress.read()

@@ -16,7 +16,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == all_queries().keys()
-    assert all(list(inspect.signature(query).parameters)[:2] == ["spark", "data_dir"] for query in all_queries().values())
+    for query in all_queries().values():
+        assert list(inspect.signature(query).parameters)[:2] == ["spark", "data_dir"]
 
 
 def test_a_query_is_exported(spark, awkward_dir, folder):

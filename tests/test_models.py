@@ -122,7 +122,8 @@ def test_reworded_names_are_recognised_and_unrelated_ones_keep_the_default(spark
         ("Landing pages", "Despesas Comerciais"),
         ("Aluguel da loja", "Despesas Administrativas"),
     ]
-    expenses = spark.createDataFrame([(name, 20250101, 1) for name, _ in expected], ["nome_despesa", "id_data", "valor"])
+    rows = [(name, 20250101, 1) for name, _ in expected]
+    expenses = spark.createDataFrame(rows, ["nome_despesa", "id_data", "valor"])
     assert_same_rows(suggest_categories(expenses, standard_rules(spark)).select("nome_despesa", "suggested"), expected)
 
 

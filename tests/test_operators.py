@@ -132,14 +132,15 @@ def test_span_sums_equal_listing_every_month(spark, draw):
             covering[name, month // 12 * 10000 + month % 12 * 100 + 101].append(amount or 0)
 
     spans = literal_table(spark, rows, "name string, first_month int, last_month int, amount int")
-    sums = periods.sum_over_spans(spans, ["name"], {"sum": F.col("amount")}, Calendar(date(2024, 1, 1), date(2025, 12, 31)))
+    two_years = Calendar(date(2024, 1, 1), date(2025, 12, 31))
+    sums = periods.sum_over_spans(spans, ["name"], {"sum": F.col("amount")}, two_years)
     assert_same_rows(sums, [(*key, len(amounts), sum(amounts)) for key, amounts in covering.items()])
 
 
 def test_gaps_are_filled_and_the_year_to_date_restarts(spark):
-    sparse = literal_table(spark, [("a", 20241101, 5), ("a", 20250201, 2), ("b", 20250101, None)], "k string, id_data int, v int")
-    filled = periods.fill_month_gaps(sparse, ["k"]).select("*", periods.year_to_date("v", "k"), periods.period_growth("v", "k"))
-    assert tuples(filled) == [
+    rows = [("a", 20241101, 5), ("a", 20250201, 2), ("b", 20250101, None)]
+    filled = periods.fill_month_gaps(literal_table(spark, rows, "name string, id_data int, sold int"), ["name"])
+    assert tuples(filled.select("*", periods.year_to_date("sold", "name"), periods.period_growth("sold", "name"))) == [
         ("a", 20241101, 5, 5, None),
         ("a", 20241201, 0, 5, -1.0),
         ("a", 20250101, 0, 0, None),
@@ -190,8 +191,9 @@ def test_an_empty_table_bounds_everything_away(spark):
 
 
 def test_deduplication_keeps_the_whole_winning_row(spark):
-    versions = literal_table(spark, [(1, None, "old"), (1, 2, None), (1, 1, "mid"), (2, None, "only")], "k int, v int, t string")
-    assert tuples(dedupe_by_key(versions, ["k"], ["v"])) == [(1, 2, None), (2, None, "only")]
+    rows = [(1, None, "old"), (1, 2, None), (1, 1, "mid"), (2, None, "only")]
+    versions = literal_table(spark, rows, "key int, version int, text string")
+    assert tuples(dedupe_by_key(versions, ["key"], ["version"])) == [(1, 2, None), (2, None, "only")]
 
 
 def test_stamping_again_changes_nothing(spark):

@@ -1,6 +1,7 @@
 """A small, made-up set of files whose tables were worked out by hand, from the landing folder to gold."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +13,7 @@ from ledgerloom.jobs.refresh import Refresh
 from ledgerloom.plans import silver, targets
 from ledgerloom.plans.layouts import CONTRACT_LABELS
 from ledgerloom.settings import Calendar, Settings
+from ledgerloom.sources.landing import read_landing
 from ledgerloom.storage.warehouse import Warehouse
 from tests.support.files import xlsx_bytes
 from tests.support.tables import tuples
@@ -65,7 +67,7 @@ def landing(tmp_path_factory):
 @pytest.fixture(scope="module")
 def run(spark, landing):
     first = Refresh(Warehouse.scratch(spark), settings=SETTINGS)
-    refresh.daily_refresh(first, landing)
+    refresh.daily_refresh(first, partial(read_landing, spark, landing))
     return first
 
 
@@ -115,7 +117,8 @@ def test_instalment_unit_result_ends_with_the_last_due_date(run):
 
 
 def test_consolidated_profit_is_added_up_and_not_recomputed(run):
-    assert figures(run.read("pnl_monthly_consolidated"), "despesas_total", "lucro", "margem_lucro", "evolucao_lucro") == [
+    report = run.read("pnl_monthly_consolidated")
+    assert figures(report, "despesas_total", "lucro", "margem_lucro", "evolucao_lucro") == [
         [700, 800.5, 300, 0, 0],
         [900, 1050, -200, 0, 0],
         [56.25, 56.741421, None, None, None],

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs.schedule_store import read_schedule, write_schedule
+from ledgerloom.operators.instalments import TERMS
 from ledgerloom.operators.keys import sequential_key
 from ledgerloom.operators.ranking import rank_in_period
 from ledgerloom.plans import bronze, intake, pnl, receivables, silver
@@ -60,7 +61,7 @@ def half_hot(spark, rows=60_000):
 def test_one_huge_sheet_is_split_over_tasks(spark, like_a_cluster):
     first_cell = F.when(F.col("row_pos") == 1, "DESPESAS").when(F.col("row_pos") == 5, "TOTAL").otherwise("Pneus")
     cells = F.array(first_cell, F.col("row_pos").cast("string"))
-    grid = half_hot(spark).withColumns({"sheet_id": F.col("key"), "branch_id": F.lit(1), "ano": F.lit(2025), "cells": cells})
+    grid = half_hot(spark).selectExpr("key sheet_id", "row_pos", "1 branch_id", "2025 ano").withColumn("cells", cells)
     assert "SortMergeJoin(skew=true)" in plan_of(bronze.expenses(grid), executed=True)
 
 
@@ -109,12 +110,13 @@ def test_files_become_rows_without_a_shuffle_and_are_opened_once(spark, sample_d
 
 
 def test_a_range_read_opens_only_its_months(spark, folder, tmp_path):
-    contract = spark.sql("SELECT 1 sheet_id, 1 row_pos, 9 valor_parcela, 20250131 data_primeira_parcela, 4 num_parcelas")
+    contract = spark.createDataFrame([(1, 1, 9, 20250131, 4)], ["sheet_id", "row_pos", "valor_parcela", *TERMS])
     write_schedule(contract, folder / "due")
     for month in (20250101, 20250401):
         # Made-up damage, which fails the read if the file is opened.
         (tmp_path / "due" / f"due_month={month}" / "part-damaged.parquet").write_text("not Parquet")
-    assert [row.id_data for row in read_schedule(folder / "due", date(2025, 2, 10), date(2025, 3, 30)).collect()] == [20250228]
+    due = read_schedule(folder / "due", date(2025, 2, 10), date(2025, 3, 30))
+    assert [row.id_data for row in due.collect()] == [20250228]
 
 
 def test_results_do_not_depend_on_session_options(spark, awkward_dir, configure, like_a_cluster):
@@ -123,7 +125,8 @@ def test_results_do_not_depend_on_session_options(spark, awkward_dir, configure,
         load_gold fact_contracts bronze_gateway_forecast receivables_outstanding audit_sheet_layouts validate_contracts
         validate_revenue_rows stamp_load_time restate_late_months revenue_at_close stream_target_reached
     """.split()
-    results = side_by_side(spark, *[lambda name=name: all_queries()[name](spark, awkward_dir).toArrow() for name in names])
+    queries = [all_queries()[name] for name in names]
+    results = side_by_side(spark, *[lambda query=query: query(spark, awkward_dir).toArrow() for query in queries])
     for name, result in zip(names, results):
         assert_same_rows(result, sql_result(awkward_dir, name))
 

@@ -48,7 +48,12 @@ def test_workbook_cells_of_every_type(spark):
 
 @pytest.mark.parametrize(
     "body",
-    ["<row>", '<row><c t="s"><v>7</v></c></row>', '<row r="9999999999"><c><v>1</v></c></row>', "<row><c><v>x</v></c></row>"],
+    [
+        "<row>",
+        '<row><c t="s"><v>7</v></c></row>',
+        '<row r="9999999999"><c><v>1</v></c></row>',
+        "<row><c><v>x</v></c></row>",
+    ],
 )
 def test_a_damaged_tab_makes_the_workbook_unreadable(spark, body):
     assert opened(spark, open_workbooks, xlsx_bytes({"Boa": [[1]], "Ruim": body})) is None

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from ledgerloom.jobs import refresh, tables
+from ledgerloom.jobs.reconciliation import reconcile_layers
 from ledgerloom.queries import all_queries
 from ledgerloom.session import start_session
 from ledgerloom.settings import DEFAULTS, Calendar, Settings
@@ -57,6 +58,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         refresh.load_gold(run)
     finished = run.log.finished()
     tables.load_report(warehouse, finished).orderBy("table_name").show(len(finished), truncate=False)
+    unbalanced = reconcile_layers(warehouse, run.settings).where("NOT balanced").collect()
+    if unbalanced:
+        raise SystemExit(f"the layers do not reconcile: {unbalanced}")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

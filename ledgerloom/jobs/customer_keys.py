@@ -9,7 +9,7 @@ from ledgerloom.plans import silver
 from ledgerloom.settings import INSTALMENT
 from ledgerloom.storage.folders import SharedPath
 from ledgerloom.storage.incremental import IncrementalTable
-from ledgerloom.storage.scratch import materialize
+from ledgerloom.storage.scratch import materialize, temporary_results
 
 
 def customer_table(folder: SharedPath) -> IncrementalTable:
@@ -18,6 +18,7 @@ def customer_table(folder: SharedPath) -> IncrementalTable:
     return IncrementalTable(folder, schema, ["id_cliente"], partition="first_load")
 
 
+@temporary_results()
 def extend_customers(table: IncrementalTable, load: int, contracts: DataFrame, cash_sales: DataFrame) -> None:
     """Take in the customers of a numbered load.
 

@@ -11,6 +11,7 @@ from ledgerloom.plans.silver import contract_sales
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.storage.folders import SharedPath
 from ledgerloom.storage.incremental import RUNNING_MONEY, IncrementalTable
+from ledgerloom.storage.scratch import temporary_results
 
 _KEY = ["vendedor", "id_data"]
 
@@ -24,12 +25,14 @@ def ranking_table(folder: SharedPath) -> IncrementalTable:
     return IncrementalTable(folder, schema, _KEY, partition="id_data")
 
 
+@temporary_results()
 def start_ranking(table: IncrementalTable, contract_lines: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Store the ranking of the contracts known so far."""
     ranked = rank_in_period(_monthly_totals(contract_lines, settings), "id_data", "valor_total")
     table.load(ranked.withColumns({"previous_ranking": F.col("ranking"), "restated": F.lit(False)}))
 
 
+@temporary_results()
 def restate(table: IncrementalTable, load_id: str, contract_lines: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Add newly arrived contracts, and rank again just the months in which they were paid.
 

@@ -21,7 +21,7 @@ from ledgerloom.settings import CASH, DEFAULTS, INSTALMENT, UNITS, Settings
 from ledgerloom.sources.landing import CSV, XLSX, FileSource
 from ledgerloom.sources.tables import read_input
 from ledgerloom.storage.run_log import RunLog
-from ledgerloom.storage.scratch import materialize
+from ledgerloom.storage.scratch import materialize, temporary_results
 from ledgerloom.storage.warehouse import Warehouse
 
 Recipe = Callable[["Refresh"], DataFrame]
@@ -75,7 +75,8 @@ class Refresh:
             side_by_side(self.spark, *pending)
 
     def _store(self, name: str, recipe: Recipe) -> None:
-        tables.publish(self.warehouse, name, recipe(self))
+        with temporary_results():
+            tables.publish(self.warehouse, name, recipe(self))
         self.log.record(name)
 
 
@@ -162,6 +163,7 @@ GOLD_STAGES: list[Stage] = [
 ]
 
 
+@temporary_results()
 def extract_files(run: Refresh, files: FileSource) -> None:
     """Load bronze from CSV and XLSX files. Each is opened once; unfit ones are listed in `unfit_files`."""
     if run.is_finished([*tables.BRONZE, "unfit_files"]):

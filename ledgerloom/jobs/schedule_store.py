@@ -21,8 +21,9 @@ def write_schedule(contract_lines: DataFrame, folder: SharedPath) -> None:
     same time, so it writes few, large files, and a busy month is shared by many tasks.
     """
     contracts = contract_lines.select("sheet_id", "row_pos", F.col("valor_parcela").alias("valor"), *TERMS)
-    by_start = contracts.repartitionByRange(expansion_tasks(contracts), "data_primeira_parcela", "sheet_id", "row_pos")
-    schedule = expand_instalments(by_start).withColumn("due_month", month_key("id_data"))
+    tasks, order = expansion_tasks(contracts), ["stretch", "data_primeira_parcela", "sheet_id", "row_pos"]
+    schedule = expand_instalments(contracts, lambda rows: rows.repartitionByRange(tasks, *order))
+    schedule = schedule.withColumn("due_month", month_key("id_data"))
     conform_types(schedule, _SCHEMA).write.parquet(folder.path, mode="overwrite", partitionBy="due_month")
 
 

@@ -3,8 +3,9 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from ledgerloom.functions.money import MONEY, clean_money, to_money
 from ledgerloom.operators.aggregates import union_labelled
@@ -162,15 +163,20 @@ def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return warehouse.recreate_table(name, rows) if table.recreate else warehouse.overwrite_table(name, rows)
 
 
+def control_amount(name: str) -> Column:
+    """A table's control column as money, read from text where bronze keeps it so; null if it has none."""
+    table = TABLES[name]
+    if table.control is None:
+        return to_money(F.lit(None))
+    is_text = StructType.fromDDL(table.schema)[table.control].dataType == StringType()
+    return clean_money(table.control) if is_text else F.col(table.control)
+
+
 def load_report(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """Each stored table's `row_count` and `control_total`, the sum of its money column, read back from storage."""
 
     def figures(name: str) -> DataFrame:
-        stored, control = warehouse.scan_table_name(name), TABLES[name].control
-        if control is None:
-            total = F.lit(None)
-        else:
-            total = F.sum(clean_money(control) if (control, "string") in stored.dtypes else control)
-        return stored.agg(F.count("*").alias("row_count"), to_money(total).alias("control_total"))
+        total = to_money(F.sum(control_amount(name)))
+        return warehouse.scan_table_name(name).agg(F.count("*").alias("row_count"), total.alias("control_total"))
 
     return union_labelled("table_name", {name: figures(name) for name in names})

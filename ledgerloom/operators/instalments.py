@@ -1,6 +1,7 @@
 """Monthly instalments of contracts, given by `data_primeira_parcela` (a date key) and `num_parcelas`."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from ledgerloom.functions import dates
 
 TERMS = ("data_primeira_parcela", "num_parcelas")
 
+_INSTALMENTS_PER_STRETCH = 10_000
 _INSTALMENTS_PER_TASK = 50_000_000
 
 
@@ -25,20 +27,25 @@ def expansion_tasks(contracts: DataFrame) -> int:
     return max(contracts.sparkSession.sparkContext.defaultParallelism, math.ceil(instalments / _INSTALMENTS_PER_TASK))
 
 
-def expand_instalments(contracts: DataFrame) -> DataFrame:
+def expand_instalments(contracts: DataFrame, spread: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One row per instalment, with its due date's key as `id_data`.
 
     Each date is counted from the first, so 31 January is followed by 28 February and 31 March. A
     contract without a first date or with a count below 1 gives no rows.
+
+    A mistyped count can be enormous, so contracts are first cut into stretches of bounded length,
+    told apart by `stretch`. `spread` may repartition those before they multiply.
     """
-    steps = F.sequence(F.lit(0), F.col("num_parcelas") - 1)
-    due = dates.shift_months(dates.key_to_date("data_primeira_parcela"), F.col("_step"))
+    last_step = F.col("num_parcelas") - 1
+    starts = F.sequence(F.lit(0), last_step, F.lit(_INSTALMENTS_PER_STRETCH))
+    stretches = _schedulable(contracts).withColumn("stretch", F.explode(starts))
+    steps = F.sequence("stretch", F.least(F.col("stretch") + (_INSTALMENTS_PER_STRETCH - 1), last_step))
     return (
-        _schedulable(contracts)
+        (spread(stretches) if spread else stretches)
         .withColumn("_step", F.explode(steps))
-        .withColumn("_due", due)
+        .withColumn("_due", dates.shift_months(dates.key_to_date("data_primeira_parcela"), F.col("_step")))
         .withColumn("id_data", dates.date_to_key("_due"))
-        .drop("_step", "_due")
+        .drop("stretch", "_step", "_due")
     )
 
 

@@ -22,10 +22,11 @@ def date_series(spark: SparkSession, calendar: Calendar) -> DataFrame:
     return days.select(F.date_add(F.lit(calendar.start), F.col("id").cast("int")).alias("data"))
 
 
-def month_spine(spark: SparkSession, calendar: Calendar) -> DataFrame:
-    """One row per calendar month, in the column `id_data`."""
+def join_period_spine(calendar: Calendar, *series: DataFrame) -> DataFrame:
+    """Sum monthly series into one row for every calendar month, with null where a series has nothing."""
     first, last = dates.month_number_of(calendar.start), dates.month_number_of(calendar.end)
-    return spark.range(first, last + 1, numPartitions=1).select(dates.month_number_to_key("id").alias("id_data"))
+    months = series[0].sparkSession.range(first, last + 1, numPartitions=1)
+    return sum_series(["id_data"], months.select(dates.month_number_to_key("id").alias("id_data")), *series)
 
 
 def by_month(df: DataFrame, calendar: Calendar, key: str = "id_data") -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import ColumnOrName, as_column, dates
+from ledgerloom.functions import dates
 from ledgerloom.functions.money import or_zero
 from ledgerloom.operators.running import BLOCK, earlier_blocks, previous_row, within_block
 
@@ -34,12 +34,33 @@ def first_row_containing(text: str, below: int) -> Column:
     return F.min(F.when((F.col("row_pos") > below) & F.get("cells", 0).contains(text), F.col("row_pos")))
 
 
-def unpivot_cells(grid: DataFrame, header: ColumnOrName, label: str, value: str, start: int = 0) -> DataFrame:
-    """Wide to long: one row per row and header position `col_pos` from `start` on.
+def promote_header(grid: DataFrame, row_pos: int, **landmarks: Column) -> DataFrame:
+    """One row per sheet, its *layout*: the `header` from row `row_pos`, `footer_pos`, and any other aggregates."""
+    facts = {"header": cells_of_row(row_pos), "footer_pos": F.max("row_pos"), **landmarks}
+    return grid.groupBy("sheet_id").agg(*[fact.alias(name) for name, fact in facts.items()])
+
+
+def slice_rows(head: int, tail: int) -> Column:
+    """Whether a row with its layout is left once a sheet's first `head` and last `tail` positions are cut off."""
+    return F.col("row_pos").between(head, F.col("footer_pos") - tail)
+
+
+def split_at_marker(head: int, gap: int, upper: str, lower: str) -> Column:
+    """Which of two stacked tables a row with its layout is in, if any.
+
+    The `upper` starts after `head` rows and ends at `marker_pos`. The `lower` starts `gap` rows after the
+    marker and ends at the footer.
+    """
+    row, marker = F.col("row_pos"), F.col("marker_pos")
+    return F.when(slice_rows(head, tail=1), F.when(row < marker, upper).when(row - marker > gap, lower))
+
+
+def unpivot_months(grid: DataFrame, label: str, value: str, start: int = 1) -> DataFrame:
+    """Wide to long, for rows with their layout: one row per header position `col_pos` from `start` on.
 
     Empty labels and cells are kept. Cells past the end of the header are not.
     """
-    long = grid.select("*", F.posexplode(as_column(header)).alias("col_pos", label))
+    long = grid.select("*", F.posexplode("header").alias("col_pos", label))
     return long.where(F.col("col_pos") >= start).withColumn(value, F.get("cells", "col_pos"))
 
 

@@ -7,7 +7,7 @@ from ledgerloom.functions.dates import clean_dates, date_from_parts, timestamp_t
 from ledgerloom.functions.headers import select_by_position
 from ledgerloom.functions.money import money_cell, or_zero
 from ledgerloom.functions.text import clean_whole
-from ledgerloom.operators.sheets import fill_monthly_dates, unpivot_cells
+from ledgerloom.operators.sheets import fill_monthly_dates, unpivot_months
 from ledgerloom.plans import layouts
 from ledgerloom.settings import DEFAULTS, Settings
 
@@ -58,7 +58,7 @@ def expenses(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per line of either block and per header position. `month_no` is what its label `mes` names, if any."""
     lines = expense_sheet_rows(grid, settings).where(F.isnotnull("origem"))
     return (
-        unpivot_cells(lines, "header", "mes", "valor", start=1)
+        unpivot_months(lines, "mes", "valor")
         .withColumns({"nome_despesa": F.get("cells", 0), "month_no": F.get("months", "col_pos")})
         .select(*SHEET_ROW, "col_pos", "origem", "ano", "nome_despesa", "mes", "month_no", "valor")
     )

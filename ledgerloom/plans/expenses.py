@@ -7,14 +7,14 @@ from ledgerloom.functions.dates import date_from_parts, date_to_key
 from ledgerloom.functions.money import clean_money, or_zero
 from ledgerloom.operators.aggregates import sum_series
 from ledgerloom.operators.columns import compute_once
-from ledgerloom.operators.sheets import unpivot_cells
+from ledgerloom.operators.sheets import unpivot_months
 from ledgerloom.plans.bronze import expense_sheet_rows
 from ledgerloom.settings import CASH, DEFAULTS, INSTALMENT, Settings
 
 
 def typed_totals_against_lines(grid: DataFrame) -> DataFrame:
     """Compare the total typed under each column of each block with the sum of the block's lines."""
-    cells = unpivot_cells(expense_sheet_rows(grid), "header", "mes", "valor", start=1)
+    cells = unpivot_months(expense_sheet_rows(grid), "mes", "valor")
 
     def block(unit: str, totals_row: str) -> Column:
         return F.struct(

@@ -10,7 +10,7 @@ from ledgerloom.functions.headers import named_positions
 from ledgerloom.functions.money import or_zero
 from ledgerloom.functions.text import clean_whole
 from ledgerloom.operators.joins import join_null_safe
-from ledgerloom.operators.sheets import cells_of_row, first_row_containing
+from ledgerloom.operators.sheets import cells_of_row, first_row_containing, promote_header, slice_rows, split_at_marker
 from ledgerloom.settings import CASH, INSTALMENT
 
 HEADER_ROW = {"revenue": 0, "expenses": 1, "targets": 2}
@@ -60,11 +60,7 @@ def expense_problem(header: Column, has_marker: Column) -> Column:
 def expense_layouts(grid: DataFrame) -> DataFrame:
     """One row per expense sheet: its `header`, the `months` that it names, `marker_pos`, `footer_pos`, `problem`."""
     header_pos = HEADER_ROW["expenses"]
-    sheets = grid.groupBy("sheet_id").agg(
-        cells_of_row(header_pos).alias("header"),
-        first_row_containing(TOTAL_MARKER, below=header_pos).alias("marker_pos"),
-        F.max("row_pos").alias("footer_pos"),
-    )
+    sheets = promote_header(grid, header_pos, marker_pos=first_row_containing(TOTAL_MARKER, below=header_pos))
     problem = expense_problem(F.col("header"), F.isnotnull("marker_pos"))
     return sheets.withColumns({"months": F.transform("header", month_of_label), "problem": problem})
 
@@ -75,11 +71,7 @@ def target_layouts(grid: DataFrame) -> DataFrame:
     The year is typed on the first row below the header and holds for the whole sheet.
     """
     header_pos = HEADER_ROW["targets"]
-    sheets = grid.groupBy("sheet_id").agg(
-        cells_of_row(header_pos).alias("header"),
-        cells_of_row(header_pos + 1).alias("first_row"),
-        F.max("row_pos").alias("footer_pos"),
-    )
+    sheets = promote_header(grid, header_pos, first_row=cells_of_row(header_pos + 1))
     return sheets.withColumn("positions", named_positions("header")).select(
         "sheet_id",
         "positions",
@@ -101,12 +93,9 @@ def unfit_sheets(sheet_layouts: DataFrame) -> DataFrame:
 
 def expense_block() -> Column:
     """The unit whose block a row with its layout stands in; null for titles, headers and totals."""
-    row, marker = F.col("row_pos"), F.col("marker_pos")
-    upper = (row > HEADER_ROW["expenses"]) & (row < marker)
-    lower = (row - marker > MARKER_TO_SECOND_HEADER) & (row < F.col("footer_pos"))
-    return F.when(upper, CASH).when(lower, INSTALMENT)
+    return split_at_marker(HEADER_ROW["expenses"] + 1, MARKER_TO_SECOND_HEADER, upper=CASH, lower=INSTALMENT)
 
 
 def is_target_row() -> Column:
     """Whether a row with its layout stands between a target sheet's header and footer."""
-    return (F.col("row_pos") > HEADER_ROW["targets"]) & (F.col("row_pos") < F.col("footer_pos"))
+    return slice_rows(head=HEADER_ROW["targets"] + 1, tail=1)

@@ -31,9 +31,8 @@ _GROWTH_PLACES = 6
 def monthly_cash(sales: DataFrame, expenses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The cash unit's result in every calendar month. Growth is 0 in the first."""
     calendar = settings.calendar
-    months = sum_series(
-        ["id_data"],
-        periods.month_spine(sales.sparkSession, calendar),
+    months = periods.join_period_spine(
+        calendar,
         _series(sales, "valor_venda", "receita_total", calendar),
         _series(expenses.where(F.col("origem") == CASH), "valor", "despesas_total", calendar),
     )
@@ -55,7 +54,6 @@ def monthly_instalment(
     # Contracts of equal terms behave as one, so a single scan feeds revenue, dues and the horizon.
     book = materialize(sum_series(TERMS, contracts.select(*TERMS, "valor_parcela", "valor_total")), "terms")
     series = [
-        periods.month_spine(contracts.sparkSession, calendar),
         _series(book, "valor_total", "receita_total", calendar, key="data_primeira_parcela"),
         _series(expenses.where(F.col("origem") == INSTALMENT), "valor", "despesas_total", calendar),
         due_by_month(book, [], settings).select("id_data", "parcelamentos_receber"),
@@ -63,7 +61,7 @@ def monthly_instalment(
     if billing is not None:
         series.append(_series(billing, "valor_faturado", "faturamento_gateway", calendar))
     horizon = due_spans(book).select(dates.month_number_to_key("last_month").alias("id_data"))
-    months = join_scalar_bound(sum_series(["id_data"], *series), "id_data", horizon)
+    months = join_scalar_bound(periods.join_period_spine(calendar, *series), "id_data", horizon)
 
     report = _with_closed_result(months, "receita_total", "lucro")
     if billing is not None:

@@ -127,7 +127,8 @@ def fact_seller_daily(
 def payment_schedule(numbered_contracts: DataFrame) -> DataFrame:
     """One row per contract and due date, with the instalment as `valor`."""
     narrow = numbered_contracts.select("id_venda", F.col("valor_parcela").alias("valor"), *TERMS)
-    return expand_instalments(narrow.repartition(expansion_tasks(narrow), "id_venda")).drop(*TERMS)
+    tasks = expansion_tasks(narrow)
+    return expand_instalments(narrow, lambda rows: rows.repartition(tasks, "id_venda", "stretch")).drop(*TERMS)
 
 
 def fact_targets(targets: DataFrame, unit: str) -> DataFrame:

@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.jobs import refresh, tables
+from ledgerloom.jobs import reconciliation, refresh, tables
 from ledgerloom.jobs.refresh import Refresh
 from ledgerloom.plans import silver
 from ledgerloom.queries.books import Books
@@ -42,11 +42,18 @@ def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_report(run.warehouse, tables.GOLD)
 
 
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the warehouse from the row tables, and follow nine sums from layer to layer to the cent."""
+    run = _through_silver(Books(spark, data_dir))
+    refresh.load_gold(run)
+    return reconciliation.reconcile_layers(run.warehouse)
+
+
 def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break off a rebuild inside the payment schedule, restart it, and report who made what.
 
     The drill runs in a scratch warehouse. The first attempt leaves a schedule that reads without
-    error but holds only first instalments; the second knows of the first only what is in storage.
+    error but has got no further than the single payments. The second knows only what is in storage.
     """
     books, warehouse = Books(spark, data_dir), Warehouse.scratch(spark)
     stages = refresh.SILVER_STAGES + refresh.GOLD_STAGES
@@ -66,7 +73,7 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         return run
 
     def break_off(run: Refresh) -> DataFrame:
-        begun = run.read("fact_contracts").withColumn("num_parcelas", F.signum("num_parcelas").cast("bigint"))
+        begun = run.read("fact_contracts").where(F.col("num_parcelas") == 1)
         tables.publish(warehouse, "payment_schedule", silver.payment_schedule(begun))
         raise InterruptedError("stopped by the recovery drill")
 

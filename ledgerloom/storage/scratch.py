@@ -3,12 +3,17 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import is_local
 from ledgerloom.storage.folders import SharedPath
 
+_made_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("made_in_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -32,6 +37,21 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the copy outlives any executor. Being Parquet, it also gives later steps column
     pruning and true sizes to choose their joins by.
     """
-    path = scratch_folder(df.sparkSession, purpose).path
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder.path, mode="errorifexists")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Around a step that stores its result: on leaving, remove the copies that `materialize` made for it."""
+    made: list[SharedPath] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()

@@ -118,6 +118,12 @@ def test_due_dates_are_counted_from_the_first(spark):
     assert tuples(expand_instalments(contracts).select("id_data")) == [(20240131,), (20240229,), (20240331,)]
 
 
+def test_a_mistyped_count_is_expanded_in_full(spark):
+    schedule = expand_instalments(literal_table(spark, [(20000115, 100_001)], TERMS))
+    figures = schedule.agg(F.count("*"), F.count_distinct("id_data"), F.max("id_data"))
+    assert figures.first() == (100_001, 96_000, 99991215)
+
+
 def test_an_absurd_count_costs_monthly_reports_nothing(spark):
     endless = due_spans(literal_table(spark, [(20300115, 2**63 - 1)], TERMS))
     assert periods.sum_over_spans(endless, [], {}, Calendar()).count() == 12

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import cli
 from ledgerloom.jobs import refresh, tables
+from ledgerloom.jobs.reconciliation import reconcile_layers
 from ledgerloom.jobs.refresh import Refresh
 from ledgerloom.plans import silver, targets
 from ledgerloom.plans.layouts import CONTRACT_LABELS
@@ -161,6 +162,16 @@ def test_a_second_refresh_from_the_command_line_leaves_the_same_rows(run, landin
     assert {name: tuples(run.read(name)) for name in ALL_TABLES} == before
 
 
+def test_reconciliation_notices_a_lost_instalment(run):
+    schedule = silver.payment_schedule(run.read("fact_contracts"))
+    tables.publish(run.warehouse, "payment_schedule", schedule.where("id_data <> 20250331"))
+    try:
+        unbalanced = tuples(reconcile_layers(run.warehouse, SETTINGS).where("NOT balanced"))
+    finally:
+        tables.publish(run.warehouse, "payment_schedule", schedule)
+    assert unbalanced == [("contracts_scheduled", 950, 850, False)]
+
+
 def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, run):
     reopened = Warehouse(spark, run.warehouse.root.path, database="reopened")
     assert tuples(reopened.scan_table_name("dim_seller")) == [(0, "V1"), (1, "V2")]

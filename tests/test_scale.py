@@ -16,7 +16,8 @@ from ledgerloom.queries import all_queries
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.landing import CSV, XLSX, read_archive
-from ledgerloom.storage.scratch import materialize, scratch_folder
+from ledgerloom.storage.folders import SharedPath
+from ledgerloom.storage.scratch import materialize, scratch_folder, temporary_results
 from tests.support.tables import assert_same_rows, sql_result
 
 
@@ -136,6 +137,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_step_removes_its_own_intermediate_results_and_no_others(spark):
+    def stored_file():
+        return SharedPath(spark, materialize(spark.range(3), "numbers").inputFiles()[0])
+
+    earlier = stored_file()
+    with temporary_results():
+        own = [stored_file(), *side_by_side(spark, stored_file)]
+        assert all(file.exists() for file in own)
+    assert earlier.exists() and not any(file.exists() for file in own)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

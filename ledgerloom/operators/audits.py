@@ -19,6 +19,11 @@ def audit_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.withColumn("problem", problem).where(F.isnotnull("problem"))
 
 
+def count_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct value of `columns`, with the number of `rows` that it stands for."""
+    return df.groupBy(*columns).agg(F.count("*").alias("rows"))
+
+
 def weight(df: DataFrame) -> Column:
     """How many rows each line of `df` stands for: its column `rows` if it was counted already, else 1."""
     return F.col("rows") if "rows" in df.columns else F.lit(1).alias("rows")

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds much of a table.
 
 None of them forces a broadcast. Spark broadcasts a side that it finds to be small, and otherwise
-shuffles and lets adaptive execution split the partitions of hot keys.
+shuffles. Hot keys are then salted, or their partitions split by adaptive execution.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_HOT_KEYS = 100
+_SALTS = 512
+
 
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, with null equal to null, keeping one copy of the keys.
@@ -22,12 +25,28 @@ def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: st
     return rows.join(other.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def join_dimension_lookup(fact: DataFrame, key: str, dimension: DataFrame, match: str, take: str) -> DataFrame:
+def join_dimension_lookup(
+    fact: DataFrame, key: str, dimension: DataFrame, match: str, take: str, hot: Sequence | None = None
+) -> DataFrame:
     """Add the column `take` of the dimension row whose `match` equals the fact's `key`.
 
-    Facts with a null or unknown key stay, with null.
+    Facts with a null or unknown key stay, with null. Given the fact's `hot_keys`, their rows and those
+    without a key are salted over many tasks, and only their few dimension rows are copied to match.
     """
-    return fact.join(dimension.select(F.col(match).alias(key), take), key, "left")
+    lookup = dimension.select(F.col(match).alias(key), take)
+    if hot is None:
+        return fact.join(lookup, key, "left")
+    salts = F.when(F.col(key).isin(list(hot)) | F.isnull(key), _SALTS).otherwise(1)
+    salted = fact.withColumn("_salt", F.pmod(F.hash(*fact.columns), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+
+
+def hot_keys(df: DataFrame, *columns: str) -> list[list]:
+    """For each column, the values that hold a hundredth of the rows or more: at most 100, from one sketching scan."""
+    sketches = [F.call_function("approx_top_k", column, F.lit(_MOST_HOT_KEYS)) for column in columns]
+    rows, *tops = df.agg(F.count("*"), *sketches).first()
+    return [[key for key, count in top if key is not None and count * _MOST_HOT_KEYS >= rows] for top in tops]
 
 
 def join_scalar_bound(df: DataFrame, column: str, bounds: DataFrame) -> DataFrame:

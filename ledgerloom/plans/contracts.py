@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import timestamp_to_date
 from ledgerloom.functions.money import or_zero
 from ledgerloom.functions.ratios import safe_ratio
+from ledgerloom.operators.columns import compute_once
 from ledgerloom.operators.keys import first_and_last
+from ledgerloom.plans import bronze, lines
 from ledgerloom.plans.silver import contract_sales
 from ledgerloom.settings import DEFAULTS, Settings
 
@@ -31,11 +34,15 @@ def double_entries(contract_lines: DataFrame) -> DataFrame:
     )
 
 
-def ledger_ends(contract_lines: DataFrame, rows: int = 10) -> DataFrame:
-    """The oldest and newest dated contracts, where mistyped years show, with their `ledger_pos`."""
-    dated = contract_lines.withColumnRenamed("data_primeira_parcela", "id_data").where(F.isnotnull("id_data"))
-    order = ["id_data", "nome", "sheet_id", "row_pos"]
-    return first_and_last(dated.select(*order, "valor_total"), "ledger_pos", order, rows)
+def ledger_ends(contract_rows: DataFrame, rows: int = 10) -> DataFrame:
+    """The lines of the oldest and newest dated contracts, where mistyped years show, with their `ledger_pos`.
+
+    Only the amounts of those few are parsed.
+    """
+    dated = compute_once(contract_rows, "data_pagamento", timestamp_to_date("data_pagamento"))
+    order = ["data_pagamento", "nome", "sheet_id", "row_pos"]
+    ends = first_and_last(dated.where(F.isnotnull("data_pagamento")), "ledger_pos", order, rows)
+    return lines.contracts(bronze.contracts(ends)).withColumnRenamed("data_primeira_parcela", "id_data")
 
 
 def product_rollup(contract_lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,13 +3,15 @@
 Ids are positions in a total order of the rows, so they have no gaps and are the same on every run.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates
 from ledgerloom.operators.aggregates import union_sources
 from ledgerloom.operators.instalments import TERMS, expand_instalments, expansion_tasks
-from ledgerloom.operators.joins import join_dimension_lookup
+from ledgerloom.operators.joins import hot_keys, join_dimension_lookup
 from ledgerloom.operators.keys import sequential_key
 from ledgerloom.operators.periods import date_series
 from ledgerloom.operators.sheets import decumulate
@@ -61,14 +63,14 @@ def dim_instalment_plan(contracts: DataFrame) -> DataFrame:
     return sequential_key(contracts.select(*_PLAN, *_DERIVED_FROM_PLAN).distinct(), "id_parcelamento", _PLAN, start=1)
 
 
-def with_customer_id(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+def with_customer_id(rows: DataFrame, dimension: DataFrame, hot: Sequence[str] | None = None) -> DataFrame:
     """Look up `id_cliente` by `nome`. A row without a name gets no id."""
-    return join_dimension_lookup(rows, "nome", dimension, match="nome_cliente", take="id_cliente")
+    return join_dimension_lookup(rows, "nome", dimension, match="nome_cliente", take="id_cliente", hot=hot)
 
 
-def with_seller_id(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+def with_seller_id(rows: DataFrame, dimension: DataFrame, hot: Sequence[str] | None = None) -> DataFrame:
     """Look up `id_vendedor` by `vendedor`. A row without a seller gets no id."""
-    return join_dimension_lookup(rows, "vendedor", dimension, match="nome_vendedor", take="id_vendedor")
+    return join_dimension_lookup(rows, "vendedor", dimension, match="nome_vendedor", take="id_vendedor", hot=hot)
 
 
 def fact_expenses(expense_lines: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,7 +91,8 @@ def fact_cash_sales(sale_lines: DataFrame, customer_dimension: DataFrame) -> Dat
     """The one-off sales with their customer's id, numbered from 1 by day and name."""
     order = ["id_data", "nome", "sheet_id", "row_pos"]
     numbered = sequential_key(sale_lines.select(*order, "valor_venda"), "id_venda", order, start=1)
-    return with_customer_id(numbered, customer_dimension)
+    [walk_ins] = hot_keys(numbered, "nome")
+    return with_customer_id(numbered, customer_dimension, walk_ins)
 
 
 def number_contracts(contracts: DataFrame) -> DataFrame:
@@ -103,7 +106,8 @@ def number_contracts(contracts: DataFrame) -> DataFrame:
 
 def fact_contracts(numbered_lines: DataFrame, customer_dimension: DataFrame, seller_dimension: DataFrame) -> DataFrame:
     """The numbered contracts with their customer's and seller's ids."""
-    return with_seller_id(with_customer_id(numbered_lines, customer_dimension), seller_dimension)
+    walk_ins, channels = hot_keys(numbered_lines, "nome", "vendedor")
+    return with_seller_id(with_customer_id(numbered_lines, customer_dimension, walk_ins), seller_dimension, channels)
 
 
 def contract_sales(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -49,11 +49,14 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "fact_gateway_billing.id_data": (books.billing().withColumn("id_data", month_key("id_data")), "id_data"),
         "payment_schedule.id_data": (quality.schedule_by_terms(contract_lines), "id_data"),
     }
+    # Rows with the same name get the same id, so each name is looked up once.
+    contract_rows, cash_sales = books.table("contract_rows"), bronze.cash_sales(books.table("revenue_rows"))
     to_customers = {
-        "fact_cash_sales.id_cliente": (silver.with_customer_id(sales, customers), "id_cliente"),
-        "fact_contracts.id_cliente": (silver.with_customer_id(contract_lines, customers), "id_cliente"),
+        f"{fact}.id_cliente": (silver.with_customer_id(audits.count_rows(rows, "nome"), customers), "id_cliente")
+        for fact, rows in {"fact_cash_sales": cash_sales, "fact_contracts": contract_rows}.items()
     }
-    to_sellers = {"fact_contracts.id_vendedor": (silver.with_seller_id(contract_lines, sellers), "id_vendedor")}
+    sold_by = silver.with_seller_id(audits.count_rows(contract_rows, "vendedor"), sellers)
+    to_sellers = {"fact_contracts.id_vendedor": (sold_by, "id_vendedor")}
     return union_sources(
         audits.audit_foreign_keys(to_calendar, silver.dim_calendar(spark), "id_data"),
         audits.audit_foreign_keys(to_customers, customers, "id_cliente"),
@@ -174,7 +177,7 @@ def double_entered_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_and_last_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last ten contracts of the ledger, by date and customer."""
     return conform_types(
-        contracts.ledger_ends(Books(spark, data_dir).contracts()),
+        contracts.ledger_ends(Books(spark, data_dir).table("contract_rows")),
         f"ledger_pos bigint, sheet_id bigint, row_pos bigint, id_data int, nome string, valor_total {MONEY}",
     )
 

@@ -10,6 +10,7 @@ from ledgerloom.operators.aggregates import sum_series
 from ledgerloom.operators.columns import conform_types
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.storage.folders import SharedPath
+from ledgerloom.storage.scratch import materialize, temporary_results
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -70,22 +71,20 @@ class IncrementalTable:
         groups = list(dict.fromkeys([*self.keys, self.partition]))
         self.rewrite(change_id, increments, lambda stored, changed: sum_series(groups, stored, changed))
 
+    @temporary_results()
     def rewrite(self, change_id: str, changes: DataFrame, merge: Merge) -> None:
         """Replace the partitions that occur in `changes` with `merge(their stored rows, changes)`.
 
         `merge` must leave a row in each of them, so mark rows as deleted rather than dropping them.
         """
         self.finish_staged_change()
-        changes = changes.persist()
-        try:
-            # Runs for a repeated change too: a stream saves its state only if its batch is read.
-            touched = changes.agg(F.collect_set(self.partition)).first()[0]
-            if not touched or (self.folder / "applied" / change_id).exists():
-                return
-            stored = self.read().where(F.col(self.partition).isin(touched))
-            self.conform(merge(stored, changes)).write.parquet((self.folder / "staged").path, mode="overwrite")
-        finally:
-            changes.unpersist()
+        # Done for a repeated change too: a stream saves its state only if its batch is read.
+        changes = materialize(changes, "changes")
+        touched = changes.agg(F.collect_set(self.partition)).first()[0]
+        if not touched or (self.folder / "applied" / change_id).exists():
+            return
+        stored = self.read().where(F.col(self.partition).isin(touched))
+        self.conform(merge(stored, changes)).write.parquet((self.folder / "staged").path, mode="overwrite")
         (self.folder / "staged" / f"{_STAGED}{change_id}").touch()
         self.finish_staged_change()
 

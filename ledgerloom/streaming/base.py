@@ -13,22 +13,28 @@ from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources.tables import INPUT_SCHEMAS
 from ledgerloom.storage.folders import SharedPath
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _STARTING = Lock()
 
 
 @contextmanager
 def _off_heap_state(spark: SparkSession) -> Iterator[None]:
-    """Make RocksDB the state store of streams started inside, unless the session has chosen one."""
+    """Give streams started inside a RocksDB state store. Options that the session has set itself stay."""
     with _STARTING:
-        chosen = spark.conf.get(_STATE_STORE, None)
-        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+        unset = [key for key in _STATE_OPTIONS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_OPTIONS[key])
         try:
             yield
         finally:
-            if not chosen:
-                spark.conf.unset(_STATE_STORE)
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class Stream(ABC):

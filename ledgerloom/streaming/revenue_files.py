@@ -7,6 +7,7 @@ from ledgerloom.jobs import tables
 from ledgerloom.plans import bronze, intake, lines
 from ledgerloom.sources.landing import CSV, watch_landing
 from ledgerloom.storage.journal import Journal
+from ledgerloom.storage.scratch import materialize, temporary_results
 from ledgerloom.streaming.base import Stream
 from ledgerloom.streaming.monthly_revenue import MonthlyRevenue
 
@@ -25,16 +26,14 @@ class RevenueFilesStream(Stream):
         files = watch_landing(self.spark, self.inbox.path, CSV, ["revenue"])
         return intake.with_digest(files).dropDuplicates(["branch_id", "digest"])
 
+    @temporary_results()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        exports = intake.check_exports(batch).persist()
-        try:
-            set_aside = Journal(self.folder / "unfit_files", tables.SET_ASIDE["unfit_files"].schema)
-            set_aside.record(batch_id, intake.unfit_files(exports))
-            sales = lines.sales(bronze.cash_sales(intake.revenue_rows(exports), self.settings))
-            figures = {"total_vendas": F.lit(1), "receita_total": F.col("valor_venda")}
-            self._revenue.post(batch_id, sales.withColumns(figures))
-        finally:
-            exports.unpersist()
+        exports = materialize(intake.check_exports(batch), CSV)
+        set_aside = Journal(self.folder / "unfit_files", tables.SET_ASIDE["unfit_files"].schema)
+        set_aside.record(batch_id, intake.unfit_files(exports))
+        sales = lines.sales(bronze.cash_sales(intake.revenue_rows(exports), self.settings))
+        figures = {"total_vendas": F.lit(1), "receita_total": F.col("valor_venda")}
+        self._revenue.post(batch_id, sales.withColumns(figures))
 
     def result(self) -> DataFrame:
         return self._revenue.read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs.schedule_store import read_schedule, write_schedule
 from ledgerloom.operators.instalments import TERMS
+from ledgerloom.operators.joins import hot_keys
 from ledgerloom.operators.keys import sequential_key
 from ledgerloom.operators.ranking import rank_in_period
 from ledgerloom.plans import bronze, intake, pnl, receivables, silver
@@ -71,6 +72,16 @@ def test_a_hot_seller_is_split_over_tasks_in_a_lookup(spark, like_a_cluster):
     assert "SortMergeJoin(skew=true)" in plan_of(silver.with_seller_id(sales, silver.dim_seller(sales)), executed=True)
 
 
+def test_hot_names_are_salted_without_adaptive_execution(spark, like_a_cluster, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sales = half_hot(spark).withColumn("vendedor", F.col("key").cast("string"))
+    sellers, [hot] = silver.dim_seller(sales), hot_keys(sales, "vendedor")
+    salted = silver.with_seller_id(sales, sellers, hot)
+    assert hot == ["-1"]
+    assert largest_task_share(salted) < 0.2
+    assert_same_rows(salted, silver.with_seller_id(sales, sellers))
+
+
 def test_numbering_spreads_a_hot_name(spark, like_a_cluster):
     numbered = sequential_key(half_hot(spark), "id", ["key", "row_pos"])
     assert numbered.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 60_000 / 4

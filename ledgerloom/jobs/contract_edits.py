@@ -6,35 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY
-from ledgerloom.operators.aggregates import dedupe_by_key
-from ledgerloom.plans import bronze, lines
+from ledgerloom.plans.edits import KEY, deciding, edited_versions, starting_versions
 from ledgerloom.storage.folders import SharedPath
 from ledgerloom.storage.incremental import IncrementalTable
 
-KEY = ["sheet_id", "row_pos"]
-VERSION = ["edited_at", "edit_id"]
-CONTRACT = (
+_CONTRACT = (
     "sheet_id bigint, row_pos bigint, branch_id bigint, id_data int, tipo_produto string, nome string, "
     f"whatsapp string, vendedor string, num_parcelas bigint, valor_parcela {MONEY}, edit_id bigint"
 )
 
 
-def starting_versions(contract_rows: DataFrame) -> DataFrame:
-    """Contract lines as versions that any edit supersedes."""
-    unedited = {"edited_at": F.lit(None).cast("timestamp_ntz"), "edit_id": F.lit(None).cast("bigint")}
-    return _read(contract_rows).withColumns({**unedited, "deleted": F.lit(False)})
-
-
-def edited_versions(edits: DataFrame) -> DataFrame:
-    """Upserts and deletes as versions of contract lines. Edits of other kinds are ignored."""
-    kind = F.col("edit_kind")
-    return _read(edits.where(kind.isin("upsert", "delete"))).withColumn("deleted", kind == "delete")
-
-
-def _read(rows: DataFrame) -> DataFrame:
-    return lines.contracts(bronze.contracts(rows)).withColumnRenamed("data_primeira_parcela", "id_data")
-
-
 @dataclass(frozen=True)
 class ContractLedger:
     """The newest version of every contract row, spread over `buckets` partitions by sheet.
@@ -48,7 +29,7 @@ class ContractLedger:
 
     @property
     def _table(self) -> IncrementalTable:
-        schema = f"{CONTRACT}, edited_at timestamp_ntz, deleted boolean, bucket int"
+        schema = f"{_CONTRACT}, edited_at timestamp_ntz, deleted boolean, bucket int"
         return IncrementalTable(self.folder, schema, KEY, partition="bucket")
 
     def load(self, contract_rows: DataFrame) -> None:
@@ -60,9 +41,9 @@ class ContractLedger:
 
         def newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
             contested = stored.join(changed, KEY, "semi").unionByName(changed)
-            return stored.join(changed, KEY, "anti").unionByName(dedupe_by_key(contested, KEY, VERSION))
+            return stored.join(changed, KEY, "anti").unionByName(deciding(contested))
 
-        self._table.rewrite(load_id, dedupe_by_key(self._stored_form(edited_versions(edits)), KEY, VERSION), newest)
+        self._table.rewrite(load_id, deciding(self._stored_form(edited_versions(edits))), newest)
 
     def read(self) -> DataFrame:
         """The contracts that are left. `edit_id` is null on those that were never edited."""

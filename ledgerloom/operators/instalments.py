@@ -1,6 +1,5 @@
 """Monthly instalments of contracts, given by `data_primeira_parcela` (a date key) and `num_parcelas`."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,8 @@ from ledgerloom.functions import dates
 TERMS = ("data_primeira_parcela", "num_parcelas")
 
 _INSTALMENTS_PER_STRETCH = 10_000
-_INSTALMENTS_PER_TASK = 50_000_000
+_FEWEST_PER_TASK = 50_000
+_MOST_PER_TASK = 50_000_000
 
 
 def _schedulable(contracts: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def expansion_tasks(contracts: DataFrame) -> int:
     Spark sizes tasks by the rows that go in, and would overlook that dozens come out of each.
     """
     instalments = contracts.agg(F.sum(F.greatest("num_parcelas", F.lit(0)))).first()[0] or 0
-    return max(contracts.sparkSession.sparkContext.defaultParallelism, math.ceil(instalments / _INSTALMENTS_PER_TASK))
+    busy_cores = min(contracts.sparkSession.sparkContext.defaultParallelism, instalments // _FEWEST_PER_TASK + 1)
+    return max(busy_cores, instalments // _MOST_PER_TASK + 1)
 
 
 def expand_instalments(contracts: DataFrame, spread: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

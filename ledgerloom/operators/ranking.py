@@ -12,7 +12,8 @@ _BANDS_PER_LOG_UNIT = 256
 _BAND_OF_NULL = 2**31
 
 
-def _falling_band(measure: str) -> Column:
+def falling_band(measure: str) -> Column:
+    """A block for running values over distinct amounts in falling order, with null last."""
     magnitude = F.signum(measure) * F.log1p(F.abs(measure))
     return F.coalesce(F.floor(magnitude * -_BANDS_PER_LOG_UNIT), F.lit(_BAND_OF_NULL))
 
@@ -26,5 +27,5 @@ def rank_in_period(df: DataFrame, period: str, measure: str, name: str = "rankin
     """
     rows = materialize(df, name)
     amounts = rows.select(period, measure).distinct()
-    ranks = running_total(amounts, name, F.lit(1), [period], _falling_band(measure), [F.desc(measure)])
+    ranks = running_total(amounts, name, F.lit(1), [period], falling_band(measure), [F.desc(measure)])
     return join_null_safe(rows, ranks.withColumn(name, F.col(name).try_cast("int")), [period, measure], "left")

@@ -7,15 +7,19 @@ therefore summed per name and day or month before any window over a name.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import key_to_date, month_key, month_number
+from ledgerloom.functions.dates import key_to_date, month_key, month_number, month_number_of, month_number_to_key
 from ledgerloom.functions.money import or_zero
-from ledgerloom.functions.ratios import safe_ratio
+from ledgerloom.functions.ratios import PERCENT, safe_ratio
 from ledgerloom.functions.text import clean_phone, fold_name
+from ledgerloom.operators.aggregates import sum_series
 from ledgerloom.operators.components import connected_components, link_by_shared_value
+from ledgerloom.operators.instalments import due_spans
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.operators.near_matches import one_edit_pairs
 from ledgerloom.operators.periods import in_time_order
-from ledgerloom.settings import CASH, INSTALMENT
+from ledgerloom.operators.ranking import falling_band
+from ledgerloom.operators.running import running_total
+from ledgerloom.settings import CASH, DEFAULTS, INSTALMENT, Settings
 from ledgerloom.storage.scratch import materialize
 
 
@@ -58,6 +62,50 @@ def cohorts(purchases: DataFrame) -> DataFrame:
     )
 
 
+def abc_classes(purchases: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Class the names with positive revenue by the share of all revenue that better customers bring.
+
+    Class A is the fewest top customers that bring `a_percent`, B continues to `b_percent`, and C is the
+    rest. Equal revenue means equal class.
+    """
+    totals = sum_series(["nome"], purchases.where(F.isnotnull("nome")).select("nome", "valor"))
+    totals = materialize(totals.where(F.col("valor") > 0), "customer-revenue")
+    levels = totals.groupBy("valor").agg(F.sum("valor").alias("at_level"))
+    levels = running_total(levels, "so_far", "at_level", [], falling_band("valor"), [F.desc("valor")])
+    above, everything = F.col("so_far") - F.col("at_level"), totals.agg(F.sum("valor")).scalar()
+    levels = levels.select("valor", safe_ratio(above, everything, PERCENT).alias("percent_above"))
+    grade = F.when(F.col("percent_above") < a_percent, "A").when(F.col("percent_above") < b_percent, "B").otherwise("C")
+    classed = join_null_safe(totals, levels.withColumn("classe", grade), ["valor"])
+    return classed.withColumnsRenamed({"nome": "nome_cliente", "valor": "receita_total"})
+
+
+def renewal_calls(contract_lines: DataFrame, settings: Settings = DEFAULTS, months_ahead: int = 3) -> DataFrame:
+    """The names whose very last instalment falls due within `months_ahead` months of the last closed one.
+
+    Each comes with the phone and the seller of their latest contract that has one.
+    """
+
+    def latest(value: Column) -> Column:
+        return F.max(F.when(value.isNotNull(), F.struct("data_primeira_parcela", value.alias("value"))))["value"]
+
+    closed = month_number_of(settings.actuals_through)
+    still_paying = F.col("last_month") > closed
+    return (
+        due_spans(contract_lines.where(F.isnotnull("nome")))
+        .withColumn("phone", clean_phone("whatsapp"))
+        .groupBy(F.col("nome").alias("nome_cliente"))
+        .agg(
+            F.max("last_month").alias("last_month"),
+            F.count_if(still_paying).alias("open_contracts"),
+            F.sum(F.when(still_paying, F.col("valor_parcela"))).alias("monthly_payment"),
+            latest(F.col("phone")).alias("phone"),
+            latest(F.col("vendedor")).alias("vendedor"),
+        )
+        .where(F.col("last_month").between(closed + 1, closed + months_ahead))
+        .withColumn("last_month", month_number_to_key("last_month"))
+    )
+
+
 def phone_history(contracts: DataFrame) -> DataFrame:
     """Each name's phones as dated versions. A version lasts until the first day of the next."""
     timeline = Window.partitionBy("nome_cliente").orderBy("valid_from")

@@ -3,24 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import timestamp_to_date
+from ledgerloom.functions.dates import in_calendar, timestamp_to_date
 from ledgerloom.functions.money import or_zero
 from ledgerloom.functions.ratios import safe_ratio
 from ledgerloom.operators.columns import compute_once
+from ledgerloom.operators.instalments import TERMS
 from ledgerloom.operators.keys import first_and_last
+from ledgerloom.operators.periods import in_time_order
 from ledgerloom.plans import bronze, lines
 from ledgerloom.plans.silver import contract_sales
 from ledgerloom.settings import DEFAULTS, Settings
 
 # Contracts carry no number. Two rows that agree in all of these are taken for one contract typed twice.
-IDENTITY = ("branch_id", "nome", "data_primeira_parcela", "tipo_produto", "vendedor", "num_parcelas", "valor_parcela")
+SAME_CONTRACT = ("branch_id", "nome", "tipo_produto", "vendedor", *TERMS, "valor_parcela")
 
 
 def double_entries(contract_lines: DataFrame) -> DataFrame:
     """One row per named, dated contract that was typed more than once, at the place of its first copy."""
     return (
         contract_lines.dropna(subset=["nome", "data_primeira_parcela"])
-        .groupBy(*IDENTITY, "valor_total")
+        .groupBy(*SAME_CONTRACT, "valor_total")
         .agg(F.min(F.struct("sheet_id", "row_pos")).alias("first"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .select(
@@ -34,6 +36,27 @@ def double_entries(contract_lines: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_refunds(sale_lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The days on which a branch refunded a name an amount more often than it had sold it to them by then.
+
+    A sale covers one refund, on its own day or later. The number left uncovered is the highest excess of
+    refunds over sales so far, so sales and refunds are only counted per day and never paired.
+    """
+    claim = ["branch_id", "nome", "valor"]
+    timeline = in_time_order(*claim)
+    return (
+        sale_lines.where(in_calendar("id_data", settings.calendar))
+        .withColumn("valor", F.abs("valor_venda"))
+        .groupBy(*claim, "id_data")
+        .agg(F.count_if(F.col("valor_venda") < 0).alias("refunds"), F.count_if(F.col("valor_venda") > 0).alias("sales"))
+        .withColumn("excess", F.sum(F.col("refunds") - F.col("sales")).over(timeline))
+        .withColumn("uncovered", F.greatest(F.max("excess").over(timeline), F.lit(0)))
+        .withColumn("unmatched", F.col("uncovered") - F.lag("uncovered", 1, 0).over(timeline))
+        .where(F.col("unmatched") > 0)
+        .select(*claim, "id_data", "refunds", "unmatched")
+    )
+
+
 def ledger_ends(contract_rows: DataFrame, rows: int = 10) -> DataFrame:
     """The lines of the oldest and newest dated contracts, where mistyped years show, with their `ledger_pos`.
 

@@ -26,6 +26,23 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers classed A, B or C by whether they are among those that bring 80% or 95% of all revenue."""
+    return conform_types(
+        customers.abc_classes(Books(spark, data_dir).purchases()),
+        f"nome_cliente string, receita_total {MONEY}, percent_above double, classe string",
+    )
+
+
+def renewal_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A call list of the customers who finish paying within three months, with their latest phone and seller."""
+    return conform_types(
+        customers.renewal_calls(Books(spark, data_dir).contracts()),
+        f"nome_cliente string, last_month int, open_contracts bigint, monthly_payment {MONEY}, "
+        "phone string, vendedor string",
+    )
+
+
 def customer_phone_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's phone numbers as dated versions."""
     history = customers.phone_history(bronze.contracts(Books(spark, data_dir).table("contract_rows")))

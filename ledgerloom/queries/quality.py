@@ -12,7 +12,7 @@ from ledgerloom.jobs import tables
 from ledgerloom.operators import audits
 from ledgerloom.operators.aggregates import union_labelled, union_sources
 from ledgerloom.operators.columns import conform_types
-from ledgerloom.plans import bronze, contracts, expenses, lines, quality, silver
+from ledgerloom.plans import bronze, edits, expenses, ledgers, lines, quality, silver
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
 from ledgerloom.settings import CASH, INSTALMENT
@@ -168,16 +168,30 @@ def expense_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_entered_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts typed more than once in a branch, and the revenue that their copies overstate."""
     return conform_types(
-        contracts.double_entries(Books(spark, data_dir).contracts()),
+        ledgers.double_entries(Books(spark, data_dir).contracts()),
         "sheet_id bigint, row_pos bigint, branch_id bigint, nome string, id_data int, copies bigint, "
         f"overstated {MONEY}",
     )
 
 
+def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds that no earlier sale of the same amount to the same name in that branch accounts for."""
+    return ledgers.unmatched_refunds(Books(spark, data_dir).sales())
+
+
+def contract_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the pending edits would add, delete and change in each branch, for sign-off before they are merged."""
+    books = Books(spark, data_dir)
+    return conform_types(
+        edits.impact(books.table("contract_rows"), books.table("contract_edits")),
+        f"branch_id bigint, effect string, contracts bigint, value_before {MONEY}, value_after {MONEY}",
+    )
+
+
 def first_and_last_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last ten contracts of the ledger, by date and customer."""
     return conform_types(
-        contracts.ledger_ends(Books(spark, data_dir).table("contract_rows")),
+        ledgers.ledger_ends(Books(spark, data_dir).table("contract_rows")),
         f"ledger_pos bigint, sheet_id bigint, row_pos bigint, id_data int, nome string, valor_total {MONEY}",
     )
 

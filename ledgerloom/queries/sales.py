@@ -11,7 +11,7 @@ from ledgerloom.functions.dates import month_key
 from ledgerloom.functions.money import MONEY
 from ledgerloom.jobs import tables
 from ledgerloom.operators.columns import conform_types
-from ledgerloom.plans import contracts, pnl, sellers, silver, sketches, targets
+from ledgerloom.plans import ledgers, pnl, sellers, silver, sketches, targets
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
 from ledgerloom.settings import CASH, INSTALMENT
@@ -110,7 +110,7 @@ def target_attainment_corrected(spark: SparkSession, data_dir: str) -> DataFrame
 def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract sales by year, quarter and product, with subtotals and a grand total."""
     return conform_types(
-        contracts.product_rollup(Books(spark, data_dir).contracts()),
+        ledgers.product_rollup(Books(spark, data_dir).contracts()),
         "nivel int, ano int, trimestre int, tipo_produto string, total_vendas bigint, customers bigint, "
         f"valor_total {MONEY}",
     )
@@ -119,7 +119,7 @@ def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's sales per year and weekday, named by the calendar dimension, for planning staff."""
     return conform_types(
-        contracts.sales_by_weekday(Books(spark, data_dir).purchases(), silver.dim_calendar(spark)),
+        ledgers.sales_by_weekday(Books(spark, data_dir).purchases(), silver.dim_calendar(spark)),
         "origem string, ano int, dia_da_semana string, selling_days bigint, total_vendas bigint, "
         f"receita_total {MONEY}, daily_revenue double",
     )

@@ -22,6 +22,9 @@ CSV = "csv"
 XLSX = "xlsx"
 FILE_COLUMNS = ("file_name", "file_id", "branch_id", "ano", "file_kind")
 
+# By default a file stream silently passes over files whose timestamp is a week behind the newest.
+ANY_FILE_AGE = "36500d"
+
 # Gives the files of one extension and of some kinds: `read_landing` or `read_archive`, bound to a folder.
 FileSource = Callable[[str, Sequence[str]], DataFrame]
 
@@ -38,7 +41,7 @@ def read_landing(spark: SparkSession, landing: str, extension: str, kinds: Seque
 
 def watch_landing(spark: SparkSession, landing: str, extension: str, kinds: Sequence[str]) -> DataFrame:
     """Like `read_landing`, as a stream of the files that are new."""
-    return _described(spark.readStream.load(landing, **_scan_options(extension, kinds), maxFileAge="36500d"))
+    return _described(spark.readStream.load(landing, **_scan_options(extension, kinds), maxFileAge=ANY_FILE_AGE))
 
 
 def read_archive(spark: SparkSession, data_dir: str, extension: str, kinds: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans import bronze, lines
 from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.sources.landing import ANY_FILE_AGE
 from ledgerloom.sources.tables import INPUT_SCHEMAS
 from ledgerloom.storage.folders import SharedPath
 
@@ -89,7 +90,8 @@ class Stream(ABC):
 
     def arriving(self, table: str) -> DataFrame:
         """The Parquet files in the inbox, as a stream with the declared schema of an input table."""
-        return self.spark.readStream.schema(INPUT_SCHEMAS[table]).parquet(self.inbox.path, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFileAge", ANY_FILE_AGE)
+        return reader.parquet(self.inbox.path, recursiveFileLookup=True)
 
     def arriving_contracts(self) -> DataFrame:
         """The contract rows in the inbox, as a stream of contract lines."""

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY
-from ledgerloom.jobs.contract_edits import KEY, VERSION, edited_versions, starting_versions
-from ledgerloom.operators.aggregates import dedupe_by_key
 from ledgerloom.operators.columns import conform_types
+from ledgerloom.plans.edits import KEY, deciding, edited_versions, starting_versions
 from ledgerloom.storage.journal import Journal
 from ledgerloom.streaming.base import Stream
 from ledgerloom.streaming.monthly_revenue import MonthlyRevenue
@@ -47,10 +46,10 @@ class EditedRevenueStream(Stream):
         return conform_types(edited_versions(self.arriving("contract_edits")), _VERSIONS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        edited = self._versions.record(batch_id, dedupe_by_key(batch, KEY, VERSION))
+        edited = self._versions.record(batch_id, deciding(batch))
         history = self._versions.read(through=batch_id - 1).join(edited, KEY, "semi")
-        before = dedupe_by_key(history, KEY, VERSION)
-        after = dedupe_by_key(before.unionByName(edited), KEY, VERSION)
+        before = deciding(history)
+        after = deciding(before.unionByName(edited))
         self._revenue.post(batch_id, _postings(before, sign=-1).unionByName(_postings(after, sign=1)))
 
     def result(self) -> DataFrame:

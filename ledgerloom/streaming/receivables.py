@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.dates import key_year
 from ledgerloom.functions.money import to_money
-from ledgerloom.plans.contracts import IDENTITY
+from ledgerloom.plans.ledgers import SAME_CONTRACT
 from ledgerloom.plans.receivables import due_by_month
 from ledgerloom.storage.incremental import RUNNING_MONEY, IncrementalTable
 from ledgerloom.streaming.base import Stream
@@ -23,7 +23,7 @@ class ReceivablesStream(Stream):
         return IncrementalTable(self.folder / "receivables", schema, ["branch_id", "id_data"], partition="ano")
 
     def source(self) -> DataFrame:
-        return self.arriving_contracts().select(*IDENTITY).dropDuplicates()
+        return self.arriving_contracts().select(*SAME_CONTRACT).dropDuplicates()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         due = due_by_month(batch, ["branch_id"], self.settings)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs.schedule_store import read_schedule, write_schedule
-from ledgerloom.operators.instalments import TERMS
+from ledgerloom.operators.instalments import TERMS, expansion_tasks
 from ledgerloom.operators.joins import hot_keys
 from ledgerloom.operators.keys import sequential_key
 from ledgerloom.operators.ranking import rank_in_period
@@ -89,7 +89,8 @@ def test_numbering_spreads_a_hot_name(spark, like_a_cluster):
 
 def test_expansion_is_spread_even_if_the_contracts_are_in_one_file(books):
     contracts = books.contracts().withColumn("id_venda", F.xxhash64("sheet_id", "row_pos"))
-    tasks = books.spark.sparkContext.defaultParallelism
+    tasks = expansion_tasks(contracts)
+    assert tasks >= min(books.spark.sparkContext.defaultParallelism, 8)
     assert largest_task_share(silver.payment_schedule(contracts)) < 1.2 / tasks
 
 

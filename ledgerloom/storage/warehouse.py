@@ -57,11 +57,13 @@ class Warehouse:
         return self.spark.read.load(self.location(table).path, self.table_format, schema)
 
     def scan_table_name(self, table: str) -> DataFrame:
-        """Read a table through the catalog."""
+        """Read a table through the catalog, or from its files if another warehouse has taken over its name."""
         name = self.catalog_name(table)
         if not self.spark.catalog.tableExists(name):
             self._register(table)
-        return self.spark.table(name)
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        is_ours = details["Location"] == self.location(table).path
+        return self.spark.table(name) if is_ours else self.scan_table_path(table)
 
     def declare_table(self, table: str, schema: str) -> DataFrame:
         """Create an empty typed table, unless it exists."""

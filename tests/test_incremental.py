@@ -132,6 +132,7 @@ def test_a_replayed_batch_is_neither_lost_nor_doubled(books, folder, kind, table
 
 
 def test_a_file_sent_again_counts_once_per_branch(spark, folder, tmp_path):
+    # A made-up export; the second file is a copy of it that is cut off on purpose.
     export = 'Nome,Data,Mes,Ano,Receita,Canal,Valor\nAna,05/01/2025,1,2025,"R$ 10,00"\n'
     stream = RevenueFilesStream(folder / "inbox", folder)
     stream.catch_up()

@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse, run one query, or follow an inbox."""
+"""The command line: refresh a warehouse, run one query, update a table in place, or follow an inbox."""
 
 import argparse
 import inspect
@@ -8,9 +8,12 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from ledgerloom.jobs import refresh, tables
+from ledgerloom.jobs import customer_keys, late_rankings, refresh, tables
+from ledgerloom.jobs.contract_edits import ContractLedger
 from ledgerloom.jobs.reconciliation import reconcile_layers
+from ledgerloom.plans import bronze
 from ledgerloom.queries import all_queries
+from ledgerloom.queries.books import Books
 from ledgerloom.session import start_session
 from ledgerloom.settings import DEFAULTS, Calendar, Settings
 from ledgerloom.sources.csv_files import scan_csv, write_csv
@@ -75,6 +78,23 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    books, folder, number = Books(spark, options.data), SharedPath(spark, options.folder), options.number
+    match options.table, number:
+        case "contracts", 1:
+            ContractLedger(folder).load(books.table("contract_rows"))
+        case "contracts", _:
+            ContractLedger(folder).merge(f"load-{number}", books.table("contract_edits"))
+        case "ranking", 1:
+            late_rankings.start_ranking(late_rankings.ranking_table(folder), books.contracts(), _settings(options))
+        case "ranking", _:
+            table = late_rankings.ranking_table(folder)
+            late_rankings.restate(table, f"load-{number}", books.contracts(), _settings(options))
+        case "customers", _:
+            buyers = books.table("contract_rows"), bronze.cash_sales(books.table("revenue_rows"))
+            customer_keys.extend_customers(customer_keys.customer_table(folder), number, *buyers)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     inbox, folder = SharedPath(spark, options.inbox), SharedPath(spark, options.folder)
     stream = STREAMS[options.name](inbox, folder, _settings(options))
@@ -123,6 +143,13 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--csv", help="new folder to export the result to")
     output.add_argument("--parquet", help="new folder to export the result to")
 
+    command = commands.add_parser("load", parents=[dated], help="take one load of new rows into a stored table")
+    command.set_defaults(run=_load)
+    command.add_argument("table", choices=["contracts", "customers", "ranking"])
+    command.add_argument("--data", required=True, help="folder of input tables with this load's rows")
+    command.add_argument("--folder", required=True, help="folder of the stored table")
+    command.add_argument("--number", type=int, required=True, help="1 starts the table; a repeated number is ignored")
+
     command = commands.add_parser("stream", parents=[dated], help="take in what has arrived in an inbox")
     command.set_defaults(run=_stream)
     command.add_argument("name", choices=STREAMS)

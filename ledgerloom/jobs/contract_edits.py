@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY
+from ledgerloom.operators.sheets import row_block
 from ledgerloom.plans.edits import KEY, deciding, edited_versions, starting_versions
 from ledgerloom.storage.folders import SharedPath
 from ledgerloom.storage.incremental import IncrementalTable
@@ -14,18 +15,20 @@ _CONTRACT = (
     "sheet_id bigint, row_pos bigint, branch_id bigint, id_data int, tipo_produto string, nome string, "
     f"whatsapp string, vendedor string, num_parcelas bigint, valor_parcela {MONEY}, edit_id bigint"
 )
+_ROWS_PER_BUCKET = 20_000_000
+_FEWEST_BUCKETS = 16
+_MOST_BUCKETS = 8192
 
 
 @dataclass(frozen=True)
 class ContractLedger:
-    """The newest version of every contract row, spread over `buckets` partitions by sheet.
+    """The newest version of every contract row, in hash buckets of sheets. A merge rewrites only edited buckets.
 
     A row keeps the time and id of the edit that decided it, and a deleted row stays as a tombstone.
     Edits can therefore come in any order, in any number of loads and more than once.
     """
 
     folder: SharedPath
-    buckets: int = 16
 
     @property
     def _table(self) -> IncrementalTable:
@@ -33,7 +36,10 @@ class ContractLedger:
         return IncrementalTable(self.folder, schema, KEY, partition="bucket")
 
     def load(self, contract_rows: DataFrame) -> None:
-        """Store the starting contracts."""
+        """Store the starting contracts, unless that has been done. Their number settles that of the buckets."""
+        if not (self.folder / "buckets").names():
+            buckets = min(max(contract_rows.count() // _ROWS_PER_BUCKET, _FEWEST_BUCKETS), _MOST_BUCKETS)
+            (self.folder / "buckets" / str(buckets)).touch()
         self._table.load(self._stored_form(starting_versions(contract_rows)))
 
     def merge(self, load_id: str, edits: DataFrame) -> None:
@@ -50,4 +56,8 @@ class ContractLedger:
         return self._table.read().where(~F.col("deleted")).drop("edited_at", "deleted", "bucket")
 
     def _stored_form(self, versions: DataFrame) -> DataFrame:
-        return self._table.conform(versions.withColumn("bucket", F.pmod(F.xxhash64("sheet_id"), self.buckets)))
+        recorded = (self.folder / "buckets").names()
+        if not recorded:
+            raise RuntimeError(f"no contracts have been loaded into {self.folder.path}")
+        bucket = F.pmod(F.xxhash64("sheet_id", row_block()), int(recorded[0]))
+        return self._table.conform(versions.withColumn("bucket", bucket))

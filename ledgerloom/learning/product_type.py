@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import key_of
+from ledgerloom.operators.columns import compute_once
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.storage.scratch import materialize
 
@@ -29,7 +30,7 @@ def impute_products(contract_lines: DataFrame, train_before: date) -> DataFrame:
     """
     price_step = F.floor(F.log2("valor_parcela") * _STEPS_PER_DOUBLING)
     is_example = F.isnotnull("tipo_produto") & (F.col("data_primeira_parcela") < key_of(train_before))
-    sound = contract_lines.where(
+    sound = compute_once(contract_lines, "valor_parcela").where(
         F.isnotnull("data_primeira_parcela") & (F.col("num_parcelas") >= 1) & (F.col("valor_parcela") > 0)
     ).withColumns({"price_step": price_step, "is_example": is_example})
     contracts = materialize(sound.select("sheet_id", "row_pos", "tipo_produto", "is_example", *_TERMS), "terms")

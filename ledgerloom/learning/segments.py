@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.columns import compute_once
 from ledgerloom.plans.silver import contract_sales
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.storage.scratch import materialize
@@ -23,7 +24,8 @@ def segment_customers(
     Recency and the logarithms of the other two are standardised, so that each weighs the same.
     Segments are numbered from 0 by falling value.
     """
-    valued = contract_sales(contract_lines, settings).where(F.isnotnull("nome") & (F.col("valor_total") > 0))
+    sold = compute_once(contract_sales(contract_lines, settings), "valor_total")
+    valued = sold.where(F.isnotnull("nome") & (F.col("valor_total") > 0))
     customers = materialize(
         valued.groupBy(F.col("nome").alias("nome_cliente")).agg(
             F.datediff(F.lit(settings.actuals_through), F.max("data_pagamento")).alias("recency_days"),

@@ -37,11 +37,12 @@ def stamp_load_time(df: DataFrame, run_time: datetime) -> DataFrame:
     return df.withColumn("loaded_at", F.coalesce(*known, F.lit(run_time.isoformat()).cast("timestamp_ntz")))
 
 
-def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+def compute_once(df: DataFrame, name: str, value: Column | None = None) -> DataFrame:
     """Like `withColumn`, for a value that is costly to compute and will be filtered or joined on.
 
     The optimizer pushes a filter below a projection by pasting the column's whole expression into
     every mention of it, so one range test would parse a date ten times over. It leaves filters above
-    a generator, while those on other columns still reach the scan.
+    a generator, while those on other columns still reach the scan. Without `value`, an existing column
+    is shielded.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
+    return df.withColumn(name, F.explode(F.array(name if value is None else value)))

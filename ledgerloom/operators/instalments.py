@@ -23,7 +23,7 @@ def expansion_tasks(contracts: DataFrame) -> int:
 
     Spark sizes tasks by the rows that go in, and would overlook that dozens come out of each.
     """
-    instalments = contracts.agg(F.sum(F.greatest("num_parcelas", F.lit(0)))).first()[0] or 0
+    instalments = _schedulable(contracts).agg(F.sum("num_parcelas")).first()[0] or 0
     busy_cores = min(contracts.sparkSession.sparkContext.defaultParallelism, instalments // _FEWEST_PER_TASK + 1)
     return max(busy_cores, instalments // _MOST_PER_TASK + 1)
 

@@ -20,7 +20,8 @@ ROWS_PER_BLOCK = 100_000
 _MONTHS_TO_SHORTEST = 24
 
 
-def _row_block() -> Column:
+def row_block() -> Column:
+    """Cuts a sheet into runs of at most `ROWS_PER_BLOCK` rows."""
     return F.call_function("div", F.col("row_pos"), F.lit(ROWS_PER_BLOCK))
 
 
@@ -70,7 +71,7 @@ def decumulate(df: DataFrame, monthly_names: Mapping[str, str]) -> DataFrame:
     `monthly_names` maps each cumulative column to the column to add. Rows follow each other by
     `id_data`, then `row_pos`. The first row and every January row keep their value.
     """
-    block = F.struct("id_data", _row_block().alias("rows"))
+    block = F.struct("id_data", row_block().alias("rows"))
     paired = previous_row(df, "_previous", list(monthly_names), ["sheet_id"], block, ["id_data", "row_pos"])
     previous = F.when(dates.key_month("id_data") > 1, F.col("_previous"))
     monthly = {name: F.col(total) - or_zero(previous[total]) for total, name in monthly_names.items()}
@@ -103,7 +104,7 @@ def _with_last_typed_cell(df: DataFrame, column: str) -> DataFrame:
     so_far = within_block(sheet, ["row_pos"])
     own_cell = F.when(F.isnotnull(column), F.struct(F.col("_place").alias("place"), F.col(column).alias("text")))
     blocks = (
-        df.withColumn(BLOCK, _row_block())
+        df.withColumn(BLOCK, row_block())
         .withColumn("_place", F.count("*").over(so_far))
         .withColumn("_typed", F.last(own_cell, ignorenulls=True).over(so_far))
     )

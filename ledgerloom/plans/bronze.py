@@ -7,6 +7,7 @@ from ledgerloom.functions.dates import clean_dates, date_from_parts, timestamp_t
 from ledgerloom.functions.headers import select_by_position
 from ledgerloom.functions.money import money_cell, or_zero
 from ledgerloom.functions.text import clean_whole
+from ledgerloom.operators.columns import compute_once
 from ledgerloom.operators.sheets import fill_monthly_dates, unpivot_months
 from ledgerloom.plans import layouts
 from ledgerloom.settings import DEFAULTS, Settings
@@ -73,8 +74,8 @@ def target_values() -> list[Column]:
 def targets(grid: DataFrame) -> DataFrame:
     """One row per line of the fit target sheets, with the sheet's year copied down."""
     rows = layouts.rows_of_fit_sheets(grid, layouts.target_layouts(grid)).where(layouts.is_target_row())
-    dated = {"ano": F.col("year"), "data_meta": date_from_parts("year", "mes")}
-    return rows.select(*SHEET_ROW, "year", *target_values()).withColumns(dated).drop("year")
+    values = rows.select(*SHEET_ROW, "year", *target_values()).withColumn("ano", F.col("year")).drop("year")
+    return compute_once(values, "data_meta", date_from_parts("ano", "mes"))
 
 
 def contracts(contract_rows: DataFrame) -> DataFrame:
@@ -89,5 +90,5 @@ def contracts(contract_rows: DataFrame) -> DataFrame:
 def income_statement(statement_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The lines of the budgeted income statements, with signed amounts: costs are negative."""
     year = F.coalesce("ano", F.lit(settings.default_year)).alias("ano")
-    amount = money_cell("valor_numero", "valor_texto").alias("valor")
-    return statement_rows.select(*SHEET_ROW, year, "cod_grupo", "descricao", amount)
+    valued = compute_once(statement_rows, "valor", money_cell("valor_numero", "valor_texto"))
+    return valued.select(*SHEET_ROW, year, "cod_grupo", "descricao", "valor")

@@ -63,9 +63,13 @@ class Books:
         """Both units' sales in the calendar."""
         return lines.purchases(self.sales(), self.contracts())
 
+    @cached_property
+    def _target_rows(self) -> DataFrame:
+        return materialize(bronze.targets(self.table("target_grid")), "targets")
+
     def targets(self, unit: str) -> DataFrame:
-        """One unit's cumulative and monthly targets."""
-        return silver.fact_targets(bronze.targets(self.table("target_grid")), unit)
+        """One unit's cumulative and monthly targets. The sheets are shaped once for both units."""
+        return silver.fact_targets(self._target_rows, unit)
 
     def customer_dimension(self) -> DataFrame:
         """The numbered customers."""

@@ -43,8 +43,10 @@ def awkward_tables(seed=7):
     revenue = [{**draw.place(*place), **dict(zip(REVENUE_COLUMNS, draw.revenue_row()))} for place in places]
     edited = [*draw.sample(places, 60), *[(9, row) for row in range(10)], *[places[0]] * 30]
     edits = [{**draw.place(*draw.choice(edited)), **draw.contract(), **draw.edit(edit_id)} for edit_id in range(200)]
+    typed_again = [{**row, "sheet_id": 7, "row_pos": i} for i, row in enumerate(contracts[:40] * 2)]
+    undated = [{**draw.place(8, i), "quantidade_de_vezes": n} for i, n in enumerate([2**63 - 1, 2**62, -(2**63)])]
     return {
-        "contract_rows": contracts + [{**row, "sheet_id": 7, "row_pos": i} for i, row in enumerate(contracts[:40] * 2)],
+        "contract_rows": contracts + typed_again + undated,
         "revenue_rows": revenue + [{**draw.place(8, row), **draw.undated_gateway_row(row)} for row in range(40)],
         "contract_edits": edits + edits[:20],
         "expense_grid": draw.grid([draw.expense_sheet() for _ in range(30)]),

@@ -5,6 +5,9 @@ import inspect
 import pytest
 
 from ledgerloom import cli
+from ledgerloom.jobs.contract_edits import ContractLedger
+from ledgerloom.jobs.customer_keys import customer_table
+from ledgerloom.jobs.late_rankings import ranking_table
 from ledgerloom.queries import all_queries
 from ledgerloom.sources.csv_files import scan_csv
 from ledgerloom.sources.tables import read_input
@@ -34,3 +37,20 @@ def test_a_stream_takes_in_its_inbox(spark, awkward_dir, folder):
     cli.main([*command, "--data", awkward_dir])
     result = TargetReachedStream(folder / "inbox", folder).result()
     assert_same_rows(result, sql_result(awkward_dir, "stream_target_reached"))
+
+
+def test_edits_are_merged_as_a_second_load(awkward_dir, folder):
+    for number in ("1", "2", "1"):
+        cli.main(["load", "contracts", "--data", awkward_dir, "--folder", folder.path, "--number", number])
+    assert_same_rows(ContractLedger(folder).read(), sql_result(awkward_dir, "merge_contract_edits"))
+
+
+def test_a_repeated_load_number_is_ignored(awkward_dir, empty_dir, folder):
+    for table in ("customers", "ranking"):
+        for number, data_dir in [("1", empty_dir), ("2", awkward_dir), ("2", awkward_dir)]:
+            cli.main(["load", table, "--data", data_dir, "--folder", (folder / table).path, "--number", number])
+    customers = customer_table(folder / "customers").read().drop("first_load", "updated")
+    assert_same_rows(customers, sql_result(awkward_dir, "dim_customer"))
+    history = ["previous_ranking", "restated"]
+    ranking = ranking_table(folder / "ranking").read().drop(*history)
+    assert_same_rows(ranking, sql_result(awkward_dir, "restate_late_months").drop_columns(history))

@@ -63,7 +63,9 @@ def test_a_change_that_died_while_replacing_is_finished_by_the_next(spark, table
 
 
 def test_edits_may_come_newest_first_and_twice(books, folder):
-    ledger, edits = ContractLedger(folder, buckets=3), books.table("contract_edits")
+    ledger, edits = ContractLedger(folder), books.table("contract_edits")
+    with pytest.raises(RuntimeError, match="no contracts"):
+        ledger.merge("too early", edits)
     ledger.load(books.table("contract_rows"))
     for load_id, days in {"new": [3, 4], "old": [1, 2], "again": [2, 3]}.items():
         ledger.merge(load_id, edits.where(F.dayofmonth("edited_at").isin(days)))

@@ -1,5 +1,7 @@
 """What queries leave in the warehouse beside their result, and sums that must hold between reports."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from ledgerloom.queries import bronze, files, finance, quality, sales
 from ledgerloom.sources.tables import read_input
 from ledgerloom.storage.warehouse import LOCATION_OPTION, Warehouse
 from tests.support.files import xlsx_tabs
-from tests.support.tables import assert_same_rows, read_rows, sql_result, tuples
+from tests.support.tables import assert_same_rows, read_rows, sql_result, tuples, write_tables
 
 
 @pytest.fixture
@@ -81,3 +83,11 @@ def test_maturity_bands_add_up_to_the_outstanding_book(spark, sample_dir):
     bands = finance.receivables_maturity(spark, sample_dir).groupBy("branch_id").sum("instalments", "outstanding")
     book = finance.receivables_outstanding(spark, sample_dir).where("id_data = 20250501")
     assert_same_rows(bands, book.select("branch_id", "instalments_left", "outstanding"))
+
+
+def test_a_sum_too_big_for_money_is_null_and_ranks_last(spark, tmp_path):
+    paid = {"sheet_id": 1, "branch_id": 1, "data_pagamento": datetime(2025, 1, 5), "quantidade_de_vezes": 1}
+    deals = [("A", "9" * 16), ("A", "9" * 16), ("B", "1")]
+    rows = [{**paid, "row_pos": i, "vendedor": seller, "valor_texto": text} for i, (seller, text) in enumerate(deals)]
+    ranking = sales.seller_ranking_monthly(spark, write_tables(tmp_path, {"contract_rows": rows}))
+    assert tuples(ranking) == [(0, 20250101, 2, None, 2), (1, 20250101, 1, 1, 1)]

@@ -1,9 +1,9 @@
-"""The command line: refresh a warehouse, run one query, update a table in place, or follow an inbox."""
+"""The command line: refresh or inspect a warehouse, run a query, update a table in place, or follow an inbox."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -11,16 +11,15 @@ from pyspark.sql import SparkSession
 from ledgerloom.jobs import customer_keys, late_rankings, refresh, tables
 from ledgerloom.jobs.contract_edits import ContractLedger
 from ledgerloom.jobs.reconciliation import reconcile_layers
-from ledgerloom.plans import bronze
 from ledgerloom.queries import all_queries
 from ledgerloom.queries.books import Books
-from ledgerloom.session import start_session
-from ledgerloom.settings import DEFAULTS, Calendar, Settings
+from ledgerloom.session import option_name, session_options, session_settings, start_session
+from ledgerloom.settings import Settings
 from ledgerloom.sources.csv_files import scan_csv, write_csv
 from ledgerloom.sources.landing import read_archive, read_landing
 from ledgerloom.sources.tables import INPUT_SCHEMAS, read_input
 from ledgerloom.storage.folders import SharedPath
-from ledgerloom.storage.warehouse import LOCATION_OPTION, Warehouse
+from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.edited_revenue import EditedRevenueStream
 from ledgerloom.streaming.receivables import ReceivablesStream
 from ledgerloom.streaming.revenue_files import RevenueFilesStream
@@ -42,14 +41,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
-    else:
-        options.run(start_session(options.master), options)
+        return
+    spark, given = start_session(options.master), vars(options)
+    names = ["warehouse", *[field.name for field in fields(Settings)]]
+    with session_options(spark, {option_name(name): given[name] for name in names if given.get(name)}):
+        options.run(spark, options)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     rules = scan_csv(spark, options.rules, INPUT_SCHEMAS["expense_rules"]) if options.rules else None
     warehouse = Warehouse(spark, options.warehouse, options.database, options.table_format)
-    run = refresh.Refresh(warehouse, rules, _settings(options), options.run_id)
+    run = refresh.Refresh(warehouse, rules, session_settings(spark), options.run_id)
     print(f"run {run.run_id}, attempt {run.log.attempt}")
     if options.landing:
         refresh.daily_refresh(run, partial(read_landing, spark, options.landing))
@@ -67,8 +69,6 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.warehouse:
-        spark.conf.set(LOCATION_OPTION, options.warehouse)
     result = all_queries()[options.name](spark, options.data)
     if options.csv:
         write_csv(result, options.csv)
@@ -78,6 +78,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse, options.database, options.table_format)
+    warehouse.sql(options.text).show(options.rows, truncate=False)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     books, folder, number = Books(spark, options.data), SharedPath(spark, options.folder), options.number
     match options.table, number:
@@ -86,18 +91,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         case "contracts", _:
             ContractLedger(folder).merge(f"load-{number}", books.table("contract_edits"))
         case "ranking", 1:
-            late_rankings.start_ranking(late_rankings.ranking_table(folder), books.contracts(), _settings(options))
+            late_rankings.start_ranking(late_rankings.ranking_table(folder), books.contracts(), books.settings)
         case "ranking", _:
             table = late_rankings.ranking_table(folder)
-            late_rankings.restate(table, f"load-{number}", books.contracts(), _settings(options))
+            late_rankings.restate(table, f"load-{number}", books.contracts(), books.settings)
         case "customers", _:
-            buyers = books.table("contract_rows"), bronze.cash_sales(books.table("revenue_rows"))
+            buyers = books.table("contract_rows"), books.sale_rows()
             customer_keys.extend_customers(customer_keys.customer_table(folder), number, *buyers)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     inbox, folder = SharedPath(spark, options.inbox), SharedPath(spark, options.folder)
-    stream = STREAMS[options.name](inbox, folder, _settings(options))
+    stream = STREAMS[options.name](inbox, folder, session_settings(spark))
     if stream.starts_from:
         if not options.data:
             raise SystemExit(f"{options.name} starts from {stream.starts_from}: name its folder with --data")
@@ -106,35 +111,32 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     stream.result().show()
 
 
-def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(Calendar(*options.calendar), options.default_year, options.actuals_through)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit gives one")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
 
-    dated = argparse.ArgumentParser(add_help=False)
-    span = [DEFAULTS.calendar.start, DEFAULTS.calendar.end]
-    dated.add_argument("--calendar", nargs=2, type=date.fromisoformat, default=span, metavar=("START", "END"))
-    dated.add_argument("--default-year", type=int, default=DEFAULTS.default_year, help="of sheets filed without one")
-    dated.add_argument("--actuals-through", type=date.fromisoformat, default=DEFAULTS.actuals_through, metavar="DAY")
+    common = argparse.ArgumentParser(add_help=False)
+    settings = common.add_argument_group("business parameters")
+    for field in fields(Settings):
+        settings.add_argument(f"--{field.name.replace('_', '-')}", help=f"default: {field.default}")
 
-    command = commands.add_parser("refresh", parents=[dated], help="rebuild the bronze, silver and gold tables")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    stored.add_argument("--database", default="ledgerloom", help="catalog database that they are registered in")
+    stored.add_argument("--table-format", default="parquet", help="any format that the cluster can write")
+
+    command = commands.add_parser("refresh", parents=[stored, common], help="rebuild bronze, silver and gold")
     command.set_defaults(run=_refresh)
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="folder of CSV and XLSX files")
     source.add_argument("--archive", help="folder with the files packed into csv_exports and workbooks")
     source.add_argument("--data", help="folder of row tables")
-    command.add_argument("--warehouse", required=True, help="folder to store the tables in")
-    command.add_argument("--database", default="ledgerloom", help="catalog database to register them in")
-    command.add_argument("--table-format", default="parquet", help="any format that the cluster can write")
     command.add_argument("--rules", help="CSV file of expense names and their categories, with a header")
     command.add_argument("--run-id", help="give that of an interrupted run to resume it")
 
-    command = commands.add_parser("query", help="run one query, and show or export its result")
+    command = commands.add_parser("query", parents=[common], help="run one query, and show or export its result")
     command.set_defaults(run=_query)
     command.add_argument("name", choices=all_queries(), metavar="NAME")
     command.add_argument("--data", required=True, help="folder of input tables")
@@ -143,14 +145,19 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--csv", help="new folder to export the result to")
     output.add_argument("--parquet", help="new folder to export the result to")
 
-    command = commands.add_parser("load", parents=[dated], help="take one load of new rows into a stored table")
+    command = commands.add_parser("sql", parents=[stored], help="answer SQL over the stored tables")
+    command.set_defaults(run=_sql)
+    command.add_argument("text", metavar="SQL")
+    command.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
+    command = commands.add_parser("load", parents=[common], help="take one load of new rows into a stored table")
     command.set_defaults(run=_load)
     command.add_argument("table", choices=["contracts", "customers", "ranking"])
     command.add_argument("--data", required=True, help="folder of input tables with this load's rows")
     command.add_argument("--folder", required=True, help="folder of the stored table")
     command.add_argument("--number", type=int, required=True, help="1 starts the table; a repeated number is ignored")
 
-    command = commands.add_parser("stream", parents=[dated], help="take in what has arrived in an inbox")
+    command = commands.add_parser("stream", parents=[common], help="take in what has arrived in an inbox")
     command.set_defaults(run=_stream)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--inbox", required=True, help="folder in which files arrive")

@@ -1,7 +1,8 @@
 """Ready-made queries. Each takes a session and a data folder, and returns a DataFrame.
 
 Queries that replace a table store it in the warehouse that the session option
-`spark.ledgerloom.warehouse` names, or in a new scratch warehouse if it is unset.
+`spark.ledgerloom.warehouse` names, or in a new scratch warehouse if it is unset. Business parameters come
+from the session too, such as `spark.ledgerloom.actuals_through`; see `Settings`.
 """
 
 import inspect

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import tables
 from ledgerloom.plans import bronze, intake, lines, silver
-from ledgerloom.session import side_by_side
+from ledgerloom.session import session_settings, side_by_side
+from ledgerloom.settings import Settings
 from ledgerloom.sources.landing import CSV, XLSX, FileSource, land_files, read_archive, read_landing
 from ledgerloom.sources.tables import read_input
 from ledgerloom.storage.scratch import materialize, scratch_folder
@@ -22,6 +23,11 @@ class Books:
     spark: SparkSession
     data_dir: str
 
+    @cached_property
+    def settings(self) -> Settings:
+        """The session's business parameters."""
+        return session_settings(self.spark)
+
     @cached_property
     def warehouse(self) -> Warehouse:
         """Where published tables go."""
@@ -35,13 +41,21 @@ class Books:
         """The contract lines."""
         return lines.contracts(bronze.contracts(self.table("contract_rows")))
 
+    def contract_sales(self) -> DataFrame:
+        """The contracts paid in the calendar, each as one sale."""
+        return silver.contract_sales(self.contracts(), self.settings)
+
     def numbered_contracts(self, *unneeded: str) -> DataFrame:
         """The contract lines with their `id_venda`. The `unneeded` columns are kept out of the sort."""
         return lines.contracts(bronze.contracts(silver.number_contracts(self.table("contract_rows").drop(*unneeded))))
 
+    def sale_rows(self) -> DataFrame:
+        """The one-off sales as bronze has them, for queries that need no date key or amount."""
+        return bronze.cash_sales(self.table("revenue_rows"), self.settings)
+
     def sales(self) -> DataFrame:
         """The lines of the one-off sales."""
-        return lines.sales(bronze.cash_sales(self.table("revenue_rows")))
+        return lines.sales(self.sale_rows())
 
     def billing(self) -> DataFrame:
         """The lines of the gateway's billing."""
@@ -49,19 +63,19 @@ class Books:
 
     def cash_forecast(self) -> DataFrame:
         """The lines of the one-off sales and of the estimates."""
-        return lines.cash_forecast(bronze.cash_forecast(self.table("revenue_rows")))
+        return lines.cash_forecast(bronze.cash_forecast(self.table("revenue_rows"), self.settings))
 
     def gateway_forecast(self) -> DataFrame:
         """The lines of the gateway's billing series, with their dates filled in."""
-        return lines.gateway_forecast(bronze.gateway_forecast(self.table("revenue_rows")))
+        return lines.gateway_forecast(bronze.gateway_forecast(self.table("revenue_rows"), self.settings))
 
     def expenses(self) -> DataFrame:
         """Both units' expense lines."""
-        return lines.expenses(bronze.expenses(self.table("expense_grid")))
+        return lines.expenses(bronze.expenses(self.table("expense_grid"), self.settings))
 
     def purchases(self) -> DataFrame:
         """Both units' sales in the calendar."""
-        return lines.purchases(self.sales(), self.contracts())
+        return lines.purchases(self.sales(), self.contracts(), self.settings)
 
     @cached_property
     def _target_rows(self) -> DataFrame:
@@ -73,12 +87,20 @@ class Books:
 
     def customer_dimension(self) -> DataFrame:
         """The numbered customers."""
-        return silver.dim_customer(self.table("contract_rows"), bronze.cash_sales(self.table("revenue_rows")))
+        return silver.dim_customer(self.table("contract_rows"), self.sale_rows())
 
     def seller_dimension(self) -> DataFrame:
         """The numbered sellers."""
         return silver.dim_seller(self.table("contract_rows"))
 
+    def expense_fact(self) -> DataFrame:
+        """The numbered expenses with their categories."""
+        return silver.fact_expenses(self.expenses(), self.table("expense_rules"), self.settings)
+
+    def seller_days(self) -> DataFrame:
+        """The daily seller fact by seller name, before the sellers are given their ids."""
+        return silver.fact_seller_daily(self.contracts(), self.settings, seller="vendedor")
+
     def land(self, **kinds_by_extension: Sequence[str]) -> FileSource:
         """Unpack the archived files of the given kinds, or of all if none is named, into a new landing folder."""
         landing = scratch_folder(self.spark, "landing")

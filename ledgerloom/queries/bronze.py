@@ -11,13 +11,13 @@ from ledgerloom.settings import CASH, INSTALMENT
 def bronze_cash_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-off sales of the revenue sheets, with typed dates."""
     books = Books(spark, data_dir)
-    return books.publish("bronze_cash_sales", bronze.cash_sales(books.table("revenue_rows")))
+    return books.publish("bronze_cash_sales", books.sale_rows())
 
 
 def bronze_cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-off sales together with the estimates typed among them."""
     books = Books(spark, data_dir)
-    return books.publish("bronze_cash_forecast", bronze.cash_forecast(books.table("revenue_rows")))
+    return books.publish("bronze_cash_forecast", bronze.cash_forecast(books.table("revenue_rows"), books.settings))
 
 
 def bronze_gateway_billing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +29,15 @@ def bronze_gateway_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_gateway_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's gateway series, with its undated rows dated month by month."""
     books = Books(spark, data_dir)
-    return books.publish("bronze_gateway_forecast", bronze.gateway_forecast(books.table("revenue_rows")))
+    series = bronze.gateway_forecast(books.table("revenue_rows"), books.settings)
+    return books.publish("bronze_gateway_forecast", series)
 
 
 def bronze_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two blocks of each expense sheet with their month columns turned into rows, stored per unit."""
     books = Books(spark, data_dir)
     grid = books.table("expense_grid")
-    cells = bronze.expenses(grid)
+    cells = bronze.expenses(grid, books.settings)
     cash, instalment, _ = books.publish_all(
         bronze_expenses_cash=cells.where(F.col("origem") == CASH),
         bronze_expenses_instalment=cells.where(F.col("origem") == INSTALMENT),
@@ -65,5 +66,6 @@ def bronze_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fit budgeted income statements as one table, with account codes kept as text."""
     books = Books(spark, data_dir)
-    budget = bronze.income_statement(intake.statement_rows(books.set_aside_unfit(books.workbooks("statement"))))
+    rows = intake.statement_rows(books.set_aside_unfit(books.workbooks("statement")))
+    budget = bronze.income_statement(rows, books.settings)
     return books.publish("bronze_income_statement", budget.withColumnRenamed("sheet_id", "file_id"))

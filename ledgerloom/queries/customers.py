@@ -36,8 +36,9 @@ def customer_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renewal_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """A call list of the customers who finish paying within three months, with their latest phone and seller."""
+    books = Books(spark, data_dir)
     return conform_types(
-        customers.renewal_calls(Books(spark, data_dir).contracts()),
+        customers.renewal_calls(books.contracts(), books.settings),
         f"nome_cliente string, last_month int, open_contracts bigint, monthly_payment {MONEY}, "
         "phone string, vendedor string",
     )
@@ -57,7 +58,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of customer names that differ by a single typing slip."""
     books = Books(spark, data_dir)
-    buyers = (books.table("contract_rows"), bronze.cash_sales(books.table("revenue_rows")))
+    buyers = (books.table("contract_rows"), books.sale_rows())
     return customers.similar_names(union_sources(*[rows.select("nome") for rows in buyers]))
 
 
@@ -72,6 +73,6 @@ def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = {
         "seller": sketches.frequent_names(books.table("contract_rows"), "vendedor"),
         "contract_customer": sketches.frequent_names(books.table("contract_rows"), "nome"),
-        "cash_customer": sketches.frequent_names(bronze.cash_sales(books.table("revenue_rows")), "nome"),
+        "cash_customer": sketches.frequent_names(books.sale_rows(), "nome"),
     }
     return union_labelled("list_name", lists)

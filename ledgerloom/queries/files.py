@@ -70,7 +70,7 @@ def ingest_finance_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     books = Books(spark, data_dir)
     workbooks = books.set_aside_unfit(books.workbooks("finance"))
     revenue = intake.revenue_rows(intake.finance_tab(workbooks, "revenue"))
-    expenses = bronze.expenses(intake.grid(intake.finance_tab(workbooks, "expenses"), "expenses"))
+    expenses = bronze.expenses(intake.grid(intake.finance_tab(workbooks, "expenses"), "expenses"), books.settings)
 
     def dataset(rows: DataFrame, name: Column, amount: str) -> DataFrame:
         return rows.select("sheet_id", name, F.lit(1), clean_money(amount)).toDF(*listed.columns, "control_total")
@@ -78,11 +78,11 @@ def ingest_finance_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = intake.fit_files(workbooks, "finance").select(
         "file_id", F.explode(F.lit(FINANCE_DATASETS)).alias("dataset"), F.lit(0).alias("row_count")
     )
-    entry_kind = F.when(bronze.is_estimate(), "estimates").otherwise("cash_sales")
+    entry_kind = F.when(bronze.is_estimate(books.settings), "estimates").otherwise("cash_sales")
     totals = sum_series(
         ["file_id", "dataset"],
         listed,
-        dataset(bronze.cash_forecast(revenue), entry_kind, "valor_receita"),
+        dataset(bronze.cash_forecast(revenue, books.settings), entry_kind, "valor_receita"),
         dataset(bronze.gateway_billing(revenue), F.lit("billing"), "valor"),
         dataset(expenses, F.concat(F.lit("expenses_"), "origem"), "valor"),
     )

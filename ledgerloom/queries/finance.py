@@ -7,11 +7,10 @@ from ledgerloom.functions.money import MONEY
 from ledgerloom.jobs.schedule_store import read_schedule, write_schedule
 from ledgerloom.jobs.tables import PNL_FIGURES
 from ledgerloom.operators.columns import conform_types
-from ledgerloom.plans import bronze, expenses, forecasts, intake, lines, pnl, receivables, silver
+from ledgerloom.plans import bronze, expenses, forecasts, intake, lines, pnl, receivables
 from ledgerloom.plans.categories import classify_expense
 from ledgerloom.queries.books import Books
-from ledgerloom.session import side_by_side
-from ledgerloom.settings import DEFAULTS
+from ledgerloom.session import session_settings, side_by_side
 from ledgerloom.sources.landing import XLSX, read_archive
 from ledgerloom.storage.scratch import materialize, scratch_folder
 
@@ -19,13 +18,13 @@ from ledgerloom.storage.scratch import materialize, scratch_folder
 def pnl_monthly_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash unit's revenue, expenses, profit, margin and growth in every calendar month."""
     books = Books(spark, data_dir)
-    return books.publish("pnl_monthly_cash", pnl.monthly_cash(books.sales(), books.expenses()))
+    return books.publish("pnl_monthly_cash", pnl.monthly_cash(books.sales(), books.expenses(), books.settings))
 
 
 def pnl_monthly_instalment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instalment unit's monthly result, by contracts sold and by gateway billing, with what falls due."""
     books = Books(spark, data_dir)
-    report = pnl.monthly_instalment(books.contracts(), books.expenses(), books.billing())
+    report = pnl.monthly_instalment(books.contracts(), books.expenses(), books.billing(), books.settings)
     return books.publish("pnl_monthly_instalment", report)
 
 
@@ -38,13 +37,14 @@ def pnl_monthly_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
 def pnl_annual_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash unit's result per year, with margin and growth in percent."""
     books = Books(spark, data_dir)
-    return books.publish("pnl_annual_cash", pnl.annual(pnl.monthly_cash(books.sales(), books.expenses())))
+    monthly = pnl.monthly_cash(books.sales(), books.expenses(), books.settings)
+    return books.publish("pnl_annual_cash", pnl.annual(monthly))
 
 
 def pnl_annual_instalment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instalment unit's result per year, with margin and growth in percent."""
     books = Books(spark, data_dir)
-    monthly = pnl.monthly_instalment(books.contracts(), books.expenses())
+    monthly = pnl.monthly_instalment(books.contracts(), books.expenses(), settings=books.settings)
     return books.publish("pnl_annual_instalment", pnl.annual(monthly))
 
 
@@ -57,14 +57,15 @@ def pnl_annual_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_pnl_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's monthly result in each unit, with its idle months filled in."""
     books = Books(spark, data_dir)
-    report = pnl.monthly_by_branch(books.purchases(), books.expenses())
+    report = pnl.monthly_by_branch(books.purchases(), books.expenses(), books.settings)
     return conform_types(report, f"branch_id bigint, origem string, {PNL_FIGURES}")
 
 
 def income_statement_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue and expenses by category, per month and unit."""
     books = Books(spark, data_dir)
-    report = pnl.income_statement(books.purchases(), classify_expense(books.expenses(), books.table("expense_rules")))
+    costs = classify_expense(books.expenses(), books.table("expense_rules"), books.settings)
+    report = pnl.income_statement(books.purchases(), costs, books.settings)
     return conform_types(
         report, f"id_data int, ano int, mes int, origem string, tipo string, categoria string, valor {MONEY}"
     )
@@ -73,7 +74,7 @@ def income_statement_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def expense_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail behind the income statement: every expense with its category, under its id in the fact."""
     books = Books(spark, data_dir)
-    return books.publish("expense_statement", silver.fact_expenses(books.expenses(), books.table("expense_rules")))
+    return books.publish("expense_statement", books.expense_fact())
 
 
 def budget_vs_actual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +84,8 @@ def budget_vs_actual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: books.workbooks("statement"), lambda: materialize(books.exports("expenses"), "files")
     )
     report = expenses.budget_against_actual(
-        bronze.income_statement(intake.statement_rows(workbooks)),
-        lines.expenses(bronze.expenses(intake.grid(exports, "expenses"))),
+        bronze.income_statement(intake.statement_rows(workbooks), books.settings),
+        lines.expenses(bronze.expenses(intake.grid(exports, "expenses"), books.settings)),
     )
     return conform_types(
         report, f"branch_id bigint, ano int, nome_despesa string, budgeted {MONEY}, actual {MONEY}, difference {MONEY}"
@@ -94,8 +95,9 @@ def budget_vs_actual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's yearly budget summed at every level of the chart of accounts."""
     workbooks = intake.check_workbooks(read_archive(spark, data_dir, XLSX, ["statement"]))
+    budget = bronze.income_statement(intake.statement_rows(workbooks), session_settings(spark))
     return conform_types(
-        expenses.roll_up_accounts(bronze.income_statement(intake.statement_rows(workbooks))),
+        expenses.roll_up_accounts(budget),
         f"branch_id bigint, ano int, cod_grupo string, nivel int, lines bigint, valor {MONEY}",
     )
 
@@ -119,13 +121,14 @@ def forecast_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway's billing series, each row labelled as actual or forecast."""
     books = Books(spark, data_dir)
     series = books.publish("fact_gateway_forecast", books.gateway_forecast())
-    return books.publish("forecast_gateway", forecasts.labelled(series))
+    return books.publish("forecast_gateway", forecasts.labelled(series, books.settings))
 
 
 def cash_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's monthly cash revenue against the estimates typed for it."""
+    books = Books(spark, data_dir)
     return conform_types(
-        forecasts.cash_against_estimates(Books(spark, data_dir).cash_forecast()),
+        forecasts.cash_against_estimates(books.cash_forecast(), books.settings),
         f"branch_id bigint, id_data int, actual {MONEY}, estimated {MONEY}, difference {MONEY}, "
         "attainment double, sinal string",
     )
@@ -133,16 +136,18 @@ def cash_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receivables_outstanding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's open contracts and instalments not yet due, at every month's end."""
+    books = Books(spark, data_dir)
     return conform_types(
-        receivables.outstanding_by_month(Books(spark, data_dir).contracts()),
+        receivables.outstanding_by_month(books.contracts(), books.settings),
         f"branch_id bigint, id_data int, open_contracts bigint, instalments_left bigint, outstanding {MONEY}",
     )
 
 
 def receivables_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's instalments still to come after the last closed month, by how far off they are."""
+    books = Books(spark, data_dir)
     return conform_types(
-        receivables.by_maturity(Books(spark, data_dir).contracts()),
+        receivables.by_maturity(books.contracts(), books.settings),
         f"branch_id bigint, from_month int, to_month int, instalments bigint, outstanding {MONEY}, share double",
     )
 
@@ -151,7 +156,7 @@ def gateway_vs_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the gateway billed against the instalments due, per branch and month, with a running gap."""
     books = Books(spark, data_dir)
     return conform_types(
-        receivables.billed_against_due(books.contracts(), books.billing()),
+        receivables.billed_against_due(books.contracts(), books.billing(), books.settings),
         f"branch_id bigint, id_data int, amount_due {MONEY}, amount_billed {MONEY}, presence string, "
         f"difference {MONEY}, difference_ytd {MONEY}",
     )
@@ -159,9 +164,9 @@ def gateway_vs_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount due on each day of the current year, read from the whole schedule stored by due month."""
-    folder = scratch_folder(spark, "schedule")
-    write_schedule(Books(spark, data_dir).contracts(), folder)
-    today = DEFAULTS.actuals_through
+    books, folder = Books(spark, data_dir), scratch_folder(spark, "schedule")
+    write_schedule(books.contracts(), folder)
+    today = books.settings.actuals_through
     due = read_schedule(folder, today.replace(month=1, day=1), today.replace(month=12, day=31))
     days = due.groupBy("id_data").agg(F.count("*").alias("instalments"), F.sum("valor").alias("valor"))
     return conform_types(days, f"id_data int, instalments bigint, valor {MONEY}")
@@ -169,5 +174,7 @@ def schedule_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _consolidated(books: Books) -> DataFrame:
     costs = books.expenses()
-    cash, instalment = pnl.monthly_cash(books.sales(), costs), pnl.monthly_instalment(books.contracts(), costs)
-    return pnl.monthly_consolidated(cash, instalment)
+    return pnl.monthly_consolidated(
+        pnl.monthly_cash(books.sales(), costs, books.settings),
+        pnl.monthly_instalment(books.contracts(), costs, settings=books.settings),
+    )

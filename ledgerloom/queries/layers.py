@@ -16,7 +16,7 @@ from ledgerloom.storage.warehouse import Warehouse
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all 35 tables from the landed files, and return the consolidated monthly profit and loss."""
     books = Books(spark, data_dir)
-    run = Refresh(books.warehouse, books.table("expense_rules"))
+    run = Refresh(books.warehouse, books.table("expense_rules"), books.settings)
     refresh.daily_refresh(run, books.land(csv=refresh.EXPORT_KINDS, xlsx=refresh.WORKBOOK_KINDS))
     return run.read("pnl_monthly_consolidated")
 
@@ -25,7 +25,7 @@ def extract_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nine bronze tables from the landed files, and report their row counts and control totals."""
     books = Books(spark, data_dir)
     landed = books.land(csv=refresh.EXPORT_KINDS, xlsx=refresh.WORKBOOK_KINDS)
-    refresh.extract_files(Refresh(books.warehouse), landed)
+    refresh.extract_files(Refresh(books.warehouse, settings=books.settings), landed)
     return tables.load_report(books.warehouse, tables.BRONZE)
 
 
@@ -46,7 +46,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse from the row tables, and follow nine sums from layer to layer to the cent."""
     run = _through_silver(Books(spark, data_dir))
     refresh.load_gold(run)
-    return reconciliation.reconcile_layers(run.warehouse)
+    return reconciliation.reconcile_layers(run.warehouse, run.settings)
 
 
 def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def attempt(**replaced: refresh.Recipe) -> Refresh:
-        run = Refresh(warehouse, run_id="drill")
+        run = Refresh(warehouse, settings=books.settings, run_id="drill")
         run.build(*[{name: recipe} for name, recipe in {**recipes, **replaced}.items()])
         return run
 
@@ -85,7 +85,7 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _through_silver(books: Books) -> Refresh:
-    run = Refresh(books.warehouse, books.table("expense_rules"))
+    run = Refresh(books.warehouse, books.table("expense_rules"), books.settings)
     refresh.extract_row_tables(run, books.data_dir)
     refresh.transform_silver(run)
     return run

@@ -15,7 +15,7 @@ from ledgerloom.jobs import customer_keys, late_rankings
 from ledgerloom.jobs.contract_edits import ContractLedger
 from ledgerloom.operators import columns
 from ledgerloom.operators.aggregates import union_labelled
-from ledgerloom.plans import bronze, silver
+from ledgerloom.plans import silver
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.tables import literal_table
@@ -37,7 +37,7 @@ def extend_customer_keys(spark: SparkSession, data_dir: str, cutoff: datetime =
     The first load is what was received before `cutoff`; the second is everything else.
     """
     books, table = Books(spark, data_dir), customer_keys.customer_table(scratch_folder(spark, "customers"))
-    contracts, cash_sales = books.table("contract_rows"), bronze.cash_sales(books.table("revenue_rows"))
+    contracts, cash_sales = books.table("contract_rows"), books.sale_rows()
     early = _received_before(cutoff)
     for load, belongs in enumerate([early, ~early | F.isnull("received_at")], start=1):
         customer_keys.extend_customers(table, load, contracts.where(belongs), cash_sales.where(belongs))
@@ -49,10 +49,11 @@ def restate_late_months(spark: SparkSession, data_dir: str, cutoff: datetime = d
 
     The late contracts are those received from `cutoff` on.
     """
-    contracts, table = Books(spark, data_dir).contracts(), late_rankings.ranking_table(scratch_folder(spark, "ranking"))
+    books = Books(spark, data_dir)
+    contracts, table = books.contracts(), late_rankings.ranking_table(scratch_folder(spark, "ranking"))
     early = _received_before(cutoff)
-    late_rankings.start_ranking(table, contracts.where(early | F.isnull("received_at")))
-    late_rankings.restate(table, "late", contracts.where(~early))
+    late_rankings.start_ranking(table, contracts.where(early | F.isnull("received_at")), books.settings)
+    late_rankings.restate(table, "late", contracts.where(~early), books.settings)
     return table.read().withColumn("valor_total", to_money("valor_total"))
 
 
@@ -80,11 +81,11 @@ def recreate_declared_table(spark: SparkSession, data_dir: str) -> DataFrame:
     The daily seller mart is declared, loaded, declared again without effect, and then recreated at a
     finer grain and with narrower integers.
     """
-    contracts, warehouse = Books(spark, data_dir).contracts(), Warehouse.scratch(spark)
+    books = Books(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     name, schema = "seller_days", f"vendedor string, id_data int, total_vendas bigint, valor_total {MONEY}"
-    coarse = columns.conform_types(silver.fact_seller_daily(contracts, seller="vendedor", by_instalment=False), schema)
-    fine = silver.fact_seller_daily(contracts, seller="vendedor")
-    fine = columns.cast_by_type(columns.conform_types(fine, f"{schema}, valor_parcela {MONEY}"), "bigint", "int")
+    coarse = silver.fact_seller_daily(books.contracts(), books.settings, seller="vendedor", by_instalment=False)
+    fine = columns.conform_types(books.seller_days(), f"{schema}, valor_parcela {MONEY}")
 
     def describe(stage: int, stored: DataFrame) -> tuple:
         figures = stored.agg(F.count("*"), to_money(F.sum("valor_total"))).first()
@@ -92,9 +93,9 @@ def recreate_declared_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     history = [
         describe(1, warehouse.declare_table(name, schema)),
-        describe(2, warehouse.overwrite_table(name, coarse)),
+        describe(2, warehouse.overwrite_table(name, columns.conform_types(coarse, schema))),
         describe(3, warehouse.declare_table(name, schema)),
-        describe(4, warehouse.recreate_table(name, fine)),
+        describe(4, warehouse.recreate_table(name, columns.cast_by_type(fine, "bigint", "int"))),
     ]
     return literal_table(spark, history, f"stage int, table_schema string, row_count bigint, control_total {MONEY}")
 

@@ -9,13 +9,13 @@ from ledgerloom.learning.revenue_forecast import forecast_revenue
 from ledgerloom.learning.segments import segment_customers
 from ledgerloom.operators.columns import conform_types
 from ledgerloom.queries.books import Books
-from ledgerloom.settings import DEFAULTS
 
 
 def learn_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's monthly cash revenue for the current year, learned from the three years before."""
+    books = Books(spark, data_dir)
     return conform_types(
-        forecast_revenue(Books(spark, data_dir).sales()),
+        forecast_revenue(books.sales(), books.settings),
         f"branch_id bigint, id_data int, predicted double, baseline {MONEY}, actual {MONEY}",
     )
 
@@ -24,23 +24,25 @@ def suggest_expense_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each expense name that no rule lists, such as a misspelling, learned from the rules."""
     books = Books(spark, data_dir)
     return conform_types(
-        suggest_categories(books.expenses(), books.table("expense_rules")),
+        suggest_categories(books.expenses(), books.table("expense_rules"), books.settings),
         f"nome_despesa string, expenses bigint, valor {MONEY}, suggested string, confidence double",
     )
 
 
 def impute_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely product of contracts that lack one, learned from earlier years and tried on the current one."""
-    new_year = DEFAULTS.actuals_through.replace(month=1, day=1)
+    books = Books(spark, data_dir)
+    new_year = books.settings.actuals_through.replace(month=1, day=1)
     return conform_types(
-        impute_products(Books(spark, data_dir).contracts(), train_before=new_year),
+        impute_products(books.contracts(), train_before=new_year),
         "sheet_id bigint, row_pos bigint, subset string, tipo_produto string, predicted string",
     )
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract customers in five segments by how recently, how often and how much they buy."""
+    books = Books(spark, data_dir)
     return conform_types(
-        segment_customers(Books(spark, data_dir).contracts()),
+        segment_customers(books.contracts(), books.settings),
         f"nome_cliente string, recency_days int, contracts bigint, valor_total {MONEY}, segment int",
     )

@@ -22,15 +22,15 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated values of four declared keys that no load enforces, each an owner and a date."""
     books = Books(spark, data_dir)
     numbered, sellers = side_by_side(spark, books.numbered_contracts, books.seller_dimension)
-    seller_daily = silver.with_seller_id(silver.fact_seller_daily(numbered, seller="vendedor"), sellers)
+    seller_daily = silver.with_seller_id(silver.fact_seller_daily(numbered, books.settings, seller="vendedor"), sellers)
     targets = bronze.targets(books.table("target_grid")).where(F.isnotnull("data_meta"))
-    estimates = lines.cash_forecast(bronze.cash_forecast(books.table("revenue_rows"), only_forecast=True))
+    estimates = bronze.cash_forecast(books.table("revenue_rows"), books.settings, only_forecast=True)
     branch_key = ["branch_id", "id_data"]
     findings = {
         "seller_daily": audits.audit_primary_key(seller_daily, ["id_vendedor", "id_data"]),
         "schedule": quality.schedule_key_faults(numbered),
         "targets": audits.audit_primary_key(targets.withColumn("id_data", date_to_key("data_meta")), branch_key),
-        "estimates": audits.audit_primary_key(estimates, branch_key),
+        "estimates": audits.audit_primary_key(lines.cash_forecast(estimates), branch_key),
     }
     columns = ("owner_id", "id_data", "row_count", "problem")
     return union_labelled("check_name", {name: found.toDF(*columns) for name, found in findings.items()})
@@ -50,7 +50,7 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "payment_schedule.id_data": (quality.schedule_by_terms(contract_lines), "id_data"),
     }
     # Rows with the same name get the same id, so each name is looked up once.
-    contract_rows, cash_sales = books.table("contract_rows"), bronze.cash_sales(books.table("revenue_rows"))
+    contract_rows, cash_sales = books.table("contract_rows"), books.sale_rows()
     to_customers = {
         f"{fact}.id_cliente": (silver.with_customer_id(audits.count_rows(rows, "nome"), customers), "id_cliente")
         for fact, rows in {"fact_cash_sales": cash_sales, "fact_contracts": contract_rows}.items()
@@ -58,7 +58,7 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     sold_by = silver.with_seller_id(audits.count_rows(contract_rows, "vendedor"), sellers)
     to_sellers = {"fact_contracts.id_vendedor": (sold_by, "id_vendedor")}
     return union_sources(
-        audits.audit_foreign_keys(to_calendar, silver.dim_calendar(spark), "id_data"),
+        audits.audit_foreign_keys(to_calendar, silver.dim_calendar(spark, books.settings), "id_data"),
         audits.audit_foreign_keys(to_customers, customers, "id_cliente"),
         audits.audit_foreign_keys(to_sellers, sellers, "id_vendedor"),
     )
@@ -95,7 +95,7 @@ def audit_sheet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     years = {
         "revenue": sold.where(F.col("origem") == CASH),
         "contracts": sold.where(F.col("origem") == INSTALMENT),
-        "expenses": bronze.expense_sheet_rows(books.table("expense_grid")),
+        "expenses": bronze.expense_sheet_rows(books.table("expense_grid"), books.settings),
         "targets": bronze.targets(books.table("target_grid")).withColumn("ano", F.year("data_meta")),
     }
     return quality.sheet_coverage(years)
@@ -123,13 +123,13 @@ def audit_unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the revenue rows into quarantined and accepted ones, and list every rule that a row breaks."""
     books = Books(spark, data_dir)
-    return _quarantine(books, "revenue_rows", quality.check_revenue(books.table("revenue_rows")))
+    return _quarantine(books, "revenue_rows", quality.check_revenue(books.table("revenue_rows"), books.settings))
 
 
 def validate_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the contracts into quarantined and accepted ones, and list every rule that a contract breaks."""
     books = Books(spark, data_dir)
-    return _quarantine(books, "contract_rows", quality.check_contracts(books.table("contract_rows")))
+    return _quarantine(books, "contract_rows", quality.check_contracts(books.table("contract_rows"), books.settings))
 
 
 def reconcile_expense_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,14 +152,15 @@ def reconcile_pnl_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         "expenses": books.expenses(),
         "schedule": quality.schedule_by_terms(contract_lines),
     }
-    outcomes = quality.report_outcomes(datasets)
+    outcomes = quality.report_outcomes(datasets, books.settings)
     return conform_types(outcomes, f"dataset string, outcome string, row_count bigint, valor {MONEY}")
 
 
 def expense_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly expenses of five times their line's median or more, as when a zero is typed too many."""
+    books = Books(spark, data_dir)
     return conform_types(
-        expenses.outliers(Books(spark, data_dir).table("expense_grid")),
+        expenses.outliers(books.table("expense_grid"), books.settings),
         "sheet_id bigint, row_pos bigint, col_pos int, origem string, nome_despesa string, id_data int, "
         f"valor {MONEY}, median_valor double",
     )
@@ -176,7 +177,8 @@ def double_entered_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds that no earlier sale of the same amount to the same name in that branch accounts for."""
-    return ledgers.unmatched_refunds(Books(spark, data_dir).sales())
+    books = Books(spark, data_dir)
+    return ledgers.unmatched_refunds(books.sales(), books.settings)
 
 
 def contract_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Sales are summed per seller name first, and only the sums are given the sellers'
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,19 +27,21 @@ def seller_ranking_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_ranking_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sellers ranked on each of the last ten days of every month."""
     books = Books(spark, data_dir)
-    return books.publish("seller_ranking_month_end", _ranking(books, sellers.ranking_month_end))
+    ranked = _ranking(books, partial(sellers.ranking_month_end, settings=books.settings))
+    return books.publish("seller_ranking_month_end", ranked)
 
 
 def seller_ranking_closing_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sellers ranked once a month, over its last ten days taken together."""
-    ranked = _ranking(Books(spark, data_dir), sellers.ranking_closing_period)
+    books = Books(spark, data_dir)
+    ranked = _ranking(books, partial(sellers.ranking_closing_period, settings=books.settings))
     return conform_types(ranked, tables.GOLD["seller_ranking_month_end"].schema)
 
 
 def seller_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per seller and instalment, with the seller's id and name."""
     books = Books(spark, data_dir)
-    daily = silver.fact_seller_daily(books.contracts(), seller="vendedor")
+    daily = books.seller_days()
     named = silver.with_seller_id(daily, books.seller_dimension()).withColumnRenamed("vendedor", "nome_vendedor")
     return books.publish("seller_daily_report", named)
 
@@ -48,11 +51,9 @@ def seller_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     books = Books(spark, data_dir)
     dimension = books.seller_dimension()
     star = {
-        "fact_seller_daily": silver.with_seller_id(
-            silver.fact_seller_daily(books.contracts(), seller="vendedor"), dimension
-        ),
+        "fact_seller_daily": silver.with_seller_id(books.seller_days(), dimension),
         "dim_seller": dimension,
-        "dim_calendar": silver.dim_calendar(spark),
+        "dim_calendar": silver.dim_calendar(spark, books.settings),
     }
     books.publish_all(**star)
     query = sellers.SALES_BY_SELLER_AND_MONTH.format_map({name: books.warehouse.catalog_name(name) for name in star})
@@ -65,8 +66,9 @@ def seller_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's monthly sales, growth and standing in the year, idle months included."""
+    books = Books(spark, data_dir)
     return conform_types(
-        sellers.year_to_date(silver.contract_sales(Books(spark, data_dir).contracts())),
+        sellers.year_to_date(books.contract_sales()),
         f"vendedor string, id_data int, valor_total {MONEY}, valor_ytd {MONEY}, growth double, ranking_ytd int",
     )
 
@@ -74,13 +76,10 @@ def seller_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_profit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the instalment unit's monthly profit, shared among its sellers by their sales, to the cent."""
     books = Books(spark, data_dir)
-    contract_lines = books.contracts()
-    result, dimension = side_by_side(
-        spark, lambda: pnl.monthly_instalment(contract_lines, books.expenses()), books.seller_dimension
-    )
-    sold = sellers.totals_by_period(silver.contract_sales(contract_lines), month_key("id_data"), "vendedor")
+    result = pnl.monthly_instalment(books.contracts(), books.expenses(), settings=books.settings)
+    sold = sellers.totals_by_period(books.contract_sales(), month_key("id_data"), "vendedor")
     return conform_types(
-        sellers.profit_share(silver.with_seller_id(sold, dimension), result),
+        sellers.profit_share(silver.with_seller_id(sold, books.seller_dimension()), result),
         f"id_vendedor bigint, id_data int, valor_total {MONEY}, pool {MONEY}, payout {MONEY}",
     )
 
@@ -109,8 +108,9 @@ def target_attainment_corrected(spark: SparkSession, data_dir: str) -> DataFrame
 
 def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract sales by year, quarter and product, with subtotals and a grand total."""
+    books = Books(spark, data_dir)
     return conform_types(
-        ledgers.product_rollup(Books(spark, data_dir).contracts()),
+        ledgers.product_rollup(books.contracts(), books.settings),
         "nivel int, ano int, trimestre int, tipo_produto string, total_vendas bigint, customers bigint, "
         f"valor_total {MONEY}",
     )
@@ -118,8 +118,9 @@ def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's sales per year and weekday, named by the calendar dimension, for planning staff."""
+    books = Books(spark, data_dir)
     return conform_types(
-        ledgers.sales_by_weekday(Books(spark, data_dir).purchases(), silver.dim_calendar(spark)),
+        ledgers.sales_by_weekday(books.purchases(), silver.dim_calendar(spark, books.settings)),
         "origem string, ano int, dia_da_semana string, selling_days bigint, total_vendas bigint, "
         f"receita_total {MONEY}, daily_revenue double",
     )
@@ -127,11 +128,12 @@ def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_contract_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of contract value per product and year."""
-    return sketches.contract_quantiles(Books(spark, data_dir).contracts())
+    books = Books(spark, data_dir)
+    return sketches.contract_quantiles(books.contracts(), books.settings)
 
 
 def _ranking(books: Books, rank: Callable[..., DataFrame]) -> DataFrame:
     ranked, dimension = side_by_side(
-        books.spark, lambda: rank(silver.contract_sales(books.contracts()), seller="vendedor"), books.seller_dimension
+        books.spark, lambda: rank(books.contract_sales(), seller="vendedor"), books.seller_dimension
     )
     return silver.with_seller_id(ranked, dimension)

@@ -29,7 +29,7 @@ def dim_instalment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both units' expenses with amount, month and category."""
     books = Books(spark, data_dir)
-    return books.publish("fact_expenses", silver.fact_expenses(books.expenses(), books.table("expense_rules")))
+    return books.publish("fact_expenses", books.expense_fact())
 
 
 def fact_gateway_billing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +54,7 @@ def fact_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_seller_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and value of contracts per seller, day and instalment."""
     books = Books(spark, data_dir)
-    daily = silver.fact_seller_daily(books.contracts(), seller="vendedor")
-    return books.publish("fact_seller_daily", silver.with_seller_id(daily, books.seller_dimension()))
+    return books.publish("fact_seller_daily", silver.with_seller_id(books.seller_days(), books.seller_dimension()))
 
 
 def payment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

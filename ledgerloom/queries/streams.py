@@ -4,6 +4,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import session_settings
 from ledgerloom.sources.landing import CSV, read_archive
 from ledgerloom.sources.tables import read_input
 from ledgerloom.storage.scratch import scratch_folder
@@ -49,4 +50,4 @@ def stream_target_reached(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new(kind: type[AnyStream], spark: SparkSession) -> AnyStream:
     folder = scratch_folder(spark, "stream")
-    return kind(folder / "inbox", folder)
+    return kind(folder / "inbox", folder, session_settings(spark))

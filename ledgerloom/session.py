@@ -1,13 +1,17 @@
-"""Starting a Spark session, and submitting independent jobs to it side by side."""
+"""Starting and configuring a Spark session, and submitting independent jobs to it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from dataclasses import fields
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from ledgerloom.settings import Settings
+
 Result = TypeVar("Result")
 
 SESSION_OPTIONS = {
@@ -41,6 +45,36 @@ def is_local(master: str) -> bool:
     return master.split("[")[0] == "local"
 
 
+def option_name(setting: str) -> str:
+    """The session option that holds one of the library's own settings."""
+    return f"spark.ledgerloom.{setting}"
+
+
+def session_settings(spark: SparkSession) -> Settings:
+    """The settings, with any that the session gives as `spark.ledgerloom.<name>` in place of their defaults."""
+    given = {}
+    for field in fields(Settings):
+        if (text := spark.conf.get(option_name(field.name), None)) is not None:
+            given[field.name] = getattr(field.type, "fromisoformat", field.type)(text)
+    return Settings(**given)
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options of a running session, and put back what they were on leaving."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that a small one never leaves the cluster idle.
 

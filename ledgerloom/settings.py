@@ -20,6 +20,15 @@ class Calendar:
         if self.start > self.end:
             raise ValueError(f"the calendar starts on {self.start}, after its end on {self.end}")
 
+    def __str__(self) -> str:
+        return f"{self.start}/{self.end}"
+
+    @classmethod
+    def fromisoformat(cls, interval: str) -> "Calendar":
+        """Read an ISO 8601 interval such as `2018-01-01/2030-12-31`."""
+        start, end = interval.split("/")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
 
 @dataclass(frozen=True)
 class Settings:

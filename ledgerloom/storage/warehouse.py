@@ -5,10 +5,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import option_name
 from ledgerloom.storage.folders import SharedPath
 from ledgerloom.storage.scratch import scratch_folder
 
-LOCATION_OPTION = "spark.ledgerloom.warehouse"
+LOCATION_OPTION = option_name("warehouse")
 
 
 def _identifier(name: str) -> str:
@@ -65,6 +66,12 @@ class Warehouse:
         is_ours = details["Location"] == self.location(table).path
         return self.spark.table(name) if is_ours else self.scan_table_path(table)
 
+    def sql(self, query: str) -> DataFrame:
+        """Answer SQL that names this warehouse's tables without their database, through temporary views."""
+        for table in set((self.root / "tables").names()) & set(re.findall(r"\w+", query.lower())):
+            self.scan_table_name(table).createOrReplaceTempView(table)
+        return self.spark.sql(query)
+
     def declare_table(self, table: str, schema: str) -> DataFrame:
         """Create an empty typed table, unless it exists."""
         self.location(table).make_folder()

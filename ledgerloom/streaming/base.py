@@ -1,14 +1,13 @@
 """What all streams share: their folder, their checkpoint and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans import bronze, lines
+from ledgerloom.session import session_options
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources.landing import ANY_FILE_AGE
 from ledgerloom.sources.tables import INPUT_SCHEMAS
@@ -24,20 +23,6 @@ _STATE_OPTIONS = {
 _STARTING = Lock()
 
 
-@contextmanager
-def _off_heap_state(spark: SparkSession) -> Iterator[None]:
-    """Give streams started inside a RocksDB state store. Options that the session has set itself stay."""
-    with _STARTING:
-        unset = [key for key in _STATE_OPTIONS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_OPTIONS[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 class Stream(ABC):
     """Follows an `inbox` of arriving files and keeps a result up to date in `folder`.
 
@@ -72,7 +57,7 @@ class Stream(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take in what has arrived and end, or with `every`, such as '5 minutes', keep going.
 
-        State is never expired, so it is kept off the heap.
+        State is never expired, so unless the session chooses a store it is kept in RocksDB, off the heap.
         """
         self.inbox.make_folder()
         writer = (
@@ -81,8 +66,10 @@ class Stream(ABC):
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _off_heap_state(self.spark):
-            return writer.start()
+        with _STARTING:
+            unset = {key: value for key, value in _STATE_OPTIONS.items() if self.spark.conf.get(key, None) is None}
+            with session_options(self.spark, unset):
+                return writer.start()
 
     def catch_up(self) -> None:
         """Resume from the checkpoint, take in what has arrived since, and stop."""

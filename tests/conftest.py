@@ -1,11 +1,12 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from ledgerloom.session import start_session
+from ledgerloom.session import session_options, start_session
 from ledgerloom.storage.folders import SharedPath
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
@@ -30,19 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Set session options for the length of one test."""
-    before = {}
-
-    def set_options(options):
-        for key, value in options.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield set_options
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda options: changes.enter_context(session_options(spark, options))
 
 
 @pytest.fixture

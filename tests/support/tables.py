@@ -41,12 +41,15 @@ def read_rows(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
-def sql_result(data_dir, relation, select="SELECT * FROM {}"):
-    """A relation of the SQL specification on a data folder, as an Arrow table."""
+def sql_result(data_dir, relation, select="SELECT * FROM {}", constants=None):
+    """A relation of the SQL specification on a data folder, as an Arrow table, with any `constants` replaced."""
+    statement = duckdb_sql(relation)
+    for default, other in (constants or {}).items():
+        statement = statement.replace(default, other)
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-        return connection.sql(select.format(f"({duckdb_sql(relation)})")).to_arrow_table()
+        return connection.sql(select.format(f"({statement})")).to_arrow_table()
 
 
 def tuples(table):

@@ -156,7 +156,7 @@ def test_calendar_in_both_languages(spark):
 def test_a_second_refresh_from_the_command_line_leaves_the_same_rows(run, landing, capsys):
     before = {name: tuples(run.read(name)) for name in ALL_TABLES}
     place = ["--warehouse", run.warehouse.root.path, "--database", run.warehouse.database]
-    cli.main(["refresh", "--landing", landing, *place, "--calendar", "2025-01-01", "2025-05-31"])
+    cli.main(["refresh", "--landing", landing, *place, "--calendar", "2025-01-01/2025-05-31"])
     assert "pnl_monthly_consolidated" in capsys.readouterr().out
     assert len(before) == 35
     assert {name: tuples(run.read(name)) for name in ALL_TABLES} == before
@@ -177,6 +177,12 @@ def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, run):
     assert tuples(reopened.scan_table_name("dim_seller")) == [(0, "V1"), (1, "V2")]
 
 
+def test_analysts_query_the_star_schema_from_the_command_line(run, capsys):
+    query = "SELECT nome_mes, sum(valor) FROM payment_schedule JOIN dim_calendar USING (id_data) GROUP BY ALL"
+    cli.main(["sql", query, "--warehouse", run.warehouse.root.path, "--database", "analyst"])
+    assert "|fevereiro|600.00" in capsys.readouterr().out
+
+
 def test_a_failed_run_resumes_without_rewriting_finished_tables(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), database="resumed", table_format="orc")
     sheets = spark.range(4).selectExpr("id AS sheet_id", "'no_marker' AS reason")

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from dataclasses import fields
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import customer_keys, late_rankings, refresh, tables
 from ledgerloom.jobs.contract_edits import ContractLedger
 from ledgerloom.jobs.reconciliation import reconcile_layers
+from ledgerloom.operators.audits import audit_primary_key
 from ledgerloom.queries import all_queries
 from ledgerloom.queries.books import Books
 from ledgerloom.session import option_name, session_options, session_settings, start_session
@@ -48,11 +49,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(spark, options)
 
 
+def _rules(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """The expense rules from `--rules`, else those beside the input tables, else none of the team's own."""
+    data_dir = options.data or options.archive
+    if options.rules:
+        rules = scan_csv(spark, options.rules, INPUT_SCHEMAS["expense_rules"])
+    elif data_dir and (SharedPath(spark, data_dir) / "expense_rules.parquet").exists():
+        rules = read_input(spark, data_dir, "expense_rules")
+    else:
+        return None
+    if fault := audit_primary_key(rules, ["nome_despesa"]).first():
+        raise SystemExit(f"the expense rules hold a {fault.problem} name: {fault.nome_despesa!r}")
+    return rules
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    rules = scan_csv(spark, options.rules, INPUT_SCHEMAS["expense_rules"]) if options.rules else None
+    if options.landing and not SharedPath(spark, options.landing).names():
+        raise SystemExit(f"nothing has landed in {options.landing}; the tables are left as they are")
     warehouse = Warehouse(spark, options.warehouse, options.database, options.table_format)
-    run = refresh.Refresh(warehouse, rules, session_settings(spark), options.run_id)
-    print(f"run {run.run_id}, attempt {run.log.attempt}")
+    run = refresh.Refresh(warehouse, _rules(spark, options), session_settings(spark), options.run_id)
+    print(f"run {run.run_id}, attempt {run.log.attempt}", flush=True)
     if options.landing:
         refresh.daily_refresh(run, partial(read_landing, spark, options.landing))
     elif options.archive:

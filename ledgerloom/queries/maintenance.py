@@ -1,7 +1,7 @@
 """Queries that store a table and then change it in place, without a full rebuild.
 
 Each starts from an empty table in the shared scratch folder. To keep such a table from one day to
-the next, call the functions in `ledgerloom.jobs` with a folder of your own.
+the next, use the `load` command or the functions in `ledgerloom.jobs` with a folder of your own.
 """
 
 from datetime import datetime

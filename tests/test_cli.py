@@ -54,3 +54,23 @@ def test_a_repeated_load_number_is_ignored(awkward_dir, empty_dir, folder):
     history = ["previous_ranking", "restated"]
     ranking = ranking_table(folder / "ranking").read().drop(*history)
     assert_same_rows(ranking, sql_result(awkward_dir, "restate_late_months").drop_columns(history))
+
+
+def test_a_refresh_from_an_archive_uses_the_rules_beside_it(spark, awkward_dir, folder):
+    cli.main(["refresh", "--archive", awkward_dir, "--warehouse", folder.path, "--database", "archived"])
+    tyres = spark.table("archived.expense_statement").where("nome_despesa = 'Pneus'")
+    assert {row.categoria for row in tyres.collect()} == {"Custos Variáveis (CPV)"}
+
+
+def test_a_refresh_refuses_an_empty_landing_folder_and_contradicting_rules(spark, tmp_path):
+    landing, rules = tmp_path / "landing", tmp_path / "rules.csv"
+    landing.mkdir()
+    command = ["refresh", "--landing", str(landing), "--warehouse", str(tmp_path / "warehouse")]
+    with pytest.raises(SystemExit, match="nothing has landed"):
+        cli.main(command)
+
+    (landing / "1_1_2025_revenue.csv").write_text("a,b,c,d,e,f,g")
+    rules.write_text("nome_despesa,categoria\nCRM,Impostos\nCRM,Despesas Comerciais\n")
+    with pytest.raises(SystemExit, match="repeated name: 'CRM'"):
+        cli.main([*command, "--rules", str(rules)])
+    assert not (tmp_path / "warehouse" / "tables").exists()

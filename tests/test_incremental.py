@@ -147,3 +147,17 @@ def test_a_file_sent_again_counts_once_per_branch(spark, folder, tmp_path):
 
     assert tuples(stream.result()) == [(1, 20250101, 2, 20), (2, 20250101, 1, 10)]
     assert tuples(spark.read.parquet((folder / "unfit_files").path).select("file_id", "reason")) == [(2, "not_csv")]
+
+
+def test_a_running_stream_keeps_up_with_its_state_off_the_heap(books, folder):
+    stream, rows = ReceivablesStream(folder / "inbox", folder), books.table("contract_rows")
+    query = stream.start(every="1 second")
+    try:
+        for name, part in {"first": rows.where("sheet_id = 0"), "again": rows}.items():
+            part.write.parquet((stream.inbox / name).path)
+            query.processAllAvailable()
+        metrics = query.lastProgress["stateOperators"][0]["customMetrics"]
+    finally:
+        query.stop()
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert_same_rows(stream.result(), sql_result(books.data_dir, "stream_receivables"))

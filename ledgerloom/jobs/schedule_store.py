@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import key_of, month_key
 from ledgerloom.functions.money import MONEY
 from ledgerloom.operators.columns import conform_types
-from ledgerloom.operators.instalments import TERMS, expand_instalments, expansion_tasks
+from ledgerloom.operators.instalments import TERMS, expand_instalments
 from ledgerloom.storage.folders import SharedPath
 
 _SCHEMA = f"sheet_id bigint, row_pos bigint, valor {MONEY}, id_data int, due_month int"
@@ -17,14 +17,13 @@ _SCHEMA = f"sheet_id bigint, row_pos bigint, valor {MONEY}, id_data int, due_mon
 def write_schedule(contract_lines: DataFrame, folder: SharedPath) -> None:
     """Replace the stored schedule: one row per contract, named by its place in its sheet, and due date.
 
-    The contracts are shuffled, never their instalments. Each task gets contracts that start at about the
-    same time, so it writes few, large files, and a busy month is shared by many tasks.
+    Rebalancing by month gives quiet months one file each and splits busy ones over many tasks.
     """
-    contracts = contract_lines.select("sheet_id", "row_pos", F.col("valor_parcela").alias("valor"), *TERMS)
-    tasks, order = expansion_tasks(contracts), ["stretch", "data_primeira_parcela", "sheet_id", "row_pos"]
-    schedule = expand_instalments(contracts, lambda rows: rows.repartitionByRange(tasks, *order))
-    schedule = schedule.withColumn("due_month", month_key("id_data"))
-    conform_types(schedule, _SCHEMA).write.parquet(folder.path, mode="overwrite", partitionBy="due_month")
+    place = ["sheet_id", "row_pos"]
+    contracts = contract_lines.select(*place, F.col("valor_parcela").alias("valor"), *TERMS)
+    schedule = expand_instalments(contracts, spread_by=place).withColumn("due_month", month_key("id_data"))
+    by_month = conform_types(schedule, _SCHEMA).hint("rebalance", "due_month")
+    by_month.write.parquet(folder.path, mode="overwrite", partitionBy="due_month")
 
 
 def read_schedule(folder: SharedPath, first: date, last: date) -> DataFrame:

@@ -1,6 +1,6 @@
 """Monthly instalments of contracts, given by `data_primeira_parcela` (a date key) and `num_parcelas`."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +28,26 @@ def expansion_tasks(contracts: DataFrame) -> int:
     return max(busy_cores, instalments // _MOST_PER_TASK + 1)
 
 
-def expand_instalments(contracts: DataFrame, spread: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def expand_instalments(contracts: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
     """One row per instalment, with its due date's key as `id_data`.
 
     Each date is counted from the first, so 31 January is followed by 28 February and 31 March. A
     contract without a first date or with a count below 1 gives no rows.
 
-    A mistyped count can be enormous, so contracts are first cut into stretches of bounded length,
-    told apart by `stretch`. `spread` may repartition those before they multiply.
+    A mistyped count can be enormous, so contracts are first cut into stretches of bounded length.
+    Given the columns that identify a contract as `spread_by`, those are spread evenly before they multiply.
     """
     last_step = F.col("num_parcelas") - 1
     starts = F.sequence(F.lit(0), last_step, F.lit(_INSTALMENTS_PER_STRETCH))
-    stretches = _schedulable(contracts).withColumn("stretch", F.explode(starts))
-    steps = F.sequence("stretch", F.least(F.col("stretch") + (_INSTALMENTS_PER_STRETCH - 1), last_step))
+    stretches = _schedulable(contracts).withColumn("_stretch", F.explode(starts))
+    if spread_by:
+        stretches = stretches.repartition(expansion_tasks(contracts), *spread_by, "_stretch")
+    steps = F.sequence("_stretch", F.least(F.col("_stretch") + (_INSTALMENTS_PER_STRETCH - 1), last_step))
     return (
-        (spread(stretches) if spread else stretches)
-        .withColumn("_step", F.explode(steps))
+        stretches.withColumn("_step", F.explode(steps))
         .withColumn("_due", dates.shift_months(dates.key_to_date("data_primeira_parcela"), F.col("_step")))
         .withColumn("id_data", dates.date_to_key("_due"))
-        .drop("stretch", "_step", "_due")
+        .drop("_stretch", "_step", "_due")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates
 from ledgerloom.operators.aggregates import union_sources
-from ledgerloom.operators.instalments import TERMS, expand_instalments, expansion_tasks
+from ledgerloom.operators.instalments import TERMS, expand_instalments
 from ledgerloom.operators.joins import hot_keys, join_dimension_lookup
 from ledgerloom.operators.keys import sequential_key
 from ledgerloom.operators.periods import date_series
@@ -131,8 +131,7 @@ def fact_seller_daily(
 def payment_schedule(numbered_contracts: DataFrame) -> DataFrame:
     """One row per contract and due date, with the instalment as `valor`."""
     narrow = numbered_contracts.select("id_venda", F.col("valor_parcela").alias("valor"), *TERMS)
-    tasks = expansion_tasks(narrow)
-    return expand_instalments(narrow, lambda rows: rows.repartition(tasks, "id_venda", "stretch")).drop(*TERMS)
+    return expand_instalments(narrow, spread_by=["id_venda"]).drop(*TERMS)
 
 
 def fact_targets(targets: DataFrame, unit: str) -> DataFrame:

@@ -15,7 +15,7 @@ _SCHEMA = f"sheet_id bigint, row_pos bigint, valor {MONEY}, id_data int, due_mon
 
 
 def write_schedule(contract_lines: DataFrame, folder: SharedPath) -> None:
-    """Replace the stored schedule: one row per contract, named by its place in its sheet, and due date.
+    """Store the schedule in a new folder: one row per contract, named by its place in its sheet, and due date.
 
     Rebalancing by month gives quiet months one file each and splits busy ones over many tasks.
     """
@@ -23,7 +23,7 @@ def write_schedule(contract_lines: DataFrame, folder: SharedPath) -> None:
     contracts = contract_lines.select(*place, F.col("valor_parcela").alias("valor"), *TERMS)
     schedule = expand_instalments(contracts, spread_by=place).withColumn("due_month", month_key("id_data"))
     by_month = conform_types(schedule, _SCHEMA).hint("rebalance", "due_month")
-    by_month.write.parquet(folder.path, mode="overwrite", partitionBy="due_month")
+    by_month.write.parquet(folder.path, partitionBy="due_month")
 
 
 def read_schedule(folder: SharedPath, first: date, last: date) -> DataFrame:

@@ -45,11 +45,6 @@ class SharedPath:
         files, location = self._open()
         files.create(location).close()
 
-    def remove(self) -> None:
-        """Delete a folder with everything in it. Only for scratch folders that this run has made."""
-        files, location = self._open()
-        files.delete(location, True)
-
     def move_to(self, target: "SharedPath") -> None:
         """Rename into an existing folder."""
         files, location = self._open()

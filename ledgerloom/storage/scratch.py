@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.session import is_local
 from ledgerloom.storage.folders import SharedPath
 
-_made_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("made_in_scope", default=None)
+
+class _IntermediateCopy(SharedPath):
+    """A folder that `materialize` has just written under a new name. The library removes no other kind of path."""
+
+    def remove(self) -> None:
+        files, location = self._open()
+        files.delete(location, True)
+
+
+_made_in_scope: ContextVar[list[_IntermediateCopy] | None] = ContextVar("made_in_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -40,14 +49,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(folder.path, mode="errorifexists")
     if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
+        made.append(_IntermediateCopy(folder.spark, folder.path))
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
 
 @contextmanager
 def temporary_results() -> Iterator[None]:
     """Around a step that stores its result: on leaving, remove the copies that `materialize` made for it."""
-    made: list[SharedPath] = []
+    made: list[_IntermediateCopy] = []
     outer = _made_in_scope.set(made)
     try:
         yield

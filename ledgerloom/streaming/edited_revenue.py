@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY
 from ledgerloom.operators.columns import conform_types
+from ledgerloom.operators.joins import rows_with_keys
 from ledgerloom.plans.edits import KEY, deciding, edited_versions, starting_versions
 from ledgerloom.storage.journal import Journal
 from ledgerloom.streaming.base import Stream
@@ -47,7 +48,7 @@ class EditedRevenueStream(Stream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         edited = self._versions.record(batch_id, deciding(batch))
-        history = self._versions.read(through=batch_id - 1).join(edited, KEY, "semi")
+        history = rows_with_keys(self._versions.read(through=batch_id - 1), edited.select(*KEY))
         before = deciding(history)
         after = deciding(before.unionByName(edited))
         self._revenue.post(batch_id, _postings(before, sign=-1).unionByName(_postings(after, sign=1)))

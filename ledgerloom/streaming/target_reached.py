@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators.joins import join_null_safe
+from ledgerloom.operators.joins import rows_with_keys
 from ledgerloom.plans import bronze, targets
 from ledgerloom.storage.incremental import IncrementalTable
 from ledgerloom.storage.journal import Journal
@@ -38,7 +38,7 @@ class TargetReachedStream(Stream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self._arrivals.record(batch_id, targets.arrivals(batch)).select(*_BRANCH_YEAR).distinct()
-        received = join_null_safe(self._arrivals.read(through=batch_id), touched, _BRANCH_YEAR, "semi")
+        received = rows_with_keys(self._arrivals.read(through=batch_id), touched)
         self._progress.finish_staged_change()
         watched = self._progress.read().select(*_BRANCH_YEAR, "tier", "target").join(touched, _BRANCH_YEAR, "semi")
         self._progress.upsert(f"batch-{batch_id}", targets.progress(watched, received))

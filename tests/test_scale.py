@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs.schedule_store import read_schedule, write_schedule
 from ledgerloom.operators.instalments import TERMS, expansion_tasks
-from ledgerloom.operators.joins import hot_keys
+from ledgerloom.operators.joins import hot_keys, rows_with_keys
 from ledgerloom.operators.keys import sequential_key
 from ledgerloom.operators.ranking import rank_in_period
 from ledgerloom.plans import bronze, intake, pnl, receivables, silver
@@ -115,6 +115,13 @@ def test_receivables_scan_four_contract_columns_once(books):
     assert re.findall(r"(\w+):", columns) == ["data_pagamento", "quantidade_de_vezes", "valor_texto", "valor_numero"]
 
 
+@pytest.mark.parametrize(("keys", "pushed"), [(0, False), (3, True), (1500, False)])
+def test_few_keys_are_pushed_into_the_scan_and_many_are_only_joined(spark, keys, pushed):
+    found = rows_with_keys(materialize(spark.range(2000), "numbers"), spark.range(keys))
+    assert ("PushedFilters: [In(id" in plan_of(found)) == pushed
+    assert_same_rows(found, spark.range(keys))
+
+
 def test_files_become_rows_without_a_shuffle_and_are_opened_once(spark, sample_dir):
     revenue = plan_of(intake.revenue_rows(intake.check_exports(read_archive(spark, sample_dir, CSV))))
     contracts = plan_of(intake.contract_rows(intake.check_workbooks(read_archive(spark, sample_dir, XLSX))))

@@ -1,15 +1,16 @@
 """Sales against targets. Targets and actuals are numbers of sales, never amounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import key_year, month_key
+from ledgerloom.functions.dates import key_of, key_year, month_key
 from ledgerloom.functions.money import or_zero
-from ledgerloom.functions.ratios import attainment_tier
+from ledgerloom.functions.ratios import attainment_tier, safe_ratio
 from ledgerloom.operators.aggregates import sum_series
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.operators.periods import year_to_date
 from ledgerloom.operators.running import running_total
+from ledgerloom.settings import DEFAULTS, Settings
 
 _BRANCH_MONTH = ["branch_id", "id_data"]
 _BRANCH_YEAR = ["branch_id", "ano"]
@@ -45,6 +46,32 @@ def ungraded(targets: DataFrame) -> DataFrame:
     return targets.withColumns({name: F.lit(0) for name in graded})
 
 
+def run_rate(graded: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Project each branch's and unit's sales to the end of the current year, from its corrected `attainment`.
+
+    The first-tier targets already follow the seasons, so sales so far are scaled by how much of them was
+    due so far. There is no projection where none was.
+    """
+    today = settings.actuals_through
+
+    def so_far(column: str) -> Column:
+        return or_zero(F.max(F.when(F.col("id_data") <= key_of(today), F.col(column))))
+
+    tier = attainment_tier("projected", "target_1", "target_2")
+    return (
+        graded.where(key_year("id_data") == today.year)
+        .groupBy("branch_id", "origem")
+        .agg(
+            so_far("vendas_cum").alias("vendas"),
+            so_far("meta_vendas_1_cum").alias("target_so_far"),
+            F.max("meta_vendas_1_cum").alias("target_1"),
+            F.max("meta_vendas_2_cum").alias("target_2"),
+        )
+        .withColumn("projected", safe_ratio(F.col("vendas").cast("double") * F.col("target_1"), "target_so_far"))
+        .withColumn("projected_tier", F.when(F.isnotnull("projected"), tier))
+    )
+
+
 def yearly_contract_targets(bronze_targets: DataFrame) -> DataFrame:
     """Each branch's `target` per year and `tier`: the highest cumulative figure, if it is above 0."""
     tiers = F.array(F.max("meta_1_instalment"), F.max("meta_2_instalment"))

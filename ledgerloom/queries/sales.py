@@ -99,11 +99,14 @@ def target_attainment_cash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_attainment_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both units against their targets, counting whole months and carrying the count through idle ones."""
-    books = Books(spark, data_dir)
-    cash = targets.attainment(books.targets(CASH), books.sales(), "id_data", corrected=True)
-    financed = targets.attainment(books.targets(INSTALMENT), books.contracts(), "data_primeira_parcela", corrected=True)
     schema = f"sheet_id bigint, row_pos bigint, origem string, {tables.TARGET_FIGURES}, {tables.GRADES}"
-    return conform_types(cash.unionByName(financed), schema)
+    return conform_types(_both_units_graded(Books(spark, data_dir)), schema)
+
+
+def target_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of sales and the target tier that each branch and unit is heading for this year."""
+    books = Books(spark, data_dir)
+    return targets.run_rate(_both_units_graded(books), books.settings)
 
 
 def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +140,9 @@ def _ranking(books: Books, rank: Callable[..., DataFrame]) -> DataFrame:
         books.spark, lambda: rank(books.contract_sales(), seller="vendedor"), books.seller_dimension
     )
     return silver.with_seller_id(ranked, dimension)
+
+
+def _both_units_graded(books: Books) -> DataFrame:
+    cash = targets.attainment(books.targets(CASH), books.sales(), "id_data", corrected=True)
+    financed = targets.attainment(books.targets(INSTALMENT), books.contracts(), "data_primeira_parcela", corrected=True)
+    return cash.unionByName(financed)

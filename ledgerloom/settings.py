@@ -26,7 +26,9 @@ class Calendar:
     @classmethod
     def fromisoformat(cls, interval: str) -> "Calendar":
         """Read an ISO 8601 interval such as `2018-01-01/2030-12-31`."""
-        start, end = interval.split("/")
+        start, _, end = interval.partition("/")
+        if not end:
+            raise ValueError(f"write the calendar as START/END, not as {interval!r}")
         return cls(date.fromisoformat(start), date.fromisoformat(end))
 
 

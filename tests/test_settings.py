@@ -41,9 +41,10 @@ def test_settings_are_read_from_the_session(spark, configure):
     assert session_settings(spark).calendar == Calendar(date(2024, 1, 1), date(2024, 6, 30))
 
 
-def test_a_calendar_cannot_end_before_it_starts():
-    with pytest.raises(ValueError, match="after its end"):
-        Calendar.fromisoformat("2025-01-01/2024-01-01")
+@pytest.mark.parametrize(("text", "complaint"), [("2025-01-01/2024-01-01", "after its end"), ("2025", "START/END")])
+def test_an_impossible_calendar_is_refused(text, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        Calendar.fromisoformat(text)
 
 
 def test_queries_follow_other_settings(spark, awkward_dir, configure):

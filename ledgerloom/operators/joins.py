@@ -27,18 +27,25 @@ def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: st
 
 
 def join_dimension_lookup(
-    fact: DataFrame, key: str, dimension: DataFrame, match: str, take: str, hot: Sequence | None = None
+    fact: DataFrame,
+    key: str,
+    dimension: DataFrame,
+    match: str,
+    take: str,
+    hot: Sequence | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the column `take` of the dimension row whose `match` equals the fact's `key`.
 
     Facts with a null or unknown key stay, with null. Given the fact's `hot_keys`, their rows and those
     without a key are salted over many tasks, and only their few dimension rows are copied to match.
+    The salt is a hash of the columns `spread_by`, or of the whole row.
     """
     lookup = dimension.select(F.col(match).alias(key), take)
     if hot is None:
         return fact.join(lookup, key, "left")
     salts = F.when(F.col(key).isin(list(hot)) | F.isnull(key), _SALTS).otherwise(1)
-    salted = fact.withColumn("_salt", F.pmod(F.hash(*fact.columns), salts))
+    salted = fact.withColumn("_salt", F.pmod(F.hash(*spread_by or fact.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
 

@@ -2,7 +2,8 @@
 
 One branch's month is too noisy to learn a season from, but all branches together are not. So the
 group's total is forecast from its growth and seasonal shape, and each branch gets the share of it
-that it has held lately. Fitting takes two aggregations of the branch-month totals.
+that it has held lately. Growth is measured like for like, so branches that join or leave are not
+mistaken for it. Fitting takes three aggregations of the branch-month totals.
 """
 
 from datetime import date
@@ -20,8 +21,6 @@ from ledgerloom.settings import DEFAULTS, Calendar, Settings
 from ledgerloom.storage.scratch import materialize
 
 _ONE_YEAR_IN_KEYS = 10000
-# Faster growth or decline than this is taken for branches joining or leaving, and not carried forward.
-_GROWTH_LIMITS = (0.75, 1.33)
 
 
 def forecast_revenue(
@@ -61,7 +60,7 @@ def _predictions(history: DataFrame, year: int, decay: float) -> DataFrame:
 
     # One row per month of history. A branch is compared with the group only from its own first month.
     since = Window.orderBy("id_data").rowsBetween(0, Window.unboundedFollowing)
-    group = sum_series(["id_data"], weighted.drop("branch_id")).select(
+    group = sum_series(["id_data"], weighted.drop("branch_id"), _like_for_like(history)).select(
         "id_data", F.sum("weighted").over(since).alias("pooled"), _group_outlook(year).alias("outlook")
     )
     share = F.greatest(safe_ratio("own", "pooled"), F.lit(0.0))
@@ -76,16 +75,21 @@ def _predictions(history: DataFrame, year: int, decay: float) -> DataFrame:
     )
 
 
+def _like_for_like(history: DataFrame) -> DataFrame:
+    """The revenue of each branch's month as `now` and of a year earlier as `then`, where it sold in both."""
+    a_year_on = (F.col("id_data") + _ONE_YEAR_IN_KEYS).alias("id_data")
+    earlier = history.select("branch_id", a_year_on, F.col("revenue").alias("then"))
+    both = sum_series(["branch_id", "id_data"], history.withColumnRenamed("revenue", "now"), earlier)
+    return both.dropna(subset=["now", "then"]).drop("branch_id")
+
+
 def _group_outlook(year: int) -> Column:
     """Over the group's monthly totals: its expected revenue in each month of `year`."""
 
     def revenue_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("revenue"))).over(Window.partitionBy()).cast("double")
 
-    sold_in = dates.key_year("id_data")
-    first_year = F.min(sold_in).over(Window.partitionBy())
-    growth = safe_ratio(revenue_where(sold_in > first_year), revenue_where(sold_in < year - 1))
-    lowest, highest = (F.lit(limit) for limit in _GROWTH_LIMITS)
-    level = revenue_where(sold_in == year - 1) * F.least(F.greatest(F.coalesce(growth, F.lit(1.0)), lowest), highest)
+    growth = safe_ratio(*[F.sum(side).over(Window.partitionBy()) for side in ("now", "then")])
+    level = revenue_where(dates.key_year("id_data") == year - 1) * F.coalesce(growth, F.lit(1.0))
     scale, month = safe_ratio(level, revenue_where(F.lit(True))), dates.key_month("id_data")
     return F.array(*[revenue_where(month == number) * scale for number in range(1, 13)])

@@ -46,16 +46,24 @@ def test_forecast_ignores_the_forecast_year_and_the_row_order(spark, sample_dir)
     assert tuples(forecast_revenue(sales).drop("actual")) == tuples(forecast_revenue(earlier).drop("actual"))
 
 
-def test_forecast_follows_a_steady_season_and_growth(spark):
+@pytest.mark.parametrize("growth", [0.5, 1.1, 2.0])
+def test_forecast_follows_a_steady_season_and_growth(spark, growth):
     rows = [
-        (branch, year * 10000 + month * 100 + 5, branch * month * 1.1 ** (year - 2022) * 100)
+        (branch, year * 10000 + month * 100 + 5, branch * month * growth ** (year - 2022) * 100)
         for branch in (1, 2)
         for year in (2022, 2023, 2024)
         for month in range(1, 13)
     ]
     forecast = forecast_revenue(spark.createDataFrame(rows, "branch_id long, id_data int, valor_venda double"))
     for row in forecast.collect():
-        assert row.predicted == pytest.approx(1.1 * row.baseline)
+        assert row.predicted == pytest.approx(growth * row.baseline)
+
+
+def test_a_branch_that_joins_is_not_taken_for_growth(spark):
+    years = [(1, 2022), (1, 2023), (1, 2024), (2, 2024)]
+    rows = [(branch, year * 10000 + month * 100 + 5, 100.0) for branch, year in years for month in range(1, 13)]
+    forecast = forecast_revenue(spark.createDataFrame(rows, "branch_id long, id_data int, valor_venda double"))
+    assert [row.predicted for row in forecast.where("branch_id = 2").collect()] == pytest.approx([100] * 12)
 
 
 def test_every_contract_outside_the_training_set_gets_a_known_product(spark, data_dir):

@@ -10,13 +10,17 @@ from ledgerloom.operators.aggregates import union_labelled
 from ledgerloom.operators.columns import compute_once
 from ledgerloom.sources.tables import literal_table
 
+# A line can stand for as many rows as a mistyped count says, and the sum of a few of those overflows a long.
+WEIGHT = "decimal(38,0)"
+
 
 def audit_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key values that hold a null or occur more than once, with `row_count` and `problem`."""
     has_null = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
     problem = F.when(has_null, "null").when(F.col("row_count") > 1, "repeated")
-    counted = df.groupBy(*keys).agg(F.count("*").alias("row_count"))
-    return counted.withColumn("problem", problem).where(F.isnotnull("problem"))
+    counted = df.groupBy(*keys).agg(F.sum(weight(df)).alias("row_count"))
+    faults = counted.withColumn("problem", problem).where(F.isnotnull("problem"))
+    return faults.withColumn("row_count", F.col("row_count").try_cast("bigint"))
 
 
 def count_rows(df: DataFrame, *columns: str) -> DataFrame:
@@ -39,13 +43,17 @@ def audit_foreign_keys(relations: Mapping[str, tuple[DataFrame, str]], dimension
     matched = counted.join(dimension.select(F.col(key).alias("known")), F.col("key") == F.col("known"), "left")
     listed = literal_table(dimension.sparkSession, [(name,) for name in relations], "relation string")
     orphan = F.when(F.isnull("known"), F.col("key").cast("bigint"))
+
+    def rows_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("rows")))).try_cast("bigint")
+
     return (
         matched.unionByName(listed, allowMissingColumns=True)
         .groupBy("relation")
         .agg(
-            or_zero(F.sum("rows")).alias("row_count"),
-            or_zero(F.sum(F.when(F.isnull("key"), F.col("rows")))).alias("null_rows"),
-            or_zero(F.sum(F.when(orphan.isNotNull(), F.col("rows")))).alias("orphan_rows"),
+            rows_where(F.lit(True)).alias("row_count"),
+            rows_where(F.isnull("key")).alias("null_rows"),
+            rows_where(orphan.isNotNull()).alias("orphan_rows"),
             F.count(orphan).alias("orphan_keys"),
             F.min(orphan).alias("lowest_orphan"),
             F.max(orphan).alias("highest_orphan"),

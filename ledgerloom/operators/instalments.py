@@ -9,7 +9,8 @@ from ledgerloom.functions import dates
 
 TERMS = ("data_primeira_parcela", "num_parcelas")
 
-_INSTALMENTS_PER_STRETCH = 10_000
+_FAN_OUT = 10_000
+_LARGEST_LONG = 2**63 - 1
 _FEWEST_PER_TASK = 50_000
 _MOST_PER_TASK = 50_000_000
 
@@ -18,37 +19,54 @@ def _schedulable(contracts: DataFrame) -> DataFrame:
     return contracts.where(F.isnotnull("data_primeira_parcela") & (F.col("num_parcelas") >= 1))
 
 
-def expansion_tasks(contracts: DataFrame) -> int:
-    """Over how many tasks to spread contracts before expanding them.
+def _with_due_date(steps: DataFrame) -> DataFrame:
+    due = dates.shift_months(dates.key_to_date("data_primeira_parcela"), F.col("_step"))
+    return steps.withColumn("id_data", due).withColumn("id_data", dates.date_to_key("id_data")).drop("_step")
+
+
+def expansion_size(contracts: DataFrame) -> tuple[int, int]:
+    """Over how many tasks to spread contracts before expanding them, and their highest count.
 
     Spark sizes tasks by the rows that go in, and would overlook that dozens come out of each.
     """
-    instalments = _schedulable(contracts).agg(F.sum("num_parcelas")).first()[0] or 0
+    count = F.col("num_parcelas")
+    instalments, longest = map(int, _schedulable(contracts).agg(F.sum(count * 1.0), F.max(count)).fillna(0).first())
     busy_cores = min(contracts.sparkSession.sparkContext.defaultParallelism, instalments // _FEWEST_PER_TASK + 1)
-    return max(busy_cores, instalments // _MOST_PER_TASK + 1)
+    return max(busy_cores, instalments // _MOST_PER_TASK + 1), longest
 
 
 def expand_instalments(contracts: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
-    """One row per instalment, with its due date's key as `id_data`.
+    """One row per instalment, with its due date's key as `id_data`; null after the year 9999.
 
     Each date is counted from the first, so 31 January is followed by 28 February and 31 March. A
     contract without a first date or with a count below 1 gives no rows.
 
-    A mistyped count can be enormous, so contracts are first cut into stretches of bounded length.
-    Given the columns that identify a contract as `spread_by`, those are spread evenly before they multiply.
+    A mistyped count can be enormous, so no row becomes more than `_FAN_OUT` rows at once: a longer contract
+    is first cut into stretches. Before each step, rows are spread by the columns that identify a contract.
     """
-    last_step = F.col("num_parcelas") - 1
-    starts = F.sequence(F.lit(0), last_step, F.lit(_INSTALMENTS_PER_STRETCH))
-    stretches = _schedulable(contracts).withColumn("_stretch", F.explode(starts))
-    if spread_by:
-        stretches = stretches.repartition(expansion_tasks(contracts), *spread_by, "_stretch")
-    steps = F.sequence("_stretch", F.least(F.col("_stretch") + (_INSTALMENTS_PER_STRETCH - 1), last_step))
-    return (
-        stretches.withColumn("_step", F.explode(steps))
-        .withColumn("_due", dates.shift_months(dates.key_to_date("data_primeira_parcela"), F.col("_step")))
-        .withColumn("id_data", dates.date_to_key("_due"))
-        .drop("_stretch", "_step", "_due")
-    )
+    tasks, longest = expansion_size(contracts)
+    strides = [1]
+    while strides[0] * _FAN_OUT < longest:
+        strides.insert(0, strides[0] * _FAN_OUT)
+    rows, step = _schedulable(contracts).withColumn("_step", F.lit(0).cast("bigint")), F.col("_step")
+    for stride in strides:
+        length = F.least(F.col("num_parcelas") - step, F.lit(min(stride * _FAN_OUT, _LARGEST_LONG)))
+        spread = rows.repartition(tasks, *spread_by or contracts.columns, step)
+        rows = spread.withColumn("_step", F.explode(F.sequence(step, step + length - 1, F.lit(stride))))
+    return _with_due_date(rows)
+
+
+def count_by_due_date(contracts: DataFrame) -> DataFrame:
+    """`expand_instalments` in brief: one row per contract and `id_data`, with its number of `instalments`.
+
+    All that fall due after the year 9999 share the null key, so that no count is too large.
+    """
+    dated = F.col("last_month") - F.col("first_month") + 1
+    undated = F.col("num_parcelas") - dated
+    steps = F.sequence(F.lit(0), F.when(undated > 0, dated).otherwise(dated - 1))
+    rows = due_spans(contracts).withColumn("_step", F.explode(steps))
+    counted = rows.withColumn("instalments", F.when(F.col("_step") < dated, 1).otherwise(undated))
+    return _with_due_date(counted).drop("first_month", "last_month")
 
 
 def due_spans(contracts: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from ledgerloom.functions import dates
 from ledgerloom.functions.money import clean_money, money_cell, or_zero
 from ledgerloom.functions.text import clean_whole
 from ledgerloom.operators.aggregates import dedupe_by_key, union_labelled
-from ledgerloom.operators.audits import audit_primary_key, weight, with_broken_rules
-from ledgerloom.operators.instalments import TERMS, expand_instalments
+from ledgerloom.operators.audits import WEIGHT, audit_primary_key, weight, with_broken_rules
+from ledgerloom.operators.instalments import TERMS, count_by_due_date
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.plans import bronze, layouts
 from ledgerloom.settings import DEFAULTS, Settings
@@ -90,7 +90,8 @@ def schedule_by_terms(contracts: DataFrame) -> DataFrame:
     and expanded once. Those without a readable instalment are kept apart.
     """
     alike = contracts.groupBy(*TERMS, F.isnull("valor_parcela").alias("unpriced"))
-    return expand_instalments(alike.agg(F.count("*").alias("rows"), F.sum("valor_parcela").alias("valor")))
+    due = count_by_due_date(alike.agg(F.count("*").cast(WEIGHT).alias("rows"), F.sum("valor_parcela").alias("valor")))
+    return due.withColumns({name: F.try_multiply(name, "instalments") for name in ("rows", "valor")})
 
 
 def schedule_key_faults(numbered_contracts: DataFrame) -> DataFrame:
@@ -99,13 +100,16 @@ def schedule_key_faults(numbered_contracts: DataFrame) -> DataFrame:
     A schedule key can be null or repeated only if the contract's id is, or if its terms give a null
     or repeated due date. Both are audited at their own, much smaller grain.
     """
+
+    def faults(contracts: DataFrame, *owner: str) -> DataFrame:
+        due = count_by_due_date(contracts).withColumn("rows", F.col("instalments").cast(WEIGHT))
+        return audit_primary_key(due, [*owner, "id_data"])
+
     contracts = numbered_contracts.select("id_venda", *TERMS)
-    due_dates = expand_instalments(contracts.select(*TERMS).distinct())
-    faulty_terms = audit_primary_key(due_dates, [*TERMS, "id_data"]).select(*TERMS)
+    faulty_terms = faults(contracts.select(*TERMS).distinct(), *TERMS).select(*TERMS)
     faulty_ids = audit_primary_key(contracts, ["id_venda"]).select("id_venda")
     suspect_ids = faulty_ids.unionByName(contracts.join(faulty_terms, list(TERMS), "semi").select("id_venda"))
-    suspects = join_null_safe(contracts, suspect_ids, ["id_venda"], "semi")
-    return audit_primary_key(expand_instalments(suspects), ["id_venda", "id_data"])
+    return faults(join_null_safe(contracts, suspect_ids, ["id_venda"], "semi"), "id_venda")
 
 
 def report_outcomes(datasets: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
@@ -121,7 +125,13 @@ def report_outcomes(datasets: Mapping[str, DataFrame], settings: Settings = DEFA
     )
     narrow = {name: rows.select("id_data", "valor", weight(rows)) for name, rows in datasets.items()}
     totals = union_labelled("dataset", narrow).groupBy("dataset", outcome.alias("outcome"))
-    return totals.agg(F.sum("rows").alias("row_count"), F.sum("valor").alias("valor"))
+    return totals.agg(F.sum("rows").alias("row_count"), F.try_sum("valor").alias("valor"))
+
+
+def month_labels(expense_layouts: DataFrame) -> DataFrame:
+    """The label `mes` above each amount column of the fit expense sheets, once per sheet."""
+    labels = F.slice("header", 2, F.size("header"))
+    return expense_layouts.where(F.isnull("problem")).select(F.explode(labels).alias("mes"))
 
 
 def unreadable_cells(rows: DataFrame, readers: Mapping[str, Callable[[str], Column]]) -> DataFrame:

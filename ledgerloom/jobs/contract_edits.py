@@ -6,58 +6,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY
-from ledgerloom.operators.sheets import row_block
+from ledgerloom.operators.columns import conform_types
 from ledgerloom.plans.edits import KEY, deciding, edited_versions, starting_versions
 from ledgerloom.storage.folders import SharedPath
-from ledgerloom.storage.incremental import IncrementalTable
+from ledgerloom.storage.replaceable import Replaceable
 
 _CONTRACT = (
     "sheet_id bigint, row_pos bigint, branch_id bigint, id_data int, tipo_produto string, nome string, "
     f"whatsapp string, vendedor string, num_parcelas bigint, valor_parcela {MONEY}, edit_id bigint"
 )
-_ROWS_PER_BUCKET = 20_000_000
-_FEWEST_BUCKETS = 16
-_MOST_BUCKETS = 8192
+_VERSIONS = f"{_CONTRACT}, edited_at timestamp_ntz, deleted boolean"
 
 
 @dataclass(frozen=True)
 class ContractLedger:
-    """The newest version of every contract row, in hash buckets of sheets. A merge rewrites only edited buckets.
+    """A base of contracts, and beside it the loads of edits, which reading resolves. A merge writes only its own edits.
 
     A row keeps the time and id of the edit that decided it, and a deleted row stays as a tombstone.
-    Edits can therefore come in any order, in any number of loads and more than once.
+    Edits can therefore come in any order, in any number of loads and more than once. There must be one
+    writer at a time.
     """
 
     folder: SharedPath
 
     @property
-    def _table(self) -> IncrementalTable:
-        schema = f"{_CONTRACT}, edited_at timestamp_ntz, deleted boolean, bucket int"
-        return IncrementalTable(self.folder, schema, KEY, partition="bucket")
+    def _base(self) -> Replaceable:
+        return Replaceable(self.folder / "base")
 
     def load(self, contract_rows: DataFrame) -> None:
-        """Store the starting contracts, unless that has been done. Their number settles that of the buckets."""
-        if not (self.folder / "buckets").names():
-            buckets = min(max(contract_rows.count() // _ROWS_PER_BUCKET, _FEWEST_BUCKETS), _MOST_BUCKETS)
-            (self.folder / "buckets" / str(buckets)).touch()
-        self._table.load(self._stored_form(starting_versions(contract_rows)))
+        """Store the starting contracts, unless that has been done."""
+        if not self._base.version():
+            self._replace_base(conform_types(starting_versions(contract_rows), _VERSIONS))
 
     def merge(self, load_id: str, edits: DataFrame) -> None:
-        """Apply `edits`. For each row the latest one decides, with ties going to the highest id."""
-
-        def newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            contested = stored.join(changed, KEY, "semi").unionByName(changed)
-            return stored.join(changed, KEY, "anti").unionByName(deciding(contested))
+        """Apply `edits`, unless that load has been. For each row the latest decides, with ties to the highest id."""
+        if not self._base.version():
+            raise RuntimeError(f"no contracts have been loaded into {self.folder.path}")
+        if not any((self.folder / state / load_id).exists() for state in ("pending", "compacted")):
+            newest = deciding(conform_types(edited_versions(edits), _VERSIONS))
+            newest.write.parquet((self.folder / "edits" / load_id).path, mode="overwrite")
+            (self.folder / "pending" / load_id).touch()
 
-        self._table.rewrite(load_id, deciding(self._stored_form(edited_versions(edits))), newest)
+    def compact(self) -> None:
+        """Fold the pending loads into a new base, so that reading no longer opens each of them."""
+        if loads := (self.folder / "pending").names():
+            self._replace_base(self._newest_versions())
+            (self.folder / "compacted").make_folder()
+            for load_id in loads:
+                (self.folder / "pending" / load_id).move_to(self.folder / "compacted" / load_id)
 
     def read(self) -> DataFrame:
         """The contracts that are left. `edit_id` is null on those that were never edited."""
-        return self._table.read().where(~F.col("deleted")).drop("edited_at", "deleted", "bucket")
+        return conform_types(self._newest_versions().where(~F.col("deleted")), _CONTRACT)
 
-    def _stored_form(self, versions: DataFrame) -> DataFrame:
-        recorded = (self.folder / "buckets").names()
-        if not recorded:
-            raise RuntimeError(f"no contracts have been loaded into {self.folder.path}")
-        bucket = F.pmod(F.xxhash64("sheet_id", row_block()), int(recorded[0]))
-        return self._table.conform(versions.withColumn("bucket", bucket))
+    def _newest_versions(self) -> DataFrame:
+        spark = self.folder.spark
+        base = spark.read.schema(f"{_VERSIONS}, edited boolean").parquet(self._base.current().path)
+        loads = [(self.folder / "edits" / load_id).path for load_id in (self.folder / "pending").names()]
+        pending = spark.read.schema(_VERSIONS).parquet(*loads)
+        untouched = base.where("NOT edited").drop("edited").join(pending, KEY, "anti")
+        return untouched.unionByName(deciding(base.where("edited").drop("edited").unionByName(pending)))
+
+    def _replace_base(self, versions: DataFrame) -> None:
+        with self._base.replacing() as folder:
+            marked = versions.withColumn("edited", F.isnotnull("edit_id"))
+            marked.write.parquet(folder.path, mode="overwrite", partitionBy="edited")

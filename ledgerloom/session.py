@@ -20,6 +20,8 @@ SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     # A refresh generates far more classes than the default 100, and an evicted one starts out slow again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task writes to this many partition folders at once before it resorts to sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

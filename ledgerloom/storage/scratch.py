@@ -3,8 +3,8 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ class _IntermediateCopy(SharedPath):
         files.delete(location, True)
 
 
-_made_in_scope: ContextVar[list[_IntermediateCopy] | None] = ContextVar("made_in_scope", default=None)
+_step: ContextVar[ExitStack | None] = ContextVar("step", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -48,19 +48,19 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(folder.path, mode="errorifexists")
-    if (made := _made_in_scope.get()) is not None:
-        made.append(_IntermediateCopy(folder.spark, folder.path))
+    when_step_ends(_IntermediateCopy(folder.spark, folder.path).remove)
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
 
 @contextmanager
 def temporary_results() -> Iterator[None]:
     """Around a step that stores its result: on leaving, remove the copies that `materialize` made for it."""
-    made: list[_IntermediateCopy] = []
-    outer = _made_in_scope.set(made)
-    try:
+    with ExitStack() as cleanups:
+        cleanups.callback(_step.reset, _step.set(cleanups))
         yield
-    finally:
-        _made_in_scope.reset(outer)
-        for folder in made:
-            folder.remove()
+
+
+def when_step_ends(cleanup: Callable[[], object]) -> None:
+    """Have the innermost `temporary_results`, if there is one, run `cleanup` on leaving."""
+    if (cleanups := _step.get()) is not None:
+        cleanups.callback(cleanup)

@@ -2,12 +2,15 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.session import option_name
 from ledgerloom.storage.folders import SharedPath
-from ledgerloom.storage.scratch import scratch_folder
+from ledgerloom.storage.replaceable import Replaceable
+from ledgerloom.storage.scratch import scratch_folder, when_step_ends
 
 LOCATION_OPTION = option_name("warehouse")
 
@@ -18,6 +21,10 @@ def _identifier(name: str) -> str:
     return name
 
 
+def _has_partitions(folder: SharedPath) -> bool:
+    return any("=" in name for name in folder.names())
+
+
 class Warehouse:
     """Reads and replaces whole tables, by catalog name or by location.
 
@@ -32,12 +39,16 @@ class Warehouse:
         self.root = SharedPath(spark, location).absolute()
         self.database = _identifier(database)
         self.table_format = _identifier(table_format)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{root}}", root=self.root.path)
+        # The tables lie outside the database's own folder, so that dropping it from the catalog keeps them.
+        own_folder = (self.root / "catalog").path
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{folder}}", folder=own_folder)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared scratch folder."""
-        return cls(spark, scratch_folder(spark, "warehouse").path, f"ledgerloom_{uuid.uuid4().hex}")
+        """A new, empty warehouse in the shared scratch folder. It leaves the catalog with its `temporary_results`."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse").path, f"ledgerloom_{uuid.uuid4().hex}")
+        when_step_ends(lambda: spark.sql(f"DROP DATABASE {warehouse.database} CASCADE"))
+        return warehouse
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Warehouse":
@@ -50,21 +61,23 @@ class Warehouse:
         return f"{self.database}.{_identifier(table)}"
 
     def location(self, table: str) -> SharedPath:
-        """Where a table's files are."""
-        return self.root / "tables" / _identifier(table)
+        """Where a table's current files are."""
+        return self._files(table).current()
 
-    def scan_table_path(self, table: str, schema: str | None = None) -> DataFrame:
+    def scan_table_path(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table from its location. A known schema saves opening a file to find it."""
         return self.spark.read.load(self.location(table).path, self.table_format, schema)
 
     def scan_table_name(self, table: str) -> DataFrame:
-        """Read a table through the catalog, or from its files if another warehouse has taken over its name."""
+        """Read a table through the catalog, or from its files if its name points elsewhere."""
         name = self.catalog_name(table)
         if not self.spark.catalog.tableExists(name):
-            self._register(table)
+            self.spark.catalog.createTable(name, self.location(table).path, self.table_format)
+            if _has_partitions(self.location(table)):
+                self.spark.catalog.recoverPartitions(name)
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        is_ours = details["Location"] == self.location(table).path
-        return self.spark.table(name) if is_ours else self.scan_table_path(table)
+        is_current = details["Location"] == self.location(table).path
+        return self.spark.table(name) if is_current else self.scan_table_path(table)
 
     def sql(self, query: str) -> DataFrame:
         """Answer SQL that names this warehouse's tables without their database, through temporary views."""
@@ -75,29 +88,49 @@ class Warehouse:
     def declare_table(self, table: str, schema: str) -> DataFrame:
         """Create an empty typed table, unless it exists."""
         self.location(table).make_folder()
-        self._register(table, f"({schema})")
+        self._register(table, schema)
         return self.spark.table(self.catalog_name(table))
 
-    def overwrite_table(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace all rows of a table, and return it as stored."""
-        name = self.catalog_name(table)
-        rows.write.saveAsTable(name, self.table_format, "overwrite", path=self.location(table).path)
-        return self.spark.table(name)
-
-    def recreate_table(self, table: str, rows: DataFrame) -> DataFrame:
-        """Drop a table before loading it, so that nothing of its old definition remains."""
+    def overwrite_table(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace all rows of a table, and return it as stored. If that fails, the earlier rows stay readable."""
+        name, stored = self.catalog_name(table), self._write(table, rows, partition_by)
+        if not partition_by and self.spark.catalog.tableExists(name) and self.spark.table(name).schema == stored.schema:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{location}}", location=self.location(table).path)
+        else:
+            self._define(table, stored, partition_by)
+        return stored
+
+    def recreate_table(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Like `overwrite_table`, but once the rows are written nothing of the table's old definition remains."""
+        stored = self._write(table, rows, partition_by)
+        self._define(table, stored, partition_by)
+        return stored
+
+    def write_snapshot(self, table: str, rows: DataFrame) -> None:
+        """Keep a plain Parquet copy at a fixed path, for tools that read neither the catalog nor the table format."""
+        rows.write.parquet((self.root / "snapshots" / _identifier(table)).path, mode="overwrite")
+
+    def _files(self, table: str) -> Replaceable:
+        return Replaceable(self.root / "tables" / _identifier(table))
+
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        with self._files(table).replacing() as folder:
+            rows.write.save(folder.path, self.table_format, "overwrite", list(partition_by))
+            if partition_by and not _has_partitions(folder):
+                # Without rows no file was written, and a later application would find no schema.
+                rows.limit(0).write.save(folder.path, self.table_format, "overwrite")
+        return self.spark.read.load(folder.path, self.table_format, rows.schema)
+
+    def _define(self, table: str, stored: DataFrame, partition_by: Sequence[str]) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
-        return self.overwrite_table(table, rows)
-
-    def write_snapshot(self, table: str, rows: DataFrame) -> DataFrame:
-        """Keep a plain Parquet copy for tools that read neither the catalog nor the table format."""
-        path = (self.root / "snapshots" / _identifier(table)).path
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self._register(table, stored.schema.toDDL(), partition_by)
 
-    def _register(self, table: str, columns: str = "") -> None:
+    def _register(self, table: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+        name = self.catalog_name(table)
+        partitioning = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} {columns} "
-            f"USING {self.table_format} LOCATION {{location}}",
-            location=self.location(table).path,
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {self.table_format} {partitioning} LOCATION {{place}}",
+            place=self.location(table).path,
         )
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)

@@ -4,7 +4,6 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from dataclasses import fields
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +16,7 @@ from ledgerloom.queries.books import Books
 from ledgerloom.session import option_name, session_options, session_settings, start_session
 from ledgerloom.settings import Settings
 from ledgerloom.sources.csv_files import scan_csv, write_csv
-from ledgerloom.sources.landing import read_archive, read_landing
+from ledgerloom.sources.landing import archive_source, landing_source
 from ledgerloom.sources.tables import INPUT_SCHEMAS, read_input
 from ledgerloom.storage.folders import SharedPath
 from ledgerloom.storage.warehouse import Warehouse
@@ -63,20 +62,29 @@ def _rules(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None
     return rules
 
 
+def _extract(run: refresh.Refresh, options: argparse.Namespace) -> None:
+    if not (options.landing or options.archive):
+        refresh.extract_row_tables(run, options.data)
+        return
+    files = (landing_source if options.landing else archive_source)(run.spark, options.landing or options.archive)
+    if options.data:
+        refresh.extract_group(run, options.data, files)
+    else:
+        refresh.extract_files(run, files)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.landing and not SharedPath(spark, options.landing).names():
-        raise SystemExit(f"nothing has landed in {options.landing}; the tables are left as they are")
+    if not (options.landing or options.archive or options.data):
+        raise SystemExit("name the sheets to load with --landing, --archive or --data")
     warehouse = Warehouse(spark, options.warehouse, options.database, options.table_format)
     run = refresh.Refresh(warehouse, _rules(spark, options), session_settings(spark), options.run_id)
     print(f"run {run.run_id}, attempt {run.log.attempt}", flush=True)
-    if options.landing:
-        refresh.daily_refresh(run, partial(read_landing, spark, options.landing))
-    elif options.archive:
-        refresh.daily_refresh(run, partial(read_archive, spark, options.archive))
-    else:
-        refresh.extract_row_tables(run, options.data)
-        refresh.transform_silver(run)
-        refresh.load_gold(run)
+    try:
+        _extract(run, options)
+    except refresh.NothingToLoad as refusal:
+        raise SystemExit(str(refusal)) from None
+    refresh.transform_silver(run)
+    refresh.load_gold(run)
     finished = run.log.finished()
     tables.load_report(warehouse, finished).orderBy("table_name").show(len(finished), truncate=False)
     unbalanced = reconcile_layers(warehouse, run.settings).where("NOT balanced").collect()
@@ -116,6 +124,10 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
             customer_keys.extend_customers(customer_keys.customer_table(folder), number, *buyers)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    ContractLedger(SharedPath(spark, options.folder)).compact()
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     inbox, folder = SharedPath(spark, options.inbox), SharedPath(spark, options.folder)
     stream = STREAMS[options.name](inbox, folder, session_settings(spark))
@@ -141,14 +153,14 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     stored.add_argument("--database", default="ledgerloom", help="catalog database that they are registered in")
-    stored.add_argument("--table-format", default="parquet", help="any format that the cluster can write")
+    stored.add_argument("--table-format", default="parquet", help="a file format, such as parquet or orc")
 
     command = commands.add_parser("refresh", parents=[stored, common], help="rebuild bronze, silver and gold")
     command.set_defaults(run=_refresh)
-    source = command.add_mutually_exclusive_group(required=True)
+    source = command.add_mutually_exclusive_group()
     source.add_argument("--landing", help="folder of CSV and XLSX files")
     source.add_argument("--archive", help="folder with the files packed into csv_exports and workbooks")
-    source.add_argument("--data", help="folder of row tables")
+    command.add_argument("--data", help="folder of row tables; beside files, all are loaded as one group")
     command.add_argument("--rules", help="CSV file of expense names and their categories, with a header")
     command.add_argument("--run-id", help="give that of an interrupted run to resume it")
 
@@ -173,6 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--folder", required=True, help="folder of the stored table")
     command.add_argument("--number", type=int, required=True, help="1 starts the table; a repeated number is ignored")
 
+    command = commands.add_parser("compact", help="fold the merged loads of edits into the stored contracts")
+    command.set_defaults(run=_compact)
+    command.add_argument("--folder", required=True, help="folder of the stored contracts")
+
     command = commands.add_parser("stream", parents=[common], help="take in what has arrived in an inbox")
     command.set_defaults(run=_stream)
     command.add_argument("name", choices=STREAMS)

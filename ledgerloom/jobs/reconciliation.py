@@ -60,7 +60,7 @@ def reconcile_layers(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Dat
             total = F.sum(amount if figure.where is None else F.when(figure.where, amount))
             sums[figure.table].append(F.struct(F.lit(check), F.lit(side), or_zero(total)))
 
-    scans = [warehouse.scan_table_name(table).agg(F.array(*totals).alias("sums")) for table, totals in sums.items()]
+    scans = [tables.read_table(warehouse, name).agg(F.array(*totals).alias("sums")) for name, totals in sums.items()]
     return (
         union_sources(*scans)
         .select(F.inline("sums").alias("check_name", "side", "total"))

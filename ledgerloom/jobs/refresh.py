@@ -8,17 +8,18 @@ interrupted can carry on from the tables it had finished.
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import tables
 from ledgerloom.operators.aggregates import union_sources
-from ledgerloom.plans import bronze, forecasts, intake, layouts, lines, pnl, sellers, silver, targets
+from ledgerloom.plans import bronze, forecasts, intake, layouts, lines, pnl, routes, sellers, silver, targets
 from ledgerloom.plans.categories import standard_rules
 from ledgerloom.session import side_by_side
 from ledgerloom.settings import CASH, DEFAULTS, INSTALMENT, UNITS, Settings
-from ledgerloom.sources.landing import CSV, XLSX, FileSource
+from ledgerloom.sources.landing import ALL_KINDS, CSV, XLSX, FileSource, Kinds
 from ledgerloom.sources.tables import read_input
 from ledgerloom.storage.run_log import RunLog
 from ledgerloom.storage.scratch import materialize, temporary_results
@@ -27,9 +28,14 @@ from ledgerloom.storage.warehouse import Warehouse
 Recipe = Callable[["Refresh"], DataFrame]
 Stage = Mapping[str, Recipe]
 
-# The kinds of landed files that a refresh loads.
-EXPORT_KINDS = ("revenue", "expenses", "targets")
-WORKBOOK_KINDS = ("contracts", "statement")
+# The kinds of files that the daily refresh loads. Finance workbooks can repeat exports; see `group_refresh`.
+DAILY_KINDS: Kinds = {CSV: ALL_KINDS[CSV], XLSX: ("contracts", "statement")}
+
+_REASONS_SHOWN = 5
+
+
+class NothingToLoad(Exception):
+    """No file is fit to load, so a refresh would empty every table."""
 
 
 class Refresh:
@@ -40,6 +46,7 @@ class Refresh:
         rules: The expense categories; the standard ones if not given.
         settings: The business parameters.
         run_id: Give that of an interrupted run to make only the tables it had not finished.
+        allow_empty: Whether to store empty tables if no file is fit, instead of raising `NothingToLoad`.
     """
 
     def __init__(
@@ -48,11 +55,13 @@ class Refresh:
         rules: DataFrame | None = None,
         settings: Settings = DEFAULTS,
         run_id: str | None = None,
+        allow_empty: bool = False,
     ) -> None:
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.rules = standard_rules(self.spark) if rules is None else rules
         self.settings = settings
+        self.allow_empty = allow_empty
         self.run_id = run_id or uuid.uuid4().hex
         self.log = RunLog(warehouse.root / "runs" / self.run_id)
 
@@ -80,23 +89,30 @@ class Refresh:
         self.log.record(name)
 
 
-def bronze_stage(
-    revenue: DataFrame, expense_grid: DataFrame, target_grid: DataFrame, contract_rows: DataFrame
-) -> dict[str, Recipe]:
+class Sheets(NamedTuple):
+    """The rows of the sheets that the star schema is made from. Expense and target rows carry their layout."""
+
+    revenue: DataFrame
+    expenses: DataFrame
+    targets: DataFrame
+    contracts: DataFrame
+
+
+def bronze_stage(sheets: Sheets) -> dict[str, Recipe]:
     """The bronze tables that the star schema is made from, whichever way their sheets arrived."""
 
     def expenses(unit: str) -> Recipe:
-        return lambda run: bronze.expenses(expense_grid, run.settings).where(F.col("origem") == unit)
+        return lambda run: bronze.expense_cells(sheets.expenses, run.settings).where(F.col("origem") == unit)
 
     return {
-        "bronze_contracts": lambda run: bronze.contracts(contract_rows).withColumnRenamed("sheet_id", "file_id"),
-        "bronze_cash_sales": lambda run: bronze.cash_sales(revenue, run.settings),
-        "bronze_cash_forecast": lambda run: bronze.cash_forecast(revenue, run.settings),
-        "bronze_gateway_billing": lambda run: bronze.gateway_billing(revenue),
-        "bronze_gateway_forecast": lambda run: bronze.gateway_forecast(revenue, run.settings),
+        "bronze_contracts": lambda run: bronze.contracts(sheets.contracts).withColumnRenamed("sheet_id", "file_id"),
+        "bronze_cash_sales": lambda run: bronze.cash_sales(sheets.revenue, run.settings),
+        "bronze_cash_forecast": lambda run: bronze.cash_forecast(sheets.revenue, run.settings),
+        "bronze_gateway_billing": lambda run: bronze.gateway_billing(sheets.revenue),
+        "bronze_gateway_forecast": lambda run: bronze.gateway_forecast(sheets.revenue, run.settings),
         "bronze_expenses_cash": expenses(CASH),
         "bronze_expenses_instalment": expenses(INSTALMENT),
-        "bronze_targets": lambda run: bronze.targets(target_grid),
+        "bronze_targets": lambda run: bronze.target_lines(sheets.targets),
     }
 
 
@@ -165,36 +181,44 @@ GOLD_STAGES: list[Stage] = [
 
 @temporary_results()
 def extract_files(run: Refresh, files: FileSource) -> None:
-    """Load bronze from CSV and XLSX files. Each is opened once; unfit ones are listed in `unfit_files`."""
+    """Load bronze from CSV and XLSX files. Each is opened once; all that give no rows are listed in `unfit_files`."""
     if run.is_finished([*tables.BRONZE, "unfit_files"]):
         return
-    exports, workbooks = side_by_side(
-        run.spark,
-        lambda: materialize(intake.check_exports(files(CSV, EXPORT_KINDS)), CSV),
-        lambda: materialize(intake.check_workbooks(files(XLSX, WORKBOOK_KINDS)), XLSX),
-    )
-    stage = bronze_stage(
-        intake.revenue_rows(exports),
-        intake.grid(exports, "expenses"),
-        intake.grid(exports, "targets"),
-        intake.contract_rows(workbooks),
-    )
-    budget = bronze.income_statement(intake.statement_rows(workbooks), run.settings)
-    stage["bronze_income_statement"] = lambda run: budget.withColumnRenamed("sheet_id", "file_id")
-    stage["unfit_files"] = lambda run: intake.unfit_files(exports).unionByName(intake.unfit_files(workbooks))
-    run.build(stage)
+    exports, workbooks = intake.open_files(run.spark, files, DAILY_KINDS)
+    checked = union_sources(exports, workbooks)
+    unfit = intake.unfit_files(checked).unionByName(intake.unopened_files(files.listing(), DAILY_KINDS))
+    _require_a_fit_file(run, checked, unfit)
+    run.build(bronze_stage(_sheets_of_files(exports, workbooks)) | _file_stage(workbooks, unfit))
 
 
+@temporary_results()
 def extract_row_tables(run: Refresh, data_dir: str) -> None:
     """Load bronze from sheets that arrived split into rows. Unfit sheets are listed with their reason."""
-    revenue, expense_grid, target_grid, contract_rows = (
-        read_input(run.spark, data_dir, name)
-        for name in ("revenue_rows", "expense_grid", "target_grid", "contract_rows")
-    )
-    stage = bronze_stage(revenue, expense_grid, target_grid, contract_rows)
-    stage["unfit_expense_sheets"] = lambda run: layouts.unfit_sheets(layouts.expense_layouts(expense_grid))
-    stage["unfit_target_sheets"] = lambda run: layouts.unfit_sheets(layouts.target_layouts(target_grid))
-    run.build(stage)
+    sheets, set_aside = _sheets_of_row_tables(run, data_dir)
+    run.build(bronze_stage(sheets) | set_aside)
+
+
+@temporary_results()
+def extract_group(run: Refresh, data_dir: str, files: FileSource) -> None:
+    """Load bronze from the row tables, the exports and all workbooks together.
+
+    Unlike in `extract_files`, a file that is sent again counts once, and so does a year that a branch sends
+    by two routes. Whatever is left out is listed with its reason.
+    """
+    if run.is_finished([*tables.BRONZE, *tables.SET_ASIDE]):
+        return
+    exports, workbooks = intake.open_files(run.spark, files, ALL_KINDS)
+    checked, listing = union_sources(exports, workbooks), files.listing()
+    uncounted = materialize(routes.uncounted_sheets(intake.file_statuses(checked), listing, run.settings), "uncounted")
+    unfit = uncounted.drop("sheet_kind").distinct().unionByName(intake.unopened_files(listing, ALL_KINDS))
+    _require_a_fit_file(run, checked, unfit)
+
+    counted = partial(routes.counted_sheets, uncounted=uncounted)
+    tabs = [counted(intake.finance_tab(workbooks, kind), XLSX) for kind in layouts.FINANCE_TABS]
+    from_files = _sheets_of_files(union_sources(counted(exports, CSV), *tabs), counted(workbooks, XLSX))
+    from_rows, set_aside = _sheets_of_row_tables(run, data_dir)
+    sheets = Sheets(*map(union_sources, from_rows, from_files))
+    run.build(bronze_stage(sheets) | set_aside | _file_stage(counted(workbooks, XLSX), unfit))
 
 
 def transform_silver(run: Refresh) -> None:
@@ -212,3 +236,53 @@ def daily_refresh(run: Refresh, files: FileSource) -> None:
     extract_files(run, files)
     transform_silver(run)
     load_gold(run)
+
+
+def group_refresh(run: Refresh, data_dir: str, files: FileSource) -> None:
+    """Rebuild all three layers for the whole group, whichever way each branch sends its sheets."""
+    extract_group(run, data_dir, files)
+    transform_silver(run)
+    load_gold(run)
+
+
+def _require_a_fit_file(run: Refresh, checked: DataFrame, unfit: DataFrame) -> None:
+    if not run.allow_empty and checked.where(F.isnull("problem")).isEmpty():
+        shown = [f"; {file.file_name}: {file.reason}" for file in unfit.take(_REASONS_SHOWN)]
+        raise NothingToLoad("nothing has landed that is fit to load, so the tables are unchanged" + "".join(shown))
+
+
+def _sheets_of_files(exports: DataFrame, workbooks: DataFrame) -> Sheets:
+    return Sheets(
+        intake.revenue_rows(exports),
+        intake.expense_rows(exports),
+        intake.target_rows(exports),
+        intake.contract_rows(workbooks),
+    )
+
+
+def _file_stage(workbooks: DataFrame, unfit: DataFrame) -> dict[str, Recipe]:
+    def budget(run: Refresh) -> DataFrame:
+        budgeted = bronze.income_statement(intake.statement_rows(workbooks), run.settings)
+        return budgeted.withColumnRenamed("sheet_id", "file_id")
+
+    return {"bronze_income_statement": budget, "unfit_files": lambda run: unfit}
+
+
+def _sheets_of_row_tables(run: Refresh, data_dir: str) -> tuple[Sheets, dict[str, Recipe]]:
+    """The fit sheets, and the tables that list the others. Each grid's layouts are worked out once for both."""
+    read = partial(read_input, run.spark, data_dir)
+    expense_layouts, target_layouts = side_by_side(
+        run.spark,
+        lambda: materialize(layouts.expense_layouts(read("expense_grid")), "layouts"),
+        lambda: materialize(layouts.target_layouts(read("target_grid")), "layouts"),
+    )
+    sheets = Sheets(
+        read("revenue_rows"),
+        layouts.rows_of_fit_sheets(read("expense_grid"), expense_layouts),
+        layouts.rows_of_fit_sheets(read("target_grid"), target_layouts),
+        read("contract_rows"),
+    )
+    return sheets, {
+        "unfit_expense_sheets": lambda run: layouts.unfit_sheets(expense_layouts),
+        "unfit_target_sheets": lambda run: layouts.unfit_sheets(target_layouts),
+    }

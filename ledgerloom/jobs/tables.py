@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from ledgerloom.functions.dates import key_year
 from ledgerloom.functions.money import MONEY, clean_money, to_money
 from ledgerloom.operators.aggregates import union_labelled
 from ledgerloom.operators.columns import conform_types
+from ledgerloom.plans.finance_files import DATASETS
 from ledgerloom.storage.warehouse import Warehouse
 
 
@@ -21,15 +23,20 @@ class Table:
         schema: Its columns. Whatever is stored is cut and cast to them.
         control: The money column whose sum is reported after a load.
         snapshot: Whether a plain Parquet copy is kept beside it.
-        recreate: Whether it is dropped before each load.
+        recreate: Whether each load drops its old definition.
+        by_year: Whether it is stored in one folder per year of `id_data`, with that as a further column `ano`.
     """
 
     schema: str
     control: str | None = None
     snapshot: bool = False
     recreate: bool = False
+    by_year: bool = False
 
 
+# Undated rows and other years, which are typing errors, share the folder of year 0 instead of making thousands.
+_YEARS_WITH_A_FOLDER = (2000, 2099)
+
 _PLACE = "sheet_id bigint, row_pos bigint"
 _ENTRIES = Table(
     f"{_PLACE}, nome string, data_venda date, mes bigint, ano bigint, valor_receita string",
@@ -97,7 +104,7 @@ SILVER = {
         f"id_vendedor bigint, id_data int, valor_parcela {MONEY}, total_vendas bigint, valor_total {MONEY}",
         "valor_total",
     ),
-    "payment_schedule": Table(f"id_venda bigint, valor {MONEY}, id_data int", "valor"),
+    "payment_schedule": Table(f"id_venda bigint, valor {MONEY}, id_data int", "valor", by_year=True),
     "fact_targets_cash": _TARGETS,
     "fact_targets_instalment": _TARGETS,
     "fact_cash_forecast": _CASH_FORECAST,
@@ -149,18 +156,49 @@ SET_ASIDE = {
 }
 
 # Loaded on request, not by the daily refresh.
-ON_DEMAND = {"dim_instalment_plan": Table(f"id_parcelamento bigint, {_PLAN}"), "pnl_annual_consolidated": _PNL}
+ON_DEMAND = {
+    "dim_instalment_plan": Table(f"id_parcelamento bigint, {_PLAN}"),
+    "pnl_annual_consolidated": _PNL,
+    "fact_lineage": Table(
+        f"table_name string, fact_id bigint, {_PLACE}, col_pos int, branch_id bigint, origem string, id_data int, "
+        f"valor {MONEY}"
+    ),
+    "contract_history": Table(
+        f"{_PLACE}, version_no int, branch_id bigint, id_data int, tipo_produto string, nome string, whatsapp string, "
+        f"vendedor string, num_parcelas bigint, valor_parcela {MONEY}, edit_id bigint, valid_from timestamp_ntz, "
+        "valid_to timestamp_ntz"
+    ),
+}
 
-TABLES = {**BRONZE, **SILVER, **GOLD, **SET_ASIDE, **ON_DEMAND}
+_FINANCE_LINES = Table(
+    "file_id bigint, dataset string, row_pos bigint, col_pos int, branch_id bigint, nome string, data_venda date, "
+    f"mes bigint, ano bigint, month_label string, valor {MONEY}",
+    "valor",
+)
+FINANCE = {f"finance_{dataset}": _FINANCE_LINES for dataset in DATASETS}
+
+TABLES = {**BRONZE, **SILVER, **GOLD, **SET_ASIDE, **ON_DEMAND, **FINANCE}
 
 
 def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace a declared table with `rows`, and return it as stored."""
     table = TABLES[name]
     rows = conform_types(rows, table.schema)
+    replace = warehouse.recreate_table if table.recreate else warehouse.overwrite_table
+    if table.by_year:
+        year = F.when(key_year("id_data").between(*_YEARS_WITH_A_FOLDER), key_year("id_data")).otherwise(0)
+        stored = replace(name, rows.withColumn("ano", year), ["ano"]).drop("ano")
+    else:
+        stored = replace(name, rows)
     if table.snapshot:
-        rows = warehouse.write_snapshot(name, rows)
-    return warehouse.recreate_table(name, rows) if table.recreate else warehouse.overwrite_table(name, rows)
+        warehouse.write_snapshot(name, stored)
+    return stored
+
+
+def read_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """The declared columns of a stored table, straight from its files."""
+    schema = TABLES[name].schema
+    return conform_types(warehouse.scan_table_path(name, schema), schema)
 
 
 def control_amount(name: str) -> Column:
@@ -177,6 +215,6 @@ def load_report(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
 
     def figures(name: str) -> DataFrame:
         total = to_money(F.sum(control_amount(name)))
-        return warehouse.scan_table_name(name).agg(F.count("*").alias("row_count"), total.alias("control_total"))
+        return read_table(warehouse, name).agg(F.count("*").alias("row_count"), total.alias("control_total"))
 
     return union_labelled("table_name", {name: figures(name) for name in names})

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 _MOST_HOT_KEYS = 100
 _SALTS = 512
-_MOST_PUSHED_KEYS = 1000
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,23 +50,11 @@ def join_dimension_lookup(
 
 
 def hot_keys(df: DataFrame, *columns: str) -> list[list]:
-    """For each column, the values that hold a hundredth of the rows or more: at most 100, from one sketching scan."""
+    """For each column, the repeated values that hold a hundredth of the rows or more: at most 100, from one scan."""
     sketches = [F.call_function("approx_top_k", column, F.lit(_MOST_HOT_KEYS)) for column in columns]
     rows, *tops = df.agg(F.count("*"), *sketches).first()
-    return [[key for key, count in top if key is not None and count * _MOST_HOT_KEYS >= rows] for top in tops]
-
-
-def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The `stored` rows that match a row of `keys` in all its columns, of which the first is a non-null integer.
-
-    If that column has few values, as in a small batch of changes, they are also put in a filter, so that
-    the scan skips the row groups without them. The join alone gives the same rows.
-    """
-    lead = keys.columns[0]
-    values = [str(int(value)) for (value,) in keys.select(lead).distinct().take(_MOST_PUSHED_KEYS + 1)]
-    if 0 < len(values) <= _MOST_PUSHED_KEYS:
-        stored = stored.where(f"`{lead}` IN ({', '.join(values)})")
-    return join_null_safe(stored, keys, keys.columns, "semi")
+    least = max(rows / _MOST_HOT_KEYS, 2)
+    return [[key for key, count in top if key is not None and count >= least] for top in tops]
 
 
 def join_scalar_bound(df: DataFrame, column: str, bounds: DataFrame) -> DataFrame:

@@ -37,10 +37,10 @@ def cash_sales(revenue: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return cash_forecast(revenue, settings).where(~is_estimate(settings))
 
 
-def gateway_billing(revenue: DataFrame) -> DataFrame:
+def gateway_billing(revenue: DataFrame, *kept: str) -> DataFrame:
     """The billing list that stands beside the sales. A billed amount takes the date of the entry on its row."""
     billed = revenue.where(is_entry() & F.isnotnull("valor"))
-    return billed.select(*SHEET_ROW, clean_dates("data_venda").alias("data_venda"), "valor")
+    return billed.select(*SHEET_ROW, *kept, clean_dates("data_venda").alias("data_venda"), "valor")
 
 
 def gateway_forecast(revenue: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,13 +51,17 @@ def gateway_forecast(revenue: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def expense_sheet_rows(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """All rows of the fit expense sheets, with their layout, their year and their block as `origem`."""
-    rows = layouts.rows_of_fit_sheets(grid, layouts.expense_layouts(grid))
-    return rows.withColumns({"origem": layouts.expense_block(), "ano": F.coalesce("ano", F.lit(settings.default_year))})
+    return _with_block_and_year(layouts.rows_of_fit_sheets(grid, layouts.expense_layouts(grid)), settings)
 
 
 def expenses(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The `expense_cells` of the fit sheets of a grid."""
+    return expense_cells(layouts.rows_of_fit_sheets(grid, layouts.expense_layouts(grid)), settings)
+
+
+def expense_cells(rows_with_layout: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per line of either block and per header position. `month_no` is what its label `mes` names, if any."""
-    lines = expense_sheet_rows(grid, settings).where(F.isnotnull("origem"))
+    lines = _with_block_and_year(rows_with_layout, settings).where(F.isnotnull("origem"))
     return (
         unpivot_months(lines, "mes", "valor")
         .withColumns({"nome_despesa": F.get("cells", 0), "month_no": F.get("months", "col_pos")})
@@ -65,6 +69,10 @@ def expenses(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def _with_block_and_year(rows: DataFrame, settings: Settings) -> DataFrame:
+    return rows.withColumns({"origem": layouts.expense_block(), "ano": F.coalesce("ano", F.lit(settings.default_year))})
+
+
 def target_values() -> list[Column]:
     """The six named cells of a target row with its layout, as numbers; 0 where unreadable."""
     cells = select_by_position("cells", "positions", layouts.TARGET_COLUMNS)
@@ -72,8 +80,13 @@ def target_values() -> list[Column]:
 
 
 def targets(grid: DataFrame) -> DataFrame:
-    """One row per line of the fit target sheets, with the sheet's year copied down."""
-    rows = layouts.rows_of_fit_sheets(grid, layouts.target_layouts(grid)).where(layouts.is_target_row())
+    """The `target_lines` of the fit sheets of a grid."""
+    return target_lines(layouts.rows_of_fit_sheets(grid, layouts.target_layouts(grid)))
+
+
+def target_lines(rows_with_layout: DataFrame) -> DataFrame:
+    """One row per line between a target sheet's header and footer, with the sheet's year copied down."""
+    rows = rows_with_layout.where(layouts.is_target_row())
     values = rows.select(*SHEET_ROW, "year", *target_values()).withColumn("ano", F.col("year")).drop("year")
     return compute_once(values, "data_meta", date_from_parts("ano", "mes"))
 

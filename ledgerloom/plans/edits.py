@@ -4,12 +4,14 @@ A row's *versions* are the row as first taken and every edit of it. The one with
 with ties going to the highest edit id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import or_zero
-from ledgerloom.operators.aggregates import dedupe_by_key
+from ledgerloom.functions.money import or_zero, to_money
+from ledgerloom.operators.aggregates import dedupe_by_key, union_sources
+from ledgerloom.operators.running import previous_row, running_total
 from ledgerloom.plans import bronze, lines
+from ledgerloom.storage.scratch import materialize
 
 KEY = ["sheet_id", "row_pos"]
 VERSION = ["edited_at", "edit_id"]
@@ -36,7 +38,11 @@ def deciding(versions: DataFrame) -> DataFrame:
 
 
 def impact(contract_rows: DataFrame, edits: DataFrame) -> DataFrame:
-    """What merging `edits` would do, per branch and `effect`: the rows affected and their value before and after."""
+    """What merging `edits` would do, per branch and `effect`: the rows affected and their value before and after.
+
+    Each version counts in its own branch, so a contract that changes branch is 'moved_out' of one and
+    'moved_in' to the other.
+    """
     figures = F.struct(F.struct(*_TERMS).alias("terms"), F.struct(*_DETAILS).alias("details"), "valor_total")
     edited_keys = edits.select(*KEY).distinct()
     before = starting_versions(contract_rows.join(edited_keys, KEY, "semi")).select(*KEY, figures.alias("before"))
@@ -49,16 +55,50 @@ def impact(contract_rows: DataFrame, edits: DataFrame) -> DataFrame:
         .when(F.equal_null("before.terms", "after.terms"), "details_changed")
         .otherwise("terms_changed")
     )
+
+    def posting(branch: Column, what: Column, old: Column, new: Column) -> Column:
+        return F.struct(branch.alias("branch_id"), what.alias("effect"), old.alias("old"), new.alias("new"))
+
+    left, entered = F.col("before.terms.branch_id"), F.col("after.terms.branch_id")
+    old, new, nothing = F.col("before.valor_total"), F.col("after.valor_total"), to_money(F.lit(0))
+    move = F.array(posting(left, F.lit("moved_out"), old, nothing), posting(entered, F.lit("moved_in"), nothing, new))
+    in_place = F.array(posting(F.coalesce(left, "branch_id"), effect, old, new))
     return (
         after.join(before, KEY, "left")
-        .groupBy("branch_id", effect.alias("effect"))
+        .select(F.inline(F.when(left != entered, move).otherwise(in_place)))
+        .groupBy("branch_id", "effect")
         .agg(
             F.count("*").alias("contracts"),
-            or_zero(F.sum("before.valor_total")).alias("value_before"),
-            or_zero(F.sum("after.valor_total")).alias("value_after"),
+            or_zero(F.sum("old")).alias("value_before"),
+            or_zero(F.sum("new")).alias("value_after"),
         )
     )
 
 
+def history(contract_rows: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every state that a row has had, with its `version_no`, its `edit_id`, `valid_from` and `valid_to`.
+
+    An edit that leaves a row as it was, or absent, makes no version. Only the edited rows are put in order,
+    an hour at a time.
+    """
+    state = F.when(~F.col("deleted"), F.struct(*_TERMS, *_DETAILS)).alias("state")
+    starting, edited = starting_versions(contract_rows), edited_versions(edits)
+    edited_keys = edited.select(*KEY).distinct()
+    events = union_sources(starting.join(edited_keys, KEY, "semi"), edited).select(*KEY, *VERSION, state)
+    hour = F.struct(F.to_date("edited_at").alias("day"), F.hour("edited_at").alias("hour"))
+    paired = previous_row(materialize(events, "edit-events"), "previous", ["state"], KEY, hour, VERSION)
+    changes = materialize(paired.where(~F.equal_null("state", "previous.state")), "changes")
+
+    opens = F.isnotnull("state")
+    numbered = running_total(changes, "version_no", opens.cast("int"), KEY, hour, VERSION)
+    closed = (F.col("version_no") - opens.cast("int")).alias("version_no")
+    endings = numbered.where(F.isnotnull("previous.state")).select(*KEY, closed, F.col("edited_at").alias("valid_to"))
+    versions = numbered.where(opens).join(endings, [*KEY, "version_no"], "left")
+    untouched = starting.join(edited_keys, KEY, "anti").select(*KEY, F.lit(1).alias("version_no"), state)
+    return union_sources(versions, untouched).select(
+        *KEY, "version_no", "state.*", "edit_id", F.col("edited_at").alias("valid_from"), "valid_to"
+    )
+
+
 def _read(rows: DataFrame) -> DataFrame:
     return lines.contracts(bronze.contracts(rows)).withColumnRenamed("data_primeira_parcela", "id_data")

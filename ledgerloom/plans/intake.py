@@ -7,16 +7,17 @@ file's id as `sheet_id`. A file is one row until its layout is settled, so loadi
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import headers
-from ledgerloom.functions.dates import clean_dates, serial_to_date
+from ledgerloom.functions.dates import clean_dates, month_of_label, serial_to_date
 from ledgerloom.functions.text import clean_whole
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.plans import layouts
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.csv_files import split_records
-from ledgerloom.sources.landing import FILE_COLUMNS
+from ledgerloom.sources.landing import ALL_KINDS, CSV, FILE_COLUMNS, XLSX, FileSource, Kinds, is_named_as
 from ledgerloom.sources.xlsx_files import open_workbooks
 from ledgerloom.storage.scratch import materialize
 
@@ -25,7 +26,7 @@ def check_exports(files: DataFrame) -> DataFrame:
     """Split CSV files into `rows`, and say why each is unfit for its kind."""
     rows, kind = F.col("rows"), F.col("file_kind")
     problem = (
-        F.when(F.isnull("file_id") | F.isnull("branch_id"), "bad_file_name")
+        _name_problem()
         .when(rows.isNull(), "not_csv")
         .when(F.size(rows) == 0, "empty")
         .when(kind == "revenue", _revenue_problem(rows))
@@ -36,12 +37,12 @@ def check_exports(files: DataFrame) -> DataFrame:
     return split_records(files).withColumn("problem", problem)
 
 
-def check_workbooks(files: DataFrame) -> DataFrame:
-    """Open XLSX files into `tabs`, and say why each is unfit for its kind."""
+def check_workbooks(files: DataFrame, all_tabs: bool = False) -> DataFrame:
+    """Open XLSX files into the `tabs` that a load can use, or all, and say why each is unfit for its kind."""
     kind, header = F.col("file_kind"), F.get(F.get("tabs", 0)["rows"], 0)
     revenue, expenses = (_tab_rows(tab) for tab in layouts.FINANCE_TABS.values())
     problem = (
-        F.when(F.isnull("file_id") | F.isnull("branch_id"), "bad_file_name")
+        _name_problem()
         .when(F.isnull("tabs"), "not_xlsx")
         .when(kind == "contracts", _label_problem(header, layouts.CONTRACT_LABELS))
         .when(kind == "statement", _label_problem(header, layouts.STATEMENT_LABELS))
@@ -49,7 +50,16 @@ def check_workbooks(files: DataFrame) -> DataFrame:
         .when(revenue.isNull() | expenses.isNull(), "missing_tab")
         .otherwise(F.coalesce(_revenue_problem(revenue), _expense_problem(expenses)))
     )
-    return open_workbooks(files).withColumn("problem", problem)
+    return open_workbooks(files, None if all_tabs else list(layouts.FINANCE_TABS.values())).withColumn("problem", problem)
+
+
+def open_files(spark: SparkSession, files: FileSource, kinds: Kinds) -> list[DataFrame]:
+    """The checked exports and workbooks of these kinds, with digests, stored so that each is opened once."""
+    return side_by_side(
+        spark,
+        lambda: materialize(check_exports(with_digest(files.read(CSV, kinds[CSV]))), CSV),
+        lambda: materialize(check_workbooks(with_digest(files.read(XLSX, kinds[XLSX]))), XLSX),
+    )
 
 
 def fit_files(checked: DataFrame, kind: str) -> DataFrame:
@@ -62,6 +72,13 @@ def unfit_files(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("problem")).select(*FILE_COLUMNS, F.col("problem").alias("reason"))
 
 
+def unopened_files(listing: DataFrame, loaded: Kinds) -> DataFrame:
+    """The listed files that a load of these kinds never opens, in the shape of `unfit_files`."""
+    name = F.col("file_name")
+    reason = _name_problem().when(is_named_as(name, ALL_KINDS), "kind_not_loaded").otherwise("unknown_kind")
+    return listing.where(~is_named_as(name, loaded)).select(*FILE_COLUMNS, reason.alias("reason"))
+
+
 def with_digest(files: DataFrame) -> DataFrame:
     """Add a `digest` of each file's content, by which a file that is sent again is recognised."""
     return files.withColumn("digest", F.sha2("content", 256))
@@ -83,27 +100,41 @@ def file_statuses(checked: DataFrame) -> DataFrame:
     )
 
 
+def first_copies(checked: DataFrame) -> DataFrame:
+    """The checked files with digests, less the fit ones that their branch had sent before."""
+    return checked.join(file_statuses(checked).where("status = 'resent'"), "file_name", "anti")
+
+
 def finance_tab(workbooks: DataFrame, kind: str) -> DataFrame:
     """The 'revenue' or 'expenses' tab of each fit finance workbook, as if it were a checked export."""
     tab = {"file_kind": F.lit(kind), "rows": _tab_rows(layouts.FINANCE_TABS[kind])}
     return fit_files(workbooks, "finance").withColumns(tab).drop("tabs")
 
 
-def grid(exports: DataFrame, kind: str) -> DataFrame:
-    """Every record of the fit exports of one kind, in the shape of `expense_grid`."""
-    return fit_files(exports, kind).select(
-        F.col("file_id").alias("sheet_id"), "branch_id", "ano", F.posexplode("rows").alias("row_pos", "cells")
-    )
+def expense_rows(exports: DataFrame) -> DataFrame:
+    """Every record of the fit expense exports, as a row of a grid with its sheet's layout."""
+    sheets = fit_files(exports, "expenses").withColumn("header", F.get("rows", layouts.HEADER_ROW["expenses"]))
+    layout = {"months": F.transform("header", month_of_label), "marker_pos": _marker_position(F.col("rows"))}
+    return _records(sheets.withColumns(layout), "header", *layout)
+
+
+def target_rows(exports: DataFrame) -> DataFrame:
+    """Every record of the fit target exports, as a row of a grid with its sheet's layout."""
+    header_pos = layouts.HEADER_ROW["targets"]
+    landmarks = {"header": F.get("rows", header_pos), "first_row": F.get("rows", header_pos + 1)}
+    sheets = layouts.with_target_columns(fit_files(exports, "targets").withColumns(landmarks))
+    return _records(sheets, "positions", "year")
 
 
 def revenue_rows(exports: DataFrame) -> DataFrame:
-    """The records below the header of the fit revenue exports, without the unnamed columns."""
+    """The records below the header of the fit revenue exports, without the unnamed columns, and their `filed_year`."""
+    cells = headers.select_by_position("cells", "positions", layouts.REVENUE_COLUMNS)
     return (
         fit_files(exports, "revenue")
         .withColumn("positions", headers.named_positions(F.get("rows", 0)))
-        .select("file_id", "branch_id", "positions", F.posexplode("rows").alias("row_pos", "cells"))
+        .select("file_id", "branch_id", "ano", "positions", F.posexplode("rows").alias("row_pos", "cells"))
         .where(F.col("row_pos") > 0)
-        .select(*_row_identity(), *headers.select_by_position("cells", "positions", layouts.REVENUE_COLUMNS))
+        .select(*_row_identity(), F.col("ano").alias("filed_year"), *cells)
     )
 
 
@@ -172,6 +203,10 @@ def workbook_cells(workbooks: DataFrame) -> DataFrame:
     )
 
 
+def _name_problem() -> Column:
+    return F.when(F.isnull("file_id") | F.isnull("branch_id"), "bad_file_name")
+
+
 def _tab_rows(name: str) -> Column:
     return F.get("tabs", (F.array_position("tabs.name", name) - 1).cast("int"))["rows"]
 
@@ -186,9 +221,23 @@ def _revenue_problem(rows: Column) -> Column:
 
 
 def _expense_problem(rows: Column) -> Column:
+    return layouts.expense_problem(F.get(rows, layouts.HEADER_ROW["expenses"]), _marker_position(rows) >= 0)
+
+
+def _marker_position(rows: Column) -> Column:
+    """Where the first block of an expense sheet ends; -1 without a marker."""
     header_pos = layouts.HEADER_ROW["expenses"]
-    markers = F.filter(rows, lambda cells, pos: (pos > header_pos) & F.get(cells, 0).contains(layouts.TOTAL_MARKER))
-    return layouts.expense_problem(F.get(rows, header_pos), F.size(markers) > 0)
+    marks = F.transform(rows, lambda cells, pos: (pos > header_pos) & F.get(cells, 0).contains(layouts.TOTAL_MARKER))
+    return F.array_position(marks, True) - 1
+
+
+def _records(sheets: DataFrame, *layout: str) -> DataFrame:
+    described = ["ano", *layout, "footer_pos"]
+    return (
+        sheets.withColumn("footer_pos", F.size("rows") - 1)
+        .select("file_id", "branch_id", *described, F.posexplode("rows").alias("row_pos", "cells"))
+        .select(*_row_identity(), *described, "cells")
+    )
 
 
 def _label_problem(header: Column, labels: Mapping[str, str]) -> Column:

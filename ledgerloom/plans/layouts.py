@@ -72,13 +72,14 @@ def target_layouts(grid: DataFrame) -> DataFrame:
     """
     header_pos = HEADER_ROW["targets"]
     sheets = promote_header(grid, header_pos, first_row=cells_of_row(header_pos + 1))
-    return sheets.withColumn("positions", named_positions("header")).select(
-        "sheet_id",
-        "positions",
-        or_zero(clean_whole(F.get("first_row", F.get("positions", 0)))).alias("year"),
-        "footer_pos",
-        target_problem(F.col("header")).alias("problem"),
-    )
+    checked = with_target_columns(sheets).withColumn("problem", target_problem(F.col("header")))
+    return checked.select("sheet_id", "positions", "year", "footer_pos", "problem")
+
+
+def with_target_columns(sheets: DataFrame) -> DataFrame:
+    """Add the named `positions` and the `year` to target sheets that have their `header` and `first_row`."""
+    year = or_zero(clean_whole(F.get("first_row", F.get("positions", 0))))
+    return sheets.withColumn("positions", named_positions("header")).withColumn("year", year)
 
 
 def rows_of_fit_sheets(grid: DataFrame, sheet_layouts: DataFrame) -> DataFrame:

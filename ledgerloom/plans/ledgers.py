@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import in_calendar, timestamp_to_date
 from ledgerloom.functions.money import or_zero
 from ledgerloom.functions.ratios import safe_ratio
+from ledgerloom.operators.aggregates import sum_series, union_sources
 from ledgerloom.operators.columns import compute_once
 from ledgerloom.operators.instalments import TERMS
 from ledgerloom.operators.keys import first_and_last
@@ -69,19 +70,21 @@ def ledger_ends(contract_rows: DataFrame, rows: int = 10) -> DataFrame:
 
 
 def product_rollup(contract_lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Sales by year, quarter and product with all subtotals. `nivel` counts the columns that a row uses."""
-    levels = ["ano", "trimestre", "tipo_produto"]
-    return (
-        contract_sales(contract_lines, settings)
-        .withColumns({"ano": F.year("data_pagamento"), "trimestre": F.quarter("data_pagamento")})
-        .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("nivel"),
-            F.count("*").alias("total_vendas"),
-            F.count_distinct("nome").alias("customers"),
-            F.sum("valor_total").alias("valor_total"),
-        )
-    )
+    """Sales by year, quarter and product with all subtotals. `nivel` counts the columns that a row uses.
+
+    Contracts are summed per name once. Each coarser level is summed from the one below, where counting
+    rows counts customers.
+    """
+    levels, figures, subtotals = ["ano", "trimestre", "tipo_produto"], ["total_vendas", "valor_total"], []
+    periods = {"ano": F.year("data_pagamento"), "trimestre": F.quarter("data_pagamento")}
+    by_name = contract_sales(contract_lines, settings).withColumns(periods)
+    for level in range(len(levels), -1, -1):
+        keys = levels[:level]
+        by_name = sum_series([*keys, "nome"], by_name.select(*keys, "nome", *figures))
+        sums = [F.sum(name).alias(name) for name in figures]
+        group = by_name.withColumn("nivel", F.lit(level)).groupBy("nivel", *keys)
+        subtotals.append(group.agg(F.count("nome").alias("customers"), *sums))
+    return union_sources(*subtotals)
 
 
 def sales_by_weekday(purchases: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -21,6 +21,20 @@ from ledgerloom.settings import CASH, DEFAULTS, INSTALMENT, Settings
 _PLAN = ("num_parcelas", "valor_parcela", "data_primeira_parcela")
 _DERIVED_FROM_PLAN = ("valor_total", "data_ultima_parcela")
 
+# Each fact's first id, and the order of its ids.
+_NUMBERING = {
+    "fact_expenses": (0, ["nome_despesa", "sheet_id", "row_pos", "col_pos"]),
+    "fact_gateway_billing": (0, ["id_data", "sheet_id", "row_pos"]),
+    "fact_cash_sales": (1, ["id_data", "nome", "sheet_id", "row_pos"]),
+    "fact_contracts": (1, ["nome", "sheet_id", "row_pos"]),
+}
+
+
+def number_fact(fact: str, lines: DataFrame, name: str, *kept: str) -> DataFrame:
+    """Give the lines of a fact their ids as `name`. Only the columns of its order and those `kept` are sorted."""
+    start, order = _NUMBERING[fact]
+    return sequential_key(lines.select(*dict.fromkeys([*order, *kept])), name, order, start)
+
 
 def customers(contracts: DataFrame, cash_sales: DataFrame) -> DataFrame:
     """One row per exact name in either unit. Holding a contract decides the unit; the lowest phone is kept."""
@@ -75,22 +89,19 @@ def with_seller_id(rows: DataFrame, dimension: DataFrame, hot: Sequence[str] | N
 
 def fact_expenses(expense_lines: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Both units' expenses with their category, numbered from 0 by name and place."""
-    order = ["nome_despesa", "sheet_id", "row_pos", "col_pos"]
-    numbered = sequential_key(expense_lines.select(*order, "origem", "valor", "id_data"), "id_despesa", order)
+    numbered = number_fact("fact_expenses", expense_lines, "id_despesa", "origem", "valor", "id_data")
     return classify_expense(numbered, rules, settings)
 
 
 def fact_gateway_billing(billing_lines: DataFrame) -> DataFrame:
     """The billing rows, numbered from 0 by day and then keyed by month. Nothing is summed."""
-    order = ["id_data", "sheet_id", "row_pos"]
-    numbered = sequential_key(billing_lines.select(*order, "valor_faturado"), "id_faturamento", order)
+    numbered = number_fact("fact_gateway_billing", billing_lines, "id_faturamento", "valor_faturado")
     return numbered.withColumn("id_data", dates.month_key("id_data"))
 
 
 def fact_cash_sales(sale_lines: DataFrame, customer_dimension: DataFrame) -> DataFrame:
     """The one-off sales with their customer's id, numbered from 1 by day and name."""
-    order = ["id_data", "nome", "sheet_id", "row_pos"]
-    numbered = sequential_key(sale_lines.select(*order, "valor_venda"), "id_venda", order, start=1)
+    numbered = number_fact("fact_cash_sales", sale_lines, "id_venda", "valor_venda")
     [walk_ins] = hot_keys(numbered, "nome")
     return with_customer_id(numbered, customer_dimension, walk_ins)
 
@@ -100,8 +111,8 @@ def number_contracts(contracts: DataFrame) -> DataFrame:
 
     Numbering reads its input twice, so it is best done before any amounts are parsed or derived.
     """
-    narrow = contracts.drop("whatsapp", "comentarios", "received_at")
-    return sequential_key(narrow, "id_venda", ["nome", "sheet_id", "row_pos"], start=1)
+    kept = contracts.drop("whatsapp", "comentarios", "received_at").columns
+    return number_fact("fact_contracts", contracts, "id_venda", *kept)
 
 
 def fact_contracts(numbered_lines: DataFrame, customer_dimension: DataFrame, seller_dimension: DataFrame) -> DataFrame:

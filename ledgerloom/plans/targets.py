@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import key_of, key_year, month_key
+from ledgerloom.functions.dates import key_month, key_of, key_to_date, key_year, month_key
 from ledgerloom.functions.money import or_zero
 from ledgerloom.functions.ratios import attainment_tier, safe_ratio
 from ledgerloom.operators.aggregates import sum_series
@@ -46,30 +46,43 @@ def ungraded(targets: DataFrame) -> DataFrame:
     return targets.withColumns({name: F.lit(0) for name in graded})
 
 
-def run_rate(graded: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Project each branch's and unit's sales to the end of the current year, from its corrected `attainment`.
+def run_rate(targets: DataFrame, purchases: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Project the sales of each branch and unit that has target rows this year to the year's end.
 
-    The first-tier targets already follow the seasons, so sales so far are scaled by how much of them was
-    due so far. There is no projection where none was.
+    `vendas` counts the year's sales so far. The pace is read at `pace_month`, the last closed month with a
+    first-tier target: the sales up to then, `vendas_at_pace`, over that `target_so_far`. Targets already
+    follow the seasons, so the pace times the year's `target_1` is `projected`, or `vendas` if that is more.
+    There is no projection without a pace month.
+
+    A tier whose targets stop before December is carried on to it at their monthly average, rounded down.
     """
-    today = settings.actuals_through
+    today, unit = settings.actuals_through, ["branch_id", "origem"]
+    this_year, month = key_year("id_data") == today.year, key_month("id_data")
 
-    def so_far(column: str) -> Column:
-        return or_zero(F.max(F.when(F.col("id_data") <= key_of(today), F.col(column))))
+    def last_set(target: str, condition: Column) -> Column:
+        figure = F.struct(month.alias("month"), F.col(target).alias("target"))
+        return F.max(F.when(condition & (F.col(target) > 0), figure))
 
-    tier = attainment_tier("projected", "target_1", "target_2")
-    return (
-        graded.where(key_year("id_data") == today.year)
-        .groupBy("branch_id", "origem")
-        .agg(
-            so_far("vendas_cum").alias("vendas"),
-            so_far("meta_vendas_1_cum").alias("target_so_far"),
-            F.max("meta_vendas_1_cum").alias("target_1"),
-            F.max("meta_vendas_2_cum").alias("target_2"),
-        )
-        .withColumn("projected", safe_ratio(F.col("vendas").cast("double") * F.col("target_1"), "target_so_far"))
-        .withColumn("projected_tier", F.when(F.isnotnull("projected"), tier))
+    planned = targets.where(this_year).groupBy(*unit)
+    planned = planned.agg(
+        last_set("meta_vendas_1_cum", F.last_day(key_to_date("id_data")) <= today).alias("pace"),
+        *[last_set(f"meta_vendas_{tier}_cum", F.lit(True)).alias(f"tier_{tier}") for tier in (1, 2)],
+    )
+    by_month_end = F.array(*[F.count_if(month <= number) for number in range(1, 13)]).alias("sold")
+    sold = purchases.where(this_year & (F.col("id_data") <= key_of(today))).groupBy(*unit).agg(by_month_end)
+    figures = planned.join(sold, unit, "left").select(
+        *unit,
+        or_zero(F.element_at("sold", 12)).alias("vendas"),
+        F.col("pace.month").alias("pace_month"),
+        or_zero(F.element_at("sold", F.col("pace.month"))).alias("vendas_at_pace"),
+        F.col("pace.target").alias("target_so_far"),
+        *[F.expr(f"tier_{tier}.target * 12 DIV tier_{tier}.month AS target_{tier}") for tier in (1, 2)],
     )
+    at_pace = safe_ratio(F.col("vendas_at_pace").cast("double") * F.col("target_1"), "target_so_far")
+    projected = F.col("projected")
+    tier = F.when(projected >= F.col("target_2"), 2).otherwise((projected >= F.col("target_1")).cast("int"))
+    figures = figures.withColumn("projected", F.when(F.isnotnull("pace_month"), F.greatest(at_pace, "vendas")))
+    return figures.withColumn("projected_tier", tier)
 
 
 def yearly_contract_targets(bronze_targets: DataFrame) -> DataFrame:

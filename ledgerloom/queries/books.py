@@ -10,7 +10,7 @@ from ledgerloom.jobs import tables
 from ledgerloom.plans import bronze, intake, lines, silver
 from ledgerloom.session import session_settings, side_by_side
 from ledgerloom.settings import Settings
-from ledgerloom.sources.landing import CSV, XLSX, FileSource, land_files, read_archive, read_landing
+from ledgerloom.sources.landing import CSV, XLSX, FileSource, land_files, landing_source, read_archive
 from ledgerloom.sources.tables import read_input
 from ledgerloom.storage.scratch import materialize, scratch_folder
 from ledgerloom.storage.warehouse import Warehouse
@@ -106,17 +106,15 @@ class Books:
         landing = scratch_folder(self.spark, "landing")
         archives = [read_archive(self.spark, self.data_dir, *selection) for selection in kinds_by_extension.items()]
         side_by_side(self.spark, *[partial(land_files, archive, landing) for archive in archives])
-        return partial(read_landing, self.spark, landing.path)
+        return landing_source(self.spark, landing.path)
 
     def exports(self, *kinds: str) -> DataFrame:
         """The CSV files, landed and checked."""
-        landed = self.land(csv=kinds)
-        return intake.check_exports(landed(CSV, kinds))
+        return intake.check_exports(self.land(csv=kinds).read(CSV, kinds))
 
-    def workbooks(self, *kinds: str) -> DataFrame:
+    def workbooks(self, *kinds: str, all_tabs: bool = False) -> DataFrame:
         """The XLSX files, landed and checked."""
-        landed = self.land(xlsx=kinds)
-        return intake.check_workbooks(landed(XLSX, kinds))
+        return intake.check_workbooks(self.land(xlsx=kinds).read(XLSX, kinds), all_tabs)
 
     def set_aside_unfit(self, checked: DataFrame, only_for: str | None = None) -> DataFrame:
         """List the files that are unfit, for any or just one reason, and return all without opening them again."""

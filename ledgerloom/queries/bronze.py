@@ -6,26 +6,31 @@ from pyspark.sql import functions as F
 from ledgerloom.plans import bronze, intake, layouts
 from ledgerloom.queries.books import Books
 from ledgerloom.settings import CASH, INSTALMENT
+from ledgerloom.storage.scratch import materialize, temporary_results
 
 
+@temporary_results()
 def bronze_cash_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-off sales of the revenue sheets, with typed dates."""
     books = Books(spark, data_dir)
     return books.publish("bronze_cash_sales", books.sale_rows())
 
 
+@temporary_results()
 def bronze_cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-off sales together with the estimates typed among them."""
     books = Books(spark, data_dir)
     return books.publish("bronze_cash_forecast", bronze.cash_forecast(books.table("revenue_rows"), books.settings))
 
 
+@temporary_results()
 def bronze_gateway_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing list that the revenue sheets keep beside the sales."""
     books = Books(spark, data_dir)
     return books.publish("bronze_gateway_billing", bronze.gateway_billing(books.table("revenue_rows")))
 
 
+@temporary_results()
 def bronze_gateway_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's gateway series, with its undated rows dated month by month."""
     books = Books(spark, data_dir)
@@ -33,29 +38,35 @@ def bronze_gateway_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.publish("bronze_gateway_forecast", series)
 
 
+@temporary_results()
 def bronze_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two blocks of each expense sheet with their month columns turned into rows, stored per unit."""
     books = Books(spark, data_dir)
     grid = books.table("expense_grid")
-    cells = bronze.expenses(grid, books.settings)
+    sheets = materialize(layouts.expense_layouts(grid), "layouts")
+    cells = bronze.expense_cells(layouts.rows_of_fit_sheets(grid, sheets), books.settings)
     cash, instalment, _ = books.publish_all(
         bronze_expenses_cash=cells.where(F.col("origem") == CASH),
         bronze_expenses_instalment=cells.where(F.col("origem") == INSTALMENT),
-        unfit_expense_sheets=layouts.unfit_sheets(layouts.expense_layouts(grid)),
+        unfit_expense_sheets=layouts.unfit_sheets(sheets),
     )
     return cash.unionByName(instalment)
 
 
+@temporary_results()
 def bronze_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target sheets as one row per month, with both units' cumulative targets."""
     books = Books(spark, data_dir)
     grid = books.table("target_grid")
+    sheets = materialize(layouts.target_layouts(grid), "layouts")
     targets, _ = books.publish_all(
-        bronze_targets=bronze.targets(grid), unfit_target_sheets=layouts.unfit_sheets(layouts.target_layouts(grid))
+        bronze_targets=bronze.target_lines(layouts.rows_of_fit_sheets(grid, sheets)),
+        unfit_target_sheets=layouts.unfit_sheets(sheets),
     )
     return targets
 
 
+@temporary_results()
 def bronze_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fit contract workbooks as one typed table."""
     books = Books(spark, data_dir)
@@ -63,6 +74,7 @@ def bronze_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.publish("bronze_contracts", bronze.contracts(rows).withColumnRenamed("sheet_id", "file_id"))
 
 
+@temporary_results()
 def bronze_income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fit budgeted income statements as one table, with account codes kept as text."""
     books = Books(spark, data_dir)

@@ -1,19 +1,17 @@
 """Queries on the landed CSV and XLSX files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import MONEY, clean_money
+from ledgerloom.functions.money import MONEY
 from ledgerloom.jobs import tables
 from ledgerloom.operators.aggregates import sum_series, union_sources
 from ledgerloom.operators.columns import conform_types
-from ledgerloom.plans import bronze, intake
+from ledgerloom.plans import bronze, finance_files, intake
 from ledgerloom.queries.books import Books
 from ledgerloom.sources.csv_files import scan_csv, write_csv
 from ledgerloom.sources.landing import CSV, XLSX, read_archive
-from ledgerloom.storage.scratch import scratch_folder
-
-FINANCE_DATASETS = ["cash_sales", "estimates", "billing", "expenses_cash", "expenses_instalment"]
+from ledgerloom.storage.scratch import scratch_folder, temporary_results
 
 
 def scan_revenue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +35,7 @@ def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every readable workbook, with numbers kept apart from text."""
     books = Books(spark, data_dir)
     return conform_types(
-        intake.workbook_cells(books.set_aside_unfit(books.workbooks(), only_for="not_xlsx")),
+        intake.workbook_cells(books.set_aside_unfit(books.workbooks(all_tabs=True), only_for="not_xlsx")),
         "file_id bigint, tab_pos int, tab_name string, row_pos bigint, col_pos int, "
         "cell_text string, cell_number double",
     )
@@ -56,11 +54,14 @@ def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.file_statuses(union_sources(exports, workbooks))
 
 
-def export_contracts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the cleaned contracts back as CSV files for the branches' spreadsheets, and return them as read back."""
+def export_contracts_csv(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Hand the cleaned contracts back as CSV files for the branches' spreadsheets, and return them as read back.
+
+    They go to the new folder `destination`, or else to one in the shared scratch folder.
+    """
     schema = tables.BRONZE["bronze_contracts"].schema
     typed = bronze.contracts(Books(spark, data_dir).table("contract_rows")).withColumnRenamed("sheet_id", "file_id")
-    folder = scratch_folder(spark, "export").path
+    folder = destination or scratch_folder(spark, "export").path
     write_csv(conform_types(typed, schema), folder)
     return scan_csv(spark, folder, schema).withColumnRenamed("file_id", "sheet_id")
 
@@ -69,21 +70,35 @@ def ingest_finance_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fit finance workbook split into sales, estimates, billing and both units' expenses, counted and summed."""
     books = Books(spark, data_dir)
     workbooks = books.set_aside_unfit(books.workbooks("finance"))
-    revenue = intake.revenue_rows(intake.finance_tab(workbooks, "revenue"))
-    expenses = bronze.expenses(intake.grid(intake.finance_tab(workbooks, "expenses"), "expenses"), books.settings)
-
-    def dataset(rows: DataFrame, name: Column, amount: str) -> DataFrame:
-        return rows.select("sheet_id", name, F.lit(1), clean_money(amount)).toDF(*listed.columns, "control_total")
-
     listed = intake.fit_files(workbooks, "finance").select(
-        "file_id", F.explode(F.lit(FINANCE_DATASETS)).alias("dataset"), F.lit(0).alias("row_count")
+        "file_id", F.explode(F.lit(finance_files.DATASETS)).alias("dataset"), F.lit(0).alias("row_count")
     )
-    entry_kind = F.when(bronze.is_estimate(books.settings), "estimates").otherwise("cash_sales")
-    totals = sum_series(
-        ["file_id", "dataset"],
-        listed,
-        dataset(bronze.cash_forecast(revenue, books.settings), entry_kind, "valor_receita"),
-        dataset(bronze.gateway_billing(revenue), F.lit("billing"), "valor"),
-        dataset(expenses, F.concat(F.lit("expenses_"), "origem"), "valor"),
+    found = finance_files.workbook_lines(workbooks, books.settings).select(
+        "file_id", "dataset", F.lit(1).alias("row_count"), F.col("valor").alias("control_total")
     )
+    totals = sum_series(["file_id", "dataset"], listed, found)
     return conform_types(totals, f"file_id bigint, dataset string, row_count bigint, control_total {MONEY}")
+
+
+@temporary_results()
+def finance_workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale, estimate, billed amount and expense of the fit finance workbooks, stored as five tables."""
+    books = Books(spark, data_dir)
+    found = finance_files.workbook_lines(books.set_aside_unfit(books.workbooks("finance")), books.settings)
+    by_table = {f"finance_{dataset}": found.where(F.col("dataset") == dataset) for dataset in finance_files.DATASETS}
+    return union_sources(*books.publish_all(**by_table))
+
+
+def reconcile_finance_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a branch's revenue and expense exports disagree with its finance workbooks. Files sent again count once."""
+    books, kinds = Books(spark, data_dir), {CSV: ["revenue", "expenses"], XLSX: ["finance"]}
+    exports, workbooks = map(intake.first_copies, intake.open_files(spark, books.land(**kinds), kinds))
+    compared = finance_files.compare_sources(
+        finance_files.finance_lines(exports, exports, books.settings),
+        finance_files.workbook_lines(workbooks, books.settings),
+    )
+    return conform_types(
+        compared,
+        "branch_id bigint, ano int, dataset string, id_data int, export_rows bigint, workbook_rows bigint, "
+        f"matched_rows bigint, export_total {MONEY}, workbook_total {MONEY}, difference {MONEY}",
+    )

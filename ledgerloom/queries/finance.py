@@ -6,21 +6,24 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import MONEY
 from ledgerloom.jobs.schedule_store import read_schedule, write_schedule
 from ledgerloom.jobs.tables import PNL_FIGURES
+from ledgerloom.operators.aggregates import sum_series
 from ledgerloom.operators.columns import conform_types
 from ledgerloom.plans import bronze, expenses, forecasts, intake, lines, pnl, receivables
 from ledgerloom.plans.categories import classify_expense
 from ledgerloom.queries.books import Books
 from ledgerloom.session import session_settings, side_by_side
 from ledgerloom.sources.landing import XLSX, read_archive
-from ledgerloom.storage.scratch import materialize, scratch_folder
+from ledgerloom.storage.scratch import materialize, scratch_folder, temporary_results
 
 
+@temporary_results()
 def pnl_monthly_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash unit's revenue, expenses, profit, margin and growth in every calendar month."""
     books = Books(spark, data_dir)
     return books.publish("pnl_monthly_cash", pnl.monthly_cash(books.sales(), books.expenses(), books.settings))
 
 
+@temporary_results()
 def pnl_monthly_instalment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instalment unit's monthly result, by contracts sold and by gateway billing, with what falls due."""
     books = Books(spark, data_dir)
@@ -28,12 +31,14 @@ def pnl_monthly_instalment(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.publish("pnl_monthly_instalment", report)
 
 
+@temporary_results()
 def pnl_monthly_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both units' monthly results added up, with margin and growth in percent."""
     books = Books(spark, data_dir)
     return books.publish("pnl_monthly_consolidated", _consolidated(books))
 
 
+@temporary_results()
 def pnl_annual_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash unit's result per year, with margin and growth in percent."""
     books = Books(spark, data_dir)
@@ -41,6 +46,7 @@ def pnl_annual_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.publish("pnl_annual_cash", pnl.annual(monthly))
 
 
+@temporary_results()
 def pnl_annual_instalment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instalment unit's result per year, with margin and growth in percent."""
     books = Books(spark, data_dir)
@@ -48,6 +54,7 @@ def pnl_annual_instalment(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.publish("pnl_annual_instalment", pnl.annual(monthly))
 
 
+@temporary_results()
 def pnl_annual_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both units' results per year, with margin and growth in percent."""
     books = Books(spark, data_dir)
@@ -71,6 +78,7 @@ def income_statement_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@temporary_results()
 def expense_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail behind the income statement: every expense with its category, under its id in the fact."""
     books = Books(spark, data_dir)
@@ -80,12 +88,10 @@ def expense_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_vs_actual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed budgets' cost lines against the landed expense sheets, per branch, year and name."""
     books = Books(spark, data_dir)
-    workbooks, exports = side_by_side(
-        spark, lambda: books.workbooks("statement"), lambda: materialize(books.exports("expenses"), "files")
-    )
+    workbooks, exports = side_by_side(spark, lambda: books.workbooks("statement"), lambda: books.exports("expenses"))
     report = expenses.budget_against_actual(
         bronze.income_statement(intake.statement_rows(workbooks), books.settings),
-        lines.expenses(bronze.expenses(intake.grid(exports, "expenses"), books.settings)),
+        lines.expenses(bronze.expense_cells(intake.expense_rows(exports), books.settings)),
     )
     return conform_types(
         report, f"branch_id bigint, ano int, nome_despesa string, budgeted {MONEY}, actual {MONEY}, difference {MONEY}"
@@ -111,12 +117,14 @@ def revenue_at_close(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@temporary_results()
 def forecast_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash unit's revenue series of sales and estimates, with date keys and amounts."""
     books = Books(spark, data_dir)
     return books.publish("forecast_cash", books.publish("fact_cash_forecast", books.cash_forecast()))
 
 
+@temporary_results()
 def forecast_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway's billing series, each row labelled as actual or forecast."""
     books = Books(spark, data_dir)
@@ -173,7 +181,8 @@ def schedule_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _consolidated(books: Books) -> DataFrame:
-    costs = books.expenses()
+    unit_month = ["origem", "id_data"]
+    costs = materialize(sum_series(unit_month, books.expenses().select(*unit_month, "valor")), "monthly-costs")
     return pnl.monthly_consolidated(
         pnl.monthly_cash(books.sales(), costs, books.settings),
         pnl.monthly_instalment(books.contracts(), costs, settings=books.settings),

@@ -9,32 +9,48 @@ from ledgerloom.jobs import reconciliation, refresh, tables
 from ledgerloom.jobs.refresh import Refresh
 from ledgerloom.plans import silver
 from ledgerloom.queries.books import Books
+from ledgerloom.sources.landing import ALL_KINDS, FileSource, archive_source
 from ledgerloom.sources.tables import literal_table
+from ledgerloom.storage.scratch import temporary_results
 from ledgerloom.storage.warehouse import Warehouse
 
 
+@temporary_results()
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all 35 tables from the landed files, and return the consolidated monthly profit and loss."""
     books = Books(spark, data_dir)
-    run = Refresh(books.warehouse, books.table("expense_rules"), books.settings)
-    refresh.daily_refresh(run, books.land(csv=refresh.EXPORT_KINDS, xlsx=refresh.WORKBOOK_KINDS))
+    run = _new_run(books)
+    refresh.daily_refresh(run, books.land(**refresh.DAILY_KINDS))
     return run.read("pnl_monthly_consolidated")
 
 
+@temporary_results()
+def group_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild one warehouse from the row tables, the exports and all workbooks together, and report on its tables."""
+    books = Books(spark, data_dir)
+    # Unpacked files no longer show when they were received, so that is taken from the archive.
+    files = FileSource(books.land(**ALL_KINDS).read, archive_source(spark, data_dir).listing)
+    refresh.group_refresh(_new_run(books), data_dir, files)
+    return tables.load_report(books.warehouse, [*tables.BRONZE, *tables.SILVER, *tables.GOLD])
+
+
+@temporary_results()
 def extract_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nine bronze tables from the landed files, and report their row counts and control totals."""
     books = Books(spark, data_dir)
-    landed = books.land(csv=refresh.EXPORT_KINDS, xlsx=refresh.WORKBOOK_KINDS)
-    refresh.extract_files(Refresh(books.warehouse, settings=books.settings), landed)
+    run = Refresh(books.warehouse, settings=books.settings, allow_empty=True)
+    refresh.extract_files(run, books.land(**refresh.DAILY_KINDS))
     return tables.load_report(books.warehouse, tables.BRONZE)
 
 
+@temporary_results()
 def transform_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the thirteen tables of the star schema from the row tables, and report on them."""
     run = _through_silver(Books(spark, data_dir))
     return tables.load_report(run.warehouse, tables.SILVER)
 
 
+@temporary_results()
 def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the thirteen marts from the star schema of the row tables, and report on them."""
     run = _through_silver(Books(spark, data_dir))
@@ -42,6 +58,7 @@ def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_report(run.warehouse, tables.GOLD)
 
 
+@temporary_results()
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse from the row tables, and follow nine sums from layer to layer to the cent."""
     run = _through_silver(Books(spark, data_dir))
@@ -49,6 +66,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_layers(run.warehouse, run.settings)
 
 
+@temporary_results()
 def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break off a rebuild inside the payment schedule, restart it, and report who made what.
 
@@ -84,8 +102,12 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.join(tables.load_report(warehouse, finished), "table_name")
 
 
+def _new_run(books: Books) -> Refresh:
+    return Refresh(books.warehouse, books.table("expense_rules"), books.settings, allow_empty=True)
+
+
 def _through_silver(books: Books) -> Refresh:
-    run = Refresh(books.warehouse, books.table("expense_rules"), books.settings)
+    run = _new_run(books)
     refresh.extract_row_tables(run, books.data_dir)
     refresh.transform_silver(run)
     return run

@@ -15,11 +15,11 @@ from ledgerloom.jobs import customer_keys, late_rankings
 from ledgerloom.jobs.contract_edits import ContractLedger
 from ledgerloom.operators import columns
 from ledgerloom.operators.aggregates import union_labelled
-from ledgerloom.plans import silver
+from ledgerloom.plans import edits, silver
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.tables import literal_table
-from ledgerloom.storage.scratch import scratch_folder
+from ledgerloom.storage.scratch import scratch_folder, temporary_results
 from ledgerloom.storage.warehouse import Warehouse
 
 
@@ -31,6 +31,13 @@ def merge_contract_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.read()
 
 
+@temporary_results()
+def contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every contract, with when it held and which edit made it, where a merge keeps only the last."""
+    books = Books(spark, data_dir)
+    return books.publish("contract_history", edits.history(books.table("contract_rows"), books.table("contract_edits")))
+
+
 def extend_customer_keys(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """The customer dimension after a second load, with the ids of the first load unchanged.
 
@@ -57,6 +64,7 @@ def restate_late_months(spark: SparkSession, data_dir: str, cutoff: datetime = d
     return table.read().withColumn("valor_total", to_money("valor_total"))
 
 
+@temporary_results()
 def stamp_load_time(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 7, 1, 3)) -> DataFrame:
     """Store the row tables with a load time on every row, and count the rows of each load.
 
@@ -75,6 +83,7 @@ def stamp_load_time(spark: SparkSession, data_dir: str, run_time: datetime = dat
     return loads.agg(F.count("*").alias("row_count"), F.count_if("stamped").alias("stamped_count"))
 
 
+@temporary_results()
 def recreate_declared_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a mart through a schema migration, and describe the stored table after each stage.
 

@@ -12,17 +12,20 @@ from ledgerloom.jobs import tables
 from ledgerloom.operators import audits
 from ledgerloom.operators.aggregates import union_labelled, union_sources
 from ledgerloom.operators.columns import conform_types
-from ledgerloom.plans import bronze, edits, expenses, ledgers, lines, quality, silver
+from ledgerloom.operators.instalments import TERMS
+from ledgerloom.plans import bronze, edits, expenses, layouts, ledgers, lines, quality, silver
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
 from ledgerloom.settings import CASH, INSTALMENT
+from ledgerloom.storage.scratch import temporary_results
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated values of four declared keys that no load enforces, each an owner and a date."""
     books = Books(spark, data_dir)
-    numbered, sellers = side_by_side(spark, books.numbered_contracts, books.seller_dimension)
-    seller_daily = silver.with_seller_id(silver.fact_seller_daily(numbered, books.settings, seller="vendedor"), sellers)
+    number_terms = partial(silver.number_fact, "fact_contracts", books.contracts(), "id_venda", *TERMS)
+    numbered, sellers = side_by_side(spark, number_terms, books.seller_dimension)
+    seller_daily = silver.with_seller_id(books.seller_days(), sellers)
     targets = bronze.targets(books.table("target_grid")).where(F.isnotnull("data_meta"))
     estimates = bronze.cash_forecast(books.table("revenue_rows"), books.settings, only_forecast=True)
     branch_key = ["branch_id", "id_data"]
@@ -65,14 +68,15 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's type and null count in the two sales facts, which shows failed lookups and conversions."""
+    """Each column's type and null count in the two sales facts, which shows failed lookups and conversions.
+
+    Every row has its own id, and another id is null exactly where its name is, so none has to be worked out.
+    """
     books = Books(spark, data_dir)
-    numbered, customers, sellers = side_by_side(
-        spark, books.numbered_contracts, books.customer_dimension, books.seller_dimension
-    )
+    ids = {"id_venda": F.lit(0), "id_cliente": F.when(F.isnotnull("nome"), 0)}
     facts = {
-        "fact_cash_sales": silver.fact_cash_sales(books.sales(), customers),
-        "fact_contracts": silver.fact_contracts(numbered, customers, sellers),
+        "fact_cash_sales": books.sales().withColumns(ids),
+        "fact_contracts": books.contracts().withColumns({**ids, "id_vendedor": F.when(F.isnotnull("vendedor"), 0)}),
     }
     declared = {name: conform_types(rows, tables.SILVER[name].schema) for name, rows in facts.items()}
     return union_labelled("table_name", {name: audits.profile_table(rows) for name, rows in declared.items()})
@@ -111,21 +115,24 @@ def audit_unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         "valor_receita": clean_money,
         "valor": clean_money,
     }
-    expense_readers = {"mes": month_of_label, "valor": clean_money}
+    grid = books.table("expense_grid")
+    labels = quality.unreadable_cells(quality.month_labels(layouts.expense_layouts(grid)), {"mes": month_of_label})
     findings = {
         "revenue_rows": quality.unreadable_cells(books.table("revenue_rows"), revenue_readers),
         "contract_rows": quality.unreadable_cells(books.table("contract_rows"), {"valor_texto": clean_money}),
-        "expense_grid": quality.unreadable_cells(bronze.expenses(books.table("expense_grid")), expense_readers),
+        "expense_grid": labels.union(quality.unreadable_cells(bronze.expenses(grid), {"valor": clean_money})),
     }
     return union_labelled("table_name", findings)
 
 
+@temporary_results()
 def validate_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the revenue rows into quarantined and accepted ones, and list every rule that a row breaks."""
     books = Books(spark, data_dir)
     return _quarantine(books, "revenue_rows", quality.check_revenue(books.table("revenue_rows"), books.settings))
 
 
+@temporary_results()
 def validate_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the contracts into quarantined and accepted ones, and list every rule that a contract breaks."""
     books = Books(spark, data_dir)

@@ -16,14 +16,17 @@ from ledgerloom.plans import ledgers, pnl, sellers, silver, sketches, targets
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
 from ledgerloom.settings import CASH, INSTALMENT
+from ledgerloom.storage.scratch import temporary_results
 
 
+@temporary_results()
 def seller_ranking_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sellers ranked in each month by the value of the contracts they sold."""
     books = Books(spark, data_dir)
     return books.publish("seller_ranking_monthly", _ranking(books, sellers.ranking_monthly))
 
 
+@temporary_results()
 def seller_ranking_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sellers ranked on each of the last ten days of every month."""
     books = Books(spark, data_dir)
@@ -38,6 +41,7 @@ def seller_ranking_closing_period(spark: SparkSession, data_dir: str) -> DataFra
     return conform_types(ranked, tables.GOLD["seller_ranking_month_end"].schema)
 
 
+@temporary_results()
 def seller_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per seller and instalment, with the seller's id and name."""
     books = Books(spark, data_dir)
@@ -46,6 +50,7 @@ def seller_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.publish("seller_daily_report", named)
 
 
+@temporary_results()
 def seller_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by seller and named month, answered in SQL from the stored star schema."""
     books = Books(spark, data_dir)
@@ -84,6 +89,7 @@ def seller_profit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@temporary_results()
 def target_attainment_instalment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instalment unit's contract counts against its targets, by the established report's rules."""
     books = Books(spark, data_dir)
@@ -91,6 +97,7 @@ def target_attainment_instalment(spark: SparkSession, data_dir: str) -> DataFram
     return books.publish("target_attainment_instalment", graded)
 
 
+@temporary_results()
 def target_attainment_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash unit's targets in the attainment layout, ungraded as in the established report."""
     books = Books(spark, data_dir)
@@ -99,14 +106,18 @@ def target_attainment_cash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_attainment_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both units against their targets, counting whole months and carrying the count through idle ones."""
+    books = Books(spark, data_dir)
+    cash = targets.attainment(books.targets(CASH), books.sales(), "id_data", corrected=True)
+    financed = targets.attainment(books.targets(INSTALMENT), books.contracts(), "data_primeira_parcela", corrected=True)
     schema = f"sheet_id bigint, row_pos bigint, origem string, {tables.TARGET_FIGURES}, {tables.GRADES}"
-    return conform_types(_both_units_graded(Books(spark, data_dir)), schema)
+    return conform_types(cash.unionByName(financed), schema)
 
 
 def target_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sales and the target tier that each branch and unit is heading for this year."""
     books = Books(spark, data_dir)
-    return targets.run_rate(_both_units_graded(books), books.settings)
+    both_units = books.targets(CASH).unionByName(books.targets(INSTALMENT))
+    return targets.run_rate(both_units, books.purchases(), books.settings)
 
 
 def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +151,3 @@ def _ranking(books: Books, rank: Callable[..., DataFrame]) -> DataFrame:
         books.spark, lambda: rank(books.contract_sales(), seller="vendedor"), books.seller_dimension
     )
     return silver.with_seller_id(ranked, dimension)
-
-
-def _both_units_graded(books: Books) -> DataFrame:
-    cash = targets.attainment(books.targets(CASH), books.sales(), "id_data", corrected=True)
-    financed = targets.attainment(books.targets(INSTALMENT), books.contracts(), "data_primeira_parcela", corrected=True)
-    return cash.unionByName(financed)

@@ -2,48 +2,56 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import silver
+from ledgerloom.plans import lineage, silver
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
 from ledgerloom.settings import CASH, INSTALMENT
+from ledgerloom.storage.scratch import temporary_results
 
 
+@temporary_results()
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer name in either unit, with gap-free ids in name order."""
     books = Books(spark, data_dir)
     return books.publish("dim_customer", books.customer_dimension())
 
 
+@temporary_results()
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per seller name, with gap-free ids in name order."""
     books = Books(spark, data_dir)
     return books.publish("dim_seller", books.seller_dimension())
 
 
+@temporary_results()
 def dim_instalment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct count, instalment and first due date among the contracts."""
     books = Books(spark, data_dir)
     return books.publish("dim_instalment_plan", silver.dim_instalment_plan(books.contracts()))
 
 
+@temporary_results()
 def fact_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both units' expenses with amount, month and category."""
     books = Books(spark, data_dir)
     return books.publish("fact_expenses", books.expense_fact())
 
 
+@temporary_results()
 def fact_gateway_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billed amounts, numbered by day and keyed by month."""
     books = Books(spark, data_dir)
     return books.publish("fact_gateway_billing", silver.fact_gateway_billing(books.billing()))
 
 
+@temporary_results()
 def fact_cash_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-off sales with customer id, date key and amount."""
     books = Books(spark, data_dir)
     return books.publish("fact_cash_sales", silver.fact_cash_sales(books.sales(), books.customer_dimension()))
 
 
+@temporary_results()
 def fact_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contracts with customer and seller ids, their total, and their first and last due dates."""
     books = Books(spark, data_dir)
@@ -51,12 +59,14 @@ def fact_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.publish("fact_contracts", silver.fact_contracts(*inputs))
 
 
+@temporary_results()
 def fact_seller_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and value of contracts per seller, day and instalment."""
     books = Books(spark, data_dir)
     return books.publish("fact_seller_daily", silver.with_seller_id(books.seller_days(), books.seller_dimension()))
 
 
+@temporary_results()
 def payment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for every monthly instalment of every contract."""
     books = Books(spark, data_dir)
@@ -64,6 +74,7 @@ def payment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.publish("payment_schedule", silver.payment_schedule(numbered))
 
 
+@temporary_results()
 def fact_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative sales targets with the monthly ones they imply, stored per unit."""
     books = Books(spark, data_dir)
@@ -73,13 +84,23 @@ def fact_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash.unionByName(instalment)
 
 
+@temporary_results()
 def fact_cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash unit's sales and estimates with date key and amount."""
     books = Books(spark, data_dir)
     return books.publish("fact_cash_forecast", books.cash_forecast())
 
 
+@temporary_results()
 def fact_gateway_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway's billing series with the key of each row's own or filled day, and its amount."""
     books = Books(spark, data_dir)
     return books.publish("fact_gateway_forecast", books.gateway_forecast())
+
+
+@temporary_results()
+def trace_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet and cell behind every sale, contract, billed amount and expense, to trace a monthly figure back."""
+    books = Books(spark, data_dir)
+    traced = lineage.trace_facts(books.sales(), books.contracts(), books.billing(), books.expenses(), books.settings)
+    return books.publish("fact_lineage", traced)

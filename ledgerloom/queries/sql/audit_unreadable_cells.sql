@@ -9,7 +9,8 @@ FROM (SELECT 'revenue_rows' AS table_name, 'data_venda' AS column_name, data_ven
       UNION ALL SELECT 'revenue_rows', 'valor', valor FROM revenue_rows WHERE money_text(valor) IS NULL
       UNION ALL SELECT 'contract_rows', 'valor_texto', valor_texto
                 FROM contract_rows WHERE money_text(valor_texto) IS NULL
-      UNION ALL SELECT 'expense_grid', 'mes', mes FROM expenses WHERE month_no IS NULL
+      UNION ALL SELECT 'expense_grid', 'mes', mes
+                FROM expense_cells LEFT JOIN month_labels USING (mes) WHERE row_pos = 1 AND month_no IS NULL
       UNION ALL SELECT 'expense_grid', 'valor', valor FROM expenses WHERE amount IS NULL)
 WHERE text IS NOT NULL
 GROUP BY ALL

@@ -8,7 +8,9 @@ into the same columns, `FILE_COLUMNS` and `content`, so every job can start from
 """
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -22,38 +24,82 @@ CSV = "csv"
 XLSX = "xlsx"
 FILE_COLUMNS = ("file_name", "file_id", "branch_id", "ano", "file_kind")
 
-# By default a file stream silently passes over files whose timestamp is a week behind the newest.
-ANY_FILE_AGE = "36500d"
+# Kinds of files, by extension.
+Kinds = Mapping[str, Sequence[str]]
+ALL_KINDS: Kinds = {CSV: ("revenue", "expenses", "targets"), XLSX: ("contracts", "statement", "finance")}
 
-# Gives the files of one extension and of some kinds: `read_landing` or `read_archive`, bound to a folder.
-FileSource = Callable[[str, Sequence[str]], DataFrame]
+STREAM_OPTIONS = {
+    # By default a file stream silently passes over files whose timestamp is a week behind the newest.
+    "maxFileAge": "36500d",
+    # A backlog is taken in as many batches as it needs.
+    "maxBytesPerTrigger": str(64 << 30),
+}
 
 _ARCHIVES = {CSV: ("csv_exports", "file_text"), XLSX: ("workbooks", "file_bytes")}
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": "true",
+}
 _NAME = r"^(-?\d+)_(-?\d+)_(-?\d*)_([^_]*)\.\w+\z"
 _FILES_PER_FOLDER = 10_000
 
 
+class FileSource(NamedTuple):
+    """A landing folder or an archive.
+
+    Attributes:
+        read: Gives the files of one extension and of some kinds, with their content.
+        listing: Gives every file, whatever its name, with the time it was `received_at`, and opens none.
+    """
+
+    read: Callable[[str, Sequence[str]], DataFrame]
+    listing: Callable[[], DataFrame]
+
+
+def landing_source(spark: SparkSession, landing: str) -> FileSource:
+    """A landing folder, whose files were received when they were last changed."""
+
+    def listing() -> DataFrame:
+        files = spark.read.load(landing, **_WHOLE_FILES)
+        return _described(files, F.col("modificationTime").cast("timestamp_ntz").alias("received_at"))
+
+    return FileSource(partial(read_landing, spark, landing), listing)
+
+
+def archive_source(spark: SparkSession, data_dir: str) -> FileSource:
+    """The two archives of a data folder."""
+
+    def listing() -> DataFrame:
+        exports, workbooks = (_archive(spark, data_dir, key).select(*FILE_COLUMNS, "received_at") for key in _ARCHIVES)
+        return exports.union(workbooks)
+
+    return FileSource(partial(read_archive, spark, data_dir), listing)
+
+
 def read_landing(spark: SparkSession, landing: str, extension: str, kinds: Sequence[str] = ()) -> DataFrame:
     """One row per landed file of the given kinds, or of every kind. Other files are never opened."""
-    return _described(spark.read.load(landing, **_scan_options(extension, kinds)))
+    pattern = f"*_{{{','.join(kinds) or '*'}}}.{extension}"
+    return _described(spark.read.load(landing, **_WHOLE_FILES, pathGlobFilter=pattern), "content")
 
 
-def watch_landing(spark: SparkSession, landing: str, extension: str, kinds: Sequence[str]) -> DataFrame:
-    """Like `read_landing`, as a stream of the files that are new."""
-    return _described(spark.readStream.load(landing, **_scan_options(extension, kinds), maxFileAge=ANY_FILE_AGE))
+def watch_landing(spark: SparkSession, landing: str, kind: str) -> DataFrame:
+    """A stream of the new files of one kind, and of those that are of no known kind, so that none goes unnoticed."""
+    files = spark.readStream.load(landing, **_WHOLE_FILES, **STREAM_OPTIONS)
+    others = {extension: [other for other in kinds if other != kind] for extension, kinds in ALL_KINDS.items()}
+    return _described(files.where(~is_named_as(F.col("_metadata.file_name"), others)), "content")
 
 
 def read_archive(spark: SparkSession, data_dir: str, extension: str, kinds: Sequence[str] = ()) -> DataFrame:
     """One row per archived file of the given kinds, or of every kind."""
-    table, content = _ARCHIVES[extension]
-    archive = read_input(spark, data_dir, table)
-    if kinds:
-        archive = archive.where(F.col("file_kind").isin(*kinds))
-    kind = F.regexp_replace("file_kind", "[^A-Za-z0-9]", "-")
-    year = F.coalesce(F.col("ano").cast("string"), F.lit(""))
-    name = F.format_string(f"%s_%s_%s_%s.{extension}", "file_id", "branch_id", year, kind)
-    return archive.withColumn("file_name", name).select(*FILE_COLUMNS, F.col(content).cast("binary").alias("content"))
+    archive = _archive(spark, data_dir, extension).select(*FILE_COLUMNS, "content")
+    return archive.where(F.col("file_kind").isin(*kinds)) if kinds else archive
+
+
+def is_named_as(file_name: Column, kinds: Kinds) -> Column:
+    """Whether a file's name ends in one of these kinds with its extension, exactly as written."""
+    endings = [rf"{kind}\.{extension}" for extension in kinds for kind in kinds[extension]]
+    return file_name.rlike(rf"_({'|'.join(endings)})\z")
 
 
 def land_files(files: DataFrame, landing: SharedPath, subfolder: Column | None = None) -> None:
@@ -68,30 +114,31 @@ def land_files(files: DataFrame, landing: SharedPath, subfolder: Column | None =
     folder = shelf if subfolder is None else F.concat_ws("/", subfolder, shelf)
 
     def write(rows) -> None:
-        file_system, root = FileSystem.from_uri(uri)
+        (file_system, root), made = FileSystem.from_uri(uri), set()
         for place, name, content in rows:
-            file_system.create_dir(posixpath.join(root, place))
+            if place not in made:
+                file_system.create_dir(posixpath.join(root, place))
+                made.add(place)
             with file_system.open_output_stream(posixpath.join(root, place, name)) as file:
                 file.write(content or b"\n")
 
     files.select(folder, "file_name", "content").foreachPartition(write)
 
 
-def _scan_options(extension: str, kinds: Sequence[str]) -> dict[str, str]:
-    return {
-        "format": "binaryFile",
-        "schema": _BINARY_FILE,
-        "recursiveFileLookup": "true",
-        "pathGlobFilter": f"*_{{{','.join(kinds) or '*'}}}.{extension}",
-    }
+def _archive(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:
+    table, content = _ARCHIVES[extension]
+    kind = F.regexp_replace("file_kind", "[^A-Za-z0-9]", "-")
+    year = F.coalesce(F.col("ano").cast("string"), F.lit(""))
+    name = F.format_string(f"%s_%s_%s_%s.{extension}", "file_id", "branch_id", year, kind)
+    return read_input(spark, data_dir, table).withColumns({"file_name": name, "content": F.col(content).cast("binary")})
 
 
-def _described(files: DataFrame) -> DataFrame:
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content").select(
+def _described(files: DataFrame, kept: Column | str) -> DataFrame:
+    return files.withColumn("file_name", F.substring_index("path", "/", -1)).select(
         "file_name",
         F.regexp_extract("file_name", _NAME, 1).try_cast("bigint").alias("file_id"),
         F.regexp_extract("file_name", _NAME, 2).try_cast("bigint").alias("branch_id"),
         F.regexp_extract("file_name", _NAME, 3).try_cast("int").alias("ano"),
         F.regexp_extract("file_name", _NAME, 4).alias("file_kind"),
-        "content",
+        kept,
     )

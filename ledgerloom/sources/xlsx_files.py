@@ -7,7 +7,7 @@ the stored cell texts; finding headers, checking layouts and typing values are S
 import posixpath
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from io import BytesIO
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
@@ -30,11 +30,13 @@ _MAX_COLUMNS = 16_384
 _DAMAGE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
 
 
-def open_workbooks(files: DataFrame) -> DataFrame:
+def open_workbooks(files: DataFrame, tab_names: Collection[str] | None = None) -> DataFrame:
     """Replace each file's `content` with `tabs`, in the workbook's own order; null if it is damaged.
 
     A tab has a `name`, its `rows` of cell texts down to the last used one, and `numbers`, which has
     the same shape and is filled where a cell is numeric. Omitted rows and cells are put back.
+
+    Given `tab_names`, only those tabs and the first keep their rows. The others are just checked for damage.
     """
     tabs = StructType.fromDDL(_TABS)["tabs"]
     arrow_type = to_arrow_type(tabs.dataType)
@@ -43,12 +45,13 @@ def open_workbooks(files: DataFrame) -> DataFrame:
         for batch in batches:
             described = batch.drop_columns("content")
             for index, content in enumerate(batch["content"]):
-                yield described.slice(index, 1).append_column("tabs", pa.array([_tabs(content.as_py())], arrow_type))
+                opened = pa.array([_tabs(content.as_py(), tab_names)], arrow_type)
+                yield described.slice(index, 1).append_column("tabs", opened)
 
     return files.mapInArrow(unpack, StructType([*files.drop("content").schema, tabs]))
 
 
-def _tabs(content: bytes) -> list[tuple] | None:
+def _tabs(content: bytes, tab_names: Collection[str] | None) -> list[tuple] | None:
     try:
         with ZipFile(BytesIO(content)) as archive:
             book = _related_parts(archive, "")["officeDocument"]
@@ -58,7 +61,8 @@ def _tabs(content: bytes) -> list[tuple] | None:
             tabs = []
             for sheet in _elements(archive, book, "sheet"):
                 attributes = {_local(name): value for name, value in sheet.items()}
-                tabs.append((attributes["name"], *_sheet(archive, parts[attributes["id"]], shared)))
+                keep = not tabs or tab_names is None or attributes["name"] in tab_names
+                tabs.append((attributes["name"], *_sheet(archive, parts[attributes["id"]], shared, keep)))
             return tabs
     except _DAMAGE:
         return None
@@ -99,7 +103,7 @@ def _joined_runs(item: ElementTree.Element) -> str:
     return text
 
 
-def _sheet(archive: ZipFile, part: str, shared: list[str]) -> tuple[list, list]:
+def _sheet(archive: ZipFile, part: str, shared: list[str], keep: bool) -> tuple[list, list]:
     texts, numbers = {}, {}
     row_pos = -1
     for row in _elements(archive, part, "row"):
@@ -113,7 +117,7 @@ def _sheet(archive: ZipFile, part: str, shared: list[str]) -> tuple[list, list]:
                 _put(row_texts, col_pos, text)
                 if kind == "n":
                     _put(row_numbers, col_pos, float(text))
-        if row_texts:
+        if row_texts and keep:
             texts[row_pos], numbers[row_pos] = row_texts, row_numbers
     used = range(max(texts, default=-1) + 1)
     return [texts.get(row_pos, []) for row_pos in used], [numbers.get(row_pos, []) for row_pos in used]

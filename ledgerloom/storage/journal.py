@@ -1,28 +1,77 @@
-"""A table that a stream only ever adds to."""
+"""Tables that a stream only ever adds to. Recording a batch again replaces its rows and adds none."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.columns import conform_types
+from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.storage.folders import SharedPath
 
+_BUCKETS = 4096
+
 
 @dataclass(frozen=True)
 class Journal:
-    """Keeps each batch's rows in a folder of their own, so that a replayed batch replaces them and adds none."""
+    """Keeps each batch's rows in a folder of their own."""
+
+    folder: SharedPath
+    schema: str
+
+    def record(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch's rows."""
+        conform_types(rows, self.schema).write.parquet((self.folder / f"batch={batch_id}").path, mode="overwrite")
+
+
+@dataclass(frozen=True)
+class KeyedJournal:
+    """A stream's history, compacted and clustered so that a batch can look up just its own keys.
+
+    Batches are merged like the digits of a binary counter: level `n` holds `2 ** n` of them. So history
+    is never more than a few folders, and a row is rewritten only as often as the number of batches
+    doubles. A batch writes to a level that the history before it does not use, which makes it safe to repeat.
+
+    Attributes:
+        folder: Holds the `opening` rows and the levels.
+        schema: The columns of a row.
+        keys: What rows are looked up by. They are stored in the order of a hash bucket of the first.
+        compact: Reduces rows to fewer that mean the same, such as the newest of each key.
+    """
 
     folder: SharedPath
     schema: str
+    keys: Sequence[str]
+    compact: Callable[[DataFrame], DataFrame]
+
+    def open(self, rows: DataFrame) -> DataFrame:
+        """Store the rows that history starts from, which are never rewritten, and return them as stored."""
+        self._write("opening", rows)
+        return self._read(["opening"]).drop("bucket")
+
+    def record(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch. Batches are numbered from 0, and every one must be recorded before the next."""
+        level = (batch_id ^ (batch_id + 1)).bit_length() - 1
+        carried = self._read([f"level-{lower}" for lower in range(level)]).drop("bucket")
+        self._write(f"level-{level}", self.compact(carried.unionByName(conform_types(rows, self.schema))))
+
+    def rows_with_keys(self, keyed: DataFrame, before: int) -> DataFrame:
+        """The rows from before a batch that match a row of `keyed`. The scan skips the buckets that none is in."""
+        levels = [f"level-{level}" for level in range(before.bit_length()) if before >> level & 1]
+        opening = ["opening"] if (self.folder / "opening").exists() else []
+        buckets = keyed.agg(F.collect_set(self._bucket())).first()[0]
+        nearby = self._read(opening + levels).where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return join_null_safe(nearby.drop("bucket"), keyed.select(*self.keys).distinct(), self.keys, "semi")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.keys[0]), _BUCKETS)
 
-    def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows, and return them as stored."""
-        path = (self.folder / f"batch={batch_id}").path
-        conform_types(rows, self.schema).write.parquet(path, mode="overwrite")
-        return self.folder.spark.read.schema(self.schema).parquet(path)
+    def _write(self, name: str, rows: DataFrame) -> None:
+        bucketed = conform_types(rows, self.schema).withColumn("bucket", self._bucket())
+        clustered = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        clustered.write.parquet((self.folder / name).path, mode="overwrite")
 
-    def read(self, through: int) -> DataFrame:
-        """The rows of all batches up to and including `through`."""
-        batches = self.folder.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.folder.path)
-        return batches.where(F.col("batch") <= through).drop("batch")
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.schema}, bucket int")
+        return reader.parquet(*[(self.folder / name).path for name in names])

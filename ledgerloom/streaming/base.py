@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.plans import bronze, lines
 from ledgerloom.session import session_options
 from ledgerloom.settings import DEFAULTS, Settings
-from ledgerloom.sources.landing import ANY_FILE_AGE
+from ledgerloom.sources.landing import STREAM_OPTIONS
 from ledgerloom.sources.tables import INPUT_SCHEMAS
 from ledgerloom.storage.folders import SharedPath
 
@@ -77,7 +77,7 @@ class Stream(ABC):
 
     def arriving(self, table: str) -> DataFrame:
         """The Parquet files in the inbox, as a stream with the declared schema of an input table."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFileAge", ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).options(**STREAM_OPTIONS)
         return reader.parquet(self.inbox.path, recursiveFileLookup=True)
 
     def arriving_contracts(self) -> DataFrame:

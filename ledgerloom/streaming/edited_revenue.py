@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY
 from ledgerloom.operators.columns import conform_types
-from ledgerloom.operators.joins import rows_with_keys
 from ledgerloom.plans.edits import KEY, deciding, edited_versions, starting_versions
-from ledgerloom.storage.journal import Journal
+from ledgerloom.storage.journal import KeyedJournal
+from ledgerloom.storage.scratch import materialize, temporary_results
 from ledgerloom.streaming.base import Stream
 from ledgerloom.streaming.monthly_revenue import MonthlyRevenue
 
@@ -33,23 +33,24 @@ class EditedRevenueStream(Stream):
         return MonthlyRevenue(self.folder, self.settings.calendar)
 
     @property
-    def _versions(self) -> Journal:
-        return Journal(self.folder / "versions", _VERSIONS)
+    def _versions(self) -> KeyedJournal:
+        return KeyedJournal(self.folder / "versions", _VERSIONS, KEY, compact=deciding)
 
     def prepare(self, rows: DataFrame) -> None:
         opened = self.folder / "opened"
         if not opened.exists():
-            opening = self._versions.record(_OPENING_BATCH, starting_versions(rows))
+            opening = self._versions.open(starting_versions(rows))
             self._revenue.post(_OPENING_BATCH, _postings(opening, sign=1))
             opened.touch()
 
     def source(self) -> DataFrame:
         return conform_types(edited_versions(self.arriving("contract_edits")), _VERSIONS)
 
+    @temporary_results()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        edited = self._versions.record(batch_id, deciding(batch))
-        history = rows_with_keys(self._versions.read(through=batch_id - 1), edited.select(*KEY))
-        before = deciding(history)
+        edited = materialize(deciding(batch), "edits")
+        self._versions.record(batch_id, edited)
+        before = deciding(self._versions.rows_with_keys(edited, before=batch_id))
         after = deciding(before.unionByName(edited))
         self._revenue.post(batch_id, _postings(before, sign=-1).unionByName(_postings(after, sign=1)))
 

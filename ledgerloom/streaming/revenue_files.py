@@ -15,7 +15,7 @@ from ledgerloom.streaming.monthly_revenue import MonthlyRevenue
 class RevenueFilesStream(Stream):
     """Follows a landing folder. A file that its branch has sent before is recognised by its digest and ignored.
 
-    Unfit files are listed under `unfit_files` and do not stop the stream.
+    Every unfit or misnamed file is listed under `unfit_files`, and does not stop the stream.
     """
 
     @property
@@ -23,12 +23,13 @@ class RevenueFilesStream(Stream):
         return MonthlyRevenue(self.folder, self.settings.calendar)
 
     def source(self) -> DataFrame:
-        files = watch_landing(self.spark, self.inbox.path, CSV, ["revenue"])
-        return intake.with_digest(files).dropDuplicates(["branch_id", "digest"])
+        checked = intake.check_exports(intake.with_digest(watch_landing(self.spark, self.inbox.path, "revenue")))
+        named = checked.withColumn("unfit_name", F.when(F.isnotnull("problem"), F.col("file_name")))
+        return named.dropDuplicates(["branch_id", "digest", "unfit_name"])
 
     @temporary_results()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        exports = materialize(intake.check_exports(batch), CSV)
+        exports = materialize(batch, CSV)
         set_aside = Journal(self.folder / "unfit_files", tables.SET_ASIDE["unfit_files"].schema)
         set_aside.record(batch_id, intake.unfit_files(exports))
         sales = lines.sales(bronze.cash_sales(intake.revenue_rows(exports), self.settings))

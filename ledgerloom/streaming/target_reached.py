@@ -1,11 +1,14 @@
 """When each branch reaches its yearly contract targets, as contracts arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators.joins import rows_with_keys
+from ledgerloom.operators.aggregates import sum_series
 from ledgerloom.plans import bronze, targets
 from ledgerloom.storage.incremental import IncrementalTable
-from ledgerloom.storage.journal import Journal
+from ledgerloom.storage.journal import KeyedJournal
+from ledgerloom.storage.scratch import materialize, temporary_results
 from ledgerloom.streaming.base import Stream
 
 _BRANCH_YEAR = ["branch_id", "ano"]
@@ -27,8 +30,10 @@ class TargetReachedStream(Stream):
         return IncrementalTable(self.folder / "progress", schema, [*_BRANCH_YEAR, "tier"], partition="ano")
 
     @property
-    def _arrivals(self) -> Journal:
-        return Journal(self.folder / "arrivals", "branch_id bigint, ano int, received_at timestamp_ntz, vendas bigint")
+    def _arrivals(self) -> KeyedJournal:
+        schema = "branch_id bigint, ano int, received_at timestamp_ntz, vendas bigint"
+        per_instant = partial(sum_series, [*_BRANCH_YEAR, "received_at"])
+        return KeyedJournal(self.folder / "arrivals", schema, _BRANCH_YEAR, compact=per_instant)
 
     def prepare(self, rows: DataFrame) -> None:
         self._progress.load(targets.not_started(targets.yearly_contract_targets(bronze.targets(rows))))
@@ -36,9 +41,12 @@ class TargetReachedStream(Stream):
     def source(self) -> DataFrame:
         return self.arriving_contracts().select("branch_id", "data_primeira_parcela", "received_at")
 
+    @temporary_results()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._arrivals.record(batch_id, targets.arrivals(batch)).select(*_BRANCH_YEAR).distinct()
-        received = rows_with_keys(self._arrivals.read(through=batch_id), touched)
+        arrived = materialize(targets.arrivals(batch), "arrivals")
+        self._arrivals.record(batch_id, arrived)
+        touched = arrived.select(*_BRANCH_YEAR).distinct()
+        received = self._arrivals.rows_with_keys(touched, before=batch_id + 1)
         self._progress.finish_staged_change()
         watched = self._progress.read().select(*_BRANCH_YEAR, "tier", "target").join(touched, _BRANCH_YEAR, "semi")
         self._progress.upsert(f"batch-{batch_id}", targets.progress(watched, received))

@@ -5,11 +5,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from ledgerloom.jobs import tables
+from ledgerloom.plans.finance_files import DATASETS
 from ledgerloom.queries import bronze, files, finance, layers, streams
 from ledgerloom.queries.sql import has_sql
 from ledgerloom.storage.warehouse import LOCATION_OPTION, Warehouse
 from tests.support.files import Number
-from tests.support.landed import REVENUE, Landed, at, grid_rows, is_fit, money, numbered, revenue_rows, total
+from tests.support.landed import REVENUE, Landed, at, grid_rows, is_fit, money, numbered, revenue_rows, total, whole
 from tests.support.tables import assert_same_rows, sql_result, write_tables
 
 HEADER_ROWS = {"revenue": 0, "expenses": 1, "targets": 2}
@@ -87,11 +88,64 @@ def test_ingest_finance_workbooks(spark, data_dir, landed, tmp_path):
         amounts[row["sheet_id"], "billing"].append(row["billed"])
     for row in sql_result(folder, "expenses").to_pylist():
         amounts[row["sheet_id"], f"expenses_{row['origem']}"].append(row["amount"])
-    keys = [(file["file_id"], dataset) for file, _ in fit for dataset in files.FINANCE_DATASETS]
+    keys = [(file["file_id"], dataset) for file, _ in fit for dataset in DATASETS]
     expected = [(*key, len(amounts[key]), total(amounts[key])) for key in keys]
     assert_same_rows(files.ingest_finance_workbooks(spark, data_dir), expected)
 
 
+def finance_lines(folder, revenue_sheets, expense_sheets):
+    """The rows that `finance_workbook_rows` would make of these sheets, each with its day or month."""
+    sheets = {
+        "revenue_rows": [row for sheet in revenue_sheets for row in revenue_rows(*sheet)],
+        "expense_grid": [row for sheet in expense_sheets for row in grid_rows(*sheet)],
+    }
+    folder = write_tables(folder, sheets)
+
+    def line(row, dataset, *cells):
+        return row["sheet_id"], dataset, row["row_pos"], row.get("col_pos"), row["branch_id"], *cells
+
+    for row in sql_result(folder, "entries").to_pylist():
+        kind, day = "estimates" if row["nome"] == "Estimativa" else "cash_sales", row["sold"]
+        yield line(row, kind, row["nome"], day, whole(row["mes"]), whole(row["ano"]), None, row["amount"]), day
+        if row["valor"] is not None:
+            yield line(row, "billing", None, day, None, None, None, row["billed"]), day
+    for row in sql_result(folder, "expenses").to_pylist():
+        cells = row["nome_despesa"], None, None, row["ano"], row["mes"], row["amount"]
+        yield line(row, f"expenses_{row['origem']}", *cells), row["booked"]
+
+
+def tabs_of(workbooks):
+    return [[(file, tabs[name]) for file, tabs in workbooks] for name in ("Receita", "Despesas")]
+
+
+def first_copies(opened):
+    firsts = {}
+    for file, content in sorted(opened, key=lambda each: each[0]["file_id"]):
+        firsts.setdefault((file["branch_id"], file.get("file_text"), file.get("file_bytes")), (file, content))
+    return list(firsts.values())
+
+
+def test_finance_workbook_rows(spark, data_dir, landed, tmp_path):
+    expected = [line for line, _ in finance_lines(tmp_path, *tabs_of(landed.fit_finance_workbooks()))]
+    assert_same_rows(files.finance_workbook_rows(spark, data_dir), expected)
+
+
+def test_reconcile_finance_sources(spark, data_dir, landed, tmp_path):
+    exports = [first_copies(landed.fit_exports(kind)) for kind in ("revenue", "expenses")]
+    groups = defaultdict(lambda: ([], []))
+    for side, sheets in enumerate([exports, tabs_of(first_copies(landed.fit_finance_workbooks()))]):
+        years = {file["file_id"]: file["ano"] or 2025 for kind in sheets for file, _ in kind}
+        for (file_id, dataset, _, _, branch, name, *_, amount), day in finance_lines(tmp_path / str(side), *sheets):
+            month = day and day.year * 10000 + day.month * 100 + 1
+            groups[branch, years[file_id], dataset, month][side].append((day, name, amount))
+    expected = []
+    for key, sides in groups.items():
+        sums = [sum(amount or 0 for *_, amount in side) for side in sides]
+        matched = (Counter(sides[0]) & Counter(sides[1])).total()
+        expected.append((*key, *map(len, sides), matched, *sums, sums[1] - sums[0]))
+    assert_same_rows(files.reconcile_finance_sources(spark, data_dir), expected)
+
+
 def test_budget_vs_actual_expenses(spark, data_dir, landed, sheets_dir):
     planned, booked = defaultdict(list), defaultdict(list)
     for file, _, _, name, amount in landed.budget():
@@ -140,7 +194,7 @@ def test_daily_refresh_stores_every_table_as_specified(spark, data_dir, sheets_d
     assert_same_rows(layers.daily_refresh(spark, data_dir), sql_result(sheets_dir, "pnl_monthly_consolidated"))
     warehouse = Warehouse.of_session(spark)
     for name in filter(has_sql, [*tables.BRONZE, *tables.SILVER, *tables.GOLD]):
-        assert_same_rows(warehouse.scan_table_name(name), sql_result(sheets_dir, name))
+        assert_same_rows(tables.read_table(warehouse, name), sql_result(sheets_dir, name))
 
 
 def test_audit_landed_files(spark, data_dir, landed):

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs import customer_keys, late_rankings
 from ledgerloom.jobs.contract_edits import ContractLedger
+from ledgerloom.operators.aggregates import sum_series
 from ledgerloom.queries.books import Books
 from ledgerloom.sources.tables import literal_table
 from ledgerloom.storage.incremental import IncrementalTable
+from ledgerloom.storage.journal import KeyedJournal
 from ledgerloom.streaming.edited_revenue import EditedRevenueStream
 from ledgerloom.streaming.receivables import ReceivablesStream
 from ledgerloom.streaming.revenue_files import RevenueFilesStream
@@ -62,16 +64,42 @@ def test_a_change_that_died_while_replacing_is_finished_by_the_next(spark, table
     assert tuples(table.read()) == [(None, 2, 30), ("a", 1, 11), ("a", 2, 21)]
 
 
-def test_edits_may_come_newest_first_and_twice(books, folder):
+@pytest.mark.parametrize("compacted_after", [[], ["new", "again"]])
+def test_edits_may_come_newest_first_and_twice(books, folder, compacted_after):
     ledger, edits = ContractLedger(folder), books.table("contract_edits")
     with pytest.raises(RuntimeError, match="no contracts"):
         ledger.merge("too early", edits)
     ledger.load(books.table("contract_rows"))
     for load_id, days in {"new": [3, 4], "old": [1, 2], "again": [2, 3]}.items():
         ledger.merge(load_id, edits.where(F.dayofmonth("edited_at").isin(days)))
+        if load_id in compacted_after:
+            ledger.compact()
     assert_same_rows(ledger.read(), sql_result(books.data_dir, "merge_contract_edits"))
 
 
+def test_editing_a_row_of_every_sheet_rewrites_no_base_file(books, folder):
+    ledger, contracts = ContractLedger(folder), books.table("contract_rows")
+    ledger.load(contracts)
+    base = set(ledger.read().inputFiles())
+    first_rows = contracts.groupBy("sheet_id").agg(F.min("row_pos").alias("row_pos"))
+    marks = {"edit_id": F.col("sheet_id"), "edited_at": F.lit("2025-07-01"), "edit_kind": F.lit("delete")}
+    ledger.merge("july", contracts.join(first_rows, first_rows.columns).withColumns(marks))
+    assert base < set(ledger.read().inputFiles())
+    ledger.compact()
+    assert all("/base/" in path for path in ledger.read().inputFiles())
+    assert ledger.read().count() == contracts.count() - first_rows.count()
+
+
+def test_a_late_batch_reads_a_few_compacted_folders_and_not_every_earlier_one(spark, folder):
+    journal = KeyedJournal(folder, SCHEMA, ["name"], compact=lambda rows: sum_series(["name", "month"], rows))
+    batch = literal_table(spark, [("a", 1, 1), (None, 1, 2), ("b", 1, 3)], SCHEMA)
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8]:
+        journal.record(batch_id, batch)
+    history = journal.rows_with_keys(batch.where("sold < 3"), before=9)
+    assert {path.split("/")[-2] for path in history.inputFiles()} == {"level-0", "level-3"}
+    assert tuples(history) == [(None, 1, 2), (None, 1, 16), ("a", 1, 1), ("a", 1, 8)]
+
+
 def test_customer_ids_never_change_and_a_repeated_load_changes_nothing(books, folder):
     table, states = customer_keys.customer_table(folder), []
     for load, sheet in enumerate([1, 2, 0, 0], start=1):
@@ -143,10 +171,13 @@ def test_a_file_sent_again_counts_once_per_branch(spark, folder, tmp_path):
     fail_once_then_catch_up(RevenueFilesStream, folder)
     for name, text in {"3_1_2025": export, "4_2_2025": export, "5_1_2025": export + "\n"}.items():
         (tmp_path / "inbox" / f"{name}_revenue.csv").write_text(text)
+    for name, text in {"6_1__revenue": export[:-4], "7_1__Revenue": export, "8_1__targets": export}.items():
+        (tmp_path / "inbox" / f"{name}.csv").write_text(text)
     stream.catch_up()
 
     assert tuples(stream.result()) == [(1, 20250101, 2, 20), (2, 20250101, 1, 10)]
-    assert tuples(spark.read.parquet((folder / "unfit_files").path).select("file_id", "reason")) == [(2, "not_csv")]
+    unfit = spark.read.parquet((folder / "unfit_files").path).select("file_id", "reason")
+    assert tuples(unfit) == [(2, "not_csv"), (6, "not_csv"), (7, "unknown_kind")]
 
 
 def test_a_running_stream_keeps_up_with_its_state_off_the_heap(books, folder):

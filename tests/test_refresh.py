@@ -1,7 +1,6 @@
 """A small, made-up set of files whose tables were worked out by hand, from the landing folder to gold."""
 
 from datetime import date
-from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,7 +13,7 @@ from ledgerloom.jobs.refresh import Refresh
 from ledgerloom.plans import silver, targets
 from ledgerloom.plans.layouts import CONTRACT_LABELS
 from ledgerloom.settings import Calendar, Settings
-from ledgerloom.sources.landing import read_landing
+from ledgerloom.sources.landing import landing_source
 from ledgerloom.storage.warehouse import Warehouse
 from tests.support.files import xlsx_bytes
 from tests.support.tables import tuples
@@ -47,6 +46,13 @@ Ano,Mês,Meta 1,Meta 2,,Meta 1,Meta 2
 ,3,3,6,,4,7
 Total,,3,6,,4,7
 """
+MISNAMED = {
+    "6_1_2025_Revenue.csv": "unknown_kind",
+    "7_1_2025_revenue.CSV": "unknown_kind",
+    "8_1_2025_revenue (1).csv": "unknown_kind",
+    "9_1_2025_finance.xlsx": "kind_not_loaded",
+    "receita.csv": "bad_file_name",
+}
 CONTRACTS = [
     list(CONTRACT_LABELS),
     [45658, "P1", "Ana", "111", 2, "R$ 150,00", "V1"],
@@ -62,13 +68,15 @@ def landing(tmp_path_factory):
         (folder / f"{name}.csv").write_text(text, encoding="utf-8")
     (folder / "4_1_2025_contracts.xlsx").write_bytes(xlsx_bytes({"Vendas": CONTRACTS}))
     (folder / "5_1_2025_contracts.xlsx").write_bytes(b"<html>Erro</html>")
+    for name in MISNAMED:
+        (folder / name).write_text(REVENUE, encoding="utf-8")
     return str(folder)
 
 
 @pytest.fixture(scope="module")
 def run(spark, landing):
     first = Refresh(Warehouse.scratch(spark), settings=SETTINGS)
-    refresh.daily_refresh(first, partial(read_landing, spark, landing))
+    refresh.daily_refresh(first, landing_source(spark, landing))
     return first
 
 
@@ -80,7 +88,8 @@ def figures(table, *columns):
 
 def test_bronze_row_counts_and_unfit_files(run):
     assert [run.read(name).count() for name in tables.BRONZE] == [2, 3, 3, 4, 3, 3, 3, 3, 0]
-    assert tuples(run.read("unfit_files").select("file_id", "reason")) == [(5, "not_xlsx")]
+    unfit = {"5_1_2025_contracts.xlsx": "not_xlsx", **MISNAMED}
+    assert tuples(run.read("unfit_files").select("file_name", "reason")) == sorted(unfit.items())
     assert (run.warehouse.root / "snapshots").names() == sorted(tables.BRONZE.keys() - {"bronze_income_statement"})
 
 
@@ -162,6 +171,14 @@ def test_a_second_refresh_from_the_command_line_leaves_the_same_rows(run, landin
     assert {name: tuples(run.read(name)) for name in ALL_TABLES} == before
 
 
+def test_a_folder_without_a_fit_file_leaves_the_tables_alone(run, tmp_path):
+    (tmp_path / "1_1_2025_Revenue.csv").write_text(REVENUE, encoding="utf-8")
+    place = ["--warehouse", run.warehouse.root.path, "--database", run.warehouse.database]
+    with pytest.raises(SystemExit, match="1_1_2025_Revenue.csv: unknown_kind"):
+        cli.main(["refresh", "--landing", str(tmp_path), *place])
+    assert [run.read(name).count() for name in ("bronze_cash_sales", "fact_cash_sales")] == [2, 2]
+
+
 def test_reconciliation_notices_a_lost_instalment(run):
     schedule = silver.payment_schedule(run.read("fact_contracts"))
     tables.publish(run.warehouse, "payment_schedule", schedule.where("id_data <> 20250331"))
@@ -175,6 +192,7 @@ def test_reconciliation_notices_a_lost_instalment(run):
 def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, run):
     reopened = Warehouse(spark, run.warehouse.root.path, database="reopened")
     assert tuples(reopened.scan_table_name("dim_seller")) == [(0, "V1"), (1, "V2")]
+    assert reopened.scan_table_name("payment_schedule").where("ano = 2025").count() == 6
 
 
 def test_analysts_query_the_star_schema_from_the_command_line(run, capsys):

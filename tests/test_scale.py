@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.jobs import tables
 from ledgerloom.jobs.schedule_store import read_schedule, write_schedule
-from ledgerloom.operators.instalments import TERMS, expansion_tasks
-from ledgerloom.operators.joins import hot_keys, rows_with_keys
+from ledgerloom.operators.instalments import TERMS, expansion_size
+from ledgerloom.operators.joins import hot_keys
 from ledgerloom.operators.keys import sequential_key
 from ledgerloom.operators.ranking import rank_in_period
 from ledgerloom.plans import bronze, intake, pnl, receivables, silver
@@ -18,7 +19,9 @@ from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.landing import CSV, XLSX, read_archive
 from ledgerloom.storage.folders import SharedPath
+from ledgerloom.storage.journal import KeyedJournal
 from ledgerloom.storage.scratch import materialize, scratch_folder, temporary_results
+from ledgerloom.storage.warehouse import Warehouse
 from tests.support.tables import assert_same_rows, sql_result
 
 
@@ -89,7 +92,7 @@ def test_numbering_spreads_a_hot_name(spark, like_a_cluster):
 
 def test_expansion_is_spread_even_if_the_contracts_are_in_one_file(books):
     contracts = books.contracts().withColumn("id_venda", F.xxhash64("sheet_id", "row_pos"))
-    tasks = expansion_tasks(contracts)
+    tasks, _ = expansion_size(contracts)
     assert tasks >= min(books.spark.sparkContext.defaultParallelism, 8)
     assert largest_task_share(silver.payment_schedule(contracts)) < 1.2 / tasks
 
@@ -115,18 +118,50 @@ def test_receivables_scan_four_contract_columns_once(books):
     assert re.findall(r"(\w+):", columns) == ["data_pagamento", "quantidade_de_vezes", "valor_texto", "valor_numero"]
 
 
-@pytest.mark.parametrize(("keys", "pushed"), [(0, False), (3, True), (1500, False)])
-def test_few_keys_are_pushed_into_the_scan_and_many_are_only_joined(spark, keys, pushed):
-    found = rows_with_keys(materialize(spark.range(2000), "numbers"), spark.range(keys))
-    assert ("PushedFilters: [In(id" in plan_of(found)) == pushed
+@pytest.mark.parametrize("keys", [3, 1500])
+def test_any_number_of_keys_is_pushed_into_the_scan_of_a_journal(spark, folder, keys):
+    journal = KeyedJournal(folder, "id bigint", ["id"], compact=lambda rows: rows.distinct())
+    journal.open(spark.range(2000))
+    found = journal.rows_with_keys(spark.range(keys), before=0)
+    assert "PushedFilters: [In(bucket" in plan_of(found)
     assert_same_rows(found, spark.range(keys))
+    assert journal.rows_with_keys(spark.range(0), before=0).isEmpty()
 
 
 def test_files_become_rows_without_a_shuffle_and_are_opened_once(spark, sample_dir):
-    revenue = plan_of(intake.revenue_rows(intake.check_exports(read_archive(spark, sample_dir, CSV))))
+    exports = intake.check_exports(read_archive(spark, sample_dir, CSV))
+    revenue = plan_of(intake.revenue_rows(exports))
     contracts = plan_of(intake.contract_rows(intake.check_workbooks(read_archive(spark, sample_dir, XLSX))))
-    assert "Exchange" not in revenue + contracts
-    assert revenue.count("RLIKE") == contracts.count("MapInArrow") == 1
+    expenses = plan_of(bronze.expense_cells(intake.expense_rows(exports)))
+    targets = plan_of(bronze.target_lines(intake.target_rows(exports)))
+    assert "Exchange" not in revenue + contracts + expenses + targets
+    assert revenue.count("RLIKE") == contracts.count("MapInArrow") == expenses.count("FileScan") == 1
+
+
+def test_expense_layouts_are_worked_out_once_for_three_tables(spark, awkward_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(tables, "publish", lambda warehouse, name, rows: plans.append(plan_of(rows)) or rows)
+    all_queries()["bronze_expenses"](spark, awkward_dir)
+    assert len(plans) == 3 and "Aggregate" not in "".join(plans)
+
+
+def test_profiles_sort_nothing_and_subtotals_do_not_multiply_rows(spark, sample_dir):
+    profile = plan_of(all_queries()["profile_tables"](spark, sample_dir))
+    assert not re.search("Sort|Join|rangepartitioning", profile) and profile.count("FileScan") == 2
+    rollup = plan_of(all_queries()["product_rollup"](spark, sample_dir), executed=True)
+    assert "Expand" not in rollup and rollup.count("FileScan") == 1
+
+
+def test_a_year_of_the_stored_schedule_is_read_alone(spark):
+    warehouse = Warehouse.scratch(spark)
+    rows = [(1, 9, 20241130, 4), (2, 9, 99991201, 2)]
+    contracts = spark.createDataFrame(rows, ["id_venda", "valor_parcela", *TERMS])
+    tables.publish(warehouse, "payment_schedule", silver.payment_schedule(contracts))
+    year = warehouse.sql("SELECT id_data FROM payment_schedule WHERE ano = 2025")
+    assert re.search(r"PartitionFilters: \[.*ano#\d+ = 2025", plan_of(year))
+    assert_same_rows(year, [(20250130,), (20250228,)])
+    folders = [name for name in warehouse.location("payment_schedule").names() if "=" in name]
+    assert folders == ["ano=0", "ano=2024", "ano=2025"]
 
 
 def test_a_range_read_opens_only_its_months(spark, folder, tmp_path):

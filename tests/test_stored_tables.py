@@ -3,10 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerloom.queries import bronze, files, finance, quality, sales
+from ledgerloom.queries import bronze, files, finance, quality, sales, silver
 from ledgerloom.sources.tables import read_input
+from ledgerloom.storage.scratch import scratch_folder
 from ledgerloom.storage.warehouse import LOCATION_OPTION, Warehouse
 from tests.support.files import xlsx_tabs
 from tests.support.tables import assert_same_rows, read_rows, sql_result, tuples, write_tables
@@ -69,6 +71,26 @@ def test_two_folders_under_one_database_name_never_read_each_other(spark, tmp_pa
     assert second.scan_table_name("numbers").select("shared_name.numbers.id").count() == 2
 
 
+@pytest.mark.parametrize("replace", [Warehouse.overwrite_table, Warehouse.recreate_table])
+def test_a_failed_write_leaves_the_old_rows_readable(spark, warehouse, replace):
+    replace(warehouse, "numbers", spark.range(2))
+    with pytest.raises(PySparkException):
+        replace(warehouse, "numbers", spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
+    assert tuples(spark.table("ledgerloom.numbers")) == tuples(warehouse.scan_table_path("numbers")) == [(0,), (1,)]
+    for size in (3, 4):
+        replace(warehouse, "numbers", spark.range(size))
+        assert spark.table("ledgerloom.numbers").count() == size
+
+
+def test_a_query_leaves_only_its_table_behind(spark, awkward_dir):
+    scratch = scratch_folder(spark, "anything") / ".."
+    folders, databases = scratch.names(), spark.catalog.listDatabases()
+    stored = silver.fact_contracts(spark, awkward_dir)
+    assert [name.split("-")[0] for name in scratch.names() if name not in folders] == ["warehouse"]
+    assert spark.catalog.listDatabases() == databases
+    assert_same_rows(stored, sql_result(awkward_dir, "fact_contracts"))
+
+
 def test_table_names_cannot_leave_the_warehouse(warehouse):
     with pytest.raises(ValueError, match="identifier"):
         warehouse.location("../elsewhere")

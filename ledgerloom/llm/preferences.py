@@ -3,9 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import join_null_safe
+from ledgerloom.operators.keys import sequential_key
+from ledgerloom.storage.scratch import materialize
+
 _SIDES = ("chosen", "rejected")
 
 
@@ -30,34 +34,24 @@ def format_preferences(
     (`start`, `end`; code points from 0, end excluded) to compute the loss on: the text and `after_text`
     of each turn of a trained role. They come from lengths, so no text can forge one.
 
-    A pair is one row, with `part` 0. Turn numbers from `turns_per_row` on continue in further parts, whose
+    A pair is one row, with `part` 0. Turns beyond the first `turns_per_row` continue in further parts, whose
     texts follow on from those before, so that no conversation is too long for a task.
 
     Equal sides give empty completions, and a missing side an empty prompt and completion. Repeated rows count
     once. Turns with the same number go by role and text; a null number comes first. A null text is empty,
     a null role is `missing_role`, and null ids form one pair. Other columns are ignored.
     """
-    turns = _turns(chosen, "chosen", template, turns_per_row)
-    turns = turns.union(_turns(rejected, "rejected", template, turns_per_row))
-    parts = turns.groupBy("place").agg(
-        *(F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES)
-    )
-    agreeing = F.zip_with(*_SIDES, lambda a, b: F.equal_null(a["role"], b["role"]) & F.equal_null(a["text"], b["text"]))
-    parts = parts.withColumn("first_difference", F.array_position(agreeing, False).cast("int"))
-
-    earlier = Window.partitionBy("place.conv_id").orderBy("place.part").rowsBetween(Window.unboundedPreceding, -1)
-    history = parts.select("place", (F.max("first_difference").over(earlier) > 0).alias("diverged")).where("diverged")
-    shared = (
-        F.when(F.col("diverged"), 0)
-        .when(F.col("first_difference") > 0, F.col("first_difference") - 1)
-        .otherwise(F.size("chosen"))
-    )
-    split = parts.join(history, "place", "left").withColumn("prompt_turns", shared)
-    split = split.select(
-        "place.*",
-        "prompt_turns",
-        F.slice("chosen", 1, F.col("prompt_turns")).alias("prompt"),
-        *(F.slice(side, F.col("prompt_turns") + 1, F.size(side)).alias(side) for side in _SIDES),
+    turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
+    sizes = turns.groupBy("conv_id", "side").count()
+    too_long = materialize(sizes.where(F.col("count") > turns_per_row).select("conv_id"), "long-conversations")
+    pairs = _with_shared_turns(join_null_safe(turns, too_long, ["conv_id"], "anti"), F.lit(0).cast("bigint"))
+    if not too_long.isEmpty():
+        pairs = pairs.unionByName(_in_parts(join_null_safe(turns, too_long, ["conv_id"], "semi"), turns_per_row))
+    split = pairs.withColumns(
+        {
+            "prompt": F.slice("chosen", 1, F.col("prompt_turns")),
+            **{side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in _SIDES},
+        }
     )
     return split.select(
         "conv_id",
@@ -68,15 +62,31 @@ def format_preferences(
     )
 
 
-def _turns(conversations: DataFrame, side: str, template: ChatTemplate, turns_per_row: int) -> DataFrame:
-    number = F.col("turn").cast("bigint")
+def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
     role = F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return conversations.select(
-        F.struct("conv_id", F.floor(F.greatest(number, F.lit(0)) / turns_per_row).alias("part")).alias("place"),
-        F.lit(side).alias("side"),
-        F.struct(number.alias("number"), role.alias("role"), text.alias("text")).alias("turn"),
-    )
+    turn = F.struct(F.col("turn").cast("bigint").alias("number"), role.alias("role"), text.alias("text"))
+    return conversations.select("conv_id", F.lit(side).alias("side"), turn.alias("turn"))
+
+
+def _with_shared_turns(turns: DataFrame, part: Column) -> DataFrame:
+    """Both sides' turns in order for each part of a pair, and as `prompt_turns` how many of the first agree."""
+    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES]
+    agreeing = F.zip_with(*_SIDES, lambda a, b: F.equal_null(a["role"], b["role"]) & F.equal_null(a["text"], b["text"]))
+    shared = F.array_position(F.array_append(agreeing, False), False).cast("int") - 1
+    return turns.groupBy("conv_id", part.alias("part")).agg(*sides).withColumn("prompt_turns", shared)
+
+
+def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """`_with_shared_turns` for conversations of any length. After a part that differs, no turn is shared."""
+    one_side = ["conv_id", "side"]
+    numbered = sequential_key(turns.distinct(), "place", [*one_side, "turn"])
+    placed = join_null_safe(numbered, numbered.groupBy(*one_side).agg(F.min("place").alias("first")), one_side)
+    parts = materialize(_with_shared_turns(placed, F.expr(f"(place - first) DIV {turns_per_row}")), "parts")
+    differing = parts.where(F.col("prompt_turns") < F.greatest(*map(F.size, _SIDES)))
+    forks = differing.groupBy("conv_id").agg(F.min("part").alias("fork"))
+    shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("prompt_turns"))
+    return join_null_safe(parts, forks, ["conv_id"], "left").withColumn("prompt_turns", shared).drop("fork")
 
 
 def _rendered(turns: str, template: ChatTemplate) -> Column:

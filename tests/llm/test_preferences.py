@@ -71,3 +71,10 @@ def test_parts_add_up_to_what_plain_python_renders(spark, turns_per_row):
         for index, text in enumerate([row.prompt, row.chosen, row.rejected, *masked]):
             found[row.conv_id][index] += text
     assert found == expected
+
+
+def test_parts_follow_the_order_of_turns_and_not_their_numbers(spark):
+    chosen = [(1, None, "u", f"{place:02}") for place in range(10)] + [(2, 10**12, "u", "q"), (2, 10**15, "a", "x")]
+    rejected = [(1, 5_000 * place, "u", f"{place:02}") for place in range(5)] + [(2, 0, "u", "q")]
+    rows = sorted(formatted(spark, chosen, rejected, SHORT, 4).collect())
+    assert [row[:3] for row in rows] == [(1, 0, 4), (1, 1, 1), (1, 2, 0), (2, 0, 1)]

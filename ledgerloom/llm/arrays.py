@@ -1,21 +1,25 @@
 """Small array tools: hashing, ragged ranges and sparse rows."""
 
 from collections.abc import Iterable
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_FIRST = np.uint64(0xBF58476D1CE4E5B9)
-_SECOND = np.uint64(0x94D049BB133111EB)
+_FIRST = 0xBF58476D1CE4E5B9
+_SECOND = 0x94D049BB133111EB
 
+ALL_BITS = 2**64 - 1
 
-def scramble(values: np.ndarray) -> np.ndarray:
+Unsigned = TypeVar("Unsigned", np.ndarray, int)
+
+
+def scramble(values: Unsigned) -> Unsigned:
     """A one-to-one hash of unsigned 64-bit values, in which every bit depends on every other."""
-    values = (values ^ (values >> np.uint64(30))) * _FIRST
-    values = (values ^ (values >> np.uint64(27))) * _SECOND
-    return values ^ (values >> np.uint64(31))
+    values = (values ^ values >> 30) * _FIRST & ALL_BITS
+    values = (values ^ values >> 27) * _SECOND & ALL_BITS
+    return values ^ values >> 31
 
 
 def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ledgerloom.llm.arrays import GOLDEN, ragged_range, runs, scramble
+from ledgerloom.llm.arrays import ALL_BITS, GOLDEN, ragged_range, runs, scramble
 from ledgerloom.llm.batches import chunk_slices, decoded, text_bytes, with_computed_columns
 from ledgerloom.llm.characters import code_points
 
@@ -45,8 +45,10 @@ class MergeVocabulary:
 
         cuts = [(text[:cut], text[cut:]) for text in ids for cut in range(1, len(text))]
         cuts = [(left, right) for left, right in cuts if left in ids and right in ids]
-        self.pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in cuts])
-        self.products = np.array([*(ids[left + right] for left, right in cuts), _NO_PIECE], np.int32)
+        products = {(ids[left], ids[right]): ids[left + right] for left, right in cuts}
+        self.merges = {pair: (int(self.ranks[piece]), piece) for pair, piece in products.items()}
+        self.pairs = pd.Index([left << 32 | right for left, right in products])
+        self.products = np.array([*products.values(), _NO_PIECE], np.int32)
         self.neighbours = pd.Index(sorted({ord(left[-1]) << 32 | ord(right[0]) for left, right in cuts}))
 
     def product(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -164,7 +166,7 @@ class _Agendas:
         """Whether the hash spares the candidates at these places."""
         return scramble(self.place_keys[places] + self.candidates[places].astype(np.uint64)) >> 32 >= self.cutoff
 
-    def merge(self, places: np.ndarray, lasts: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, places: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Carry out candidates. Gives the places of the symbols absorbed, and whether any follows in the stretch."""
         absorbed = self.next[places]
         self.symbols[places], self.symbols[absorbed] = self.candidates[places], _MERGED
@@ -195,18 +197,24 @@ class _Agendas:
                 agenda[rows[which], changed[which] - firsts[which]] = self.offer(changed[which])
 
     def work_with_heap(self, start: int, last: int) -> None:
-        """Empty the agenda of one long stretch."""
-        agenda = []
+        """Empty the agenda of one long stretch, a candidate at a time."""
+        stretch, merges = slice(start, last + 1), self.vocabulary.merges
+        symbols, keys = [*self.symbols[stretch].tolist(), _NO_PIECE], self.place_keys[stretch].tolist()
+        following, preceding, agenda = list(range(1, len(symbols))), list(range(-1, len(keys))), []
 
-        def enter(places: np.ndarray) -> None:
-            for entry in zip(self.offer(places).tolist(), places.tolist(), self.candidates[places].tolist()):
-                if entry[0] != _NO_RANK:
-                    heapq.heappush(agenda, entry)
+        def offer(place: int) -> None:
+            if candidate := merges.get((symbols[place], symbols[following[place]])):
+                heapq.heappush(agenda, (candidate[0], place, candidate[1]))
 
-        enter(np.arange(start, last))
+        for place in range(len(keys)):
+            offer(place)
         while agenda:
-            _, place, piece = heapq.heappop(agenda)
-            places = np.array([place])
-            if self.symbols[place] != _MERGED and self.candidates[place] == piece and self.survives(places)[0]:
-                _, followed = self.merge(places, last)
-                enter(np.append(places[followed], self.previous[places[places > start]]))
+            rank, place, piece = heapq.heappop(agenda)
+            is_current = merges.get((symbols[place], symbols[following[place]])) == (rank, piece)
+            if is_current and scramble(keys[place] + piece & ALL_BITS) >> 32 >= self.cutoff:
+                absorbed = following[place]
+                symbols[place], symbols[absorbed] = piece, _MERGED
+                following[place], preceding[following[absorbed]] = following[absorbed], place
+                offer(place)
+                offer(preceding[place])
+        self.symbols[stretch] = symbols[:-1]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.llm.arrays import sum_by
+from ledgerloom.operators.joins import hot_keys
 from ledgerloom.storage.scratch import materialize
 
 _GROUP_BITS = 32
@@ -21,15 +22,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = 16_
     """Add `sequence_id` and `offset` to `pieces` (doc_id, piece, length), so that no sequence exceeds `capacity`.
 
     Pieces are dealt by hash into groups of about `group_pieces`, which are packed independently; each group
-    costs up to about one sequence more than packing all together would. Offsets are gapless from 0, and
-    the result does not depend on the order or partitioning of the input.
+    costs up to about one sequence more than packing all together would. Offsets are gapless from 0. Unless
+    rows are repeated, the result does not depend on the order or partitioning of the input.
 
     Other columns pass through, and repeated rows are each placed. Ties go to the tightest fit. A piece
     whose length is null or not between 1 and `capacity` stays, with a null sequence and offset.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     groups = max(-(-pieces.count() // group_pieces), 1)
-    first_id = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)), _GROUP_BITS)
+    identity = F.xxhash64("doc_id", "piece", "length")
+    [repeated_often] = hot_keys(pieces.select(identity.alias("identity")), "identity")
+    stored_at = pieces.metadataColumn("_metadata")
+    salt = F.when(identity.isin(repeated_often), F.xxhash64(stored_at["file_name"], stored_at["row_index"]))
+    first_id = F.shiftleft(F.pmod(F.coalesce(salt, identity), F.lit(groups)), _GROUP_BITS)
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])

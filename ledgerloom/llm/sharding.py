@@ -58,7 +58,7 @@ def kd_shards(
     group that outweighs both the heaviest row and the share `slack` of the target is exempt: a cut may
     pass through it. Shards miss the target by about that weight at most, so beside a giant row one may be empty.
 
-    Null and negative weights count as 0. Repeated rows stay, in consecutive slots, and other columns pass through.
+    Null and negative weights count as 0. Repeated rows each get a slot, and other columns pass through.
     """
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1 or not dimensions:
         raise ValueError("give at least one dimension, and either a positive target_bytes or a positive shard count")
@@ -69,6 +69,8 @@ def kd_shards(
         df[key].alias("key"),
         F.greatest(df[weight].cast("bigint"), F.lit(0)).alias("weight"),
         F.xxhash64(df[together or key]).alias("group"),
+        F.xxhash64(df[key], point).alias("identity"),
+        F.monotonically_increasing_id().alias("serial"),
         point.alias("point"),
     )
     rows = materialize(rows, "rows")
@@ -86,7 +88,7 @@ def kd_shards(
         brackets = {node: _whole_range(node, boxes[node.first], full_widths) for node in nodes if node.first in boxes}
         levels.append(_weighted_medians(placed, brackets))
         nodes = [side for node in brackets for side in node.sides()]
-    return _with_slots(rows.select("row", "key", _descend(levels).alias("shard")))
+    return _with_slots(rows.select("row", "key", "serial", _descend(levels).alias("shard")))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -111,11 +113,13 @@ def _with_group_positions(rows: DataFrame, heavy: float) -> DataFrame:
     """Move each row to its group's `point`, and give it a `tie` that differs only within groups over `heavy`."""
     summary = F.struct(F.min("point").alias("point"), (F.sum("weight") > heavy).alias("is_heavy"))
     groups = rows.groupBy("group").agg(summary.alias("summary"), F.count("*").alias("rows")).where("rows > 1")
-    [hot] = hot_keys(rows, "group")
-    joined = join_dimension_lookup(rows, "group", groups, "group", "summary", hot, spread_by=["key", "weight", "point"])
-    within_group = F.when(F.col("summary.is_heavy"), F.shiftrightunsigned(F.xxhash64("key", "point"), 64 - _ROW_BITS))
+    hot_groups, repeated_rows = hot_keys(rows, "group", "identity")
+    joined = join_dimension_lookup(rows, "group", groups, "group", "summary", hot_groups, spread_by=["serial"])
+    row_hash = F.xxhash64("identity", F.when(F.col("identity").isin(repeated_rows), F.col("serial")))
+    within_group = F.when(F.col("summary.is_heavy"), F.shiftrightunsigned(row_hash, 64 - _ROW_BITS))
     tie = F.shiftrightunsigned("group", 64 - _TIE_BITS).bitwiseXOR(within_group.otherwise(0))
-    return joined.select("row", "key", "weight", F.coalesce("summary.point", "point").alias("point"), tie.alias("tie"))
+    placed = joined.withColumns({"point": F.coalesce("summary.point", "point"), "tie": tie})
+    return placed.drop("group", "identity", "summary")
 
 
 def _position(dimension: Column) -> Column:
@@ -193,7 +197,7 @@ def _median_bins(placed: DataFrame, brackets: dict[int, dict]) -> DataFrame:
 
 
 def _with_slots(rows: DataFrame) -> DataFrame:
-    numbered = sequential_key(rows, "number", ["shard", "key"])
+    numbered = sequential_key(rows, "number", ["shard", "key", "serial"])
     firsts = dict(numbered.groupBy("shard").agg(F.min("number")).collect())
     slot = F.col("number") - F.get(_constant(_by_node(firsts), "array<bigint>"), "shard")
     return numbered.select("row.*", "shard", slot.alias("slot"))

@@ -76,11 +76,12 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
     marked = with_fingerprints(docs.select("doc_id", "text"), simhash.shingle_words)
     prints = materialize(marked.select(identity.alias("identity"), "fingerprint"), "fingerprints")
-    held = unused_name(docs, "identity")
+    held, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
     staying = _lowest_in_group(prints, F.col("identity"), simhash).where("is_root").select(F.col("lowest").alias(held))
-    kept = docs.withColumn(held, identity).join(staying, held, "semi")
-    first_copy = F.row_number().over(Window.partitionBy(held).orderBy(held)) == 1
-    return kept.withColumn(held, first_copy).where(held).drop(held)
+    # Spark applies this limit in each task before it shuffles, so a row that is repeated many times is no hot key.
+    number = F.row_number().over(Window.partitionBy(held).orderBy(held))
+    once = docs.withColumn(held, identity).withColumn(copy, number).where(F.col(copy) == 1)
+    return once.join(staying, held).drop(held, copy)
 
 
 def fingerprints(texts: Sequence[str], shingle_words: int) -> np.ndarray:

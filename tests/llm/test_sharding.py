@@ -62,6 +62,11 @@ def test_small_groups_stay_together_and_a_hot_one_is_cut(spark):
     assert [group for group, shards in shards_per_group.items() if shards > 1] == [-1]
 
 
+def test_a_row_that_is_repeated_throughout_is_still_spread(spark):
+    found = kd_shards(literal_table(spark, [(None, 1, 1, 10)] * 300, POINTS), ["x"], "size", "id", shards=3).collect()
+    assert shard_sizes(found) == {0: 1_000, 1: 1_000, 2: 1_000}
+
+
 def test_odd_rows_and_kinds_of_dimension(spark):
     day = datetime.date(2024, 1, 1)
     rows = [(1, "a", 0.5, day, 5)] * 2 + [(None,) * 5, (2, "b", float("inf"), day, -3), (3, None, -1.0, None, 10)]

@@ -1,7 +1,8 @@
 """Tokenising documents with a `tokenizers` file, and cutting them into pieces that fit a training sequence."""
 
-from collections.abc import Iterator, Sequence
-from itertools import chain
+import re
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.arrays import ragged_range, sum_by
-from ledgerloom.llm.batches import chunk_slices, decoded, text_bytes, text_chunks
+from ledgerloom.llm.batches import chunk_slices, decoded, text_bytes
 from ledgerloom.llm.words import WHITE_SPACE, split_words
 
 TOKEN = np.dtype("<u4")
@@ -20,7 +21,12 @@ TOKEN = np.dtype("<u4")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _CHUNK_BYTES = 4 << 20
 _REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 1024
+
+# Latin letters, which never combine with a neighbour, and marks that start no contraction or special token.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(ord("İ")))))
+_MARKS = '!"#$%&()*,.:;?'
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[{_MARKS}]+)$"
+_PLAIN_RUN = re.compile(f"[{_LETTERS}]+|[{_MARKS}]+")
 
 
 def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -46,27 +52,43 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2
 
 
 class Encoder:
-    """A tokenizer. If it drops white space, a word's ids do not depend on its neighbours, and are remembered."""
+    """A tokenizer, with two short cuts that are taken only if they give its own ids on a probing text.
+
+    If it drops white space, a word's ids do not depend on its neighbours, and are remembered. If it also
+    spells runs of plain letters, and of plain marks, character by character, those go straight to its model.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        probe = ["It's", "one", "word,", "12", "é"]
-        spaced = self._tokenize([f" {' '.join(probe)}{WHITE_SPACE}{WHITE_SPACE.join(probe)} "])
-        self.drops_white_space = spaced.values == self._tokenize(2 * probe).values
-        self._forget()
+        self.model = self.tokenizer.model
+        self.spelling = {ord(character): self._spelled(character) for character in _LETTERS + _MARKS}
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probe = WHITE_SPACE.join(["", "It's one Word, 12", _LETTERS + _MARKS, *(f"a{token}b" for token in added), ""])
+        for self.drops_white_space, self.spells_plainly in [(True, True), (True, False), (False, False)]:
+            self._forget()
+            if self.encode([probe])[0].tolist() == self._text_ids(probe):
+                break
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
         if not self.drops_white_space:
-            ids = pa.concat_arrays([self._tokenize(chunk) for chunk in text_chunks(texts)])
+            ids = _as_lists(map(self._text_ids, texts))
             return ids.values.to_numpy(), ids.value_lengths().to_numpy()
         words = split_words(texts)
         ids = self._word_ids(words.vocabulary).take(words.numbers)
         return ids.values.to_numpy(), sum_by(words.owners, ids.value_lengths(), len(texts)).astype(np.int64)
 
     def _word_ids(self, words: pa.Array) -> pa.LargeListArray:
+        if not self.spells_plainly:
+            return self._remembered(words)
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        parts = pa.concat_arrays([pc.coalesce(letters, words), marks.fill_null("")]).dictionary_encode()
+        in_turn = self._remembered(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return pa.LargeListArray.from_arrays(in_turn.offsets.to_numpy()[::2], in_turn.values)
+
+    def _remembered(self, words: pa.Array) -> pa.LargeListArray:
         if self.words.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         asked_at = pc.index_in(self.words, words).fill_null(-1).to_numpy()
@@ -74,18 +96,33 @@ class Encoder:
         rows[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         new = words.filter(rows < 0)
         rows[rows < 0] = len(self.words) + np.arange(len(new))
-        calls = (new[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(new), _WORDS_PER_CALL))
-        self.ids = pa.concat_arrays([self.ids, *map(self._tokenize, calls)])
+        self.ids = pa.concat_arrays([self.ids, _as_lists(map(self._part_ids, new.to_numpy(zero_copy_only=False)))])
         self.words = pa.concat_arrays([self.words, new])
         return self.ids.take(rows)
 
     def _forget(self) -> None:
-        self.words, self.ids = pa.array([], pa.large_string()), self._tokenize([])
+        self.words, self.ids = pa.array([], pa.large_string()), _as_lists([])
+
+    def _part_ids(self, part: str) -> list[int]:
+        if self.spells_plainly and _PLAIN_RUN.fullmatch(part):
+            return [token.id for token in self.model.tokenize(part.translate(self.spelling))]
+        return self._text_ids(part)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _spelled(self, text: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
 
-    def _tokenize(self, texts: Sequence[str]) -> pa.LargeListArray:
-        lists = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        offsets = np.cumsum([0, *map(len, lists)])
-        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(lists), TOKEN, offsets[-1]))
+def _as_lists(lists: Iterable[list[int]]) -> pa.LargeListArray:
+    ids, offsets = array("I"), array("q", [0])
+    for each in lists:
+        ids.extend(each)
+        offsets.append(len(ids))
+    return pa.LargeListArray.from_arrays(np.asarray(offsets), np.asarray(ids, TOKEN))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:

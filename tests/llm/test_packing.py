@@ -47,11 +47,11 @@ def sequence_lengths(rows):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text("aB's.1 \t\ń Σ"), min_size=1, max_size=4))
+@given(st.lists(st.text() | st.text(st.characters(max_codepoint=0x17F)) | st.text("aB's.1 \t\ń Σ"), min_size=1, max_size=4))
 def test_remembered_words_give_the_ids_of_the_whole_text(encoder, texts):
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     ids, counts = encoder.encode(texts)
-    assert encoder.drops_white_space
+    assert encoder.drops_white_space and encoder.spells_plainly
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
@@ -59,7 +59,8 @@ def test_a_full_memory_starts_afresh(encoder, monkeypatch):
     expected = encoder.encode([prose(1, 200)])[0].tolist()
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 100)
     encoder.encode(["two words"])
-    assert len(encoder.words) == 2 and encoder.encode([prose(1, 200)])[0].tolist() == expected
+    assert set(encoder.words.to_pylist()) - {""} == {"two", "words"}
+    assert encoder.encode([prose(1, 200)])[0].tolist() == expected
 
 
 @pytest.mark.parametrize("name", [corpus.WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -96,6 +97,12 @@ def test_many_groups_pack_tightly_whatever_the_partitioning(spark):
     assert_same_rows(pack_pieces(pieces.repartition(5), 100, group_pieces=500), packed)
 
 
+def test_a_piece_that_is_repeated_throughout_is_spread_over_the_groups(spark):
+    packed = pack_pieces(literal_table(spark, [(None, 0, 5)] * 2_000, PIECES), 10, group_pieces=200).collect()
+    assert max(Counter(row.sequence_id >> 32 for row in packed).values()) < 300
+    assert len(sequence_lengths(packed)) <= 1_005
+
+
 def test_odd_pieces(spark):
     rows = [(1, 0, 5), (1, 0, 5), (None, None, 10), (2, 0, None), (3, 0, 0), (4, 0, 11)]
     pieces = literal_table(spark, rows, PIECES).withColumns({"OFFSET": F.lit("x"), "extra": F.lit("mine")})

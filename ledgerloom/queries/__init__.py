@@ -8,6 +8,7 @@ from the session too, such as `spark.ledgerloom.actuals_through`; see `Settings`
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,13 @@ TOPICS = "layers files bronze silver finance sales customers quality maintenance
 def all_queries() -> dict[str, Query]:
     """Every query by name, topic by topic."""
     modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

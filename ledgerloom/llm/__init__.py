@@ -5,8 +5,8 @@ operator returns every input row, repeated ones too, with its own columns added.
 same name is replaced and all others pass through. A null text is read as an empty one, bytes that are
 not UTF-8 as U+FFFD, and a table without rows gives a result without rows.
 
-Texts are always read whole. A task works on a small chunk of them at a time, so its memory follows the
-longest single text and not the size of its partition.
+Texts are always read whole. A task takes a small chunk of them at a time, and a long text a passage at a
+time, so its memory is a small multiple of the longest text whatever the size of its partition.
 """
 
 import sys

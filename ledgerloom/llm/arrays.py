@@ -1,6 +1,6 @@
 """Small array tools: hashing, ragged ranges and sparse rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -73,6 +73,16 @@ def count_cells(rows: np.ndarray, columns: np.ndarray, height: int, bits: int) -
     return SparseRows(cells >> bits, cells & ((1 << bits) - 1), counts, height)
 
 
+def add_up(parts: Sequence[SparseRows], bits: int) -> SparseRows:
+    """The sum of one or more results of `count_cells` that have the same shape."""
+    if len(parts) == 1:
+        return parts[0]
+    cells = np.concatenate([part.rows << bits | part.columns for part in parts])
+    cells, numbers = np.unique(cells, return_inverse=True)
+    sums = sum_by(numbers, np.concatenate([part.values for part in parts]), len(cells))
+    return SparseRows(cells >> bits, cells & ((1 << bits) - 1), sums, parts[0].height)
+
+
 def stack(parts: Iterable[SparseRows]) -> SparseRows:
     """Matrices one below the other."""
     rows, columns, values, height = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)], 0

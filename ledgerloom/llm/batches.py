@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 19
+PASSAGE_CHARACTERS = 1 << 20
 
 # What a row weighs beside its text. It bounds the rows in a chunk of empty texts.
 _ROW_BYTES = 256
@@ -29,6 +30,24 @@ def text_chunks(texts: Sequence[str]) -> list[Sequence[str]]:
     return [texts[rows] for rows in chunk_slices([len(text) for text in texts])]
 
 
+def passages(
+    texts: Sequence[str], next_cut: Callable[[str, int], int]
+) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    """The texts in one or more chunks, with long ones cut up: the passages, their texts' numbers and their starts.
+
+    `next_cut` gives the first place, from a given one on, where cutting a text changes no result.
+    """
+    spans = []
+    for owner, text in enumerate(texts):
+        cuts = [0]
+        while len(text) - cuts[-1] > PASSAGE_CHARACTERS:
+            cuts.append(next_cut(text, cuts[-1] + PASSAGE_CHARACTERS))
+        spans += [(owner, start, end) for start, end in pairwise([*cuts, len(text)])]
+    owners, starts, ends = np.array(spans, np.int64).reshape(-1, 3).T
+    for rows in chunk_slices(ends - starts, PASSAGE_CHARACTERS) or [slice(0)]:
+        yield [texts[owner][start:end] for owner, start, end in spans[rows]], owners[rows], starts[rows]
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that no column of `df` has."""
     taken = {column.lower() for column in df.columns}
@@ -87,10 +106,10 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
-def read_texts(batches: Iterator[pa.Array], limit: int = CHUNK_BYTES) -> Iterator[list[str]]:
+def read_texts(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
     """Batches of `text_bytes` as chunks of strings."""
     for batch in batches:
-        for rows in chunk_slices(pc.binary_length(batch), limit):
+        for rows in chunk_slices(pc.binary_length(batch)):
             yield decoded(batch[rows])
 
 

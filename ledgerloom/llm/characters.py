@@ -1,17 +1,20 @@
-"""A chunk of texts as one array of code points, from which words, lines and n-grams are cut without a loop."""
+"""Texts as arrays of code points, from which words, lines and n-grams are cut without a loop."""
 
+import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
 from ledgerloom.llm.arrays import GOLDEN, scramble
+from ledgerloom.llm.batches import passages
 
 # Kinds of character. Letters come first and digits next, so that either set is a range.
 LOWER, UPPER, DIGIT, PUNCTUATION, SYMBOL, SPACE = KINDS = range(6)
 
 # The punctuation that running prose has. Other marks, such as # and *, count as symbols.
 _PROSE_MARKS = ".,;:'\"()-–—’“”«»¿¡。、，"
+_AFTER_SPACE = re.compile(r"(?<=\s)")
 
 
 def code_points(text: str) -> np.ndarray:
@@ -19,7 +22,8 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def _kind(character: str) -> int:
+def kind_of(character: str) -> int:
+    """Which of the `KINDS` a character is."""
     category = unicodedata.category(character)
     if category[0] in "LM":
         return UPPER if category == "Lu" else LOWER
@@ -31,14 +35,14 @@ def _kind(character: str) -> int:
 
 
 class Characters:
-    """Texts laid end to end, each closed by a line break, with the kind and the text of every character."""
+    """Passages laid end to end, with the kind of every character and the number of the text that owns it."""
 
-    def __init__(self, texts: Sequence[str]):
-        self.points = code_points("\n".join([*texts, ""]))
-        self.owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) + 1 for text in texts])
+    def __init__(self, texts: Sequence[str], owners: np.ndarray):
+        self.points = code_points("".join(texts))
+        self.owners = np.repeat(owners.astype(np.int32), [len(text) for text in texts])
         seen = np.bincount(self.points)
         kinds = np.zeros(len(seen), np.uint8)
-        kinds[seen > 0] = [_kind(chr(point)) for point in np.flatnonzero(seen)]
+        kinds[seen > 0] = [kind_of(chr(point)) for point in np.flatnonzero(seen)]
         self.kinds = kinds[self.points]
 
     def hasher(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -51,3 +55,15 @@ class Characters:
         sums = np.zeros(len(self.points) + 1, np.uint64)
         np.cumsum(powers * (self.points + 1), out=sums[1:])
         return lambda starts, ends: scramble((sums[ends] - sums[starts]) * undo[starts])
+
+
+def read_characters(texts: Sequence[str]) -> Iterator[Characters]:
+    """All characters of the texts in order, each text closed by a line break. Long texts are cut between words."""
+    closed = [f"{text}\n" for text in texts]
+    for chunk, owners, _ in passages(closed, lambda text, place: _AFTER_SPACE.search(text, place).start()):
+        yield Characters(chunk, owners)
+
+
+def gather(texts: Sequence[str], extract: Callable[[Characters], Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """The arrays that `extract` makes from `read_characters`, each joined over all texts."""
+    return [np.concatenate(parts) for parts in zip(*map(extract, read_characters(texts)))]

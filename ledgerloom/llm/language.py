@@ -15,14 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import GOLDEN, SparseRows, count_cells, sum_by, top_bits
+from ledgerloom.llm.arrays import GOLDEN, SparseRows, add_up, count_cells, sum_by, top_bits
 from ledgerloom.llm.batches import sum_over_texts, text_chunks, with_text_columns
-from ledgerloom.llm.characters import UPPER, Characters
+from ledgerloom.llm.characters import UPPER, read_characters
 from ledgerloom.llm.sampling import Sample, labelled_sample
 
 UNDETERMINED = "und"
 
-_LONGEST_NGRAM = 3
 _BUCKET_BITS = 18
 _CALIBRATION_SHARE = 0.2
 _LONGEST_EXCERPT_WORDS = 12
@@ -169,19 +168,22 @@ def _follow_the_leader(
 
 
 def _ngram_counts(texts: Sequence[str]) -> SparseRows:
-    """Hashed n-grams of each text's letters in lower case, with one space for whatever stands around a word."""
-    characters = Characters([f" {text.lower()}" for text in texts])
-    is_letter = characters.kinds <= UPPER
-    kept = np.flatnonzero(is_letter | np.roll(is_letter, 1) | (np.diff(characters.owners, prepend=-1) != 0))
-    points = np.where(is_letter, characters.points, ord(" "))[kept].astype(np.uint64)
-    owners = characters.owners[kept]
-    hashes, rows, buckets = np.zeros(len(points) + 1, np.uint64), [], []
-    for last in range(_LONGEST_NGRAM):
-        hashes = (hashes[:-1] ^ points[last:]) * GOLDEN
-        within_text = owners[: len(hashes)] == owners[last:]
-        rows.append(owners[last:][within_text])
-        buckets.append(top_bits(hashes, _BUCKET_BITS).astype(np.int32)[within_text])
-    return count_cells(np.concatenate(rows), np.concatenate(buckets), len(texts), _BUCKET_BITS)
+    """Hashed 1- to 3-grams of each text's letters in lower case, with one space for whatever stands around a word."""
+    counted, points, owners = [], np.full(2, ord(" "), np.uint64), np.full(1, -1, np.int32)
+    for characters in read_characters([text.lower() for text in texts]):
+        is_letter = characters.kinds <= UPPER
+        kept = np.flatnonzero(is_letter | np.roll(is_letter, 1))
+        # Each n-gram belongs to the text of its last symbol, and may begin in the chunk before.
+        points = np.append(points[-2:], np.where(is_letter, characters.points, ord(" "))[kept])
+        owners = np.append(owners[-1:], characters.owners[kept])
+        singles = points * GOLDEN
+        pairs = (singles[:-1] ^ points[1:]) * GOLDEN
+        within_text = owners[:-1] == owners[1:]
+        triples = ((pairs[:-1] ^ points[2:]) * GOLDEN)[within_text]
+        rows = np.concatenate([owners[1:], owners[1:], owners[1:][within_text]])
+        buckets = [top_bits(hashes, _BUCKET_BITS).astype(np.int32) for hashes in (singles[2:], pairs[1:], triples)]
+        counted.append(count_cells(rows, np.concatenate(buckets), len(texts), _BUCKET_BITS))
+    return add_up(counted, _BUCKET_BITS)
 
 
 def _buckets_once_per_text(texts: Sequence[str]) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.arrays import ragged_range, runs, scramble, sum_by
 from ledgerloom.llm.batches import text_chunks, with_text_columns
 from ledgerloom.llm.chains import fit_chains, forward_backward
-from ledgerloom.llm.characters import KINDS, PUNCTUATION, SPACE, Characters
+from ledgerloom.llm.characters import KINDS, PUNCTUATION, SPACE, Characters, gather, kind_of
 from ledgerloom.llm.sampling import Sample, labelled_sample
 from ledgerloom.llm.words import in_repeated_window
 
@@ -108,18 +108,15 @@ def _describe_lines(texts: Sequence[str]) -> _Lines:
     lengths, count = np.array([len(line) for *_, line in found], int), len(found)
     copies = Counter((owner, line) for owner, _, line in found)
 
-    characters = Characters([line for *_, line in found])
-    by_kind = np.bincount(characters.owners * len(KINDS) + characters.kinds, minlength=count * len(KINDS))
-    starts, ends = runs(characters.kinds != SPACE)
-    line_of = characters.owners[starts].astype(np.int64)
-    words = pd.factorize(characters.hasher()(starts, ends))[0]
+    line_of, words, word_lengths, cells, cell_counts = gather([line for *_, line in found], _words_and_kinds)
+    by_kind, words = sum_by(cells, cell_counts, count * len(KINDS)), pd.factorize(words)[0]
     word_in_line = line_of * len(words) + words
     word_counts = np.bincount(line_of, minlength=count)
     word_flags = [
         np.diff(word_in_line, prepend=-1) == 0,
         pd.Index(word_in_line).duplicated(),
         in_repeated_window(owners[line_of], words),
-        ends - starts == 1,
+        word_lengths == 1,
     ]
     shares = np.column_stack(
         [
@@ -132,7 +129,15 @@ def _describe_lines(texts: Sequence[str]) -> _Lines:
         np.sqrt(shares),
         np.log(lengths) / 8,
         np.log(lengths / word_counts) / 4,
-        characters.kinds[np.cumsum(lengths + 1) - 2] == PUNCTUATION,
+        [kind_of(line[-1]) == PUNCTUATION for *_, line in found],
         [copies[owner, line] > 1 for owner, _, line in found],
     ]
     return _Lines(owners, numbers, lengths, np.column_stack(traits))
+
+
+def _words_and_kinds(characters: Characters) -> list[np.ndarray]:
+    """The line, hash and length of every word, and the pairs of a line and a kind of character with their counts."""
+    starts, ends = runs(characters.kinds != SPACE)
+    counts = np.bincount(characters.owners * len(KINDS) + characters.kinds)
+    words = [characters.owners[starts].astype(np.int64), characters.hasher()(starts, ends), ends - starts]
+    return [*words, np.flatnonzero(counts), counts[counts > 0]]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ledgerloom.llm.arrays import ALL_BITS, GOLDEN, ragged_range, runs, scramble
-from ledgerloom.llm.batches import chunk_slices, decoded, text_bytes, with_computed_columns
+from ledgerloom.llm.batches import chunk_slices, decoded, passages, text_bytes, with_computed_columns
 from ledgerloom.llm.characters import code_points
 
 _SPACE_MARK = "▁"
@@ -55,6 +55,12 @@ class MergeVocabulary:
         """The piece that each pair forms, if any."""
         return self.products[self.pairs.get_indexer(left.astype(np.int64) << 32 | right)]
 
+    def next_cut(self, text: str, place: int) -> int:
+        """The first place from this one on that no merge can cross, or the text's end."""
+        while place < len(text) and ord(text[place - 1]) << 32 | ord(text[place]) in self.neighbours:
+            place += 1
+        return place
+
 
 def read_vocabulary(model_file: str) -> MergeVocabulary:
     """Read a SentencePiece model. The file is needed only where the job is submitted."""
@@ -111,7 +117,29 @@ def decode_pieces(encoded: DataFrame, vocabulary: MergeVocabulary) -> DataFrame:
 
 def encode_texts(vocabulary: MergeVocabulary, texts: Sequence[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
     """The ids of each text, with the merges skipped that its key decides against."""
-    texts = [text and f" {text}" for text in texts]
+    ids, counts = [], np.zeros(len(texts), np.int64)
+    for chunk, owners, starts in passages([text and f" {text}" for text in texts], vocabulary.next_cut):
+        keys_at_starts = keys[owners] + starts.astype(np.uint64) * GOLDEN
+        found, per_passage = _encode_passages(vocabulary, chunk, keys_at_starts, dropout)
+        ids.append(found)
+        np.add.at(counts, owners, per_passage)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), np.concatenate(ids))
+
+
+def decode_ids(vocabulary: MergeVocabulary, ids: pa.ListArray) -> list[str | None]:
+    """The text of each list of ids."""
+    unknown = len(vocabulary.pieces) - 1
+    flat = ids.flatten().fill_null(unknown).to_numpy()
+    pieces = vocabulary.pieces.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
+    offsets = np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))
+    lists = pa.LargeListArray.from_arrays(offsets, pieces, mask=ids.is_null())
+    texts = pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).to_pylist()
+    return [None if text is None else text.decode(errors="replace").removeprefix(" ") for text in texts]
+
+
+def _encode_passages(
+    vocabulary: MergeVocabulary, texts: Sequence[str], keys: np.ndarray, dropout: float
+) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.array([len(text) for text in texts], int)
     joined = "".join(texts)
     points, (owners, places) = code_points(joined), ragged_range(lengths)
@@ -132,18 +160,7 @@ def encode_texts(vocabulary: MergeVocabulary, texts: Sequence[str], keys: np.nda
     pieces = np.flatnonzero(agendas.symbols >= 0)
     ids[first_bytes[pieces]], kept[first_bytes[pieces]] = agendas.symbols[pieces], True
     kept = np.flatnonzero(kept)
-    return pa.ListArray.from_arrays(np.searchsorted(kept, first_bytes[np.append(0, np.cumsum(lengths))]), ids[kept])
-
-
-def decode_ids(vocabulary: MergeVocabulary, ids: pa.ListArray) -> list[str | None]:
-    """The text of each list of ids."""
-    unknown = len(vocabulary.pieces) - 1
-    flat = ids.flatten().fill_null(unknown).to_numpy()
-    pieces = vocabulary.pieces.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
-    offsets = np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))
-    lists = pa.LargeListArray.from_arrays(offsets, pieces, mask=ids.is_null())
-    texts = pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).to_pylist()
-    return [None if text is None else text.decode(errors="replace").removeprefix(" ") for text in texts]
+    return ids[kept], np.diff(np.searchsorted(kept, first_bytes[np.cumsum(lengths)]), prepend=0)
 
 
 class _Agendas:

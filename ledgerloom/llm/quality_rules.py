@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import GOLDEN, runs, sum_by, top_bits
 from ledgerloom.llm.batches import sum_over_texts, with_text_columns
-from ledgerloom.llm.characters import DIGIT, SPACE, Characters
+from ledgerloom.llm.characters import DIGIT, SPACE, Characters, gather
 from ledgerloom.llm.words import STATISTICS, text_statistics
 
 _BUCKET_BITS = 14
@@ -72,10 +72,13 @@ def hashed_ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
     A token is a run of letters and digits, or a run of marks. Case is kept, because shouting is a sign.
     """
-    characters = Characters(texts)
-    words, marks = runs(characters.kinds <= DIGIT), runs((characters.kinds > DIGIT) & (characters.kinds != SPACE))
-    starts, ends = (np.sort(np.concatenate(edges), kind="stable") for edges in zip(words, marks))
-    owners, tokens = characters.owners[starts], characters.hasher()(starts, ends)
+    owners, tokens = gather(texts, _tokens)
     within_text = owners[:-1] == owners[1:]
     pairs = (tokens[:-1] * GOLDEN + tokens[1:])[within_text]
     return np.append(owners, owners[1:][within_text]), top_bits(np.append(tokens, pairs), _BUCKET_BITS)
+
+
+def _tokens(characters: Characters) -> list[np.ndarray]:
+    words, marks = runs(characters.kinds <= DIGIT), runs((characters.kinds > DIGIT) & (characters.kinds != SPACE))
+    starts, ends = (np.sort(np.concatenate(edges), kind="stable") for edges in zip(words, marks))
+    return [characters.owners[starts], characters.hasher()(starts, ends)]

@@ -52,7 +52,7 @@ def kd_shards(
 
     Nodes are split until their `weight` is down to `target_bytes`. Give `shards` instead to make the target
     that share of the total. Widths are relative to the whole table's. Numbers (to six decimals), dates and
-    times keep their order, with null as 0; other `dimensions` are categories, of which null is one.
+    times keep their order, with null as 0; other `dimensions` are categories in hash order, null among them.
 
     Rows that are equal in `together` share a shard, and stand where the lowest of their coordinates do. A
     group that outweighs both the heaviest row and the share `slack` of the target is exempt: a cut may

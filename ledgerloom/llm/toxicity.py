@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import SparseRows, count_cells, runs, scramble, sigmoid, stack, top_bits
 from ledgerloom.llm.batches import text_chunks, with_text_columns
-from ledgerloom.llm.characters import DIGIT, Characters
+from ledgerloom.llm.characters import DIGIT, Characters, gather
 from ledgerloom.llm.optimize import minimize
 from ledgerloom.llm.sampling import Sample, labelled_sample
 
@@ -139,7 +139,11 @@ def counterfactual_pairs(texts: Sequence[str], identity_terms: Sequence[Sequence
 
 def _terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text and the hash of every word and stem, and the number of words in each text."""
-    characters = Characters([text.lower() for text in texts])
+    owners, hashes, word_owners = gather([text.lower() for text in texts], _words_and_stems)
+    return owners, hashes, np.bincount(word_owners, minlength=len(texts))
+
+
+def _words_and_stems(characters: Characters) -> list[np.ndarray]:
     starts, ends = runs(characters.kinds <= DIGIT)
     hash_spans = characters.hasher()
     owners, hashes = [characters.owners[starts]], [scramble(hash_spans(starts, ends))]
@@ -147,8 +151,7 @@ def _terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         stems = starts[ends - starts >= length]
         owners.append(characters.owners[stems])
         hashes.append(hash_spans(stems, stems + length))
-    words = np.bincount(owners[0], minlength=len(texts))
-    return np.concatenate(owners), top_bits(np.concatenate(hashes), _TERM_BITS), words
+    return [np.concatenate(owners), top_bits(np.concatenate(hashes), _TERM_BITS), owners[0]]
 
 
 def _features(texts: Sequence[str], terms: np.ndarray) -> SparseRows:

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerloom.llm.arrays import sum_by
+from ledgerloom.llm.batches import unused_name
 from ledgerloom.operators.joins import hot_keys
 from ledgerloom.storage.scratch import materialize
 
@@ -25,30 +25,28 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = 16_
     costs up to about one sequence more than packing all together would. Offsets are gapless from 0. Unless
     rows are repeated, the result does not depend on the order or partitioning of the input.
 
-    Other columns pass through, and repeated rows are each placed. Ties go to the tightest fit. A piece
-    whose length is null or not between 1 and `capacity` stays, with a null sequence and offset.
+    Other columns, such as the tokens, pass through without entering Python. Repeated rows are each placed, and
+    ties go to the tightest fit. A piece whose length is null or not between 1 and `capacity` stays, with a
+    null sequence and offset.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
-    groups = max(-(-pieces.count() // group_pieces), 1)
-    identity = F.xxhash64("doc_id", "piece", "length")
-    [repeated_often] = hot_keys(pieces.select(identity.alias("identity")), "identity")
-    stored_at = pieces.metadataColumn("_metadata")
-    salt = F.when(identity.isin(repeated_often), F.xxhash64(stored_at["file_name"], stored_at["row_index"]))
-    first_id = F.shiftleft(F.pmod(F.coalesce(salt, identity), F.lit(groups)), _GROUP_BITS)
-
-    def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        lengths = group["length"].fill_null(0).to_numpy()
-        fits = (lengths >= 1) & (lengths <= capacity)
-        sequences, offsets = np.zeros((2, len(lengths)), np.int64)
-        sequences[fits] = pack_lengths(lengths[fits], capacity)
-        offsets[fits] = _offsets(sequences[fits], lengths[fits])
-        ids = pa.array(group["sequence_id"].to_numpy() + sequences, mask=~fits)
-        placed = group.drop_columns("sequence_id").append_column("sequence_id", ids)
-        return placed.append_column("offset", pa.array(offsets, mask=~fits))
-
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return pieces.withColumn("sequence_id", first_id).groupBy("sequence_id").applyInArrow(pack, schema)
+    row, pieces = unused_name(pieces, "row"), pieces.drop("sequence_id", "offset")
+    pieces = materialize(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
+    identity = F.xxhash64("doc_id", "piece", "length").alias("identity")
+    sizes = pieces.select(F.col(row).alias("row"), "doc_id", "piece", "length", identity)
+    [repeated_often] = hot_keys(sizes, "identity")
+    salt = F.when(F.col("identity").isin(repeated_often), F.xxhash64("row"))
+    group = F.pmod(F.coalesce(salt, "identity"), F.lit(max(-(-sizes.count() // group_pieces), 1)))
+
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        lengths = table["length"].to_numpy()
+        sequences = pack_lengths(lengths, capacity)
+        ids = table["group"].to_numpy() << _GROUP_BITS | sequences
+        return pa.table({row: table["row"], "sequence_id": ids, "offset": _offsets(sequences, lengths)})
+
+    grouped = sizes.where(F.col("length").between(1, capacity)).withColumn("group", group).groupBy("group")
+    places = grouped.applyInArrow(pack, f"`{row}` bigint, sequence_id bigint, offset bigint")
+    return pieces.join(places, row, "left").drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

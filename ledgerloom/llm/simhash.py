@@ -73,15 +73,16 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
 
     Of repeated rows, one stays. Texts are shuffled once, evenly, by their ids.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    key = F.concat_ws(":", F.xxhash64("text"), "doc_id")
+    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key.alias("key"))
     marked = with_fingerprints(docs.select("doc_id", "text"), simhash.shingle_words)
-    prints = materialize(marked.select(identity.alias("identity"), "fingerprint"), "fingerprints")
-    held, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
-    staying = _lowest_in_group(prints, F.col("identity"), simhash).where("is_root").select(F.col("lowest").alias(held))
+    prints = materialize(marked.select(precedence.alias("precedence"), "fingerprint"), "fingerprints")
+    firsts = _lowest_in_group(prints, F.col("precedence"), simhash).where("is_root")
+    held, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     # Spark applies this limit in each task before it shuffles, so a row that is repeated many times is no hot key.
     number = F.row_number().over(Window.partitionBy(held).orderBy(held))
-    once = docs.withColumn(held, identity).withColumn(copy, number).where(F.col(copy) == 1)
-    return once.join(staying, held).drop(held, copy)
+    once = docs.withColumn(held, key).withColumn(copy, number).where(F.col(copy) == 1)
+    return once.join(firsts.select(F.col("lowest.key").alias(held)), held).drop(held, copy)
 
 
 def fingerprints(texts: Sequence[str], shingle_words: int) -> np.ndarray:

@@ -13,7 +13,7 @@ from ledgerloom.llm import queries
 from ledgerloom.llm.bit_slices import close_pairs
 from ledgerloom.llm.simhash import SimHash, drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from ledgerloom.sources.tables import literal_table
-from tests.llm.support import WORD, column_by_id, documents, odd_documents, odd_rows, prose
+from tests.llm.support import WORD, column_by_id, documents, odd_documents, odd_rows, plan_of, prose
 from tests.support.tables import assert_same_rows
 
 UNSIGNED = 2**64 - 1
@@ -77,7 +77,7 @@ def test_chains_of_near_copies_and_a_hot_group_of_exact_ones(spark):
 
 
 def test_odd_rows(spark):
-    docs = odd_documents(spark, "fingerprint", "component_id", "identity", "lowest")
+    docs = odd_documents(spark, "fingerprint", "component_id", "key", "copy", "lowest")
     lowest = {1: 0, 2: 0, 5: 4}
     found = [(key, value & UNSIGNED, group) for key, value, group in near_duplicate_groups(docs).collect()]
     assert_same_rows(found, [(key, plain_fingerprint(text), lowest.get(key, key)) for key, text in odd_rows()])
@@ -86,6 +86,12 @@ def test_odd_rows(spark):
     assert_same_rows(kept, docs.where(F.isnull("doc_id") | ~F.col("doc_id").isin(*lowest)).distinct())
 
 
+def test_texts_are_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(drop_near_duplicates(documents(spark, ["a", "b"])))
+    assert len(re.findall(r"Exchange hashpartitioning\(key#", plan)) == 2 and "Partial" in plan
+
+
 def test_settings_that_could_not_end_are_refused():
     with pytest.raises(ValueError):
         SimHash(radius=3, bucket_limit=4)

@@ -68,7 +68,7 @@ class SparseRows(NamedTuple):
 
 def count_cells(rows: np.ndarray, columns: np.ndarray, height: int, bits: int) -> SparseRows:
     """How often each pair of a row and a column below `2 ** bits` occurs."""
-    kind = np.int32 if height << bits < 1 << 31 else np.int64
+    kind = np.int32 if (height + 1) << bits < 1 << 31 else np.int64
     cells, counts = np.unique(rows.astype(kind) << bits | columns.astype(kind), return_counts=True)
     return SparseRows(cells >> bits, cells & ((1 << bits) - 1), counts, height)
 

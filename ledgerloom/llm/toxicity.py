@@ -8,7 +8,7 @@ is added to the logistic loss (counterfactual logit pairing: Garg et al., AIES 2
 
 import random
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import compress
 
@@ -46,7 +46,7 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 _SHORT_TEXT_WORDS = 100
 
 # The log-likelihood ratio below which a term's excess in toxic texts is taken for chance.
-_LEAST_EVIDENCE = 3
+_LEAST_EVIDENCE = 1.5
 
 # Before any label is seen, a text is more likely clean than toxic.
 _PRIOR_LOG_ODDS = -1
@@ -97,7 +97,7 @@ def train_toxicity(
     pairing: float,
     max_terms: int = 4096,
     l1: float = 0.01,
-    l2: float = 0.1,
+    l2: float = 0.3,
 ) -> ToxicityModel:
     """Fit the weights of the `max_terms` terms that lean most to the toxic texts. Both labels weigh the same in all."""
     toxic = sample.labels == 1
@@ -154,30 +154,36 @@ def _words_and_stems(characters: Characters) -> list[np.ndarray]:
     return [np.concatenate(owners), top_bits(np.concatenate(hashes), _TERM_BITS), owners[0]]
 
 
+def _strengths(counts: SparseRows, words: np.ndarray) -> SparseRows:
+    """Term counts as values up to 1. They are weighed down by less than the length, so abuse shows in a long text."""
+    return counts._replace(values=np.tanh(counts.values * (1 + words[counts.rows] / _SHORT_TEXT_WORDS) ** -0.75))
+
+
 def _features(texts: Sequence[str], terms: np.ndarray) -> SparseRows:
-    """Term counts, weighed down by less than the length, so that abuse still shows in a long text."""
     owners, hashes, words = _terms(texts)
     columns = pd.Index(terms).get_indexer(hashes)
-    counts = count_cells(owners[columns >= 0], columns[columns >= 0], len(texts), len(terms).bit_length())
-    return counts._replace(values=np.log1p(counts.values * (1 + words[counts.rows] / _SHORT_TEXT_WORDS) ** -0.75))
+    known = columns >= 0
+    return _strengths(count_cells(owners[known], columns[known], len(texts), len(terms).bit_length()), words)
 
 
-def _texts_per_term(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The terms in order, and how many different texts have each."""
-    chunks = text_chunks(sorted(set(texts)))
-    found = (count_cells(*_terms(chunk)[:2], len(chunk), _TERM_BITS).columns for chunk in chunks)
-    return np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+def _term_totals(texts: Iterable[str]) -> pd.DataFrame:
+    """For each term, the `sum` of its strengths in the different texts, and the `count` of those that have it."""
+    totals = []
+    for chunk in text_chunks(sorted(set(texts))) or [[]]:
+        owners, hashes, words = _terms(chunk)
+        found = _strengths(count_cells(owners, hashes, len(chunk), _TERM_BITS), words)
+        totals.append(pd.Series(found.values).groupby(found.columns, sort=False).agg(["sum", "count"]))
+    return pd.concat(totals).groupby(level=0).sum()
 
 
 def _telling_terms(texts: Sequence[str], toxic: np.ndarray, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose excess in toxic texts is least likely to be chance, and the log odds ratio of each."""
-    terms, hits = _texts_per_term(list(compress(texts, toxic)))
-    clean_terms, clean_counts = _texts_per_term(list(compress(texts, ~toxic)))
-    misses = np.append(clean_counts, 0)[pd.Index(clean_terms).get_indexer(terms)]
-    expected = (hits.sum() + 1) / (hits.sum() + clean_counts.sum() + 2)
-    observed = (hits + 2 * expected) / (hits + misses + 2)
+    """The terms whose excess in several toxic texts is least likely to be chance, and the log odds ratio of each."""
+    in_toxic, in_clean = _term_totals(compress(texts, toxic)), _term_totals(compress(texts, ~toxic))["sum"]
+    hits, misses = in_toxic["sum"].to_numpy(), in_clean.reindex(in_toxic.index, fill_value=0).to_numpy()
+    expected = (hits.sum() + 1) / (hits.sum() + in_clean.sum() + 2)
+    observed = (hits + expected) / (hits + misses + 1)
     per_hit, per_miss = np.log(observed / expected), np.log((1 - observed) / (1 - expected))
-    evidence = np.where(observed > expected, hits * per_hit + misses * per_miss, 0)
+    evidence = np.where((observed > expected) & (in_toxic["count"] > 1), hits * per_hit + misses * per_miss, 0)
     best = np.argsort(-evidence, kind="stable")[:max_terms]
     best = best[evidence[best] > _LEAST_EVIDENCE]
-    return terms[best], (per_hit - per_miss)[best]
+    return in_toxic.index.to_numpy()[best], (per_hit - per_miss)[best]

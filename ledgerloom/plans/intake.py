@@ -2,7 +2,8 @@
 
 `check_exports` and `check_workbooks` give each file a `problem`, null if it is fit. The other
 functions take such checked files and turn the fit ones into the shapes of the row tables, with the
-file's id as `sheet_id`. A file is one row until its layout is settled, so loading takes no shuffle.
+file's id as `sheet_id`. An export is one row, and a workbook one row per page. Either holds all that
+settles its layout, so loading takes no shuffle.
 """
 
 from collections.abc import Mapping
@@ -18,9 +19,12 @@ from ledgerloom.plans import layouts
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.csv_files import split_records
 from ledgerloom.sources.landing import ALL_KINDS, CSV, FILE_COLUMNS, XLSX, FileSource, Kinds, is_named_as
-from ledgerloom.sources.xlsx_files import open_workbooks
+from ledgerloom.sources.xlsx_files import PAGE_ROWS, open_workbooks
 from ledgerloom.storage.scratch import materialize
 
+# An expense sheet's layout depends on all of its rows.
+_WHOLE_TAB = layouts.FINANCE_TABS["expenses"]
+
 
 def check_exports(files: DataFrame) -> DataFrame:
     """Split CSV files into `rows`, and say why each is unfit for its kind."""
@@ -34,10 +38,10 @@ def check_exports(files: DataFrame) -> DataFrame:
         .when(kind == "targets", layouts.target_problem(F.get(rows, layouts.HEADER_ROW["targets"])))
         .otherwise("unknown_kind")
     )
-    return split_records(files).withColumn("problem", problem)
+    return split_records(files).withColumns({"skipped": F.lit(0), "problem": problem})
 
 
-def check_workbooks(files: DataFrame, all_tabs: bool = False) -> DataFrame:
+def check_workbooks(files: DataFrame, all_tabs: bool = False, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Open XLSX files into the `tabs` that a load can use, or all, and say why each is unfit for its kind."""
     kind, header = F.col("file_kind"), F.get(F.get("tabs", 0)["rows"], 0)
     revenue, expenses = (_tab_rows(tab) for tab in layouts.FINANCE_TABS.values())
@@ -50,7 +54,9 @@ def check_workbooks(files: DataFrame, all_tabs: bool = False) -> DataFrame:
         .when(revenue.isNull() | expenses.isNull(), "missing_tab")
         .otherwise(F.coalesce(_revenue_problem(revenue), _expense_problem(expenses)))
     )
-    return open_workbooks(files, None if all_tabs else list(layouts.FINANCE_TABS.values())).withColumn("problem", problem)
+    tab_names = None if all_tabs else list(layouts.FINANCE_TABS.values())
+    pages = open_workbooks(files, tab_names, [_WHOLE_TAB], page_rows)
+    return pages.withColumn("problem", problem)
 
 
 def open_files(spark: SparkSession, files: FileSource, kinds: Kinds) -> list[DataFrame]:
@@ -69,7 +75,7 @@ def fit_files(checked: DataFrame, kind: str) -> DataFrame:
 
 def unfit_files(checked: DataFrame) -> DataFrame:
     """The checked files that give no rows, with the `reason`."""
-    return checked.where(F.isnotnull("problem")).select(*FILE_COLUMNS, F.col("problem").alias("reason"))
+    return _first_pages(checked).where(F.isnotnull("problem")).select(*FILE_COLUMNS, F.col("problem").alias("reason"))
 
 
 def unopened_files(listing: DataFrame, loaded: Kinds) -> DataFrame:
@@ -89,7 +95,7 @@ def file_statuses(checked: DataFrame) -> DataFrame:
 
     `copy_of` is the lowest id among the branch's earlier files of that kind and content.
     """
-    files = materialize(checked.select(*FILE_COLUMNS, "digest", "problem"), "file-digests")
+    files = materialize(_first_pages(checked).select(*FILE_COLUMNS, "digest", "problem"), "file-digests")
     same = ["branch_id", "file_kind", "digest"]
     originals = files.groupBy(*same).agg(F.min("file_id").alias("original"))
     resent = F.col("original") < F.col("file_id")
@@ -132,7 +138,7 @@ def revenue_rows(exports: DataFrame) -> DataFrame:
     return (
         fit_files(exports, "revenue")
         .withColumn("positions", headers.named_positions(F.get("rows", 0)))
-        .select("file_id", "branch_id", "ano", "positions", F.posexplode("rows").alias("row_pos", "cells"))
+        .select("file_id", "branch_id", "ano", "skipped", "positions", F.posexplode("rows").alias("row_pos", "cells"))
         .where(F.col("row_pos") > 0)
         .select(*_row_identity(), F.col("ano").alias("filed_year"), *cells)
     )
@@ -191,18 +197,25 @@ def header_census(exports: DataFrame) -> DataFrame:
 
 def workbook_cells(workbooks: DataFrame) -> DataFrame:
     """Each filled cell of each tab of the readable workbooks, as either `cell_text` or `cell_number`."""
+    is_repeated = (F.col("skipped") > 0) & ((F.col("row_pos") == 0) | (F.col("tab_name") == _WHOLE_TAB))
     return (
-        workbooks.select("file_id", F.posexplode("tabs").alias("tab_pos", "tab"))
-        .select("file_id", "tab_pos", F.col("tab.name").alias("tab_name"), "tab.rows", "tab.numbers")
+        workbooks.select("file_id", "skipped", F.posexplode("tabs").alias("tab_pos", "tab"))
+        .select("file_id", "skipped", "tab_pos", F.col("tab.name").alias("tab_name"), "tab.rows", "tab.numbers")
         .select("*", F.posexplode(F.arrays_zip("rows", "numbers")).alias("row_pos", "line"))
+        .where(~is_repeated)
+        .withColumn("row_pos", _position_in_sheet())
         .select("*", F.posexplode("line.rows").alias("col_pos", "stored"))
         .where(F.isnotnull("stored"))
         .withColumn("cell_number", F.get("line.numbers", "col_pos"))
         .withColumn("cell_text", F.when(F.isnull("cell_number"), F.col("stored")))
-        .drop("rows", "numbers", "line", "stored")
+        .drop("skipped", "rows", "numbers", "line", "stored")
     )
 
 
+def _first_pages(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("skipped") == 0)
+
+
 def _name_problem() -> Column:
     return F.when(F.isnull("file_id") | F.isnull("branch_id"), "bad_file_name")
 
@@ -234,8 +247,9 @@ def _marker_position(rows: Column) -> Column:
 def _records(sheets: DataFrame, *layout: str) -> DataFrame:
     described = ["ano", *layout, "footer_pos"]
     return (
-        sheets.withColumn("footer_pos", F.size("rows") - 1)
-        .select("file_id", "branch_id", *described, F.posexplode("rows").alias("row_pos", "cells"))
+        _first_pages(sheets)
+        .withColumn("footer_pos", F.size("rows") - 1)
+        .select("file_id", "branch_id", "skipped", *described, F.posexplode("rows").alias("row_pos", "cells"))
         .select(*_row_identity(), *described, "cells")
     )
 
@@ -245,7 +259,11 @@ def _label_problem(header: Column, labels: Mapping[str, str]) -> Column:
 
 
 def _row_identity() -> list[Column]:
-    return [F.col("file_id").alias("sheet_id"), F.col("row_pos").cast("bigint"), F.col("branch_id")]
+    return [F.col("file_id").alias("sheet_id"), _position_in_sheet(), F.col("branch_id")]
+
+
+def _position_in_sheet() -> Column:
+    return (F.col("row_pos") + F.col("skipped")).cast("bigint").alias("row_pos")
 
 
 def _amount_cells() -> list[Column]:
@@ -259,7 +277,7 @@ def _labelled_lines(workbooks: DataFrame, kind: str, labels: Mapping[str, str])
     return (
         fit_files(workbooks, kind)
         .withColumn("tab", F.get("tabs", 0))
-        .select("file_id", "branch_id", "ano", "tab.rows", "tab.numbers")
+        .select("file_id", "branch_id", "ano", "skipped", "tab.rows", "tab.numbers")
         .withColumn("positions", headers.positions_of(F.get("rows", 0), list(labels)))
         .select("*", F.posexplode(F.arrays_zip("rows", "numbers")).alias("row_pos", "line"))
         .where(F.col("row_pos") > 0)

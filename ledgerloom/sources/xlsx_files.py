@@ -7,21 +7,28 @@ the stored cell texts; finding headers, checking layouts and typing values are S
 import posixpath
 import sys
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from functools import partial
 from io import BytesIO
+from itertools import islice, repeat
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Sends this module's code along with its tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TABS = "tabs array<struct<name: string, rows: array<array<string>>, numbers: array<array<double>>>>"
+PAGE_ROWS = 10_000
+
+# The texts of a row's cells, and their values where they are numeric.
+Row = tuple[list[str | None], list[float | None]]
+
+_PAGE = "tabs array<struct<name: string, rows: array<array<string>>, numbers: array<array<double>>>>, skipped int"
 
 # The size of a sheet in the XLSX format.
 _MAX_ROWS = 1_048_576
@@ -30,42 +37,69 @@ _MAX_COLUMNS = 16_384
 _DAMAGE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
 
 
-def open_workbooks(files: DataFrame, tab_names: Collection[str] | None = None) -> DataFrame:
+def open_workbooks(
+    files: DataFrame,
+    tab_names: Collection[str] | None = None,
+    whole_tabs: Collection[str] = (),
+    page_rows: int = PAGE_ROWS,
+) -> DataFrame:
     """Replace each file's `content` with `tabs`, in the workbook's own order; null if it is damaged.
 
     A tab has a `name`, its `rows` of cell texts down to the last used one, and `numbers`, which has
     the same shape and is filled where a cell is numeric. Omitted rows and cells are put back.
 
-    Given `tab_names`, only those tabs and the first keep their rows. The others are just checked for damage.
+    A long workbook comes as several *pages*. On each, a tab has its top row and the next `page_rows` after
+    those `skipped`; only the `whole_tabs` are complete on every page. Given `tab_names`, only those tabs and
+    the first have any rows. The others are just checked for damage.
     """
-    tabs = StructType.fromDDL(_TABS)["tabs"]
-    arrow_type = to_arrow_type(tabs.dataType)
+    page = StructType.fromDDL(_PAGE)
+    arrow_schema = to_arrow_schema(page)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             described = batch.drop_columns("content")
             for index, content in enumerate(batch["content"]):
-                opened = pa.array([_tabs(content.as_py(), tab_names)], arrow_type)
-                yield described.slice(index, 1).append_column("tabs", opened)
+                for number, tabs in enumerate(_pages(content.as_py(), tab_names, whole_tabs, page_rows)):
+                    opened = pa.record_batch([[tabs], [number * page_rows]], arrow_schema)
+                    columns = described.slice(index, 1).columns + opened.columns
+                    yield pa.record_batch(columns, described.column_names + opened.column_names)
 
-    return files.mapInArrow(unpack, StructType([*files.drop("content").schema, tabs]))
+    return files.mapInArrow(unpack, StructType([*files.drop("content").schema, *page]))
 
 
-def _tabs(content: bytes, tab_names: Collection[str] | None) -> list[tuple] | None:
+def _pages(
+    content: bytes, tab_names: Collection[str] | None, whole_tabs: Collection[str], page_rows: int
+) -> Iterator[list[tuple] | None]:
+    """The first page comes only once all of the file has proved sound, so tabs that go on are read a second time."""
+    first_page, rests = [], []
     try:
-        with ZipFile(BytesIO(content)) as archive:
-            book = _related_parts(archive, "")["officeDocument"]
-            parts = _related_parts(archive, book)
-            strings = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-            shared = [_joined_runs(item) for item in strings]
-            tabs = []
-            for sheet in _elements(archive, book, "sheet"):
-                attributes = {_local(name): value for name, value in sheet.items()}
-                keep = not tabs or tab_names is None or attributes["name"] in tab_names
-                tabs.append((attributes["name"], *_sheet(archive, parts[attributes["id"]], shared, keep)))
-            return tabs
+        for name, read in _tab_readers(ZipFile(BytesIO(content))):
+            rows, wanted = read(), not first_page or tab_names is None or name in tab_names
+            size = None if name in whole_tabs else 1 + page_rows
+            first_page.append((name, list(islice(rows, size)) if wanted else []))
+            goes_on = sum(1 for _ in rows) > 0
+            rests.append(islice(read(), 1 + page_rows, None) if wanted and goes_on else ())
     except _DAMAGE:
-        return None
+        yield None
+        return
+    always = [(name, rows if name in whole_tabs else rows[:1]) for name, rows in first_page]
+    yield [_tab(name, rows) for name, rows in first_page]
+    while any(further := [list(islice(rest, page_rows)) for rest in rests]):
+        yield [_tab(name, rows + more) for (name, rows), more in zip(always, further)]
+
+
+def _tab(name: str, rows: list[Row]) -> tuple:
+    return name, [texts for texts, _ in rows], [numbers for _, numbers in rows]
+
+
+def _tab_readers(archive: ZipFile) -> Iterator[tuple[str, Callable[[], Iterator[Row]]]]:
+    book = _related_parts(archive, "")["officeDocument"]
+    parts = _related_parts(archive, book)
+    strings = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+    shared = [_joined_runs(item) for item in strings]
+    for sheet in _elements(archive, book, "sheet"):
+        attributes = {_local(name): value for name, value in sheet.items()}
+        yield attributes["name"], partial(_rows, archive, parts[attributes["id"]], shared)
 
 
 def _local(name: str) -> str:
@@ -103,24 +137,25 @@ def _joined_runs(item: ElementTree.Element) -> str:
     return text
 
 
-def _sheet(archive: ZipFile, part: str, shared: list[str], keep: bool) -> tuple[list, list]:
-    texts, numbers = {}, {}
-    row_pos = -1
+def _rows(archive: ZipFile, part: str, shared: list[str]) -> Iterator[Row]:
+    row_pos = last_used = -1
     for row in _elements(archive, part, "row"):
         row_pos = _within(_MAX_ROWS, int(row.get("r", row_pos + 2)) - 1)
         col_pos = -1
-        row_texts, row_numbers = [], []
+        texts, numbers = [], []
         for cell in row:
             col_pos = _column_position(address) if (address := cell.get("r")) else col_pos + 1
             kind = cell.get("t", "n")
             if text := _cell_text(cell, kind, shared):
-                _put(row_texts, col_pos, text)
+                _put(texts, col_pos, text)
                 if kind == "n":
-                    _put(row_numbers, col_pos, float(text))
-        if row_texts and keep:
-            texts[row_pos], numbers[row_pos] = row_texts, row_numbers
-    used = range(max(texts, default=-1) + 1)
-    return [texts.get(row_pos, []) for row_pos in used], [numbers.get(row_pos, []) for row_pos in used]
+                    _put(numbers, col_pos, float(text))
+        if texts:
+            if row_pos <= last_used:
+                raise ValueError("rows out of order")
+            yield from repeat(([], []), row_pos - last_used - 1)
+            yield texts, numbers
+            last_used = row_pos
 
 
 def _cell_text(cell: ElementTree.Element, kind: str, shared: list[str]) -> str | None:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.plans import intake
+from ledgerloom.plans import finance_files, intake
 from ledgerloom.sources import landing
 from ledgerloom.sources.csv_files import scan_csv, split_records, write_csv
 from ledgerloom.sources.tables import literal_table
@@ -53,12 +53,29 @@ def test_workbook_cells_of_every_type(spark):
         '<row><c t="s"><v>7</v></c></row>',
         '<row r="9999999999"><c><v>1</v></c></row>',
         "<row><c><v>x</v></c></row>",
+        '<row r="2"><c><v>1</v></c></row><row r="1"><c><v>1</v></c></row>',
+        '<row r="50000"><c><v>1</v></c></row><row><c><v>x</v></c></row>',
     ],
 )
 def test_a_damaged_tab_makes_the_workbook_unreadable(spark, body):
     assert opened(spark, open_workbooks, xlsx_bytes({"Boa": [[1]], "Ruim": body})) is None
 
 
+def test_workbooks_give_the_same_rows_in_pages_of_any_size(spark, awkward_dir):
+    files = landing.read_archive(spark, awkward_dir, landing.XLSX)
+    whole, paged = (intake.check_workbooks(files, all_tabs=True, page_rows=rows) for rows in (1_000, 7))
+    assert paged.count() > 2 * whole.count()
+    for read in (intake.contract_rows, intake.workbook_cells, intake.unfit_files, finance_files.workbook_lines):
+        assert tuples(read(paged)) == tuples(read(whole)) != []
+
+
+def test_a_long_tab_comes_in_bounded_pages_and_an_unused_one_not_at_all(spark):
+    content = xlsx_bytes({"Vendas": [[row] for row in range(11)], "Notas": [["x"]] * 99})
+    pages = open_workbooks(literal_table(spark, [(content,)], "content binary"), tab_names=[], page_rows=4).collect()
+    sizes = [(page.skipped, [len(tab.rows) for tab in page.tabs]) for page in pages]
+    assert sizes == [(0, [5, 0]), (4, [5, 0]), (8, [3, 0])]
+
+
 def test_landing_an_archive_loses_nothing(spark, awkward_dir, folder):
     place = folder / "área de entrada"
     for extension in (landing.CSV, landing.XLSX):

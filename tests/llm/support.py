@@ -36,8 +36,8 @@ ODD_TEXTS = [
     "two WORDS",
     "12345 !!! ___",
     "  spaces   around\tand\n\nbetween  ",
-    "no break space\x1cand\x85controls\x00too",
-    "İstanbul ΣΟΦΟΣ Straße ﬁ é ́alone 😀👩‍👩‍👧 漢字かな",
+    "no\xa0break\u2003space\x1cand\x85controls\x00too",
+    "İstanbul ΣΟΦΟΣ Straße ﬁ e\u0301 \u0301alone 😀👩\u200d👩\u200d👧 漢字かな",
     "marks ▁of▁ <s> </s> <unk> <0x41> <|endoftext|> a<|startoftext|>b it's 'S",
     "same line\nsame line\n\n\nsame line\r\n \n ",
     "a" * 3_000,

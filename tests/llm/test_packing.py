@@ -21,6 +21,7 @@ from tests.llm.support import column_by_id, odd_documents, odd_rows, prose
 from tests.support.tables import assert_same_rows
 
 PIECES = "doc_id bigint, piece int, length bigint"
+TEXTS = st.text() | st.text(st.characters(max_codepoint=0x17F)) | st.text("aB's.1 \t\n\u0301\xa0Σ")
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,7 @@ def sequence_lengths(rows):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text(st.characters(max_codepoint=0x17F)) | st.text("aB's.1 \t\ń Σ"), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_remembered_words_give_the_ids_of_the_whole_text(encoder, texts):
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     ids, counts = encoder.encode(texts)

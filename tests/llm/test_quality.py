@@ -46,7 +46,7 @@ def field(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab é#\n\t \x1c", max_size=40), min_size=1, max_size=5))
+@given(st.lists(st.text("ab é#\n\t\xa0\x1c", max_size=40), min_size=1, max_size=5))
 def test_counts_match_plain_python(texts):
     assert np.column_stack(text_statistics(texts)).tolist() == [plain_counts(text) for text in texts]
 

@@ -153,7 +153,10 @@ def test_history_keeps_every_state_and_no_idle_edit(spark, tables):
 def test_a_sheet_covers_the_year_of_most_of_its_rows(spark, tables):
     data_dir = tables(
         revenue_rows=[sale("1/1/2025", "1"), sale("31/12/2025", None), sale("1/1/2022", "1"), sale("?", "1")],
-        contract_rows=[contract("2024-12-31", 1, "1"), contract("2025-01-01", 1, "1"), contract(None, 1, "1", sheet_id=2)],
+        contract_rows=[
+            *[contract(day, 1, "1") for day in ("2024-12-31", "2025-01-01")],
+            contract(None, 1, "1", sheet_id=2),
+        ],
         expense_grid=[
             *expense_sheet(1, [], [], ano=None),
             *expense_sheet(2, [], [], ano=2025),
@@ -178,8 +181,10 @@ def test_renewal_calls_go_to_those_who_finish_from_june_to_august(spark, tables)
         contract("2025-05-01", 5, "10", "Ends in September"),
         contract("2025-05-01", 2, "10", None),
     ]
-    expected = [("Ends in June", 20250601, 1, None, None, None), ("Ends in August", 20250801, 2, 30, "11900000001", "C")]
-    assert_same_rows(customers.renewal_calls(spark, tables(contract_rows=rows)), expected)
+    assert_same_rows(
+        customers.renewal_calls(spark, tables(contract_rows=rows)),
+        [("Ends in June", 20250601, 1, None, None, None), ("Ends in August", 20250801, 2, 30, "11900000001", "C")],
+    )
 
 
 def test_customer_classes_at_their_boundaries(spark, tables):

@@ -20,8 +20,12 @@ def _schedulable(contracts: DataFrame) -> DataFrame:
 
 
 def _with_due_date(steps: DataFrame) -> DataFrame:
-    due = dates.shift_months(dates.key_to_date("data_primeira_parcela"), F.col("_step"))
-    return steps.withColumn("id_data", due).withColumn("id_data", dates.date_to_key("id_data")).drop("_step")
+    """Every month has a 28th, so only later days need the calendar. The rest is arithmetic on the keys."""
+    first, day = dates.month_number("data_primeira_parcela"), F.col("data_primeira_parcela") % 100
+    month = F.when(F.col("_step") <= dates.LAST_MONTH_NUMBER - first, dates.month_number_to_key(first + F.col("_step")))
+    due_day = F.when(day <= 28, day).otherwise(F.least(day, F.dayofmonth(F.last_day(dates.key_to_date("id_data")))))
+    due = (F.col("id_data") + due_day - 1).cast("int")
+    return steps.withColumn("id_data", month).withColumn("id_data", due).drop("_step")
 
 
 def expansion_size(contracts: DataFrame) -> tuple[int, int]:

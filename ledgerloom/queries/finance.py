@@ -7,13 +7,13 @@ from ledgerloom.functions.money import MONEY
 from ledgerloom.jobs.schedule_store import read_schedule, write_schedule
 from ledgerloom.jobs.tables import PNL_FIGURES
 from ledgerloom.operators.aggregates import sum_series
-from ledgerloom.operators.columns import conform_types
+from ledgerloom.operators.columns import compute_once, conform_types
 from ledgerloom.plans import bronze, expenses, forecasts, intake, lines, pnl, receivables
 from ledgerloom.plans.categories import classify_expense
 from ledgerloom.queries.books import Books
 from ledgerloom.session import session_settings, side_by_side
 from ledgerloom.sources.landing import XLSX, read_archive
-from ledgerloom.storage.scratch import materialize, scratch_folder, temporary_results
+from ledgerloom.storage.scratch import scratch_folder, temporary_results
 
 
 @temporary_results()
@@ -182,7 +182,8 @@ def schedule_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _consolidated(books: Books) -> DataFrame:
     unit_month = ["origem", "id_data"]
-    costs = materialize(sum_series(unit_month, books.expenses().select(*unit_month, "valor")), "monthly-costs")
+    # With the unit filtered only after summing, both reports share one pass over the sheets.
+    costs = compute_once(sum_series(unit_month, books.expenses().select(*unit_month, "valor")), "origem")
     return pnl.monthly_consolidated(
         pnl.monthly_cash(books.sales(), costs, books.settings),
         pnl.monthly_instalment(books.contracts(), costs, settings=books.settings),

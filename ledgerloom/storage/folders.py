@@ -16,7 +16,7 @@ class SharedPath:
         return SharedPath(self.spark, f"{self.path.rstrip('/')}/{part}")
 
     def _open(self):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def absolute(self) -> "SharedPath":

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import ragged_range
+from ledgerloom.storage.scratch import materialize
 
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _LONG = np.iinfo(np.int64)
@@ -105,7 +106,8 @@ def _depths(size: int) -> Iterator[int]:
 
 def _usable(df: DataFrame) -> DataFrame:
     typed = df.select(F.col("vec_id").cast("bigint").alias("id"), F.col("vector").cast("array<bigint>").alias("vector"))
-    return typed.where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
+    complete = typed.where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
+    return materialize(complete.groupBy("id").agg(F.max("vector").alias("vector")), "vectors")
 
 
 def _tiles(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
@@ -136,11 +138,10 @@ def _search_tile(asking: pa.Table, stored: pa.Table, k: int, skip_own_id: bool)
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and a row for each."""
+    """The ids in order, and a row for each."""
+    table = table.sort_by("id")
     ids, lists = table["id"].to_numpy(), table["vector"].combine_chunks()
     lengths = lists.value_lengths().to_numpy()
     vectors = np.zeros((len(ids), lengths.max(initial=1)), np.int64)
     vectors[ragged_range(lengths)] = lists.flatten()
-    order = np.lexsort([*vectors.T[::-1], ids])
-    order = order[np.append(ids[order][1:] != ids[order][:-1], True)]
-    return ids[order], vectors[order]
+    return ids, vectors

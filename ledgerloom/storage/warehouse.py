@@ -75,8 +75,7 @@ class Warehouse:
             self.spark.catalog.createTable(name, self.location(table).path, self.table_format)
             if _has_partitions(self.location(table)):
                 self.spark.catalog.recoverPartitions(name)
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        is_current = details["Location"] == self.location(table).path
+        is_current = self._details(name)["Location"] == self.location(table).path
         return self.spark.table(name) if is_current else self.scan_table_path(table)
 
     def sql(self, query: str) -> DataFrame:
@@ -94,7 +93,7 @@ class Warehouse:
     def overwrite_table(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace all rows of a table, and return it as stored. If that fails, the earlier rows stay readable."""
         name, stored = self.catalog_name(table), self._write(table, rows, partition_by)
-        if not partition_by and self.spark.catalog.tableExists(name) and self.spark.table(name).schema == stored.schema:
+        if not partition_by and self._is_defined_as(name, stored.schema):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{location}}", location=self.location(table).path)
         else:
             self._define(table, stored, partition_by)
@@ -113,6 +112,14 @@ class Warehouse:
     def _files(self, table: str) -> Replaceable:
         return Replaceable(self.root / "tables" / _identifier(table))
 
+    def _details(self, name: str) -> dict[str, str]:
+        return {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+
+    def _is_defined_as(self, name: str, schema: StructType) -> bool:
+        if not self.spark.catalog.tableExists(name):
+            return False
+        return self._details(name).get("Provider") == self.table_format and self.spark.table(name).schema == schema
+
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         with self._files(table).replacing() as folder:
             rows.write.save(folder.path, self.table_format, "overwrite", list(partition_by))

@@ -1,6 +1,7 @@
 """Queries on landed files give what reading the files one by one in plain Python gives."""
 
 from collections import Counter, defaultdict
+from itertools import count
 
 import pytest
 
@@ -11,7 +12,7 @@ from ledgerloom.queries.sql import has_sql
 from ledgerloom.storage.warehouse import LOCATION_OPTION, Warehouse
 from tests.support.files import Number
 from tests.support.landed import REVENUE, Landed, at, grid_rows, is_fit, money, numbered, revenue_rows, total, whole
-from tests.support.tables import assert_same_rows, sql_result, write_tables
+from tests.support.tables import assert_same_rows, read_rows, sql_result, tuples, write_tables
 
 HEADER_ROWS = {"revenue": 0, "expenses": 1, "targets": 2}
 
@@ -197,6 +198,37 @@ def test_daily_refresh_stores_every_table_as_specified(spark, data_dir, sheets_d
         assert_same_rows(tables.read_table(warehouse, name), sql_result(sheets_dir, name))
 
 
+def sheets_of_the_group(data_dir):
+    """The files that count, and all of the group's sheets as row tables. Files are renumbered past every other id."""
+    landed, sent = Landed(data_dir), defaultdict(list)
+    for kind in ("revenue", "expenses", "targets"):
+        for file, rows in first_copies(landed.fit_exports(kind)):
+            sent[file["branch_id"], file["ano"] or 2025, kind].append((file["received_at"], True, file, rows))
+    for file, tabs in first_copies(landed.fit_finance_workbooks()):
+        for kind, tab in {"revenue": "Receita", "expenses": "Despesas"}.items():
+            sent[file["branch_id"], file["ano"] or 2025, kind].append((file["received_at"], False, file, tabs[tab]))
+    ids = count(10**15)
+    landed.exports = [
+        ({**file, "file_id": next(ids), "file_kind": kind}, rows)
+        for (*_, kind), rivals in sent.items()
+        for _, is_export, file, rows in rivals
+        if is_export == max(rival[:2] for rival in rivals)[1]
+    ]
+    by_kind = [[each for each in landed.workbooks if each[0]["file_kind"] == k] for k in ("contracts", "statement")]
+    landed.workbooks = [({**file, "file_id": next(ids)}, tabs) for kind in by_kind for file, tabs in first_copies(kind)]
+    sheets = {name: rows + read_rows(data_dir, name) for name, rows in landed.row_tables().items()}
+    return landed, {**sheets, "expense_rules": landed.rules}
+
+
+def test_group_refresh(spark, data_dir, tmp_path):
+    counted, sheets = sheets_of_the_group(data_dir)
+    report, folder = tuples(layers.group_refresh(spark, data_dir)), write_tables(tmp_path, sheets)
+    expected = tuples(sql_result(folder, "transform_silver")) + tuples(sql_result(folder, "load_gold"))
+    assert_same_rows([row for row in report if row[0] not in tables.BRONZE], expected)
+    budget = [line[-1] for line in counted.budget()]
+    assert len(report) == 35 and ("bronze_income_statement", len(budget), total(budget)) in report
+
+
 def test_audit_landed_files(spark, data_dir, landed):
     statuses = {row.file_name: row for row in files.audit_landed_files(spark, data_dir).collect()}
     assert len(statuses) == len(landed.exports) + len(landed.workbooks)

@@ -82,6 +82,12 @@ def test_a_failed_write_leaves_the_old_rows_readable(spark, warehouse, replace):
         assert spark.table("ledgerloom.numbers").count() == size
 
 
+def test_a_table_can_change_its_format(spark, tmp_path):
+    for size, table_format in enumerate(["parquet", "orc"], start=1):
+        Warehouse(spark, str(tmp_path), "reformatted", table_format).overwrite_table("numbers", spark.range(size))
+        assert len(spark.table("reformatted.numbers").collect()) == size
+
+
 def test_a_query_leaves_only_its_table_behind(spark, awkward_dir):
     scratch = scratch_folder(spark, "anything") / ".."
     folders, databases = scratch.names(), spark.catalog.listDatabases()

@@ -1,6 +1,7 @@
 """Forward-backward for linear-chain conditional random fields with two states, bad (0) and good (1).
 
-With two states every message is one number, the log odds of good, and all chains advance a step together.
+With two states every message is one number, the log odds of good. Short chains advance a step together. The
+steps of a long one are joined in pairs, again and again, so that a million lines take twenty passes.
 `transitions[a, b]` is the score of state `b` following state `a`.
 """
 
@@ -11,6 +12,8 @@ import numpy as np
 from ledgerloom.llm.arrays import sigmoid
 from ledgerloom.llm.optimize import minimize
 
+_LONGEST_STEPWISE_CHAIN = 128
+
 
 class Marginals(NamedTuple):
     """The probability of good at each step, the expected count of each transition, and the log partition sum."""
@@ -58,10 +61,37 @@ def _beliefs(
     emissions: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, direction: int, transitions: np.ndarray
 ) -> np.ndarray:
     """The log odds of good at each step, given its own emission and those back to its chain's first."""
-    beliefs = emissions.astype(float)
+    beliefs, is_long = emissions.astype(float), lengths > _LONGEST_STEPWISE_CHAIN
+    for first, length in zip(firsts[is_long], lengths[is_long]):
+        places = first + direction * np.arange(length)
+        beliefs[places] = _beliefs_along(beliefs[places], transitions)
+    firsts, lengths = firsts[~is_long], lengths[~is_long]
     for step in range(1, lengths.max(initial=0)):
         firsts, lengths = firsts[lengths > step], lengths[lengths > step]
         places = firsts + direction * step
         arriving = np.logaddexp(transitions[0], beliefs[places - direction, None] + transitions[1])
         beliefs[places] += arriving[:, 1] - arriving[:, 0]
     return beliefs
+
+
+def _beliefs_along(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """`_beliefs` of one chain. Each step is a matrix of scores, from the state before it to its own."""
+    steps = transitions + emissions[:, None, None] * np.arange(2)
+    steps[0] = [0, emissions[0]]
+    paths = _paths_from_first(steps)
+    return paths[:, 0, 1] - paths[:, 0, 0]
+
+
+def _paths_from_first(steps: np.ndarray) -> np.ndarray:
+    """For each step, all steps up to it joined into one."""
+    paths = steps.copy()
+    if len(steps) > 1:
+        paths[1::2] = _paths_from_first(_joined(steps[:-1:2], steps[1::2]))
+        paths[2::2] = _joined(paths[1:-1:2], steps[2::2])
+    return paths
+
+
+def _joined(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Two steps as one, summed over the state between. Only differences of scores matter, so they are kept small."""
+    scores = np.logaddexp(earlier[:, :, :1] + later[:, :1], earlier[:, :, 1:] + later[:, 1:])
+    return scores - scores[:, :1, :1]

@@ -98,6 +98,20 @@ def test_marginals_match_enumeration(seed):
     assert found.log_partition == pytest.approx(log_partition)
 
 
+@pytest.mark.parametrize("length", [128, 129, 1024, 1025, 20_001])
+def test_marginals_of_a_long_chain_match_the_plain_recursion(length):
+    rng = np.random.default_rng(length)
+    emissions, transitions = rng.normal(0, 8, 3 + length + 2), rng.normal(0, 2, (2, 2))
+    odds, moves = np.exp(np.outer(emissions[3:-2], [0, 1])), np.exp(transitions)
+    forward, backward = odds.copy(), np.ones_like(odds)
+    for step in range(1, length):
+        forward[step] *= forward[step - 1] @ moves / forward[step - 1].sum()
+        backward[-step - 1] = moves @ (odds[-step] * backward[-step]) / backward[-step].sum()
+    both = forward * backward
+    found = forward_backward(emissions, np.array([3, length, 2]), transitions)
+    assert found.good[3:-2] == pytest.approx(both[:, 1] / both.sum(axis=1))
+
+
 def test_bad_lines_are_found_and_weigh_by_their_length(field):
     good = [prose(seed, 30).replace("\n", " ") for seed in range(500, 506)]
     bad = [junk(seed, 90).replace("\n", " ") for seed in (510, 511)]

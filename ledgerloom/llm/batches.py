@@ -1,16 +1,19 @@
 """Running array code over the texts of a table, in chunks of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from ledgerloom.session import session_options
+
 CHUNK_BYTES = 1 << 19
 PASSAGE_CHARACTERS = 1 << 20
 
@@ -48,6 +51,11 @@ def passages(
         yield [texts[owner][start:end] for owner, start, end in spans[rows]], owners[rows], starts[rows]
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """While it lasts, rows travel to Python 4 MB at a time and not 64, a batch of which both sides hold a copy."""
+    return session_options(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that no column of `df` has."""
     taken = {column.lower() for column in df.columns}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import sum_by
-from ledgerloom.llm.batches import unused_name
+from ledgerloom.llm.batches import small_batches, unused_name
 from ledgerloom.operators.joins import hot_keys
 from ledgerloom.storage.scratch import materialize
 
@@ -30,7 +30,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = 16_
     null sequence and offset.
     """
     row, pieces = unused_name(pieces, "row"), pieces.drop("sequence_id", "offset")
-    pieces = materialize(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
+    with small_batches(pieces.sparkSession):
+        pieces = materialize(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     identity = F.xxhash64("doc_id", "piece", "length").alias("identity")
     sizes = pieces.select(F.col(row).alias("row"), "doc_id", "piece", "length", identity)
     [repeated_often] = hot_keys(sizes, "identity")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerloom.llm.batches import unused_name, with_text_columns
+from ledgerloom.llm.batches import small_batches, unused_name, with_text_columns
 from ledgerloom.llm.bit_slices import BITS, bits_of, close_pairs
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import hot_keys, join_dimension_lookup, join_null_safe
@@ -60,8 +60,7 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     Null and empty texts link to each other like any copies. Repeated rows stay. A row with a null id links
     too, and a group of only such rows has a null `component_id`. Other columns are left out.
     """
-    marked = with_fingerprints(docs.select("doc_id", "text"), simhash.shingle_words)
-    prints = materialize(marked.select("doc_id", "fingerprint"), "fingerprints")
+    prints = _stored_fingerprints(docs, F.col("doc_id"), simhash)
     lowest = _lowest_in_group(prints, F.col("doc_id"), simhash)
     [hot] = hot_keys(prints, "fingerprint")
     grouped = join_dimension_lookup(prints, "fingerprint", lowest, "fingerprint", "lowest", hot)
@@ -75,8 +74,7 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """
     key = F.concat_ws(":", F.xxhash64("text"), "doc_id")
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key.alias("key"))
-    marked = with_fingerprints(docs.select("doc_id", "text"), simhash.shingle_words)
-    prints = materialize(marked.select(precedence.alias("precedence"), "fingerprint"), "fingerprints")
+    prints = _stored_fingerprints(docs, precedence.alias("precedence"), simhash)
     firsts = _lowest_in_group(prints, F.col("precedence"), simhash).where("is_root")
     held, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     # Spark applies this limit in each task before it shuffles, so a row that is repeated many times is no hot key.
@@ -122,6 +120,12 @@ def fingerprint_links(distinct: DataFrame, simhash: SimHash) -> DataFrame:
     return buckets.mapInArrow(lambda batches: _link_buckets(batches, radius), "node bigint, root bigint")
 
 
+def _stored_fingerprints(docs: DataFrame, beside: Column, simhash: SimHash) -> DataFrame:
+    marked = with_fingerprints(docs.select("doc_id", "text"), simhash.shingle_words)
+    with small_batches(docs.sparkSession):
+        return materialize(marked.select(beside, "fingerprint"), "fingerprints")
+
+
 def _lowest_in_group(prints: DataFrame, value: Column, simhash: SimHash) -> DataFrame:
     """Per distinct `fingerprint`, the `lowest` of `value` over its whole group. One per group `is_root`."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(value).alias("lowest")), "distinct-fingerprints")

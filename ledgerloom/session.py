@@ -31,6 +31,12 @@ LOCAL_OPTIONS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.hive.gatherFastStats": "false",
+    # Keeps all cores busy after a shuffle of a few megabytes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A plan is put into words again after each of its stages.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
 }
 
 

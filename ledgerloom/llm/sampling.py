@@ -22,20 +22,31 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, max_rows: int, equal_
     """At most `max_rows` rows of `labels` (doc_id, label) with their `text`, taken in the order of a hashed `draw`.
 
     With `equal_shares`, every label is drawn equally often as long as it has rows, so that a rare one is not
-    crowded out. Rows with a null id or label take no part. Only the drawn ids are broadcast, and no text
-    is shuffled.
+    crowded out. Rows with a null id or label take no part, and a repeated label row is drawn once. Only the
+    drawn ids are broadcast, and no text is shuffled.
     """
-    labels = labels.select("doc_id", "label").dropna().withColumn("draw", F.xxhash64("doc_id") / 2.0**64 + 0.5)
+    labels = materialize(labels.select("doc_id", "label").dropna().distinct(), "labels")
+    labels = labels.withColumn("draw", F.xxhash64("doc_id") / 2.0**64 + 0.5)
     if equal_shares:
         sizes = labels.groupBy("label").count()
         if len(rows := sizes.take(max_rows + 1)) > max_rows:
             raise ValueError(f"a sample of {max_rows} rows cannot hold every label")
         sized = labels.join(F.broadcast(literal_table(docs.sparkSession, rows, sizes.schema.toDDL())), "label")
         labels = sized.select("doc_id", "label", (F.col("draw") * F.col("count")).alias("draw"))
-    drawn = labels.orderBy("draw", "doc_id", "label").limit(max_rows)
+    drawn = shortlist(labels, max_rows).orderBy("draw", "doc_id", "label").limit(max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
+def shortlist(rows: DataFrame, wanted: int) -> DataFrame:
+    """The `wanted` rows with the lowest `draw` and all others below the same power of two: up to about twice that.
+
+    A sorted limit alone has every task send `wanted` rows to a single one, whose load then grows with the table.
+    """
+    power = F.floor(F.log2(F.col("draw") + 2.0**-64))
+    powers, counts = np.array(sorted(rows.groupBy(power).count().collect()), np.int64).reshape(-1, 2).T
+    return rows.where(power.isin(powers[np.cumsum(counts) - counts < wanted].tolist()))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, equal_shares: bool = False
 ) -> Sample:
@@ -44,9 +55,9 @@ def labelled_sample(
     Repeated rows count once. A text that would take over a sixteenth of the bytes is passed over, so that
     no single one displaces the rest.
     """
-    drawn = labelled_documents(docs, labels, max_rows, equal_shares).withColumn("text", text_bytes())
-    drawn = drawn.withColumns({"row": F.xxhash64("doc_id", "label", "text"), "bytes": F.length("text")})
     with temporary_results():
+        drawn = labelled_documents(docs, labels, max_rows, equal_shares).withColumn("text", text_bytes())
+        drawn = drawn.withColumns({"row": F.xxhash64("doc_id", "label", "text"), "bytes": F.length("text")})
         drawn = materialize(drawn.where(F.col("bytes") <= max_bytes // 16), "sample")
         sizes = drawn.select("draw", "row", "bytes").distinct().orderBy("draw", "row").limit(max_rows)
         fitting = sizes.withColumn("fits", F.sum("bytes").over(Window.orderBy("draw", "row")) <= max_bytes)

@@ -59,6 +59,13 @@ def line_quality_model(spark: SparkSession, data_dir: str) -> LineQualityModel:
     return fit_line_quality(*_training_tables(spark, data_dir, "quality", QUALITY_FOLD))
 
 
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that a folder's labels call good, however many there are."""
+    good = read_corpus(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    # Labels grow with the corpus, so they are not broadcast. Hashing their ids spares the texts a sort.
+    return read_corpus(spark, data_dir, "documents").join(good.hint("shuffle_hash"), "doc_id", "semi")
+
+
 def _training_tables(spark: SparkSession, data_dir: str, label: str, fold: tuple[int, int]) -> list[DataFrame]:
     labels = read_corpus(spark, data_dir, "labels").where(~held_out(fold)).select("doc_id", F.col(label).alias("label"))
     return [read_corpus(spark, data_dir, "documents"), labels]

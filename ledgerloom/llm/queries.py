@@ -11,7 +11,6 @@ from ledgerloom.llm.line_quality import score_line_quality
 from ledgerloom.llm.merge_dropout import decode_pieces, encode_pieces, read_vocabulary
 from ledgerloom.llm.packing import pack_pieces
 from ledgerloom.llm.quality_rules import apply_quality_rules, fit_log_ratios
-from ledgerloom.llm.sampling import labelled_documents
 from ledgerloom.llm.sharding import kd_shards
 from ledgerloom.llm.simhash import SimHash, near_duplicate_groups
 from ledgerloom.llm.tokens import tokenize_into_pieces
@@ -37,11 +36,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out(corpus.LANGUAGE_FOLD), "lang_pred", "score")
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, max_trusted: int = 200_000) -> DataFrame:
-    """Each document's counts, and whether it reads like those labelled good, of which `max_trusted` are drawn."""
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it reads like the documents that are labelled good."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_corpus(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label")).where("label = 1")
-    return apply_quality_rules(docs, fit_log_ratios(labelled_documents(docs, good, max_trusted), docs)).drop("text")
+    return apply_quality_rules(docs, fit_log_ratios(corpus.trusted_documents(spark, data_dir), docs)).drop("text")
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:

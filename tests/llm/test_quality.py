@@ -8,12 +8,22 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import corpus, queries
 from ledgerloom.llm.chains import forward_backward
 from ledgerloom.llm.line_quality import fit_line_quality, score_line_quality
 from ledgerloom.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from ledgerloom.llm.words import text_statistics
-from tests.llm.support import WORD, column_by_id, documents, labelled, odd_documents, odd_rows, prose
+from tests.llm.support import (
+    WORD,
+    column_by_id,
+    documents,
+    labelled,
+    odd_documents,
+    odd_rows,
+    plan_of,
+    prose,
+    write_table,
+)
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -73,6 +83,14 @@ def test_rules_on_odd_rows(spark, log_ratios):
     assert all(row.kept == (row.n_words > 50) != row.base_failed and row.extra == "mine" for row in rows)
 
 
+def test_every_good_document_is_trusted_once_without_a_broadcast(spark, tmp_path):
+    write_table(tmp_path, "documents", {"doc_id": [1, 2, 3, 4, 5, None], "text": ["a", "b", "c", None, "e", "f"]})
+    folder = write_table(tmp_path, "labels", {"doc_id": [1, 1, 2, 3, 4, 9, None], "quality": [1, 1, 0, None, 1, 1, 1]})
+    trusted = corpus.trusted_documents(spark, folder)
+    assert sorted(trusted.collect()) == [(1, "a"), (4, None)]
+    assert "ShuffledHashJoin" in plan_of(trusted) and "Broadcast" not in plan_of(trusted)
+
+
 def test_the_rules_query_counts_exactly_and_agrees_with_the_labels(spark, sample_dir):
     texts, labels = column_by_id(sample_dir, "documents", "text"), column_by_id(sample_dir, "labels", "quality")
     rows = queries.quality_verdicts(spark, sample_dir).collect()

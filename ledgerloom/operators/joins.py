@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 _MOST_HOT_KEYS = 100
 _SALTS = 512
 
+# One task merges the sketches of all others. This many keys keep each small, and its counts within 0.2% of the rows.
+_TRACKED_KEYS = 1_000
+
 
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, with null equal to null, keeping one copy of the keys.
@@ -51,7 +54,8 @@ def join_dimension_lookup(
 
 def hot_keys(df: DataFrame, *columns: str) -> list[list]:
     """For each column, the repeated values that hold a hundredth of the rows or more: at most 100, from one scan."""
-    sketches = [F.call_function("approx_top_k", column, F.lit(_MOST_HOT_KEYS)) for column in columns]
+    sizes = F.lit(_MOST_HOT_KEYS), F.lit(_TRACKED_KEYS)
+    sketches = [F.call_function("approx_top_k", column, *sizes) for column in columns]
     rows, *tops = df.agg(F.count("*"), *sketches).first()
     least = max(rows / _MOST_HOT_KEYS, 2)
     return [[key for key, count in top if key is not None and count >= least] for top in tops]

@@ -14,7 +14,7 @@ from ledgerloom.operators import audits, columns, periods
 from ledgerloom.operators.aggregates import dedupe_by_key
 from ledgerloom.operators.components import connected_components, link_by_shared_value
 from ledgerloom.operators.instalments import due_spans, expand_instalments
-from ledgerloom.operators.joins import join_dimension_lookup, join_null_safe, join_scalar_bound
+from ledgerloom.operators.joins import hot_keys, join_dimension_lookup, join_null_safe, join_scalar_bound
 from ledgerloom.operators.keys import first_and_last, sequential_key
 from ledgerloom.operators.near_matches import one_edit_pairs
 from ledgerloom.operators.ranking import rank_in_period
@@ -213,3 +213,9 @@ def test_foreign_key_audit_counts_orphans_by_their_weight(spark):
     facts = literal_table(spark, [(1, 2), (7, 3), (7, 1), (9, 1), (None, 5)], "fk int, rows int")
     report = audits.audit_foreign_keys({"some": (facts, "fk"), "none": (facts.limit(0), "fk")}, spark.range(3), "id")
     assert tuples(report) == [("none", 0, 0, 0, 0, None, None), ("some", 12, 5, 5, 2, 7, 9)]
+
+
+def test_hot_keys_stand_out_among_more_keys_than_a_sketch_holds(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 90 == 1, -2).when(F.col("id") % 300 == 2, -3)
+    rows = spark.range(300_000, numPartitions=24).select(key.otherwise(F.col("id")).alias("key"), "id")
+    assert hot_keys(rows, "key", "id") == [[-1, -2], []]

@@ -85,7 +85,7 @@ class Refresh:
 
     def _store(self, name: str, recipe: Recipe) -> None:
         with temporary_results():
-            tables.publish(self.warehouse, name, recipe(self))
+            tables.publish(self.warehouse, name, recipe(self), self.settings)
         self.log.record(name)
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from ledgerloom.functions.dates import key_year
+from ledgerloom.functions.dates import in_calendar, key_year
 from ledgerloom.functions.money import MONEY, clean_money, to_money
 from ledgerloom.operators.aggregates import union_labelled
 from ledgerloom.operators.columns import conform_types
 from ledgerloom.plans.finance_files import DATASETS
+from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.storage.warehouse import Warehouse
 
 
@@ -25,6 +26,8 @@ class Table:
         snapshot: Whether a plain Parquet copy is kept beside it.
         recreate: Whether each load drops its old definition.
         by_year: Whether it is stored in one folder per year of `id_data`, with that as a further column `ano`.
+            Rows without a day in the reporting calendar share the folder of year 0, or every task would write a
+            tiny file for each mistyped year.
     """
 
     schema: str
@@ -34,9 +37,6 @@ class Table:
     by_year: bool = False
 
 
-# Undated rows and other years, which are typing errors, share the folder of year 0 instead of making thousands.
-_YEARS_WITH_A_FOLDER = (2000, 2099)
-
 _PLACE = "sheet_id bigint, row_pos bigint"
 _ENTRIES = Table(
     f"{_PLACE}, nome string, data_venda date, mes bigint, ano bigint, valor_receita string",
@@ -180,13 +180,13 @@ FINANCE = {f"finance_{dataset}": _FINANCE_LINES for dataset in DATASETS}
 TABLES = {**BRONZE, **SILVER, **GOLD, **SET_ASIDE, **ON_DEMAND, **FINANCE}
 
 
-def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+def publish(warehouse: Warehouse, name: str, rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace a declared table with `rows`, and return it as stored."""
     table = TABLES[name]
     rows = conform_types(rows, table.schema)
     replace = warehouse.recreate_table if table.recreate else warehouse.overwrite_table
     if table.by_year:
-        year = F.when(key_year("id_data").between(*_YEARS_WITH_A_FOLDER), key_year("id_data")).otherwise(0)
+        year = F.when(in_calendar("id_data", settings.calendar), key_year("id_data")).otherwise(0)
         stored = replace(name, rows.withColumn("ano", year), ["ano"]).drop("ano")
     else:
         stored = replace(name, rows)

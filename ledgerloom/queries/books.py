@@ -125,9 +125,9 @@ class Books:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a declared table, and return it as stored."""
-        return tables.publish(self.warehouse, name, rows)
+        return tables.publish(self.warehouse, name, rows, self.settings)
 
     def publish_all(self, **rows_by_table: DataFrame) -> list[DataFrame]:
         """Replace several declared tables side by side, and return them as stored."""
-        writes = [partial(tables.publish, self.warehouse, name, rows) for name, rows in rows_by_table.items()]
+        writes = [partial(tables.publish, self.warehouse, *table, self.settings) for table in rows_by_table.items()]
         return side_by_side(self.spark, *writes)

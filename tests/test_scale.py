@@ -140,7 +140,7 @@ def test_files_become_rows_without_a_shuffle_and_are_opened_once(spark, sample_d
 
 def test_expense_layouts_are_worked_out_once_for_three_tables(spark, awkward_dir, monkeypatch):
     plans = []
-    monkeypatch.setattr(tables, "publish", lambda warehouse, name, rows: plans.append(plan_of(rows)) or rows)
+    monkeypatch.setattr(tables, "publish", lambda warehouse, name, rows, settings: plans.append(plan_of(rows)) or rows)
     all_queries()["bronze_expenses"](spark, awkward_dir)
     assert len(plans) == 3 and "Aggregate" not in "".join(plans)
 
@@ -164,6 +164,19 @@ def test_a_year_of_the_stored_schedule_is_read_alone(spark):
     assert folders == ["ano=0", "ano=2024", "ano=2025"]
 
 
+@pytest.mark.parametrize(
+    ("calendar", "years"), [("2018-01-01/2030-12-31", [0, 2024]), ("2004-01-01/2004-12-31", [0, 2004])]
+)
+def test_years_outside_the_calendar_share_a_folder_and_keep_their_rows(spark, configure, calendar, years):
+    configure({"spark.ledgerloom.calendar": calendar})
+    books = Books(spark, "")
+    contracts = spark.createDataFrame([(1, 9, 20041215, 2), (2, 9, 20240110, 1)], ["id_venda", "valor_parcela", *TERMS])
+    stored = books.publish("payment_schedule", silver.payment_schedule(contracts))
+    assert_same_rows(stored.select("id_data"), [(20041215,), (20050115,), (20240110,)])
+    folders = [name for name in books.warehouse.location("payment_schedule").names() if "=" in name]
+    assert folders == [f"ano={year}" for year in years]
+
+
 def test_a_range_read_opens_only_its_months(spark, folder, tmp_path):
     contract = spark.createDataFrame([(1, 1, 9, 20250131, 4)], ["sheet_id", "row_pos", "valor_parcela", *TERMS])
     write_schedule(contract, folder / "due")

@@ -1,26 +1,63 @@
-"""An exact search for texts that are one typing slip apart, using only equi-joins.
+"""An exact search for texts that are one typing slip apart, using only grouping and an equi-join.
 
 Two texts are one slip apart exactly when they agree on everything before and after one position of
 the longer. So each text is listed under its own length, and under the next as a text that lacks a
 character, with the surroundings of each position as the join key. All texts under one key are true
 matches, which means that the join produces nothing but results.
 
-Listing every position of every text would multiply the rows by their length. The same test is
-therefore first made with a whole third of the text left out, and only the thirds whose surroundings
-occur in another text are opened up.
+Shuffling every position of every text would multiply the rows by their length. The same test is
+therefore first made with half of the text left out, then with a third of that half, and only then
+with single positions. Texts that agree around a part of a section agree around the whole section, so
+one shuffle of four rows per text serves all three tests, however many texts begin or end alike.
+Only the positions that pass the last test are stored and joined.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import join_null_safe
+from ledgerloom.operators.joins import hot_keys
 from ledgerloom.storage.scratch import materialize
 
-_SECTIONS = 3
+_TEXTS_PER_TASK = 100_000
 
 
-def _surroundings(text: str, start: Column, stop: Column) -> list[Column]:
-    return [F.col("_length"), F.left(text, start), F.right(text, F.col("_length") - stop)]
+def _surroundings(text: str) -> list[Column]:
+    return [F.col("_length"), F.left(text, "_start"), F.right(text, F.col("_length") - F.col("_stop"))]
+
+
+def _cut(sections: DataFrame, text: str, parts: Column | int) -> DataFrame:
+    """Cut each section into at most `parts`, and hash what surrounds each part as `_digest`."""
+    return (
+        sections.withColumn("_width", F.ceil((F.col("_stop") - F.col("_start")) / parts).cast("int"))
+        .withColumn("_start", F.explode(F.sequence("_start", F.col("_stop") - 1, "_width")))
+        .withColumn("_stop", F.least(F.col("_start") + F.col("_width"), "_stop"))
+        .withColumn("_digest", F.xxhash64(*_surroundings(text)))
+        .drop("_width")
+    )
+
+
+def _grouped_halves(rows: DataFrame, text: str) -> DataFrame:
+    """Both halves of each text under both lengths, with equal surroundings in one task as a `_group`.
+
+    Where much of the table would share a group, its halves are cut into single positions first.
+    """
+    wholes = (
+        rows.withColumn("_length", F.explode(F.array(F.length(text), F.length(text) + 1)))
+        .where(F.col("_length") > 0)
+        .withColumns({"_start": F.lit(0), "_stop": F.col("_length")})
+    )
+    halves = _cut(wholes, text, 2)
+    [hot] = hot_keys(halves, "_digest")
+    if hot:
+        halves = _cut(halves, text, F.when(F.col("_digest").isin(hot), F.col("_length")).otherwise(1))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _TEXTS_PER_TASK + 1)
+    return halves.withColumnRenamed("_digest", "_group").repartition(tasks, "_group")
+
+
+def _shared(sections: DataFrame, *keys: str) -> DataFrame:
+    """The sections whose `keys` also occur in another."""
+    holders = F.count("*").over(Window.partitionBy(*keys))
+    return sections.withColumn("_holders", holders).where(F.col("_holders") > 1).drop("_holders")
 
 
 def one_edit_pairs(df: DataFrame, text: str) -> DataFrame:
@@ -28,24 +65,12 @@ def one_edit_pairs(df: DataFrame, text: str) -> DataFrame:
 
     `text` must be unique. Each pair comes once, as the structs `a` and `b`, with the lower text in `a`.
     """
-    rows = materialize(df, "texts")
-    sections = (
-        rows.withColumn("_length", F.explode(F.array(F.length(text), F.length(text) + 1)))
-        .withColumn("_section", F.explode(F.lit(list(range(_SECTIONS)))))
-        .withColumn("_start", (F.col("_length") * F.col("_section") / _SECTIONS).cast("int"))
-        .withColumn("_stop", (F.col("_length") * (F.col("_section") + 1) / _SECTIONS).cast("int"))
-        .where(F.col("_start") < F.col("_stop"))
-        .withColumn("_digest", F.xxhash64(*_surroundings(text, F.col("_start"), F.col("_stop"))))
-    )
-    shared = sections.groupBy("_digest").count().where(F.col("count") > 1).select("_digest")
-    position = F.col("_position")
-    listed = (
-        join_null_safe(sections, shared, ["_digest"], "semi")
-        .withColumn("_position", F.explode(F.sequence("_start", F.col("_stop") - 1)))
-        .select(*_surroundings(text, position, position + 1), F.struct(*df.columns))
-    )
+    sections = _shared(_grouped_halves(materialize(df, "texts"), text), "_group")
+    for parts in (3, F.col("_length")):
+        # With `_group` among its keys, a window needs no shuffle of its own.
+        sections = _shared(_cut(sections, text, parts), "_digest", "_group")
     key = ["length", "before", "after"]
-    listed = materialize(listed.toDF(*key, "a"), "surroundings")
+    listed = materialize(sections.select(*_surroundings(text), F.struct(*df.columns)).toDF(*key, "a"), "surroundings")
     pairs = listed.join(listed.toDF(*key, "b"), key).where(F.col("a")[text] < F.col("b")[text])
     # A doubled letter can be deleted at either of its positions, which finds its pair twice.
     return pairs.select("a", "b").distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs import tables
 from ledgerloom.jobs.schedule_store import read_schedule, write_schedule
+from ledgerloom.operators import near_matches
 from ledgerloom.operators.instalments import TERMS, expansion_size
 from ledgerloom.operators.joins import hot_keys
 from ledgerloom.operators.keys import sequential_key
@@ -97,6 +98,27 @@ def test_expansion_is_spread_even_if_the_contracts_are_in_one_file(books):
     assert largest_task_share(silver.payment_schedule(contracts)) < 1.2 / tasks
 
 
+def names_that_begin_alike(spark):
+    """Made-up names that share their first two thirds. Only the last two are one slip apart."""
+    endings = spark.range(2000).select(F.md5(F.col("id").cast("string")).substr(1, 10).alias("name"))
+    endings = endings.union(spark.createDataFrame([("nascimento",), ("nassimento",)], ["name"]))
+    return endings.select(F.concat(F.lit("maria aparecida dos "), "name").alias("name"))
+
+
+def test_names_that_begin_alike_are_not_stored_or_shuffled_once_per_position(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(near_matches, "materialize", lambda df, purpose: stored.append(df) or materialize(df, purpose))
+    pairs = near_matches.one_edit_pairs(names_that_begin_alike(spark), "name").select("a.name", "b.name")
+    assert_same_rows(pairs, [("maria aparecida dos nascimento", "maria aparecida dos nassimento")])
+    assert stored[-1].count() == 2
+    assert plan_of(stored[-1]).count("Exchange") == 1
+
+
+def test_a_beginning_that_all_names_share_is_split_over_tasks(spark):
+    groups = near_matches._grouped_halves(names_that_begin_alike(spark), "name").groupBy("_group").count()
+    assert groups.agg(F.max("count")).first()[0] == 2
+
+
 def test_no_window_spans_a_whole_period_or_sheet(spark, books):
     ranked = rank_in_period(half_hot(spark), "key", "row_pos")
     for df in (ranked, books.gateway_forecast(), books.targets("cash")):

@@ -12,7 +12,8 @@ TERMS = ("data_primeira_parcela", "num_parcelas")
 _FAN_OUT = 10_000
 _LARGEST_LONG = 2**63 - 1
 _FEWEST_PER_TASK = 50_000
-_MOST_PER_TASK = 50_000_000
+# A task that stores its instalments in folders first sorts them all, which takes about 100 bytes for each.
+_MOST_PER_TASK = 3_000_000
 
 
 def _schedulable(contracts: DataFrame) -> DataFrame:
@@ -31,7 +32,8 @@ def _with_due_date(steps: DataFrame) -> DataFrame:
 def expansion_size(contracts: DataFrame) -> tuple[int, int]:
     """Over how many tasks to spread contracts before expanding them, and their highest count.
 
-    Spark sizes tasks by the rows that go in, and would overlook that dozens come out of each.
+    Spark sizes tasks by the rows that go in, and would overlook that dozens come out of each. A longer
+    schedule gets more tasks instead of larger ones.
     """
     count = F.col("num_parcelas")
     instalments, longest = map(int, _schedulable(contracts).agg(F.sum(count * 1.0), F.max(count)).fillna(0).first())

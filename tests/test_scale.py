@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.jobs import tables
+from ledgerloom.jobs import refresh, tables
 from ledgerloom.jobs.schedule_store import read_schedule, write_schedule
 from ledgerloom.operators import near_matches
 from ledgerloom.operators.instalments import TERMS, expansion_size
@@ -98,6 +98,12 @@ def test_expansion_is_spread_even_if_the_contracts_are_in_one_file(books):
     assert largest_task_share(silver.payment_schedule(contracts)) < 1.2 / tasks
 
 
+def test_a_refresh_gives_a_long_schedule_more_tasks_instead_of_larger_ones(spark):
+    contracts = spark.range(100_000).selectExpr("id", "9", "20250131", "6000").toDF("id_venda", "valor_parcela", *TERMS)
+    schedule = refresh.SILVER_STAGES[-1]["payment_schedule"](SimpleNamespace(read={"fact_contracts": contracts}.get))
+    assert 100_000 * 6000 / schedule.rdd.getNumPartitions() < 4_000_000
+
+
 def names_that_begin_alike(spark):
     """Made-up names that share their first two thirds. Only the last two are one slip apart."""
     endings = spark.range(2000).select(F.md5(F.col("id").cast("string")).substr(1, 10).alias("name"))

@@ -104,6 +104,15 @@ def test_a_refresh_gives_a_long_schedule_more_tasks_instead_of_larger_ones(spark
     assert 100_000 * 6000 / schedule.rdd.getNumPartitions() < 4_000_000
 
 
+def test_the_schedule_query_stores_few_instalments_per_task(spark, tmp_path, monkeypatch):
+    terms = ["TIMESTAMP_NTZ '2025-01-31' data_pagamento", "6000L quantidade_de_vezes"]
+    contracts = spark.range(100_000).selectExpr("1L sheet_id", "id row_pos", "1L branch_id", *terms)
+    contracts.write.parquet(str(tmp_path / "contract_rows.parquet"))
+    monkeypatch.setattr(tables, "publish", lambda warehouse, name, rows, settings: rows.rdd.getNumPartitions())
+    tasks = all_queries()["payment_schedule"](spark, str(tmp_path))
+    assert 100_000 * 6000 / tasks < 4_000_000
+
+
 def names_that_begin_alike(spark):
     """Made-up names that share their first two thirds. Only the last two are one slip apart."""
     endings = spark.range(2000).select(F.md5(F.col("id").cast("string")).substr(1, 10).alias("name"))

@@ -17,13 +17,13 @@ _SCHEMA = f"sheet_id bigint, row_pos bigint, valor {MONEY}, id_data int, due_mon
 def write_schedule(contract_lines: DataFrame, folder: SharedPath) -> None:
     """Store the schedule in a new folder: one row per contract, named by its place in its sheet, and due date.
 
-    Rebalancing by month gives quiet months one file each and splits busy ones over many tasks.
+    Tasks are laid out by due year before the contracts are expanded, so each writes to few folders and
+    the instalments themselves are never shuffled.
     """
     place = ["sheet_id", "row_pos"]
     contracts = contract_lines.select(*place, F.col("valor_parcela").alias("valor"), *TERMS)
-    schedule = expand_instalments(contracts, spread_by=place).withColumn("due_month", month_key("id_data"))
-    by_month = conform_types(schedule, _SCHEMA).hint("rebalance", "due_month")
-    by_month.write.parquet(folder.path, partitionBy="due_month")
+    schedule = expand_instalments(contracts, place, by_year=True).withColumn("due_month", month_key("id_data"))
+    conform_types(schedule, _SCHEMA).write.parquet(folder.path, partitionBy="due_month")
 
 
 def read_schedule(folder: SharedPath, first: date, last: date) -> DataFrame:

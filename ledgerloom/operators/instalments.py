@@ -41,7 +41,20 @@ def expansion_size(contracts: DataFrame) -> tuple[int, int]:
     return max(busy_cores, instalments // _MOST_PER_TASK + 1), longest
 
 
-def expand_instalments(contracts: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+def _spread_by_year(stretches: DataFrame, tasks: int, keys: Sequence[str]) -> DataFrame:
+    """Cut the stretches from `_step` to `_last` at each new year, and give each task a range of years and keys."""
+    first, year = dates.month_number("data_primeira_parcela"), F.col("_year")
+    january = year * 12 - first
+    years = F.sequence(F.floor((first + F.col("_step")) / 12), F.floor((first + F.col("_last")) / 12))
+    return (
+        stretches.withColumn("_year", F.explode(years))
+        .withColumns({"_step": F.greatest("_step", january), "_last": F.least("_last", january + 11)})
+        .repartitionByRange(tasks, year, *keys)
+        .drop("_year")
+    )
+
+
+def expand_instalments(contracts: DataFrame, spread_by: Sequence[str] = (), by_year: bool = False) -> DataFrame:
     """One row per instalment, with its due date's key as `id_data`; null after the year 9999.
 
     Each date is counted from the first, so 31 January is followed by 28 February and 31 March. A
@@ -49,16 +62,22 @@ def expand_instalments(contracts: DataFrame, spread_by: Sequence[str] = ()) -> D
 
     A mistyped count can be enormous, so no row becomes more than `_FAN_OUT` rows at once: a longer contract
     is first cut into stretches. Before each step, rows are spread by the columns that identify a contract.
+
+    With `by_year`, a task gets a part of a busy due year, or several quiet years. That shuffles one row
+    per contract and year, and no instalments.
     """
     tasks, longest = expansion_size(contracts)
     strides = [1]
     while strides[0] * _FAN_OUT < longest:
         strides.insert(0, strides[0] * _FAN_OUT)
     rows, step = _schedulable(contracts).withColumn("_step", F.lit(0).cast("bigint")), F.col("_step")
+    keys = spread_by or contracts.columns
     for stride in strides:
         length = F.least(F.col("num_parcelas") - step, F.lit(min(stride * _FAN_OUT, _LARGEST_LONG)))
-        spread = rows.repartition(tasks, *spread_by or contracts.columns, step)
-        rows = spread.withColumn("_step", F.explode(F.sequence(step, step + length - 1, F.lit(stride))))
+        spread = rows.repartition(tasks, *keys, step).withColumn("_last", step + length - 1)
+        if by_year and stride == 1:
+            spread = _spread_by_year(spread, tasks, keys)
+        rows = spread.withColumn("_step", F.explode(F.sequence(step, "_last", F.lit(stride)))).drop("_last")
     return _with_due_date(rows)
 
 

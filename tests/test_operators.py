@@ -124,6 +124,13 @@ def test_a_mistyped_count_is_expanded_in_full(spark):
     assert figures.first() == (100_001, 96_000, 99991215)
 
 
+def test_laying_instalments_out_by_year_changes_no_row(spark):
+    terms = [(20230028 + month * 100, count) for month in range(1, 13) for count in (1, 2, 11, 12, 13, 60)]
+    terms += [(20240131, 14), (20240131, 14), (10101, 3), (99981130, 20_001), (20240131, 0), (None, 2)]
+    contracts = literal_table(spark, [*terms, (20000715, 10_001)], TERMS)
+    assert_same_rows(expand_instalments(contracts, by_year=True), expand_instalments(contracts).toArrow())
+
+
 def test_an_absurd_count_costs_monthly_reports_nothing(spark):
     endless = due_spans(literal_table(spark, [(20300115, 2**63 - 1)], TERMS))
     assert periods.sum_over_spans(endless, [], {}, Calendar()).count() == 12

@@ -5,6 +5,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import refresh, tables
@@ -224,6 +225,17 @@ def test_a_range_read_opens_only_its_months(spark, folder, tmp_path):
     assert [row.id_data for row in due.collect()] == [20250228]
 
 
+def test_the_schedule_reaches_its_month_folders_without_shuffling_instalments(spark, folder, monkeypatch):
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path, partitionBy: written.append(writer._df))
+    contracts = spark.range(8000).selectExpr("1", "id", "9", "20220715", "60")
+    write_schedule(contracts.toDF("sheet_id", "row_pos", "valor_parcela", *TERMS), folder / "due")
+    [schedule] = written
+    assert "Exchange" not in plan_of(schedule).split("Generate")[0]
+    files = schedule.select(F.spark_partition_id(), "due_month").distinct().count()
+    assert files <= 60 + 12 * schedule.rdd.getNumPartitions()
+
+
 def test_results_do_not_depend_on_session_options(spark, awkward_dir, configure, like_a_cluster):
     configure({"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/Sao_Paulo"})
     names = """

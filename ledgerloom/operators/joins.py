@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.sizing import spread
+
 _MOST_HOT_KEYS = 100
 _SALTS = 512
 
@@ -36,12 +38,16 @@ def join_dimension_lookup(
     take: str,
     hot: Sequence | None = None,
     spread_by: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the column `take` of the dimension row whose `match` equals the fact's `key`.
 
     Facts with a null or unknown key stay, with null. Given the fact's `hot_keys`, their rows and those
     without a key are salted over many tasks, and only their few dimension rows are copied to match.
     The salt is a hash of the columns `spread_by`, or of the whole row.
+
+    A salted lookup can be given its number of `tasks`. Only the dimension is spread over them: Spark
+    shuffles the fact to match, or leaves it in place if the dimension is small enough to broadcast.
     """
     lookup = dimension.select(F.col(match).alias(key), take)
     if hot is None:
@@ -49,7 +55,7 @@ def join_dimension_lookup(
     salts = F.when(F.col(key).isin(list(hot)) | F.isnull(key), _SALTS).otherwise(1)
     salted = fact.withColumn("_salt", F.pmod(F.hash(*spread_by or fact.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+    return salted.join(spread(copied, tasks, key, "_salt"), [key, "_salt"], "left").drop("_salt")
 
 
 def hot_keys(df: DataFrame, *columns: str) -> list[list]:

@@ -15,6 +15,7 @@ from ledgerloom.operators.joins import hot_keys, join_dimension_lookup
 from ledgerloom.operators.keys import sequential_key
 from ledgerloom.operators.periods import date_series
 from ledgerloom.operators.sheets import decumulate
+from ledgerloom.operators.sizing import tasks_needed
 from ledgerloom.plans.categories import classify_expense
 from ledgerloom.settings import CASH, DEFAULTS, INSTALMENT, Settings
 
@@ -77,14 +78,20 @@ def dim_instalment_plan(contracts: DataFrame) -> DataFrame:
     return sequential_key(contracts.select(*_PLAN, *_DERIVED_FROM_PLAN).distinct(), "id_parcelamento", _PLAN, start=1)
 
 
-def with_customer_id(rows: DataFrame, dimension: DataFrame, hot: Sequence[str] | None = None) -> DataFrame:
+def with_customer_id(
+    rows: DataFrame, dimension: DataFrame, hot: Sequence[str] | None = None, tasks: int | None = None
+) -> DataFrame:
     """Look up `id_cliente` by `nome`. A row without a name gets no id."""
-    return join_dimension_lookup(rows, "nome", dimension, match="nome_cliente", take="id_cliente", hot=hot)
+    return join_dimension_lookup(rows, "nome", dimension, match="nome_cliente", take="id_cliente", hot=hot, tasks=tasks)
 
 
-def with_seller_id(rows: DataFrame, dimension: DataFrame, hot: Sequence[str] | None = None) -> DataFrame:
+def with_seller_id(
+    rows: DataFrame, dimension: DataFrame, hot: Sequence[str] | None = None, tasks: int | None = None
+) -> DataFrame:
     """Look up `id_vendedor` by `vendedor`. A row without a seller gets no id."""
-    return join_dimension_lookup(rows, "vendedor", dimension, match="nome_vendedor", take="id_vendedor", hot=hot)
+    return join_dimension_lookup(
+        rows, "vendedor", dimension, match="nome_vendedor", take="id_vendedor", hot=hot, tasks=tasks
+    )
 
 
 def fact_expenses(expense_lines: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -118,7 +125,9 @@ def number_contracts(contracts: DataFrame) -> DataFrame:
 def fact_contracts(numbered_lines: DataFrame, customer_dimension: DataFrame, seller_dimension: DataFrame) -> DataFrame:
     """The numbered contracts with their customer's and seller's ids."""
     walk_ins, channels = hot_keys(numbered_lines, "nome", "vendedor")
-    return with_seller_id(with_customer_id(numbered_lines, customer_dimension, walk_ins), seller_dimension, channels)
+    tasks = tasks_needed(numbered_lines, customer_dimension, seller_dimension)
+    with_customers = with_customer_id(numbered_lines, customer_dimension, walk_ins, tasks)
+    return with_seller_id(with_customers, seller_dimension, channels, tasks)
 
 
 def contract_sales(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -114,6 +114,32 @@ def test_the_schedule_query_stores_few_instalments_per_task(spark, tmp_path, mon
     assert 100_000 * 6000 / tasks < 4_000_000
 
 
+@pytest.fixture
+def many_sales(spark, configure):
+    """More made-up sales than one task should hold, in a session with a single shuffle partition."""
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    names = ["IF(id % 2 = 0, 'walk-in', string(id % 1000)) nome", "string(id % 500) vendedor"]
+    return spark.range(1_200_000).selectExpr("1L sheet_id", "id row_pos", *names, "20250131 id_data", "9 valor_venda")
+
+
+def dimension_of_numbers(spark, kind):
+    return spark.range(1000).selectExpr(f"id id_{kind}", f"string(id) nome_{kind}")
+
+
+def test_many_contracts_are_looked_up_in_more_tasks_than_the_session_has_partitions(spark, many_sales):
+    customers, sellers = dimension_of_numbers(spark, "cliente"), dimension_of_numbers(spark, "vendedor")
+    fact = silver.fact_contracts(many_sales, customers, sellers)
+    assert largest_task_share(fact) < 0.45
+    assert fact.where("id_cliente <=> try_cast(nome AS bigint) AND id_vendedor = bigint(vendedor)").count() == 1_200_000
+
+
+def test_a_large_fact_is_not_shuffled_for_dimensions_that_can_be_broadcast(spark, many_sales, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    customers, sellers = dimension_of_numbers(spark, "cliente"), dimension_of_numbers(spark, "vendedor")
+    fact = silver.fact_contracts(many_sales.coalesce(1), customers, sellers)
+    assert largest_task_share(fact) == 1
+
+
 def names_that_begin_alike(spark):
     """Made-up names that share their first two thirds. Only the last two are one slip apart."""
     endings = spark.range(2000).select(F.md5(F.col("id").cast("string")).substr(1, 10).alias("name"))

@@ -110,7 +110,7 @@ def fact_cash_sales(sale_lines: DataFrame, customer_dimension: DataFrame) -> Dat
     """The one-off sales with their customer's id, numbered from 1 by day and name."""
     numbered = number_fact("fact_cash_sales", sale_lines, "id_venda", "valor_venda")
     [walk_ins] = hot_keys(numbered, "nome")
-    return with_customer_id(numbered, customer_dimension, walk_ins)
+    return with_customer_id(numbered, customer_dimension, walk_ins, tasks_needed(numbered, customer_dimension))
 
 
 def number_contracts(contracts: DataFrame) -> DataFrame:

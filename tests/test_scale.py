@@ -133,6 +133,12 @@ def test_many_contracts_are_looked_up_in_more_tasks_than_the_session_has_partiti
     assert fact.where("id_cliente <=> try_cast(nome AS bigint) AND id_vendedor = bigint(vendedor)").count() == 1_200_000
 
 
+def test_many_sales_are_looked_up_in_more_tasks_than_the_session_has_partitions(spark, many_sales):
+    fact = silver.fact_cash_sales(many_sales, dimension_of_numbers(spark, "cliente"))
+    assert largest_task_share(fact) < 0.45
+    assert fact.where("id_cliente <=> try_cast(nome AS bigint)").count() == 1_200_000
+
+
 def test_a_large_fact_is_not_shuffled_for_dimensions_that_can_be_broadcast(spark, many_sales, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     customers, sellers = dimension_of_numbers(spark, "cliente"), dimension_of_numbers(spark, "vendedor")

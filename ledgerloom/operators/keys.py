@@ -12,21 +12,23 @@ from ledgerloom.storage.scratch import materialize
 _PLACE_IN_PARTITION = 2**33 - 1
 
 
-def sequential_key(df: DataFrame, name: str, order: Sequence[str], start: int = 0) -> DataFrame:
+def sequential_key(
+    df: DataFrame, name: str, order: Sequence[str], start: int = 0, tasks: int | None = None
+) -> DataFrame:
     """Number the rows from `start` without gaps, in ascending `order` with nulls first.
 
     The ids equal a global `row_number`, but no task sees more than its share: rows are split into
     sorted ranges, numbered within each, and shifted by the size of the ranges before. The ranges are
     stored first, because their bounds come from a sample and would move if they were computed twice.
-    Only their sizes are collected, one number per shuffle partition.
+    Only their sizes are collected, one number per range. There are `tasks` ranges, or else one per
+    shuffle partition.
 
     `order` must tell all rows apart. That makes the ids repeatable, and lets the rows of a hot
     leading value spread over several ranges.
     """
+    split = df.repartitionByRange(tasks, *order) if tasks else df.repartitionByRange(*order)
     ranges = materialize(
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select(
+        split.sortWithinPartitions(*order).select(
             F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION).alias(name),
             F.spark_partition_id().alias("_range"),
             "*",

@@ -50,7 +50,9 @@ def customers(contracts: DataFrame, cash_sales: DataFrame) -> DataFrame:
 
 def dim_customer(contracts: DataFrame, cash_sales: DataFrame) -> DataFrame:
     """The customers of both units, numbered from 0 in name order."""
-    return sequential_key(customers(contracts, cash_sales), "id_cliente", ["nome_cliente"])
+    # Sized by the purchases, which unlike the customers can be counted without a shuffle.
+    tasks = tasks_needed(contracts, cash_sales)
+    return sequential_key(customers(contracts, cash_sales), "id_cliente", ["nome_cliente"], tasks=tasks)
 
 
 def dim_seller(contracts: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ _NUMBERING = {
 def number_fact(fact: str, lines: DataFrame, name: str, *kept: str) -> DataFrame:
     """Give the lines of a fact their ids as `name`. Only the columns of its order and those `kept` are sorted."""
     start, order = _NUMBERING[fact]
-    return sequential_key(lines.select(*dict.fromkeys([*order, *kept])), name, order, start)
+    return sequential_key(lines.select(*dict.fromkeys([*order, *kept])), name, order, start, tasks_needed(lines))
 
 
 def customers(contracts: DataFrame, cash_sales: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def fact_cash_sales(sale_lines: DataFrame, customer_dimension: DataFrame) -> Dat
 def number_contracts(contracts: DataFrame) -> DataFrame:
     """Give each contract its `id_venda`, from 1 by customer name, and drop the long texts that no fact keeps.
 
-    Numbering reads its input twice, so it is best done before any amounts are parsed or derived.
+    Numbering counts its input and reads it twice, so it is best done before any amounts are parsed or derived.
     """
     kept = contracts.drop("whatsapp", "comentarios", "received_at").columns
     return number_fact("fact_contracts", contracts, "id_venda", *kept)

@@ -146,6 +146,12 @@ def test_a_large_fact_is_not_shuffled_for_dimensions_that_can_be_broadcast(spark
     assert largest_task_share(fact) == 1
 
 
+def test_many_contracts_are_numbered_in_more_ranges_than_the_session_has_partitions(many_sales):
+    numbered = silver.number_contracts(many_sales.withColumn("nome", F.lit("walk-in")))
+    assert numbered.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 600_000
+    assert numbered.where("id_venda = row_pos + 1").count() == 1_200_000
+
+
 def test_many_customers_are_numbered_in_more_ranges_than_the_session_has_partitions(many_sales):
     buyers = many_sales.selectExpr("row_pos", "lpad(string(row_pos), 7, '0') nome", "string(NULL) whatsapp")
     numbered = silver.dim_customer(buyers.where("row_pos % 2 = 0"), buyers.where("row_pos % 2 = 1"))

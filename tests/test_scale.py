@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs import refresh, tables
 from ledgerloom.jobs.schedule_store import read_schedule, write_schedule
-from ledgerloom.operators import near_matches
+from ledgerloom.operators import near_matches, sizing
 from ledgerloom.operators.instalments import TERMS, expansion_size
 from ledgerloom.operators.joins import hot_keys
 from ledgerloom.operators.keys import sequential_key
@@ -159,6 +159,18 @@ def test_many_customers_are_numbered_in_more_ranges_than_the_session_has_partiti
     assert numbered.where("id_cliente = bigint(nome_cliente)").count() == 1_200_000
 
 
+def test_a_resumed_refresh_stores_the_same_rows_from_more_tasks(spark, awkward_dir, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(sizing, "_MOST_PER_TASK", Books(spark, awkward_dir).table("contract_rows").count() // 3)
+    stored, publish = {}, tables.publish
+    monkeypatch.setattr(tables, "publish", lambda to, name, *rest: stored.update({name: publish(to, name, *rest)}))
+    assert_same_rows(all_queries()["resume_refresh"](spark, awkward_dir), sql_result(awkward_dir, "resume_refresh"))
+    for name in ("dim_customer", "fact_contracts"):
+        expected = sql_result(awkward_dir, name)
+        assert len(stored[name].inputFiles()) > 2
+        assert_same_rows(stored[name].select(expected.column_names), expected)
+
+
 def names_that_begin_alike(spark):
     """Made-up names that share their first two thirds. Only the last two are one slip apart."""
     endings = spark.range(2000).select(F.md5(F.col("id").cast("string")).substr(1, 10).alias("name"))

@@ -13,9 +13,11 @@ from ledgerloom.functions import dates
 from ledgerloom.functions.money import to_money
 from ledgerloom.operators import periods
 from ledgerloom.operators.aggregates import sum_series
+from ledgerloom.operators.grouping import group_in_tasks
 from ledgerloom.operators.joins import join_dimension_lookup, join_null_safe
 from ledgerloom.operators.ranking import rank_in_period
 from ledgerloom.operators.running import running_total
+from ledgerloom.operators.sizing import tasks_needed
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.storage.scratch import materialize
 
@@ -39,7 +41,8 @@ GROUP BY ALL
 
 def totals_by_period(sales: DataFrame, period: Column, seller: str) -> DataFrame:
     """Each seller's `total_vendas` and `valor_total` per period, whose key becomes `id_data`."""
-    return sum_series([seller, "id_data"], sales.select(seller, period.alias("id_data"), "total_vendas", "valor_total"))
+    totals = [F.sum(name).alias(name) for name in ("total_vendas", "valor_total")]
+    return group_in_tasks(sales.withColumn("id_data", period), tasks_needed(sales), [seller, "id_data"], *totals)
 
 
 def ranking_monthly(sales: DataFrame, seller: str = "id_vendedor") -> DataFrame:

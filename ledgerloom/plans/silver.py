@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates
 from ledgerloom.operators.aggregates import union_sources
+from ledgerloom.operators.grouping import group_in_tasks
 from ledgerloom.operators.instalments import TERMS, expand_instalments
 from ledgerloom.operators.joins import hot_keys, join_dimension_lookup
 from ledgerloom.operators.keys import sequential_key
@@ -39,10 +40,17 @@ def number_fact(fact: str, lines: DataFrame, name: str, *kept: str) -> DataFrame
 
 def customers(contracts: DataFrame, cash_sales: DataFrame) -> DataFrame:
     """One row per exact name in either unit. Holding a contract decides the unit; the lowest phone is kept."""
+    return _customers(contracts, cash_sales, tasks_needed(contracts, cash_sales))
+
+
+def _customers(contracts: DataFrame, cash_sales: DataFrame, tasks: int | None) -> DataFrame:
     buyers = union_sources(
         contracts.select("nome", "whatsapp", F.lit(True).alias("has_contract")), cash_sales.select("nome")
     )
-    return buyers.groupBy(F.col("nome").alias("nome_cliente")).agg(
+    return group_in_tasks(
+        buyers.withColumnRenamed("nome", "nome_cliente"),
+        tasks,
+        ["nome_cliente"],
         F.min("whatsapp").alias("whatsapp"),
         F.when(F.bool_or("has_contract"), INSTALMENT).otherwise(CASH).alias("empresa"),
     )
@@ -52,7 +60,7 @@ def dim_customer(contracts: DataFrame, cash_sales: DataFrame) -> DataFrame:
     """The customers of both units, numbered from 0 in name order."""
     # Sized by the purchases, which unlike the customers can be counted without a shuffle.
     tasks = tasks_needed(contracts, cash_sales)
-    return sequential_key(customers(contracts, cash_sales), "id_cliente", ["nome_cliente"], tasks=tasks)
+    return sequential_key(_customers(contracts, cash_sales, tasks), "id_cliente", ["nome_cliente"], tasks=tasks)
 
 
 def dim_seller(contracts: DataFrame) -> DataFrame:
@@ -143,11 +151,8 @@ def fact_seller_daily(
 ) -> DataFrame:
     """The number and value of contracts per `seller`, paid day and, unless turned off, instalment."""
     grain = [seller, "id_data", "valor_parcela"] if by_instalment else [seller, "id_data"]
-    return (
-        contract_sales(contracts, settings)
-        .groupBy(*grain)
-        .agg(F.count("*").alias("total_vendas"), F.sum("valor_total").alias("valor_total"))
-    )
+    totals = F.count("*").alias("total_vendas"), F.sum("valor_total").alias("valor_total")
+    return group_in_tasks(contract_sales(contracts, settings), tasks_needed(contracts), grain, *totals)
 
 
 def payment_schedule(numbered_contracts: DataFrame) -> DataFrame:

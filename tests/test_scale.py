@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import month_key
 from ledgerloom.jobs import refresh, tables
 from ledgerloom.jobs.schedule_store import read_schedule, write_schedule
 from ledgerloom.operators import near_matches, sizing
@@ -16,6 +17,7 @@ from ledgerloom.operators.joins import hot_keys
 from ledgerloom.operators.keys import sequential_key
 from ledgerloom.operators.ranking import rank_in_period
 from ledgerloom.plans import bronze, intake, pnl, receivables, silver
+from ledgerloom.plans.sellers import totals_by_period
 from ledgerloom.queries import all_queries
 from ledgerloom.queries.books import Books
 from ledgerloom.session import side_by_side
@@ -171,6 +173,39 @@ def test_a_resumed_refresh_stores_the_same_rows_from_more_tasks(spark, awkward_d
         assert_same_rows(stored[name].select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("hot_name", ["'walk-in'", "NULL"])
+def test_many_buyers_are_grouped_in_more_tasks_without_shuffling_a_hot_name(many_sales, hot_name):
+    buyers = many_sales.selectExpr(f"IF(row_pos % 2 = 0, {hot_name}, string(row_pos)) nome", "string(row_pos) whatsapp")
+    customers = silver.customers(buyers, buyers.limit(0))
+    assert largest_task_share(customers) < 0.45
+    assert re.search(r"REPARTITION_BY_NUM.*\n.*\n.*Filter NOT \(xxhash64", plan_of(customers))
+    assert customers.count() == 600_001
+    assert customers.where(f"whatsapp = IF(nome_cliente <=> {hot_name}, '0', nome_cliente)").count() == 600_001
+
+
+def test_many_seller_days_are_summed_in_more_tasks_than_the_session_has_partitions(many_sales):
+    grain = ["row_pos div 12 id_vendedor", "20250101 + row_pos % 3 data_primeira_parcela", "row_pos % 2 valor_parcela"]
+    days = silver.fact_seller_daily(many_sales.selectExpr(*grain, "9 valor_total"))
+    assert largest_task_share(days) < 0.45
+    assert_same_rows(days.groupBy("total_vendas", "valor_total").count(), [(2, 18, 600_000)])
+
+
+def test_many_seller_months_are_summed_in_more_tasks_than_the_session_has_partitions(many_sales):
+    grain = ["row_pos div 4 id_vendedor", "20250101 + row_pos % 2 * 100 + row_pos % 4 id_data"]
+    days = many_sales.selectExpr(*grain, "1 total_vendas", "9 valor_total")
+    months = totals_by_period(days, month_key("id_data"), "id_vendedor")
+    assert largest_task_share(months) < 0.45
+    expected = [(20250101, 2, 18, 300_000), (20250201, 2, 18, 300_000)]
+    assert_same_rows(months.groupBy("id_data", "total_vendas", "valor_total").count(), expected)
+
+
+@pytest.mark.parametrize("name", ["fact_seller_daily", "seller_ranking_monthly", "extend_customer_keys"])
+def test_odd_rows_give_the_same_groups_from_more_tasks(spark, awkward_dir, configure, monkeypatch, name):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(sizing, "_MOST_PER_TASK", Books(spark, awkward_dir).table("contract_rows").count() // 6)
+    assert_same_rows(all_queries()[name](spark, awkward_dir), sql_result(awkward_dir, name))
+
+
 def names_that_begin_alike(spark):
     """Made-up names that share their first two thirds. Only the last two are one slip apart."""
     endings = spark.range(2000).select(F.md5(F.col("id").cast("string")).substr(1, 10).alias("name"))
